@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, location = resolve(spark, path)
@@ -44,6 +51,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def is_read_by(rows: DataFrame, folder: str) -> bool:
+    """Tell whether a query reads any file in or under a folder."""
+    spark = rows.sparkSession
+    file_system, location = resolve(spark, folder)
+    inside = file_system.makeQualified(location).toUri().getRawSchemeSpecificPart().strip("/")
+    # Joined in the JVM, since fetching a list of a million files would take a call for each.
+    files = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
+    return re.search(f":/+{re.escape(inside)}[/,}}]", files) is not None
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, failing if it is already there."""
     file_system, location = resolve(spark, path)

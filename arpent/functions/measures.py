@@ -1,120 +1,47 @@
-"""Planar measures in the layer's own units. They are 0 for an empty shape and ignore heights."""
+"""Planar measures in the layer's own units. They are 0 for an empty shape and ignore heights.
 
-from __future__ import annotations
+Array lambdas could state these sums, but Spark interprets them vertex by vertex and gives up code
+generation for the whole step, which makes them several times slower than a call to JTS.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from arpent import jvm
 from arpent.functions import geometry
-from arpent.functions.columns import ColumnOrName, bind, column, total
-from arpent.functions.geometry import LINE, POLYGON
-
-
-def path_length(path: ColumnOrName) -> Column:
-    """Return the length of a list of vertices."""
-    return _sum_over_edges(column(path), _edge_length)
-
-
-def ring_area(ring: Column) -> Column:
-    """Return the absolute shoelace area of a closed ring."""
-    return F.abs(_twice_signed_area(ring)) / 2
-
-
-def member_length(part: Column) -> Column:
-    """Return the length of a line member, and 0 for any other."""
-    return F.when(part["dim"] == LINE, total(part["rings"], path_length)).otherwise(0.0)
+from arpent.functions.columns import ColumnOrName, total
 
 
-def member_area(part: Column) -> Column:
-    """Return the area of a polygon member less its holes, and 0 for any other."""
-    signed = F.transform(part["rings"], lambda ring, position: ring_area(ring) * _ring_sign(position))
-    return F.when(part["dim"] == POLYGON, total(signed)).otherwise(0.0)
+def area(geom: ColumnOrName) -> Column:
+    """Sum the areas of the polygon members, each less its holes."""
+    return jvm.call("Measures.Area", DoubleType(), geom)
 
 
 def length(geom: ColumnOrName) -> Column:
     """Sum the lengths of the line members."""
-    return total(column(geom)["members"], member_length)
+    return jvm.call("Measures.Length", DoubleType(), geom)
 
 
-def area(geom: ColumnOrName) -> Column:
-    """Sum the areas of the polygon members."""
-    return total(column(geom)["members"], member_area)
+def perimeter(geom: ColumnOrName) -> Column:
+    """Sum the lengths of all rings."""
+    rings = F.flatten(geometry.members_of(geom, geometry.POLYGON)["rings"])
+    return total(rings, lambda ring: length(geometry.line(ring, 0)))
 
 
 def centroid(geom: ColumnOrName) -> Column:
-    """Return the centre of mass as a vertex: by area, else by length, else the mean of the vertices."""
-    by_area = F.transform(geometry.members_of(geom, POLYGON), lambda part: F.transform(part["rings"], _ring_mass))
-    by_length = F.transform(geometry.paths(geom), _path_mass)
-    by_count = F.transform(geometry.vertices(geom), lambda v: _mass(F.lit(1.0), v["x"], v["y"]))
-    return F.coalesce(_centre(F.flatten(by_area)), _centre(by_length), _centre(by_count))
-
-
-def _sum_over_edges(path: Column, term: Callable[[Column, Column], Column]) -> Column:
-    size = F.array_size(path)
-    return F.when(size > 1, total(F.sequence(F.lit(1), size - 1), lambda i: term(path[i - 1], path[i]))).otherwise(0.0)
-
-
-def _edge_length(a: Column, b: Column) -> Column:
-    return F.sqrt(F.pow(b["x"] - a["x"], 2) + F.pow(b["y"] - a["y"], 2))
-
-
-def _twice_signed_area(ring: Column) -> Column:
-    # Projected coordinates run into the millions; measuring from the first vertex keeps the digits.
-    west = 2 * ring[0]["x"]
-    return _sum_over_edges(ring, lambda a, b: (a["x"] - west + b["x"]) * (b["y"] - a["y"]))
-
+    """Return the centre of mass as a vertex: by area, else by length, else the mean of the points."""
+    return jvm.call("Measures.Centroid", geometry.VERTEX, geom)
 
-def _ring_sign(position: Column) -> Column:
-    return F.when(position == 0, 1.0).otherwise(-1.0)
 
-
-def _mass(weight: Column, x: Column, y: Column) -> Column:
-    return F.struct(weight.alias("weight"), x.alias("x"), y.alias("y"))
-
-
-def _ring_mass(ring: Column, position: Column) -> Column:
-    """Weigh a ring as a fan of triangles around its first vertex; a hole weighs less than nothing."""
-    origin = ring[0]
-    local = F.transform(ring, lambda v: geometry.vertex(v["x"] - origin["x"], v["y"] - origin["y"]))
-
-    def triangles(path: Column) -> Column:
-        return _edge_masses(path, lambda a, b: a["x"] * b["y"] - b["x"] * a["y"], corners=3)
-
-    def placed(mass: Column) -> Column:
-        weight = F.abs(mass["weight"]) * _ring_sign(position)
-        return _mass(weight, mass["x"] + origin["x"], mass["y"] + origin["y"])
-
-    return bind(_combined(bind(local, triangles)), placed)
-
-
-def _path_mass(path: Column) -> Column:
-    return _combined(_edge_masses(path, _edge_length, corners=2))
-
-
-def _edge_masses(path: Column, weigh: Callable[[Column, Column], Column], corners: int) -> Column:
-    def edge(b: Column, i: Column) -> Column:
-        a = path[i]
-        return _mass(weigh(a, b), (a["x"] + b["x"]) / corners, (a["y"] + b["y"]) / corners)
-
-    return F.transform(F.slice(path, 2, F.array_size(path)), edge)
-
-
-def _combined(masses: Column) -> Column:
-    """Merge point masses into one; without any weight it sits at the origin."""
-
-    def add(sums: Column, mass: Column) -> Column:
-        weight = mass["weight"]
-        return _mass(sums["weight"] + weight, sums["x"] + weight * mass["x"], sums["y"] + weight * mass["y"])
-
-    def divide(sums: Column) -> Column:
-        x, y = (F.coalesce(F.try_divide(sums[axis], sums["weight"]), zero) for axis in "xy")
-        return _mass(sums["weight"], x, y)
-
-    zero = F.lit(0.0)
-    return F.aggregate(masses, _mass(zero, zero, zero), add, divide)
+def ring_area(ring: Column) -> Column:
+    """Return the area that a closed list of vertices encloses."""
+    return area(geometry.polygon(ring, 0))
 
 
-def _centre(masses: Column) -> Column:
-    return bind(_combined(masses), lambda mass: F.when(mass["weight"] != 0, geometry.vertex(mass["x"], mass["y"])))
+def member_size(part: Column) -> Column:
+    """Return the area of a polygon member, the length of a line, and 0 for a point."""
+    alone = geometry.from_member(part, 0)
+    return F.when(part["dim"] == geometry.POLYGON, area(alone)).otherwise(length(alone))

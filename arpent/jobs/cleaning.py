@@ -9,6 +9,7 @@ from arpent.functions import measures, text
 from arpent.jobs.outputs import output_folder
 from arpent.jobs.tables import read_layer, read_table
 from arpent.operators import cleaning, estimation
+from arpent.plans.stages import materialize
 from arpent.sources.parquet import replace_table, write_table
 
 # The markers in a trench's description, each with the position at which its duct count starts.
@@ -26,8 +27,10 @@ def slugify_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLUGIFY_NAMES_SQL = f"""
 SELECT gid, if(words = [], '', array_to_string(words, '-')) AS slug
-FROM (SELECT gid, regexp_extract_all(translate(lower(replace(st_address, 'İ', 'i ')), '{text.ACCENTED}', '{text.PLAIN}'),
-        '[a-z0-9-]+') AS words FROM addresses)
+FROM (
+    SELECT gid, translate(lower(replace(st_address, 'İ', 'i ')), '{text.ACCENTED}', '{text.PLAIN}') AS folded,
+        regexp_extract_all(folded, '[a-z0-9-]+') AS words
+    FROM addresses)
 """
 
 
@@ -103,8 +106,10 @@ def estimate_building_heights(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("known_height", F.when((typed > 0) & (typed <= MAX_HEIGHT), typed))
         .withColumn("subset", F.when(known.isNull(), "unknown").when(F.col("gid") % 5 == 0, "test").otherwise("train"))
     )
-    predictors = measures.area("geom"), F.when(F.col("puiss_tot") < PLACEHOLDER_POWER, F.col("puiss_tot"))
-    estimated = estimation.estimate_by_category(buildings, "known_height", subset == "train", "desti_dom", predictors)
+    power = F.when(F.col("puiss_tot") < PLACEHOLDER_POWER, F.col("puiss_tot")).alias("power")
+    facts = materialize(buildings.select("gid", subset, known, "desti_dom", measures.area("geom").alias("area"), power))
+    is_training = subset == "train"
+    estimated = estimation.estimate_by_category(facts, "known_height", is_training, "desti_dom", ("area", "power"))
     folder = output_folder(spark, "estimate_building_heights")
     heights = write_table(estimated.select("gid", subset, known, "estimate", "baseline"), f"{folder}/heights")
     replace_table(estimation.absolute_errors(heights.where(subset == "test"), "known_height"), f"{folder}/errors")

@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, StructType, VarcharType
 
 from arpent.sources import csv
 from arpent.sources.parquet import replace_table, write_table
+from arpent.streaming.batches import DEFAULT_FILES_PER_BATCH
 from arpent.streaming.deliveries import count_records_by_zone
 
 # The fields of a complaint file: place, kind, details, district and position.
@@ -29,9 +30,10 @@ def load_complaints(spark: SparkSession, inbox: str, target: str) -> DataFrame:
 
 
 def count_complaints(
-    inbox: str, communes: DataFrame, target: str, progress: str, files_per_batch: int = 1000
+    inbox: str, communes: DataFrame, target: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Add the files not yet counted to the complaints per municipality and kind, and return the counts."""
+    progress = f"{target}/progress"
     query, counts = count_records_by_zone(
         inbox, COMPLAINT, ["complaint"], communes, "commune", target, progress, files_per_batch=files_per_batch
     )

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
+from arpent.jobs.opportunities import OPPORTUNITY_LOG
 from arpent.jobs.outputs import output_folder, save
 from arpent.jobs.tables import read_table
 from arpent.operators import duplicates, edits, keys
 from arpent.operators.edits import Replacement
 from arpent.plans.stages import materialize
 from arpent.sources.parquet import replace_table, write_table
-from arpent.streaming.changes import ChangeLog
-
-OPPORTUNITY_LOG = ChangeLog(key="id_opp", columns=("url",))
 
 # Renamed network sections, and the new prefix of chamber codes for each LIKE pattern of a section.
 SECTION_NAMES = {"LCR1": "A_S8"}

@@ -152,8 +152,8 @@ FROM addresses LEFT JOIN reached ON gid = reached_gid GROUP BY nom_sro
 
 def roads_in_opportunity_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the roads that lie wholly inside a municipality with a rollout programme."""
-    roads, communes = (ParquetRelation(table_path(data_dir, name), table_schema(name)) for name in ("roads", "communes"))
-    return create_programme_roads_view(spark, roads, communes, "roads_in_opportunity_communes").drop("geom")
+    sources = (ParquetRelation(table_path(data_dir, name), table_schema(name)) for name in ("roads", "communes"))
+    return create_programme_roads_view(spark, *sources, "roads_in_opportunity_communes").drop("geom")
 
 
 def create_programme_roads_view(spark: SparkSession, roads: Relation, communes: Relation, view: str) -> DataFrame:

@@ -11,7 +11,6 @@ from arpent.jobs.outputs import deliver, output_folder
 from arpent.jobs.reports import NEGLIGIBLE, describe
 from arpent.jobs.tables import read_table
 from arpent.operators import dissolve, overlay
-from arpent.operators.keys import assign_ids
 from arpent.operators.reshaping import explode_members
 from arpent.plans.stages import materialize
 from arpent.sources import parquet
@@ -43,9 +42,10 @@ def road_length_per_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtract the zones of high heat demand from the parcels, and store what remains by position."""
     masks = read_table(spark, data_dir, "heat_zones").where(F.col("range_id") >= HIGH_DEMAND_CLASS)
-    remains = assign_ids(overlay.erase(read_table(spark, data_dir, "parcels"), masks, "gid"), ["gid"], "fid")
-    stored = parquet.write_spatially_clustered(remains, output_folder(spark, "erase_masks"), "fid")
-    areas = F.filter(F.transform("geom.members", measures.member_area), lambda area: area >= NEGLIGIBLE)
+    remains = materialize(overlay.erase(read_table(spark, data_dir, "parcels"), masks, "gid"))
+    stored = parquet.write_spatially_clustered(remains, output_folder(spark, "erase_masks"), "gid", serial="fid")
+    all_areas = F.transform(geometry.members_of("geom", geometry.POLYGON), measures.member_size)
+    areas = F.filter(all_areas, lambda area: area >= NEGLIGIBLE)
     measured = stored.withColumn("areas", F.when(F.col("n_masks").isNotNull(), areas))
     figures = F.array_size("areas").alias("n_polygons"), total(F.col("areas")).alias("area")
     return measured.select("gid", "n_masks", *figures)

@@ -29,5 +29,6 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
 
 def table_jobs() -> dict[str, Job]:
     """Return all jobs that run on the folder of input tables."""
-    modules = (importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__))
+    found = pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {name: job for module in modules for name, job in jobs_in(module).items()}

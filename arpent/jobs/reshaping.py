@@ -97,7 +97,8 @@ def keep_largest_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEEP_LARGEST_MEMBER_SQL = f"""
 WITH kept AS (
-    SELECT DISTINCT ON (id) id, member_no::INT AS member_no, ['POINT', 'LINESTRING', 'POLYGON'][member.dim + 1] AS gtype,
+    SELECT DISTINCT ON (id) id, member_no::INT AS member_no,
+        ['POINT', 'LINESTRING', 'POLYGON'][member.dim + 1] AS gtype,
         len(flatten(member.rings))::INT AS n_vertices, {sql.member_area("member")} AS area,
         {sql.member_length("member")} AS length
     FROM {sql.members("map_features")} ORDER BY id, member.dim DESC, area DESC, length DESC, member_no)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import boxes, geometry, measures, projection, topology
-from arpent.functions.columns import bind, total
+from arpent.functions.columns import bind
 from arpent.functions.geometry import LINE, POINT
 
 ARC_STEPS_PER_TURN = 128
@@ -62,9 +62,8 @@ def network_nodes(lines: DataFrame, geom: str = "geom") -> DataFrame:
 
 def with_mercator_stretch(layer: DataFrame, target: str, geom: str = "geom") -> DataFrame:
     """Add the map units per ground metre at each centroid. A shape not in Web Mercator fails the query."""
-    shape = F.col(geom)
-    y = F.when(shape["gtype"] == "POINT", geometry.first_vertex(geom)).otherwise(measures.centroid(geom))["y"]
-    is_foreign = ~shape["srid"].isin(projection.WEB_MERCATOR, projection.UNLABELLED)
+    y = measures.centroid(geom)["y"]
+    is_foreign = ~F.col(geom)["srid"].isin(projection.WEB_MERCATOR, projection.UNLABELLED)
     refusal = F.raise_error(f"Ground distances need shapes in SRID {projection.WEB_MERCATOR}")
     return layer.withColumn(target, F.when(is_foreign, refusal).otherwise(projection.mercator_stretch(y)))
 
@@ -151,7 +150,7 @@ def shrink_layer(layer: DataFrame, ratio: float, geom: str = "geom", *, simplify
 
     kept, inset = F.col("_best.shape"), F.col("_best.inset")
     result = topology.simplify_valid(kept, F.greatest(inset, F.lit(FIRST_INSET / 2))) if simplify else kept
-    sizes = {"_area": measures.area(geom), "_perimeter": total(geometry.paths(geom), measures.path_length)}
+    sizes = {"_area": measures.area(geom), "_perimeter": measures.perimeter(geom)}
     return (
         layer.withColumns(sizes)
         .withColumn("_best", F.when((area > 0) & (spare > 0), search))

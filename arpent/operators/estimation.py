@@ -21,14 +21,14 @@ _MAX_DEVIATIONS = 3.0
 
 
 def estimate_by_category(
-    table: DataFrame, known: str, is_training: Column, category: str, predictors: tuple[Column, Column]
+    table: DataFrame, known: str, is_training: Column, category: str, predictors: tuple[str, str]
 ) -> DataFrame:
     """Add an ``estimate`` of the column ``known`` to every row, and the category's median as ``baseline``.
 
     Only training rows are learnt from. A predictor that is null or not positive is left out for that
     row, and an unseen category gets the overall median. Estimates stay within the training values.
     """
-    logs = {name: F.when(is_finite(value), F.log(value)) for name, value in zip(("_u", "_v"), predictors)}
+    logs = {name: F.when(is_finite(F.col(value)), F.log(value)) for name, value in zip(("_u", "_v"), predictors)}
     rows = table.withColumns(logs)
     training = rows.where(is_training).withColumn("_y", F.log(known))
     overall = table.where(is_training).agg(F.min(known), F.percentile_approx(known, 0.5), F.max(known)).first()
@@ -50,8 +50,8 @@ def absolute_errors(estimated: DataFrame, known: str) -> DataFrame:
 
 def _fit(known: str) -> Column:
     def correlation(a: str, b: str) -> Column:
-        n_pairs = F.regr_count(a, b)
-        plain = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+        n_pairs = F.least(F.count(a), F.count(b))
+        plain = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
         return F.coalesce(plain * n_pairs / (n_pairs + _PRIOR_ROWS), F.lit(0.0)).alias(f"r{a}{b}")
 
     return F.struct(

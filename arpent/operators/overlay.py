@@ -9,7 +9,7 @@ from arpent.functions import geometry, measures, topology
 from arpent.functions.columns import once
 from arpent.functions.geometry import POLYGON
 from arpent.operators.quality import WAS_INVALID, repair_to_polygons
-from arpent.operators.spatial_joins import attributes, inspect_layers, packed_shapes
+from arpent.operators.spatial_joins import inspect_layers, packed_rows, packed_shapes
 from arpent.plans import grid
 from arpent.plans.reduction import reduce_shapes
 
@@ -21,11 +21,8 @@ def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame
     gives a point. Apart from the geometry, the column names of the layers must differ.
     """
     inspect_layers(features, zones, geom=geom)
-
-    def side(layer: DataFrame) -> grid.Boxed:
-        return _valid_only(grid.measure(packed_shapes(layer, geom, attributes(layer, geom))))
-
-    pairs = grid.box_join(side(features), side(_polygons(zones, geom)))
+    sides = grid.measure_all(packed_rows(features, geom), packed_rows(_polygons(zones, geom), geom))
+    pairs = grid.box_join(*map(_valid_only, sides))
     shared = pairs.select("l.row.*", "r.row.*", once(topology.intersection("l.shape", "r.shape")).alias(geom))
     return shared.where(geometry.is_present(geom))
 
@@ -59,8 +56,10 @@ def covered_area(layer: DataFrame, cover: DataFrame, row_id: str, geom: str = "g
 def _with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> DataFrame:
     """Add the union and the number of the valid covering shapes that meet each feature's polygons."""
     inspect_layers(layer, cover, geom=geom)
-    features = grid.measure(packed_shapes(_polygons(layer, geom), geom, F.col(row_id).alias("_id")))
-    covering = grid.measure(packed_shapes(_polygons(cover, geom), geom, F.lit(1).alias("copies")))
+    features, covering = grid.measure_all(
+        packed_shapes(_polygons(layer, geom), geom, F.col(row_id).alias("_id")),
+        packed_shapes(_polygons(cover, geom), geom, F.lit(1).alias("copies")),
+    )
     count_copies = F.sum("copies").alias("copies")
     covering = _valid_only(covering.reduced_to(covering.rows.groupBy("shape", "box").agg(count_copies)))
     pairs = grid.box_join(features, covering, topology.meets("l.shape", "r.shape")).select("_id", "r.shape", "copies")

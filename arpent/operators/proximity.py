@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions import topology
-from arpent.functions.columns import is_true, once
+from arpent.functions.columns import is_true
 from arpent.operators.comparisons import union_all
 from arpent.operators.spatial_joins import inspect_layers, packed_shapes, positions, spatial_anti_join
 from arpent.plans import grid
@@ -70,14 +70,12 @@ def _narrower_radii(feature_size: float, max_distance: float) -> list[float]:
 
 def _search(spots: DataFrame, shapes: grid.Boxed, radius: float) -> DataFrame:
     """Return every position with its nearest ``feature`` within the radius, or with nulls."""
-    distance = once(topology.point_distance("r.shape", "l.x", "l.y")).alias("distance")
-    candidates = (
-        grid.point_join(spots, grid.widened(shapes, radius))
-        .select("l.x", "l.y", "r.feature", distance)
-        .where(F.col("distance") <= radius)
-        .unionByName(spots, allowMissingColumns=True)
+    distance = F.col("distance")
+    least = F.min(distance).over(Window.partitionBy("x", "y"))
+    return (
+        grid.point_join(spots, grid.widened(shapes, radius), keep_all=True)
+        .select("l.x", "l.y", "r.feature", topology.point_distance("r.shape", "l.x", "l.y").alias("distance"))
+        .withColumn("feature", F.when(distance <= F.least(least + TIE_TOLERANCE, F.lit(radius)), F.col("feature")))
+        .groupBy("x", "y")
+        .agg(F.min("feature").alias("feature"), F.min_by(distance, "feature").alias("distance"))
     )
-    least = F.min("distance").over(Window.partitionBy("x", "y"))
-    tied = candidates.withColumn("feature", F.when(F.col("distance") <= least + TIE_TOLERANCE, F.col("feature")))
-    winner = F.min("feature").alias("feature"), F.min_by("distance", "feature").alias("distance")
-    return tied.groupBy("x", "y").agg(*winner)

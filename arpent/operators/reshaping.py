@@ -69,8 +69,7 @@ def keep_largest_member(layer: DataFrame, geom: str = "geom") -> DataFrame:
     """
 
     def standing(part: Column, position: Column) -> Column:
-        size = measures.member_area(part) + measures.member_length(part)
-        return F.struct(part["dim"].alias("dim"), size.alias("size"), (-position).alias("earliness"))
+        return F.struct(part["dim"], measures.member_size(part).alias("size"), (-position).alias("earliness"))
 
     members = F.col(geom)["members"]
     best = 1 - F.array_max(F.transform(members, standing))["earliness"]

@@ -48,6 +48,11 @@ def packed_shapes(layer: DataFrame, geom: str, *columns: Column | str) -> DataFr
     return layer.where(geometry.is_present(geom)).select(*columns, shape, box)
 
 
+def packed_rows(layer: DataFrame, geom: str) -> DataFrame:
+    """Return the ``packed_shapes`` of a layer with all its ``attributes``."""
+    return packed_shapes(layer, geom, attributes(layer, geom))
+
+
 def positions(layer: DataFrame, geom: str, *columns: Column | str) -> DataFrame:
     """Select columns of a point layer, with ``x`` and ``y``, which are null for a null or empty point."""
     point = geometry.first_vertex(geom)
@@ -96,7 +101,8 @@ def contained_in(
     if zone_filter is not None:
         zones = zones.where(zone_filter)
     tests = boxes.holds("r.box", "l.box"), topology.contains("r.shape", "l.shape")
-    return grid.box_join(_side(features, geom), _side(zones, geom), *tests).select("l.row.*", "r.row.*")
+    sides = grid.measure_all(packed_rows(features, geom), packed_rows(zones, geom))
+    return grid.box_join(*sides, *tests).select("l.row.*", "r.row.*")
 
 
 def ground_distance_join(left: DataFrame, right: DataFrame, metres: float, geom: str = "geom") -> DataFrame:
@@ -109,7 +115,7 @@ def ground_distance_join(left: DataFrame, right: DataFrame, metres: float, geom:
     reach = F.col("stretch") * metres
     reaching = packed_shapes(stretched, geom, "row", "stretch").withColumn("box", boxes.widen("box", reach))
     gap = once(topology.distance_within("l.shape", "r.shape", reach) / F.col("stretch")).alias("ground_metres")
-    pairs = grid.box_join(grid.measure(reaching), _side(right, geom)).select("l.row.*", "r.row.*", gap)
+    pairs = grid.box_join(*grid.measure_all(reaching, packed_rows(right, geom))).select("l.row.*", "r.row.*", gap)
     return pairs.where(F.col("ground_metres").isNotNull())
 
 
@@ -150,7 +156,7 @@ def locate_positions(points: DataFrame, index: grid.Boxed) -> DataFrame:
 
 def _meeting_pairs(left: DataFrame, right: DataFrame, left_points: bool, geom: str) -> DataFrame:
     if not left_points:
-        return grid.box_join(_side(left, geom), _side(right, geom), _meets())
+        return grid.box_join(*grid.measure_all(packed_rows(left, geom), packed_rows(right, geom)), _meets())
     windows = grid.measure(_point_windows(right, geom, attributes(right, geom)))
     return locate_positions(positions(left, geom, attributes(left, geom)), windows)
 
@@ -163,10 +169,6 @@ def _filter_by_partner(left: DataFrame, right: DataFrame, distance: float, how:
     return lookup_join(left.withColumn("_shape", topology.pack(geom)), matched, ["_shape"], how).drop("_shape")
 
 
-def _side(layer: DataFrame, geom: str) -> grid.Boxed:
-    return grid.measure(packed_shapes(layer, geom, attributes(layer, geom)))
-
-
 def _distinct(shapes: DataFrame) -> grid.Boxed:
     side = grid.measure(shapes)
     return side.reduced_to(side.rows.distinct())

@@ -15,7 +15,7 @@ from arpent.operators.spatial_joins import attributes
 from arpent.plans.stages import materialize
 
 # A piece is cut into the tiles of a zoom at most this much finer, so into 16 by 16 tiles at most.
-_MAX_ZOOM_STEP = 4
+_ZOOM_STEP = 4
 
 
 def tile_layer(numbers: DataFrame, srid: int = projection.WEB_MERCATOR, target: str = "geom") -> DataFrame:
@@ -54,23 +54,27 @@ def generalize_for_zoom(layer: DataFrame, zooms: Sequence[int], geom: str = "geo
 def cut_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> DataFrame:
     """Clip every valid shape to each tile it meets, edges included, and add the tile's ``z``, ``x`` and ``y``.
 
-    Each zoom is cut from the pieces of a coarser one. A coastline is thus read once for each level
-    rather than once for each tile, and its pieces spread over the cluster as they multiply.
+    Every fourth zoom is cut from the pieces of the one before, and the zooms between from those. A
+    coastline is thus never read once for each tile, and its pieces spread over the cluster as they multiply.
     """
     no_tile = (F.lit(None).cast("int").alias(name) for name in "zxy")
     pieces = layer.where(topology.is_sound(geom)).select(attributes(layer, geom), F.col(geom).alias("shape"), *no_tile)
-    levels, reached = [], 0
-    for zoom in sorted(set(zooms)):
-        for between in range(reached + _MAX_ZOOM_STEP, zoom, _MAX_ZOOM_STEP):
-            pieces = _cut_finer(pieces, between)
-        pieces, reached = materialize(_cut_finer(pieces.hint("rebalance"), zoom)), zoom
-        levels.append(pieces)
-    return union_all(levels).select("z", "x", "y", "row.*", F.col("shape").alias(geom))
-
-
-def _cut_finer(pieces: DataFrame, zoom: int) -> DataFrame:
-    """Cut pieces into the tiles of a finer zoom that lie within their own tile, if they have one."""
-    z, box = F.lit(zoom), F.col("box")
+    wanted, levels, reached = sorted(set(zooms)), [], 0
+    while wanted[-1] > reached + _ZOOM_STEP:
+        reached += _ZOOM_STEP
+        passed, wanted = [zoom for zoom in wanted if zoom < reached], [zoom for zoom in wanted if zoom >= reached]
+        if passed:
+            pieces = materialize(pieces)
+            levels.append(_cut_finer(pieces, passed))
+        pieces = _cut_finer(pieces, [reached])
+        if reached > _ZOOM_STEP:
+            pieces = pieces.hint("rebalance")
+    return union_all([*levels, _cut_finer(pieces, wanted)]).select("z", "x", "y", "row.*", F.col("shape").alias(geom))
+
+
+def _cut_finer(pieces: DataFrame, zooms: list[int]) -> DataFrame:
+    """Cut pieces into the tiles of the given zooms that lie within their own tile, if they have one."""
+    z, box = F.col("finer"), F.col("box")
     fanout = F.pow(2.0, z - F.col("z")).cast("int")
     # A box that ends exactly on a tile edge also meets the tile beyond it.
     margin = tiles.tile_width(z) * 1e-6
@@ -83,7 +87,8 @@ def _cut_finer(pieces: DataFrame, zoom: int) -> DataFrame:
     rows = children("y", tiles.tile_row(box["ymax"] + margin, z), tiles.tile_row(box["ymin"] - margin, z))
     clipped = topology.intersection("shape", boxes.to_polygon("tile", projection.WEB_MERCATOR))
     return (
-        pieces.withColumn("box", once(boxes.bounds("shape")))
+        pieces.withColumn("box", boxes.bounds("shape"))
+        .withColumn("finer", F.explode(F.lit(zooms)))
         .withColumn("x", columns)
         .withColumn("y", rows)
         .withColumns({"z": z, "tile": tiles.tile_box(z, "x", "y")})

@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, with chains of any length.
 
 Map graphs are local: nearly all links join things that lie close together. So links are first grouped
-by neighbourhood and each task contracts its share, which leaves only links between neighbourhoods.
+by neighbourhood and each task shrinks its share, which leaves only links between neighbourhoods.
 While those are too many for one task, they are shrunk further with joins, by local contraction
 (Łącki, Mirrokni and Włodarczyk, 2018), which needs a logarithmic number of passes.
 """
@@ -87,7 +87,7 @@ def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _contract_in_tasks(links: DataFrame, limit: int) -> DataFrame:
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
@@ -99,7 +99,7 @@ def _contract_in_tasks(links: DataFrame, limit: int) -> DataFrame:
             yield _label_by_least_node(held)
 
     ends = links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
-    return ends.mapInArrow(contract, "node bigint, component bigint")
+    return ends.mapInArrow(label, "node bigint, component bigint")
 
 
 def _label_by_least_node(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

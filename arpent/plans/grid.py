@@ -14,12 +14,13 @@ In conditions and results, the columns of the two sides are qualified as ``l.nam
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -30,6 +31,10 @@ from arpent.functions.columns import all_of, once, total
 _CELL_TO_BOX = 1.5
 _SMALLEST_CLASS = -20
 _ROW_OVERHEAD_BYTES = 40
+_COPIES_BEFORE_NEW_GRID = 4
+
+# Spark's broadcast threshold is meant for compressed files; sizes here are upper bounds on raw rows.
+_BROADCAST_HEADROOM = 4
 
 
 class _SizeClass(NamedTuple):
@@ -43,12 +48,15 @@ class _SizeClass(NamedTuple):
         return self.n_bytes * cells_across**2
 
 
-class _Grid(NamedTuple):
-    """Cells of side 2^level, on which the given size classes of the two sides meet."""
+class _Level(NamedTuple):
+    """One side's part in a grid: the cells have side 2^exponent, and these size classes take part."""
+
+    exponent: int
+    classes: range
 
-    level: int
-    left: range
-    right: range
+    def among(self, sizes: Sequence[_SizeClass]) -> list[_SizeClass]:
+        """Return the counts of the classes that take part."""
+        return [size for size in sizes if size.exponent in self.classes]
 
 
 @dataclass(frozen=True)
@@ -68,10 +76,19 @@ _POINTS = (_SizeClass(_SMALLEST_CLASS, 1, 0),)
 
 def measure(rows: DataFrame) -> Boxed:
     """Count the boxes in ``rows.box`` by size. Rows without a box pair with nothing and are left out."""
-    rows = rows.withColumn("box", once(F.col("box"))).where(F.col("box.xmin").isNotNull())
-    row_bytes = sum(_byte_size(rows[field.name], field.dataType) for field in rows.schema) + _ROW_OVERHEAD_BYTES
-    counts = rows.groupBy(_size_class()).agg(F.count("*"), F.sum(F.lit(row_bytes))).collect()
-    return Boxed(rows, tuple(sorted(_SizeClass(*count) for count in counts)))
+    return measure_all(rows)[0]
+
+
+def measure_all(*sides: DataFrame) -> list[Boxed]:
+    """Do ``measure`` for several sides in one job."""
+    sides = [rows.withColumn("box", once(F.col("box"))).where(F.col("box.xmin").isNotNull()) for rows in sides]
+    sizes = (rows.select(F.lit(number), _size_class(), _row_size(rows)) for number, rows in enumerate(sides))
+    stacked = functools.reduce(lambda a, b: a.union(b), sizes).toDF("side", "exponent", "n_bytes")
+    counts = sorted(stacked.groupBy("side", "exponent").agg(F.count("*"), F.sum("n_bytes")).collect())
+    return [
+        Boxed(rows, tuple(_SizeClass(*count[1:]) for count in counts if count.side == number))
+        for number, rows in enumerate(sides)
+    ]
 
 
 def widened(side: Boxed, margin: float) -> Boxed:
@@ -96,27 +113,28 @@ def typical_cell(side: Boxed) -> float:
 
 def box_join(left: Boxed, right: Boxed, *conditions: Column) -> DataFrame:
     """Return, once, each pair of rows whose boxes overlap and that meets the conditions."""
-    grids = _choose_grids(left.sizes, right.sizes)
-    left_levels = [(grid.level, grid.left) for grid in grids]
-    right_levels = [(grid.level, grid.right) for grid in grids]
-    left_cells, left_bytes = _cover(left.rows, left_levels).alias("l"), _copied_bytes(left, left_levels)
-    right_cells, right_bytes = _cover(right.rows, right_levels).alias("r"), _copied_bytes(right, right_levels)
-    if left_bytes < right_bytes:
-        left_cells = _with_join_hint(left_cells, left_bytes)
+    left_levels, right_levels, broadcast = _plan(right.rows.sparkSession, left.sizes, right.sizes)
+    left_cells, right_cells = _cover(left.rows, left_levels).alias("l"), _cover(right.rows, right_levels).alias("r")
+    if broadcast == "left":
+        left_cells = F.broadcast(left_cells)
     else:
-        right_cells = _with_join_hint(right_cells, right_bytes)
+        right_cells = _hinted(right_cells, broadcast)
     corner = (F.floor(F.greatest(f"l.box.{edge}", f"r.box.{edge}") / F.col("l._side")) for edge in ("xmin", "ymin"))
     is_home_cell = F.col("l._cell") == F.xxhash64("l._grid", *corner)
     tests = (F.col("l._cell") == F.col("r._cell"), boxes.overlap("l.box", "r.box"), is_home_cell, *conditions)
     return left_cells.join(right_cells, all_of(tests)).drop("_grid", "_side", "_cell")
 
 
-def point_join(points: DataFrame, right: Boxed, *conditions: Column) -> DataFrame:
-    """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and meet the conditions."""
-    levels = [(grid.level, grid.right) for grid in _choose_grids(_POINTS, right.sizes)]
-    cells = _with_join_hint(_cover(right.rows, levels).alias("r"), _copied_bytes(right, levels))
-    placed = _on_grids(points, levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side")))
-    return placed.alias("l").join(cells, _point_condition(conditions)).drop("_grid", "_side", "_cell")
+def point_join(points: DataFrame, right: Boxed, *conditions: Column, keep_all: bool = False) -> DataFrame:
+    """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and meet the conditions.
+
+    With ``keep_all``, a position is also paired with nulls for each grid on which it finds no partner.
+    """
+    _, levels, broadcast = _plan(points.sparkSession, None, right.sizes)
+    placed = _on_grids(points, levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side"))).alias("l")
+    cells = _hinted(_cover(right.rows, levels).alias("r"), broadcast)
+    pairs = placed.join(cells, _point_condition(conditions), "left" if keep_all else "inner")
+    return pairs.drop("_grid", "_side", "_cell")
 
 
 def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column) -> DataFrame:
@@ -124,33 +142,53 @@ def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column)
 
     This is one anti join for each grid, which stops at a point's first partner and builds no pairs.
     """
-    for grid in _choose_grids(_POINTS, right.sizes):
-        levels = [(grid.level, grid.right)]
-        cells = _with_join_hint(_cover(right.rows, levels).alias("r"), _copied_bytes(right, levels))
-        placed = points.withColumn("_cell", _cell_of_point(F.lit(0), F.lit(2.0**grid.level)))
+    _, levels, broadcast = _plan(points.sparkSession, None, right.sizes)
+    for level in levels:
+        cells = _hinted(_cover(right.rows, [level]).alias("r"), broadcast)
+        placed = points.withColumn("_cell", _cell_of_point(F.lit(0), F.lit(2.0**level.exponent)))
         points = placed.alias("l").join(cells, _point_condition(conditions), "left_anti").drop("_cell")
     return points
 
 
-def _choose_grids(left: Sequence[_SizeClass], right: Sequence[_SizeClass]) -> list[_Grid]:
+def _plan(
+    spark: SparkSession, left: Sequence[_SizeClass] | None, right: Sequence[_SizeClass]
+) -> tuple[Sequence[_Level], Sequence[_Level], str | None]:
+    """Return each side's part in each grid, and which side to broadcast. Points (``None``) never are.
+
+    The measured size decides, since Spark's estimate knows nothing of the copies. A copy costs far more
+    to shuffle than to broadcast, so a shuffled join takes cells twice as wide.
+    """
+    limit = _BROADCAST_HEADROOM * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    ours = _POINTS if left is None else left
+    finest = max(_usual_class(ours), _usual_class(right))
+    left_levels, right_levels = zip(*_choose_grids(ours, right, finest))
+    n_bytes = {"right": _copied_bytes(right, right_levels)}
+    if left is not None:
+        n_bytes["left"] = _copied_bytes(left, left_levels)
+    smaller = min(n_bytes, key=n_bytes.get)
+    if n_bytes[smaller] <= limit:
+        return left_levels, right_levels, smaller
+    return *zip(*_choose_grids(ours, right, finest + 1)), None
+
+
+def _choose_grids(left: Sequence[_SizeClass], right: Sequence[_SizeClass], finest: int) -> list[tuple[_Level, _Level]]:
     """Give every pair of size classes exactly one grid: the one that suits the larger of the two."""
     classes = sorted([*left, *right])
-    level = max(_usual_class(left), _usual_class(right))
     # Another grid costs one more copy of every smaller row, so it is opened only to save more than that.
-    budget = 2 * sum(size.n_bytes for size in classes)
-    bands, lowest, spent = [], _SMALLEST_CLASS, 0.0
+    budget = _COPIES_BEFORE_NEW_GRID * sum(size.n_bytes for size in classes)
+    bands, exponent, lowest, spent = [], finest, _SMALLEST_CLASS, 0.0
     for size in classes:
-        if size.exponent > level + 2:
-            spent += size.bytes_on(level)
+        if size.exponent > exponent + 2:
+            spent += size.bytes_on(exponent)
             if spent > budget:
-                bands.append((level, range(lowest, size.exponent)))
-                level, lowest, spent = size.exponent, size.exponent, 0.0
-    bands.append((level, range(lowest, max([level, *(size.exponent for size in classes)]) + 1)))
+                bands.append(_Level(exponent, range(lowest, size.exponent)))
+                exponent, lowest, spent = size.exponent, size.exponent, 0.0
+    bands.append(_Level(exponent, range(lowest, max([exponent, *(size.exponent for size in classes)]) + 1)))
 
-    # Small boxes of both sides visit a coarse level on separate grids, lest they pair with each other.
-    grids = [_Grid(level, band, range(_SMALLEST_CLASS, band.stop)) for level, band in bands]
-    grids += [_Grid(level, range(_SMALLEST_CLASS, band.start), band) for level, band in bands]
-    return [grid for grid in grids if _within(left, grid.left) and _within(right, grid.right)] or grids[:1]
+    # Small boxes of both sides visit coarse cells on separate grids, lest they pair with each other.
+    grids = [(band, _Level(band.exponent, range(_SMALLEST_CLASS, band.classes.stop))) for band in bands]
+    grids += [(_Level(band.exponent, range(_SMALLEST_CLASS, band.classes.start)), band) for band in bands]
+    return [(ours, theirs) for ours, theirs in grids if ours.among(left) and theirs.among(right)] or grids[:1]
 
 
 def _usual_class(sizes: Sequence[_SizeClass]) -> int:
@@ -167,18 +205,12 @@ def _usual_class(sizes: Sequence[_SizeClass]) -> int:
     return min(quantile(0.5), quantile(0.1) + 2)
 
 
-def _within(sizes: Sequence[_SizeClass], band: range) -> list[_SizeClass]:
-    return [size for size in sizes if size.exponent in band]
-
+def _copied_bytes(sizes: Sequence[_SizeClass], levels: Sequence[_Level]) -> float:
+    return sum(size.bytes_on(level.exponent) for level in levels for size in level.among(sizes))
 
-def _copied_bytes(side: Boxed, levels: Sequence[tuple[int, range]]) -> float:
-    return sum(size.bytes_on(level) for level, band in levels for size in _within(side.sizes, band))
 
-
-def _with_join_hint(cells: DataFrame, n_bytes: float) -> DataFrame:
-    """Choose the join from the measured size, since Spark's estimate knows nothing of the copies."""
-    limit = cells.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return cells.hint("broadcast" if n_bytes <= limit else "merge")
+def _hinted(cells: DataFrame, broadcast: str | None) -> DataFrame:
+    return cells.hint("broadcast" if broadcast else "merge")
 
 
 def _size_class() -> Column:
@@ -187,21 +219,21 @@ def _size_class() -> Column:
     return F.greatest(F.ceil(F.log2(size * _CELL_TO_BOX)), F.lit(_SMALLEST_CLASS))
 
 
-def _on_grids(rows: DataFrame, levels: Sequence[tuple[int, range]]) -> DataFrame:
-    sides = [2.0**level for level, _ in levels]
+def _on_grids(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+    sides = [2.0**level.exponent for level in levels]
     if len(sides) == 1:
         return rows.withColumns({"_grid": F.lit(0), "_side": F.lit(sides[0])})
     return rows.select("*", F.posexplode(F.lit(sides)).alias("_grid", "_side"))
 
 
-def _cover(rows: DataFrame, levels: Sequence[tuple[int, range]]) -> DataFrame:
+def _cover(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
     """Copy each row to the cells that its box covers, on every grid that its size class takes part in."""
 
     def cells_along(axis: str) -> Column:
         return F.explode(F.sequence(*(F.floor(F.col(f"box.{axis}{end}") / F.col("_side")) for end in ("min", "max"))))
 
-    lowest = F.lit([band.start for _, band in levels])[F.col("_grid")]
-    highest = F.lit([band.stop - 1 for _, band in levels])[F.col("_grid")]
+    lowest = F.lit([level.classes.start for level in levels])[F.col("_grid")]
+    highest = F.lit([level.classes.stop - 1 for level in levels])[F.col("_grid")]
     return (
         _on_grids(rows, levels)
         .where(_size_class().between(lowest, highest))
@@ -221,6 +253,10 @@ def _point_condition(conditions: Sequence[Column]) -> Column:
     return all_of((F.col("l._cell") == F.col("r._cell"), *in_box, *conditions))
 
 
+def _row_size(rows: DataFrame) -> Column:
+    return F.lit(_ROW_OVERHEAD_BYTES + sum(_byte_size(rows[field.name], field.dataType) for field in rows.schema))
+
+
 def _byte_size(value: Column, data_type: DataType) -> Column | int:
     """Return the room that a value takes in a Spark row."""
     if isinstance(data_type, StructType):

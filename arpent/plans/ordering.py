@@ -28,7 +28,17 @@ def number_rows(
     """Add a column that numbers the rows from 1 without gaps, overall or within each group."""
     if partition_by:
         return running(rows, partition_by, order_by, sums={name: F.lit(1)})
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return number_in_place(in_order(rows, order_by), name)
+
+
+def in_order(rows: DataFrame, order_by: Sequence[ColumnOrName], n_partitions: int | None = None) -> DataFrame:
+    """Sort rows across and within partitions, whose number Spark chooses unless it is given."""
+    ranges = rows.repartitionByRange(n_partitions, *order_by) if n_partitions else rows.repartitionByRange(*order_by)
+    return ranges.sortWithinPartitions(*order_by)
+
+
+def number_in_place(ordered: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in the order in which they lie, without moving them."""
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())

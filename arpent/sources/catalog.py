@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arpent import folders
 from arpent.operators.comparisons import stack_tables
 
 # The table property that keeps a name which the catalog could not use as it was.
@@ -18,7 +19,8 @@ SOURCE_NAME = "source_name"
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> str:
     """Create a schema unless it exists, and return the folder that holds its tables."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)}" + (f" LOCATION {_text(location)}" if location else ""))
+    place = f" LOCATION {_text(folders.qualified(spark, location))}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)}{place}")
     return spark.catalog.getDatabase(schema).locationUri
 
 
@@ -111,4 +113,5 @@ def _name(dotted: str) -> str:
 
 
 def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text for SQL. Braces are escaped too, or Spark would read ``${name}`` as a variable."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"

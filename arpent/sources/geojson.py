@@ -44,17 +44,19 @@ def parse_features(lines: DataFrame, properties: Sequence[str]) -> DataFrame:
         "not a Feature": feature["type"] == "Feature",
         "property is not text": all_of(are_text),
         "unknown crs": system.isNotNull(),
+        "no geometry member": shape.isNotNull() | F.array_contains(F.json_object_keys("content"), "geometry"),
         "unknown geometry type": shape.isNull() | shape["type"].isin(*_TYPES),
-        "coordinates are not positions": shape.isNull() | _has_only_positions(members),
+        "coordinates are not positions": shape.isNull() | (_has_only_positions(members) & ~_has_quoted_coordinates()),
         "too few positions": shape.isNull() | F.forall(members, _has_enough_positions),
         "open ring": shape.isNull() | F.forall(members, _has_closed_rings),
     }
     reason = F.coalesce(*(F.when(~is_true(holds), problem) for problem, holds in checks.items()))
     fields = {name: value.cast("string") for name, value in values.items()}
     fields["geom"] = geometry.shape(_look_up({name: name.upper() for name in _TYPES}, shape["type"]), system, members)
+    is_whole = feature["damage"].isNull() & feature["ends"] & (F.array_size(feature["line"]) == 1)
     return (
         lines.withColumn("_feature", once(_parse_object(F.col("content"), properties)))
-        .withColumn("_feature", F.when(feature["damage"].isNull() & (F.size(feature["line"]) == 1), feature["line"][0]))
+        .withColumn("_feature", F.when(is_whole, feature["line"][0]))
         .withColumn("_members", once(_parse_members(shape["type"], shape["coordinates"])))
         .withColumn("reason", once(reason))
         .withColumns({name: F.when(F.col("reason").isNull(), value) for name, value in fields.items()})
@@ -75,9 +77,10 @@ def _parse_object(content: Column, properties: Sequence[str]) -> Column:
             properties: struct<{declared}>,
             crs: struct<properties: struct<name: string>>,
             geometry: struct<type: string, coordinates: string>>>,
+        ends boolean,
         damage string"""
     strict = {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit('{"line":['), content, F.lit("]}")), schema, strict)
+    return F.from_json(F.concat(F.lit('{"line":['), content, F.lit('],"ends":true}')), schema, strict)
 
 
 def _parse_members(kind: Column, coordinates: Column) -> Column:
@@ -106,6 +109,13 @@ def _has_only_positions(members: Column) -> Column:
     return F.forall(F.flatten(F.flatten(members["rings"])), lambda vertex: vertex.isNotNull())
 
 
+def _has_quoted_coordinates() -> Column:
+    """Tell text that spells out an array from an array, which look alike once they are read as text."""
+    content = F.col("content")
+    coordinates = F.try_variant_get(F.try_parse_json(content), "$.geometry.coordinates", "variant")
+    return content.rlike(r':\s*"\s*\[') & (F.schema_of_variant(coordinates) == "STRING")
+
+
 def _has_enough_positions(part: Column) -> Column:
     least = F.lit([1, 2, 4])[part["dim"]]
     return (F.array_size(part["rings"]) > 0) & F.forall(part["rings"], lambda path: F.array_size(path) >= least)

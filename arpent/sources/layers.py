@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +20,6 @@ DEFAULT_PROPERTIES = ("id", "nature")
 SOURCE_TAG = "source_file"
 
 
-@dataclass(frozen=True)
 class LayerSchema:
     """A catalog schema of layer tables, each named after the files it is loaded from, and their rejects.
 
@@ -30,9 +27,13 @@ class LayerSchema:
     written as partitions of one dataset, so that any number of layers costs one pass over the files.
     """
 
-    spark: SparkSession
-    name: str
-    properties: Sequence[str] = DEFAULT_PROPERTIES
+    def __init__(self, spark: SparkSession, name: str, properties: Sequence[str] = DEFAULT_PROPERTIES) -> None:
+        self.spark = spark
+        self.name = name
+        self._columns = _text_columns("delivery", *properties).add("geom", geometry.GEOMETRY)
+        self._folder = f"{catalog.create_schema(spark, name)}/delivered"
+        # An earlier session may have loaded layers that this one's catalog does not know.
+        self._register_layers()
 
     def replace(self, features: DataFrame) -> None:
         """Replace all layers and rejects by the result of ``prepare_features``."""
@@ -69,14 +70,6 @@ class LayerSchema:
         report = lines.groupBy("layer", "delivery").agg(*counts, boxes.enclosing("box").alias("box"))
         return report.select("*", "box.*").drop("box")
 
-    @cached_property
-    def _folder(self) -> str:
-        return f"{catalog.create_schema(self.spark, self.name)}/delivered"
-
-    @property
-    def _columns(self) -> StructType:
-        return _text_columns("delivery", *self.properties).add("geom", geometry.GEOMETRY)
-
     def _routed(self, features: DataFrame) -> DataFrame:
         is_rejected = F.col("reason").isNotNull()
         return features.select(

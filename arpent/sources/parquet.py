@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from arpent import folders
 from arpent.functions import boxes, projection, text, topology
-from arpent.functions.columns import ColumnOrName
 from arpent.operators.reshaping import STORED_BOUNDS
-from arpent.plans.stages import estimated_bytes
+from arpent.plans.ordering import in_order, number_in_place
+from arpent.plans.stages import estimated_bytes, materialize
 
 FILE_BYTES = 128 * 2**20
 
@@ -30,6 +30,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table, whatever overwrite mode the session has."""
+    # Spark would delete the old files first, and then fail to read them.
+    if folders.exists(rows.sparkSession, path) and folders.is_read_by(rows, path):
+        raise ValueError(f"Cannot replace {path} by rows that are read from it; write them elsewhere.")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
@@ -61,25 +64,27 @@ def write_sorted(table: DataFrame, path: str, columns: Sequence[str], n_files: i
 
     End the columns with a unique key, which lets a frequent value span several files of even size.
     """
-    return write_table(_in_order(table, [F.col(name).asc_nulls_last() for name in columns], n_files), path)
+    return write_table(in_order(table, [F.col(name).asc_nulls_last() for name in columns], n_files), path)
 
 
 def write_spatially_clustered(
-    layer: DataFrame, path: str, row_id: str, n_files: int | None = None, geom: str = "geom"
+    layer: DataFrame, path: str, row_id: str, n_files: int | None = None, geom: str = "geom", serial: str | None = None
 ) -> DataFrame:
     """Write a layer along a Hilbert curve, with each shape's box as ``bbox``, for ``filter_bbox`` to use.
 
     Files are cut by row count, with the id breaking ties, so crowded places make no large files.
+    ``serial`` names an added key that numbers the rows from 1 in stored order.
     """
     step = F.when(F.col(geom)["srid"] == projection.LON_LAT, _DEGREE_STEP).otherwise(_METRE_STEP)
     boxed = layer.withColumn(STORED_BOUNDS, boxes.bounds(geom))
     placed = boxed.withColumn("_place", topology.hilbert_key(STORED_BOUNDS, step))
-    return write_table(_in_order(placed, ["_place", row_id], n_files).drop("_place"), path)
+    ordered = in_order(placed, ["_place", row_id], n_files).drop("_place")
+    return write_table(number_in_place(ordered, serial) if serial else ordered, path)
 
 
 def write_tiles(pieces: DataFrame, path: str, row_id: str) -> DataFrame:
     """Write clipped shapes in a folder per zoom, ordered by tile. Zooms not among the rows are kept."""
-    replace_partitions(_in_order(pieces, ["z", "x", "y", row_id], None), path, ["z"])
+    replace_partitions(in_order(materialize(pieces), ["z", "x", "y", row_id]), path, ["z"])
     return _read_back(pieces, path)
 
 
@@ -108,11 +113,6 @@ def read_split(spark: SparkSession, path: str, value: Any) -> DataFrame:
     return spark.read.parquet(f"{path}/dataset={folder}")
 
 
-def _in_order(rows: DataFrame, order: Sequence[ColumnOrName], n_files: int | None) -> DataFrame:
-    ranges = rows.repartitionByRange(n_files, *order) if n_files else rows.repartitionByRange(*order)
-    return ranges.sortWithinPartitions(*order)
-
-
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored if stored.columns == rows.columns else stored.select(*rows.columns)

@@ -14,7 +14,8 @@ from arpent import folders
 from arpent.plans.stages import materialize
 from arpent.sources import parquet
 
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
+DEFAULT_FILES_PER_BATCH = 1000
 
 
 def start_batches(

@@ -46,7 +46,7 @@ class ChangeLog:
         return states.groupBy(self.key).agg(last.alias("_last")).select(self.key, "_last.*")
 
 
-def read_changes(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+def read_changes(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """Read a folder that receives Parquet files of changes as a stream."""
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD).parquet(folder)
 

@@ -14,10 +14,9 @@ from arpent.functions.columns import once
 from arpent.operators.reshaping import reproject
 from arpent.operators.spatial_joins import locate_positions, point_index
 from arpent.plans import grid
-from arpent.plans.lookups import lookup_join
 from arpent.sources import csv, geojson, inbox, parquet
 from arpent.sources.layers import LayerSchema, prepare_features
-from arpent.streaming.batches import BucketedTable, start_batches
+from arpent.streaming.batches import DEFAULT_FILES_PER_BATCH, BucketedTable, start_batches
 
 
 def append_deliveries(
@@ -26,7 +25,7 @@ def append_deliveries(
     schema: str,
     progress: str,
     srid: int = projection.LAMBERT_93,
-    files_per_batch: int = 1000,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     every: str | None = None,
 ) -> tuple[StreamingQuery, LayerSchema]:
     """Append arriving GeoJSON files to their layer tables, converted to ``srid`` and promoted to MULTI."""
@@ -46,7 +45,7 @@ def count_records_by_zone(
     *,
     srid: int = projection.LAMBERT_93,
     n_buckets: int = 4,
-    files_per_batch: int = 1000,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     every: str | None = None,
 ) -> tuple[StreamingQuery, BucketedTable]:
     """Keep ``n_records`` for each zone and kind as CSV files with ``lon`` and ``lat`` columns arrive.
@@ -56,7 +55,7 @@ def count_records_by_zone(
     one and kept in ``target/rejects``.
     """
     spark = zones.sparkSession
-    index = point_index(reproject(zones, srid), "geom", F.col(zone_id).alias("zone"))
+    index = point_index(reproject(zones.dropna(subset=zone_id), srid), "geom", F.col(zone_id).alias("zone"))
     records = csv.parse_records(inbox.stream_lines(spark, folder, csv.EXTENSION, files_per_batch), schema)
     keys = [zone_id, *kinds]
     columns = StructType([zones.schema[zone_id], *records.select(*kinds).schema]).add("n_records", "long")
@@ -77,10 +76,11 @@ def count_records_by_zone(
 
 
 def _locate(records: DataFrame, kinds: Sequence[str], index: grid.Boxed, srid: int) -> DataFrame:
-    """Count records by position and kind, and add the ``zone`` of each position, which is sought once."""
+    """Count the records at each position by kind, with the lowest ``zone`` that the position meets."""
     lon, lat = F.col("lon"), F.col("lat")
     on_map = projection.convert(geometry.vertex(lon, lat), projection.LON_LAT, srid)
-    placed = records.select(*kinds, once(F.when((F.abs(lon) <= 180) & (F.abs(lat) < 90), on_map)).alias("at"))
-    counts = placed.groupBy("at.x", "at.y", *kinds).agg(F.count("*").alias("n_records"))
-    pairs = locate_positions(counts.select("x", "y").distinct(), index)
-    return lookup_join(counts, pairs.groupBy("x", "y").agg(F.min("zone").alias("zone")), ["x", "y"], "left")
+    at = once(F.when((F.abs(lon) <= 180) & (F.abs(lat) < 90), on_map)).alias("at")
+    placed = records.select(*kinds, at).select(*kinds, "at.x", "at.y")
+    both = placed.unionByName(locate_positions(placed, index).select("l.*", "zone"), allowMissingColumns=True)
+    zone = F.col("zone")
+    return both.groupBy(*placed.columns).agg(F.min(zone).alias("zone"), F.count_if(zone.isNull()).alias("n_records"))

@@ -1,6 +1,7 @@
 """Fixtures: one local session, and the sample tables under the folder named by TEST_DATA_DIR."""
 
 import os
+import uuid
 
 import pytest
 
@@ -16,6 +17,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests are short, so the JVM's quick compiler serves them better than its thorough one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -30,6 +33,12 @@ def territory(spark, pytestconfig):
     return Territory(spark, os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("scale", "sf0.01")))
 
 
+@pytest.fixture
+def schema():
+    """The name of a catalog schema that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

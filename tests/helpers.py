@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import functools
+import json
 import math
+import random
 from pathlib import Path
 
 import duckdb
@@ -62,6 +64,46 @@ def square(x, y, width, height=None):
     return f"POLYGON ({ring(x, y, width, height)})"
 
 
+def random_shapes(seed, count, span=30, points_only=False):
+    """Return small shapes on whole coordinates, so that many touch exactly and many polygons are invalid."""
+    draw = random.Random(seed)
+
+    def one():
+        x, y = draw.randrange(span) - span // 2, draw.randrange(span) - span // 2
+        a, b, c, d, e, f, g = (f"{x + draw.randrange(6)} {y + draw.randrange(6)}" for _ in range(7))
+        forms = [
+            f"POINT ({a})",
+            f"MULTIPOINT ({a}, {b})",
+            f"LINESTRING ({a}, {b}, {c})",
+            f"POLYGON (({a}, {b}, {c}, {d}, {a}))",
+            f"POLYGON (({a}, {b}, {c}, {d}, {a}), ({e}, {f}, {g}, {e}))",
+            f"MULTIPOLYGON ((({a}, {b}, {c}, {a})), (({e}, {f}, {g}, {e})))",
+            f"GEOMETRYCOLLECTION (POLYGON (({a}, {b}, {c}, {a})), LINESTRING ({d}, {e}))",
+        ]
+        return forms[0] if points_only else draw.choice(forms)
+
+    return [one() for _ in range(count)]
+
+
+def shapes_of(rows):
+    """Return the shapes of a layer built by ``layer`` as plain dictionaries, by number."""
+    return dict(zip(*rows.toArrow().to_pydict().values()))
+
+
+def feature(kind, coordinates, srid=None, **properties):
+    """Return a line of GeoJSON."""
+    shape = kind and {"type": kind, "coordinates": coordinates}
+    system = {"crs": {"type": "name", "properties": {"name": f"EPSG:{srid}"}}} if srid else {}
+    return json.dumps({"type": "Feature", "properties": properties, "geometry": shape} | system)
+
+
+def deliver(inbox, name, *lines):
+    """Write a file of lines to ``<delivery>/<file name>`` in an inbox."""
+    file = inbox / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
 def values(rows, *columns, by="gid"):
     """Collect columns in order, as tuples, or as single values for one column."""
     found = rows.orderBy(by).select(*columns).collect()

@@ -152,7 +152,8 @@ def test_smooth_polygons(territory):
 
 
 def test_shrink_layer(territory):
-    shapes = {row["id"]: row["geom"] for row in planar.sound(territory.rows("map_features")) if planar.area(row["geom"])}
+    features = planar.sound(territory.rows("map_features"))
+    shapes = {row["id"]: row["geom"] for row in features if planar.area(row["geom"])}
     rows = territory.run(derived.shrink_layer)
     assert_same_rows([row[:2] for row in rows], [(key, planar.area(shape)) for key, shape in shapes.items()])
     assert all(0.6 * row.area_before < row.area_after <= row.area_before for row in rows)

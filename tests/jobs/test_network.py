@@ -22,10 +22,8 @@ def test_merge_cables(territory):
 
 
 def test_unmergeable_lines(territory):
-    counted = [
-        (row["gid"], row["cab_id"], len(planar.paths(row["geom"])), len(planar.merged_lengths(planar.paths(row["geom"]))))
-        for row in territory.rows("network_lines", "cable")
-    ]
+    cables = [(row, planar.paths(row["geom"])) for row in territory.rows("network_lines", "cable")]
+    counted = [(row["gid"], row["cab_id"], len(paths), len(planar.merged_lengths(paths))) for row, paths in cables]
     assert_same_rows(territory.run(network.unmergeable_lines), [row for row in counted if row[-1] > 1])
 
 
@@ -68,12 +66,14 @@ def test_split_lines_at_points(territory):
     trenches, near = territory.rows("network_lines", "trench"), defaultdict(set)
     for trench, chamber in planar.nearby_rows(trenches, territory.rows("chambers"), 1):
         points = planar.positions(chamber["geom"])
-        near[trench["gid"]].update(at for at, gap in zip(points, planar.outline_distances(trench["geom"], points)) if gap < 1)
+        gaps = planar.outline_distances(trench["geom"], points)
+        near[trench["gid"]].update(at for at, gap in zip(points, gaps) if gap < 1)
     expected = []
     for trench in trenches:
         chambers = near[trench["gid"]]
         stretches = [part for path in planar.paths(trench["geom"]) for part in remaining_stretches(path, chambers)]
         for number, stretch in enumerate(stretches, 1):
             moved = [snapped(at, chambers) for at in stretch]
-            expected.append((trench["gid"], number, trench["phase"], *moved[0], *moved[-1], planar.length(pairwise(moved))))
+            length = planar.length(pairwise(moved))
+            expected.append((trench["gid"], number, trench["phase"], *moved[0], *moved[-1], length))
     assert_same_rows(territory.run(network.split_lines_at_points), expected)

@@ -136,7 +136,8 @@ class Rings:
         y = float(point[1])
         level = np.flatnonzero((self.boxes[:, 1] <= y + 1e-6) & (self.boxes[:, 3] >= y - 1e-6))
         edges = [self.edges[i] for i in level]
-        crossed = sum((a[1] > point[1]) != (b[1] > point[1]) and side(a, b, point) * (b[1] - a[1]) > 0 for a, b in edges)
+        spanning = [(a, b) for a, b in edges if (a[1] > point[1]) != (b[1] > point[1])]
+        crossed = sum(side(a, b, point) * (b[1] - a[1]) > 0 for a, b in spanning)
         return crossed, sum(on_segment(point, a, b) for a, b in edges)
 
     def covers(self, point):
@@ -173,7 +174,7 @@ def meet(a, b):
 
 
 def distance(a, b):
-    return 0.0 if meet(a, b) else min(outline_distances(a, positions(b)).min(), outline_distances(b, positions(a)).min())
+    return 0.0 if meet(a, b) else min(*outline_distances(a, positions(b)), *outline_distances(b, positions(a)))
 
 
 class Region(NamedTuple):
@@ -254,7 +255,8 @@ def _is_own_region(polygons):
         return sorted((shell, sorted(holes)) for shell, *holes in sizes)
 
     found = region([closed for rings in polygons for closed in rings])
-    return not found.leftovers and outline(found.polygons) == outline(polygons)
+    drawn, border = (length(segments(ring for rings in some for ring in rings)) for some in (polygons, found.polygons))
+    return math.isclose(drawn, border) and outline(found.polygons) == outline(polygons)
 
 
 def sound(rows):
