@@ -21,8 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     a cluster no machine's own disk will do, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (named and not current.startswith(qualified(spark, named))):
+        context.setCheckpointDir(named or _local_folder(context.master))
     return context.getCheckpointDir()
 
 

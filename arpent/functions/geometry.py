@@ -22,6 +22,7 @@ from arpent.functions.columns import ColumnOrName, column
 
 POINT, LINE, POLYGON = 0, 1, 2
 SINGLE_TYPES = ("POINT", "LINESTRING", "POLYGON")
+COLLECTION = "GEOMETRYCOLLECTION"
 
 
 def doubles(*names: str) -> StructType:

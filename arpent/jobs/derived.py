@@ -59,10 +59,12 @@ def ground_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smooth_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soften the corners of the heat map's polygons for display."""
-    smoothed = deliver(derived.smooth_polygons(_sound(spark, data_dir, "heat_zones")), "smooth_polygons")
-    box = boxes.bounds("geom")
-    width, height = (box["xmax"] - box["xmin"]).alias("width"), (box["ymax"] - box["ymin"]).alias("height")
-    return smoothed.select("gid", "range_id", *describe("area"), width, height)
+    return _smooth_heat_zones(spark, data_dir, derived.GENTLE, "smooth_polygons")
+
+
+def smooth_polygons_boldly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simplify the heat map's polygons and soften their corners, for display at small scales."""
+    return _smooth_heat_zones(spark, data_dir, derived.BOLD, "smooth_polygons_boldly")
 
 
 def oriented_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +95,12 @@ def build_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     return arcs.select("gid", "radius", "sweep", *describe("n_vertices", "length"))
 
 
+def _smooth_heat_zones(spark: SparkSession, data_dir: str, smoothing: derived.Smoothing, job: str) -> DataFrame:
+    smoothed = deliver(derived.smooth_polygons(_sound(spark, data_dir, "heat_zones"), smoothing), job)
+    box = boxes.bounds("geom")
+    width, height = (box["xmax"] - box["xmin"]).alias("width"), (box["ymax"] - box["ymin"]).alias("height")
+    return smoothed.select("gid", "range_id", *describe("area"), width, height)
+
+
 def _sound(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name)).where(topology.is_sound("geom"))

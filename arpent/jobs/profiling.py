@@ -29,6 +29,18 @@ GEOMETRY_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def multipart_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the network features of several members in each layer, which a change to single lines would cut."""
+    return summaries.multipart_census(read_table(spark, data_dir, "network_lines"), keys=["layer"])
+
+
+MULTIPART_CENSUS_SQL = """
+SELECT layer, count(*) AS n_rows, count(geom) AS n_shapes, count(*) FILTER (len(geom.members) = 0) AS n_empty,
+    count(*) FILTER (len(geom.members) > 1) AS n_multi
+FROM network_lines GROUP BY layer
+"""
+
+
 def layer_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bounding box of every layer, in its own coordinates."""
     extents = {name: summaries.layer_extent(read_table(spark, data_dir, name)) for name in LAYERS}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions import geometry, projection
+from arpent.functions.columns import is_true
+from arpent.functions.geometry import COLLECTION
 from arpent.jobs.outputs import deliver, output_folder, save
 from arpent.jobs.reports import describe
 from arpent.jobs.tables import read_table
@@ -61,6 +63,14 @@ def repair_to_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("gid", F.col(WAS_INVALID).alias("repaired"), *figures)
 
 
+def polygons_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the parcels that are mixed collections to multipolygons without needless vertices."""
+    parcels = _parcels(spark, data_dir).withColumn("was_collection", is_true(F.col("geom.gtype") == COLLECTION))
+    reduced = quality.repair_to_polygons(parcels, where=F.col("was_collection"), simplify=True)
+    figures = describe("gtype", "area", "length")
+    return deliver(reduced, "polygons_from_collections").select("gid", "was_collection", *figures)
+
+
 def repair_zero_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the invalid parcels by their zero-width buffer: a quick repair that may lose ground."""
     repaired = save(quality.repair_zero_buffer(_parcels(spark, data_dir)), "repair_zero_buffer")
@@ -73,6 +83,13 @@ def repair_and_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return polygons.select("new_id", "gid", "nature", *describe("n_holes", "area"))
 
 
+def salvage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep as a line layer what a repair to polygons would discard, and total it for each parcel."""
+    lines = quality.repair_and_explode(_parcels(spark, data_dir), "gid", dim=geometry.LINE)
+    measured = deliver(lines, "salvage_lines").select("gid", *describe("length"))
+    return measured.groupBy("gid").agg(F.count("*").alias("n_lines"), F.sum("length").alias("length"))
+
+
 def repair_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the parcels, repair them, drop null shapes and needless vertices, and audit them again."""
     repaired = save_repaired(_parcels(spark, data_dir), "gid", "geom", output_folder(spark, "repair_layer"))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.functions import geometry
+from arpent.functions import geometry, measures
 from arpent.jobs import sql
 from arpent.jobs.outputs import output_folder, output_schema
 from arpent.jobs.reports import describe
+from arpent.jobs.reshaping import FILTER_BBOX_SQL, PARCEL_WINDOW
 from arpent.jobs.tables import read_table
 from arpent.operators import lineage
 from arpent.operators.duplicates import dedupe_keep_first
-from arpent.operators.reshaping import STORED_BOUNDS
+from arpent.operators.reshaping import STORED_BOUNDS, filter_bbox
 from arpent.plans.lookups import lookup_join
 from arpent.sources import catalog, csv, parquet
 
@@ -62,6 +63,20 @@ def write_spatially_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet.with_file_position(stored).select("gid", f"{STORED_BOUNDS}.*", "file_no")
 
 
+def read_stored_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the parcels by position, and total the land in a map window by use, reading only nearby files."""
+    parcels, folder = read_table(spark, data_dir, "parcels"), output_folder(spark, "read_stored_window")
+    stored = parquet.write_spatially_clustered(parcels, folder, "gid", parquet.file_count(parcels))
+    in_view = filter_bbox(stored, PARCEL_WINDOW)
+    return in_view.groupBy("nature").agg(F.count("*").alias("n_parcels"), F.sum(measures.area("geom")).alias("area"))
+
+
+READ_STORED_WINDOW_SQL = f"""
+SELECT nature, count(DISTINCT gid) AS n_parcels, sum({sql.member_area("member")}) AS area
+FROM {sql.members("parcels")} SEMI JOIN ({FILTER_BBOX_SQL}) USING (gid) GROUP BY nature
+"""
+
+
 def split_addresses_by_cabinet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the addresses into one dataset for each street cabinet, and describe each dataset."""
     folder = output_folder(spark, "split_addresses_by_cabinet")
@@ -95,6 +110,18 @@ FROM network_lines ORDER BY classement NULLS LAST, gid
 """
 
 
+def export_layer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole road layer, shapes included, as CSV for another database, and describe it read back."""
+    exported = csv.export_csv(read_table(spark, data_dir, "roads"), output_folder(spark, "export_layer_csv"))
+    return exported.select("*", *describe("gtype", "srid", "n_vertices", "length")).drop("geom")
+
+
+EXPORT_LAYER_CSV_SQL = f"""
+SELECT * EXCLUDE (geom), geom.gtype AS gtype, geom.srid AS srid, {sql.N_VERTICES} AS n_vertices, {sql.LENGTH} AS length
+FROM roads
+"""
+
+
 def dependency_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the views that depend on each base table, in the order to drop them and to rebuild them.
 

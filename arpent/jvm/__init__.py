@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import io
-import uuid
 import zipfile
 from importlib import resources
 
@@ -19,8 +18,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from arpent import folders
-
 
 def call(class_name: str, returns: DataType, *arguments: Column | str) -> Column:
     """Apply a Java function, named as ``Outer.Inner``, to columns."""
@@ -39,20 +36,23 @@ def _function(context: SparkContext, class_name: str, returns: DataType) -> Java
 @functools.cache
 def _class_loader(context: SparkContext) -> JavaObject:
     """Compile the sources, hand them to the executors as a jar, and return a loader for this process."""
-    spark = SparkSession.active()
     parent = context._jsc.getClass().getClassLoader()
     classes = _compile(context, parent)
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as jar:
         for name in classes:
             jar.writestr(name, bytes(classes[name]))
-    path = f"{folders.shared_folder(spark)}/arpent-{uuid.uuid4().hex}.jar"
-    folders.write_bytes(spark, path, archive.getvalue())
-    context._jsc.addJar(path)
+    _jar_owner(context).addArtifact(archive.getvalue(), "arpent.jar")
     compiler_util = context._jvm.org.codehaus.commons.compiler.util
     return compiler_util.ResourceFinderClassLoader(compiler_util.resource.MapResourceFinder(classes), parent)
 
 
+@functools.cache
+def _jar_owner(context: SparkContext) -> JavaObject:
+    """Return a session that is kept for the application's life, since Spark discards a jar with its session."""
+    return SparkSession.active()._jsparkSession.newSession()
+
+
 def _compile(context: SparkContext, parent: JavaObject) -> JavaObject:
     """Return a Java map from class file name to its bytes."""
     janino = context._jvm.org.codehaus.janino

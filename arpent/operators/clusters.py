@@ -30,7 +30,7 @@ SPARSE_CELL = 32
 
 _MAX_SUBDIVISIONS = 24
 _CELLS_PER_NEIGHBOURHOOD = 128
-_CIRCLE_CHORDS = 48
+_CIRCLE_CHORDS = 32
 
 
 def cluster_within(layer: DataFrame, row_id: str, distance: float = 10.0, geom: str = "geom") -> DataFrame:
@@ -90,7 +90,7 @@ def cluster_collections(clustered: DataFrame, row_id: str, geom: str = "geom") -
     """
     part_no = F.pmod(F.xxhash64(row_id), F.ceil(F.col("cluster_size") / SHAPES_PER_PART)) + 1
     in_order = F.sort_array(F.collect_list(F.struct(row_id, F.col(geom)["members"].alias("members"))))
-    collection = geometry.shape("GEOMETRYCOLLECTION", F.max(projection.srid_of(geom)), F.flatten(in_order["members"]))
+    collection = geometry.shape(geometry.COLLECTION, F.max(projection.srid_of(geom)), F.flatten(in_order["members"]))
     return clustered.groupBy("cluster_id", part_no.alias("part_no")).agg(collection.alias(geom))
 
 
@@ -155,7 +155,7 @@ class _Binning:
 def _cell_links(binning: _Binning, features: DataFrame, cells: DataFrame) -> DataFrame:
     """Return the links between cells, each cell named by its least id."""
     side = grid.measure(cells.withColumn("box", boxes.widen("extent", binning.distance / 2)))
-    near = neighbourhood("l.extent.xmin", "l.extent.ymin", grid.typical_cell(side) * _CELLS_PER_NEIGHBOURHOOD)
+    near = neighbourhood("l.extent.xmin", "l.extent.ymin", side.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
     neighbours = grid.box_join(side, side, F.col("l.id") < F.col("r.id"))
     pairs = materialize(binning.verdicts(neighbours, F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
 

@@ -17,6 +17,8 @@ from arpent.plans.components import connected_components, neighbourhood, with_co
 from arpent.plans.reduction import reduce_shapes
 from arpent.plans.stages import materialize
 
+DEEP_PILE = 64
+
 _CELLS_PER_NEIGHBOURHOOD = 64
 
 
@@ -24,19 +26,21 @@ def dissolve_polygons(layer: DataFrame, keys: Sequence[str], geom: str = "geom")
     """Unite each group's polygons and return one row, a POLYGON, for each polygon of the union.
 
     Polygons that overlap or share a stretch of edge are linked, and each component of those links is
-    exactly one resulting polygon, which is then built in stages.
+    exactly one resulting polygon, which is then built in stages. Where polygons lie in deep piles, each
+    pile is united first, because its links would be all its pairs.
     """
     inspect_layers(layer, geom=geom)
-    singles = explode_members(layer.where(topology.is_valid(geom)).select(F.struct(*keys).alias("group"), geom), geom)
-    distinct = packed_shapes(singles.where(geometry.n_polygons(geom) > 0), geom, "group").distinct()
-    polygons = grid.measure(materialize(distinct.withColumn("id", F.monotonically_increasing_id())))
+    valid = layer.where(topology.is_valid(geom)).select(F.struct(*keys).alias("group"), F.col(geom).alias("shape"))
+    singles = _distinct_polygons(valid)
+    piled = singles.withColumn("pile", grid.own_cell())
+    if piled.groupBy("group", "pile").count().where(F.col("count") > DEEP_PILE).count():
+        singles = _distinct_polygons(_unite(piled, "pile"))
+    polygons = grid.measure(singles)
     pairs = grid.box_join(polygons, polygons, *_once_within_group(), topology.fuses("l.shape", "r.shape"))
-    near = neighbourhood("l.box.xmin", "l.box.ymin", grid.typical_cell(polygons) * _CELLS_PER_NEIGHBOURHOOD)
+    near = neighbourhood("l.box.xmin", "l.box.ymin", polygons.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
     patches = connected_components(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
-    parts = with_component(polygons.rows, "id", patches, "patch").select("patch", "group", "shape")
-    united = reduce_shapes(parts, ["patch", "group"], topology.union_all(F.collect_list("shape")).alias("shape"))
-    shapes = united.select("group.*", topology.from_wkb("shape").alias(geom))
-    return explode_members(shapes, geom).select(*keys, geom)
+    united = _unite(with_component(polygons.rows, "id", patches, "patch"), "patch")
+    return explode_members(united, "shape").select("group.*", F.col("shape").alias(geom))
 
 
 def dissolve_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom") -> DataFrame:
@@ -75,6 +79,19 @@ def node_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom") -> Dat
     return _distinct_segments(pieces).select(*(F.col("group")[key].alias(key) for key in keys), line.alias(geom))
 
 
+def _distinct_polygons(shapes: DataFrame) -> DataFrame:
+    """Return each group's single polygons once, packed and with an ``id``."""
+    singles = explode_members(shapes, "shape").where(geometry.n_polygons("shape") > 0)
+    distinct = packed_shapes(singles, "shape", "group").distinct()
+    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _unite(polygons: DataFrame, key: str) -> DataFrame:
+    union = topology.union_all(F.collect_list("shape")).alias("shape")
+    united = reduce_shapes(polygons.select(key, "group", "shape"), [key, "group"], union)
+    return united.select("group", topology.from_wkb("shape").alias("shape"))
+
+
 def _once_within_group() -> tuple[Column, Column]:
     return F.col("l.group") == F.col("r.group"), F.col("l.id") < F.col("r.id")
 

@@ -22,7 +22,7 @@ def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame
     """
     inspect_layers(features, zones, geom=geom)
     sides = grid.measure_all(packed_rows(features, geom), packed_rows(_polygons(zones, geom), geom))
-    pairs = grid.box_join(*map(_valid_only, sides))
+    pairs = grid.box_join(*(side.where(topology.is_valid("shape")) for side in sides))
     shared = pairs.select("l.row.*", "r.row.*", once(topology.intersection("l.shape", "r.shape")).alias(geom))
     return shared.where(geometry.is_present(geom))
 
@@ -61,7 +61,7 @@ def _with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> D
         packed_shapes(_polygons(cover, geom), geom, F.lit(1).alias("copies")),
     )
     count_copies = F.sum("copies").alias("copies")
-    covering = _valid_only(covering.reduced_to(covering.rows.groupBy("shape", "box").agg(count_copies)))
+    covering = covering.merge_copies(count_copies).where(topology.is_valid("shape"))
     pairs = grid.box_join(features, covering, topology.meets("l.shape", "r.shape")).select("_id", "r.shape", "copies")
     unions = reduce_shapes(pairs, ["_id"], topology.union_all(F.collect_list("shape")).alias("shape"), count_copies)
     return layer.join(unions.toDF("_id", "_cover", "_n_covering"), F.col(row_id) == F.col("_id"), "left").drop("_id")
@@ -71,7 +71,3 @@ def _polygons(layer: DataFrame, geom: str) -> DataFrame:
     is_polygonal = F.col(geom)["gtype"].endswith("POLYGON")
     polygons = F.when(is_polygonal, F.col(geom)).otherwise(geometry.keep_dimension(geom, POLYGON))
     return layer.withColumn(geom, once(polygons))
-
-
-def _valid_only(side: grid.Boxed) -> grid.Boxed:
-    return side.reduced_to(side.rows.where(topology.is_valid("shape")))

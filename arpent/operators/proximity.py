@@ -39,7 +39,7 @@ def nearest_feature(
 
     searching = located.select("x", "y").distinct()
     answers = []
-    for radius in _narrower_radii(grid.typical_cell(shapes), max_distance):
+    for radius in _narrower_radii(shapes.typical_cell(), max_distance):
         found = materialize(_search(searching, shapes, radius))
         is_settled = is_true(F.col("distance") + TIE_TOLERANCE <= radius)
         answers.append(found.where(is_settled))
@@ -73,7 +73,7 @@ def _search(spots: DataFrame, shapes: grid.Boxed, radius: float) -> DataFrame:
     distance = F.col("distance")
     least = F.min(distance).over(Window.partitionBy("x", "y"))
     return (
-        grid.point_join(spots, grid.widened(shapes, radius), keep_all=True)
+        grid.point_join(spots, shapes.widened(radius), distinct=True, keep_all=True)
         .select("l.x", "l.y", "r.feature", topology.point_distance("r.shape", "l.x", "l.y").alias("distance"))
         .withColumn("feature", F.when(distance <= F.least(least + TIE_TOLERANCE, F.lit(radius)), F.col("feature")))
         .groupBy("x", "y")

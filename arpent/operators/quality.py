@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arpent.errors import require_no_rows
 from arpent.functions import boxes, geometry, measures, topology
 from arpent.functions.columns import is_true, once
-from arpent.functions.geometry import LINE, POLYGON
+from arpent.functions.geometry import COLLECTION, LINE, POLYGON
 from arpent.operators.edits import update_where
 from arpent.operators.reshaping import drop_redundant_vertices, explode_members
 from arpent.plans.ordering import number_rows
@@ -132,7 +132,7 @@ def repair_layer(layer: DataFrame, *row_id: str, geom: str = "geom") -> Repaired
     shape, was_invalid = F.col(geom), F.col(WAS_INVALID)
     has_polygons = geometry.n_polygons(geom) > 0
     has_fault = F.col("_fault").isNotNull()
-    is_collection = shape["gtype"] == "GEOMETRYCOLLECTION"
+    is_collection = shape["gtype"] == COLLECTION
     polygons = geometry.keep_dimension(geom, POLYGON)
     reduced = (
         F.when(was_invalid & ~has_polygons, geometry.keep_dimension(geom, LINE))
@@ -168,7 +168,7 @@ def _zero_buffer(layer: DataFrame, condition: Column, geom: str) -> DataFrame:
 
 def _finding(geom: str, is_invalid: Column) -> Column:
     """Return the most specific audit label that fits a shape, or null if none does."""
-    is_mixed = topology.rebuild(geometry.keep_dimension(geom, POLYGON))["gtype"] == "GEOMETRYCOLLECTION"
+    is_mixed = topology.rebuild(geometry.keep_dimension(geom, POLYGON))["gtype"] == COLLECTION
     return F.when(F.col(geom).isNull(), NULL_SHAPE).when(is_invalid, F.when(is_mixed, MIXED_REPAIR).otherwise(INVALID))
 
 

@@ -46,7 +46,9 @@ def flatten_2d(layer: DataFrame, geom: str = "geom", *, explode: bool = False) -
 
 def explode_members(layer: DataFrame, geom: str = "geom") -> DataFrame:
     """Give each member a row of its own, numbered from 1 by ``member_no``. Null and empty shapes give none."""
-    members = layer.select("*", F.posexplode(F.col(geom)["members"]).alias("_position", "_member"))
+    # For the inner form, Spark would add a test for members that computes a derived shape once more.
+    members = layer.select("*", F.posexplode_outer(F.col(geom)["members"]).alias("_position", "_member"))
+    members = members.where(F.col("_position").isNotNull())
     single = geometry.from_member("_member", F.col(geom)["srid"])
     return members.withColumns({geom: single, "member_no": F.col("_position") + 1}).drop("_position", "_member")
 

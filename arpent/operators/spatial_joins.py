@@ -79,10 +79,10 @@ def spatial_anti_join(left: DataFrame, right: DataFrame, distance: float = 0.0,
     if not left_points:
         return _filter_by_partner(left, right, distance, "left_anti", geom)
     if distance:
-        partners = grid.widened(_distinct(packed_shapes(right, geom)), distance)
+        partners = grid.measure(packed_shapes(right, geom)).merge_copies().widened(distance)
         is_near = topology.point_distance("r.shape", "l.x", "l.y") <= distance
     else:
-        partners, is_near = _distinct(_point_windows(right, geom)), _covers_point()
+        partners, is_near = grid.measure(_point_windows(right, geom)).merge_copies(), _covers_point()
     points = positions(left, geom, F.struct("*").alias("row"))
     return grid.points_without_partner(points, partners, is_near).select("row.*")
 
@@ -133,11 +133,11 @@ def transfer_attribute(
     # Of the sources at one place only the first can win, so the others never reach the join.
     if source_points:
         firsts = positions(givers, geom, chosen).groupBy("x", "y").agg(lowest)
-        pairs = locate_positions(firsts, grid.measure(_point_windows(target, geom, taker)))
+        windows = grid.measure(_point_windows(target, geom, taker))
+        pairs = grid.point_join(firsts, windows, _covers_point(), distinct=True)
     else:
-        side = grid.measure(packed_shapes(givers, geom, chosen))
-        firsts = side.reduced_to(side.rows.groupBy("shape", "box").agg(lowest))
-        pairs = grid.box_join(firsts, grid.measure(packed_shapes(target, geom, taker)), _meets())
+        sources, targets = grid.measure_all(packed_shapes(givers, geom, chosen), packed_shapes(target, geom, taker))
+        pairs = grid.box_join(sources.merge_copies(lowest), targets, _meets())
     offers = source.select(F.col(source_id).alias(chosen), F.struct(*columns).alias("_new"))
     winners = lookup_join(pairs.groupBy("_id").agg(lowest), offers, [chosen]).withColumnRenamed("_id", target_id)
     values = {name: F.when(F.col(chosen).isNotNull(), F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
@@ -164,16 +164,12 @@ def _meeting_pairs(left: DataFrame, right: DataFrame, left_points: bool, geom: s
 def _filter_by_partner(left: DataFrame, right: DataFrame, distance: float, how: str, geom: str) -> DataFrame:
     """Test each distinct left shape against each distinct right one nearby, so copies never multiply."""
     is_near = topology.distance_within("l.shape", "r.shape", distance).isNotNull()
-    sides = _distinct(packed_shapes(left, geom)), grid.widened(_distinct(packed_shapes(right, geom)), distance)
-    matched = grid.box_join(*sides, is_near).select(F.col("l.shape").alias("_shape")).distinct()
+    ours, theirs = grid.measure_all(packed_shapes(left, geom), packed_shapes(right, geom))
+    pairs = grid.box_join(ours.merge_copies(), theirs.merge_copies().widened(distance), is_near)
+    matched = pairs.select(F.col("l.shape").alias("_shape")).distinct()
     return lookup_join(left.withColumn("_shape", topology.pack(geom)), matched, ["_shape"], how).drop("_shape")
 
 
-def _distinct(shapes: DataFrame) -> grid.Boxed:
-    side = grid.measure(shapes)
-    return side.reduced_to(side.rows.distinct())
-
-
 def _point_windows(layer: DataFrame, geom: str, *columns: Column | str) -> DataFrame:
     """Divide detailed shapes into small windows, so that testing a point costs the same for any shape."""
     return layer.select(*columns, F.inline(topology.point_windows(geom)))

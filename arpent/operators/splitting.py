@@ -76,7 +76,7 @@ def _square_stops(paths: DataFrame, spots: DataFrame, half_width: float) -> Data
         return F.struct(place.alias("place"), F.lit(event).alias("event"), x.alias("x"), y.alias("y"))
 
     return (
-        grid.point_join(spots, reach, is_abreast)
+        grid.point_join(spots, reach, is_abreast, distinct=True)
         .withColumns({"enter": F.greatest(*entering), "leave": F.least(*leaving)})
         .where(F.col("enter") < F.col("leave"))
         .select("_id", "member", F.inline(F.array(stop(F.col("enter"), _ENTER), stop(F.col("leave"), _LEAVE))))
@@ -100,5 +100,5 @@ def _snap_targets(vertices: DataFrame, spots: DataFrame, snap: float) -> DataFra
     """Return, for each position near a point, the nearest as ``target``; ties go to the lowest x, then y."""
     reach = grid.measure(spots.withColumn("box", boxes.widen(boxes.spanning("x", "y", "x", "y"), snap)))
     gap = F.hypot(F.col("l.x") - F.col("r.x"), F.col("l.y") - F.col("r.y"))
-    near = grid.point_join(vertices.select("x", "y"), reach, gap <= snap)
+    near = grid.point_join(vertices.select("x", "y").distinct(), reach, gap <= snap, distinct=True)
     return near.groupBy("l.x", "l.y").agg(F.min(F.struct(gap, "r.x", "r.y")).alias("target"))

@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the bigint ends ``a`` and ``b``, and any value ``near`` that links likely to be
     connected tend to share. It only guides the partitioning, never the result.
     """
-    contracted = _contract_in_tasks(links.hint("rebalance", "near"), LINKS_PER_TASK)
+    # Sorted, a task that is run again after a lost executor forms the same batches as before.
+    contracted = _contract_in_tasks(links.hint("rebalance", "near").sortWithinPartitions("near", "a", "b"))
     # A node has one root for each batch of links that it occurs in.
     roots = materialize(contracted.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("roots")))
     labels = roots.select("node", F.col("roots")[0].alias("component"))
@@ -62,7 +63,7 @@ def _contract_fully(links: DataFrame, n_links: int) -> DataFrame:
         links = stage_table(merged.where(F.col("a") != F.col("b")).distinct())
         n_links = links.count()
         passes.append(leaders)
-    labels = _contract_in_tasks(links.repartition(1), LINKS_PER_TASK)
+    labels = _contract_in_tasks(links.repartition(1))
     if not passes:
         return labels
     for leaders in reversed(passes):
@@ -86,13 +87,13 @@ def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
     return with_component(labels, "component", onward, "onward").select("node", F.col("onward").alias("component"))
 
 
-def _contract_in_tasks(links: DataFrame, limit: int) -> DataFrame:
+def _contract_in_tasks(links: DataFrame) -> DataFrame:
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
             n_held += batch.num_rows
-            if n_held >= limit:
+            if n_held >= LINKS_PER_TASK:
                 yield _label_by_least_node(held)
                 held, n_held = [], 0
         if n_held:

@@ -2,12 +2,8 @@
 
 Each row is copied to the cells its box covers (Patel and DeWitt, SIGMOD 1996). A pair is kept only in
 the cell that holds the lower-left corner of its overlap (Dittrich and Seeger, ICDE 2000), so no
-``distinct`` is needed. One pass over a side counts its boxes by size, which settles two things:
-
-* The cell sizes. Boxes too large to copy over the fine grid get a coarser one, where the smaller
-  boxes of the other side come to meet them, so a county and a house can share a layer.
-* Whether that side, with all its copies, is small enough to broadcast. If neither is, the join is a
-  sort-merge join, and adaptive execution splits crowded cells over several tasks.
+``distinct`` is needed. One pass over the sides measures their boxes, from which ``grid_layout`` chooses
+the cell sizes, the side to broadcast if one is small enough, and otherwise the hot cells to salt.
 
 In conditions and results, the columns of the two sides are qualified as ``l.name`` and ``r.name``.
 """
@@ -15,10 +11,8 @@ In conditions and results, the columns of the two sides are qualified as ``l.nam
 from __future__ import annotations
 
 import functools
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,115 +20,97 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from arpent.functions import boxes
 from arpent.functions.columns import all_of, once, total
+from arpent.plans import grid_layout
+from arpent.plans.grid_layout import Cell, Census, Level, Placement, Tally
 
-# A box of size class c fits _CELL_TO_BOX times into a cell of side 2^c, but not twice as often.
-_CELL_TO_BOX = 1.5
-_SMALLEST_CLASS = -20
+_SAMPLES_PER_CLASS = 128
 _ROW_OVERHEAD_BYTES = 40
-_COPIES_BEFORE_NEW_GRID = 4
+_JOIN_COLUMNS = ("_grid", "_side", "_cell", "_salt")
 
 # Spark's broadcast threshold is meant for compressed files; sizes here are upper bounds on raw rows.
 _BROADCAST_HEADROOM = 4
 
 
-class _SizeClass(NamedTuple):
-    exponent: int
-    n_rows: int
-    n_bytes: float
-
-    def bytes_on(self, level: int) -> float:
-        """Bound the size of these rows once they are copied to cells of side 2^level."""
-        cells_across = math.ceil(2.0 ** min(self.exponent - level, 64) / _CELL_TO_BOX) + 1
-        return self.n_bytes * cells_across**2
-
-
-class _Level(NamedTuple):
-    """One side's part in a grid: the cells have side 2^exponent, and these size classes take part."""
-
-    exponent: int
-    classes: range
-
-    def among(self, sizes: Sequence[_SizeClass]) -> list[_SizeClass]:
-        """Return the counts of the classes that take part."""
-        return [size for size in sizes if size.exponent in self.classes]
-
-
 @dataclass(frozen=True)
 class Boxed:
-    """One side of a join: rows with a ``box`` column, and a count of those boxes by size."""
+    """One side of a join: rows with a ``box`` column, and a census of those boxes."""
 
     rows: DataFrame
-    sizes: tuple[_SizeClass, ...]
+    census: Census
 
-    def reduced_to(self, rows: DataFrame) -> Boxed:
-        """Swap in rows filtered or merged from these, for which the counts remain an upper bound."""
-        return replace(self, rows=rows)
+    def where(self, condition: Column) -> Boxed:
+        """Filter the rows without measuring them again."""
+        return Boxed(self.rows.where(condition), self.census)
 
+    def merge_copies(self, *aggregates: Column) -> Boxed:
+        """Keep one row for each distinct ``shape``, so that copies never multiply in the join."""
+        same_shape = self.rows.groupBy("shape", "box")
+        merged = same_shape.agg(*aggregates) if aggregates else self.rows.select("shape", "box").distinct()
+        return Boxed(merged, self.census.without_sample())
 
-_POINTS = (_SizeClass(_SMALLEST_CLASS, 1, 0),)
+    def widened(self, margin: float) -> Boxed:
+        """Widen every box, to pair rows that lie within a distance of each other."""
+        return Boxed(self.rows.withColumn("box", boxes.widen("box", margin)), self.census.widened(margin))
+
+    def typical_cell(self) -> float:
+        """Return the side of a cell that suits most boxes: up to three times their usual size."""
+        return 2.0 ** self.census.usual_class()
 
 
 def measure(rows: DataFrame) -> Boxed:
-    """Count the boxes in ``rows.box`` by size. Rows without a box pair with nothing and are left out."""
+    """Take a census of ``rows.box``. Rows without a box pair with nothing and are left out."""
     return measure_all(rows)[0]
 
 
 def measure_all(*sides: DataFrame) -> list[Boxed]:
-    """Do ``measure`` for several sides in one job."""
+    """Do ``measure`` for several sides in one job, which returns a fixed number of rows per size class."""
     sides = [rows.withColumn("box", once(F.col("box"))).where(F.col("box.xmin").isNotNull()) for rows in sides]
-    sizes = (rows.select(F.lit(number), _size_class(), _row_size(rows)) for number, rows in enumerate(sides))
-    stacked = functools.reduce(lambda a, b: a.union(b), sizes).toDF("side", "exponent", "n_bytes")
-    counts = sorted(stacked.groupBy("side", "exponent").agg(F.count("*"), F.sum("n_bytes")).collect())
+    corner = "box.xmin", "box.ymin"
+    facts = (rows.select(F.lit(n), _size_class(), _row_size(rows), *corner) for n, rows in enumerate(sides))
+    tallies = (
+        functools.reduce(lambda a, b: a.union(b), facts)
+        .toDF("side", "exponent", "n_bytes", "x", "y")
+        .withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        .groupBy("side", "exponent", F.pmod("lot", F.lit(_SAMPLES_PER_CLASS)).alias("urn"))
+        .agg(F.count("*"), F.sum("n_bytes"), F.max_by("x", "lot"), F.max_by("y", "lot"))
+        .drop("urn")
+        .collect()
+    )
     return [
-        Boxed(rows, tuple(_SizeClass(*count[1:]) for count in counts if count.side == number))
-        for number, rows in enumerate(sides)
+        Boxed(rows, Census.of([Tally(*tally[1:]) for tally in tallies if tally.side == n]))
+        for n, rows in enumerate(sides)
     ]
 
 
-def widened(side: Boxed, margin: float) -> Boxed:
-    """Widen every box of a side. Each count is booked under all the classes its boxes may now fall in."""
-
-    def exponent(size: float) -> int:
-        return math.ceil(math.log2(max(size * _CELL_TO_BOX, 2.0**_SMALLEST_CLASS)))
-
-    sizes = []
-    for size in side.sizes:
-        largest = 2.0**size.exponent / _CELL_TO_BOX
-        smallest = largest / 2 if size.exponent > _SMALLEST_CLASS else 0.0
-        classes = range(exponent((smallest + 2 * margin) * 0.99), exponent((largest + 2 * margin) * 1.01) + 1)
-        sizes += [size._replace(exponent=new) for new in classes]
-    return Boxed(side.rows.withColumn("box", boxes.widen("box", margin)), tuple(sorted(sizes)))
-
-
-def typical_cell(side: Boxed) -> float:
-    """Return the side of a cell that suits most boxes: up to three times their usual size."""
-    return 2.0 ** _usual_class(side.sizes)
+def own_cell() -> Column:
+    """Return a key shared by the boxes of about one size that lie at about one place."""
+    side = F.pow(2.0, _size_class())
+    return F.xxhash64(side, F.floor(F.col("box.xmin") / side), F.floor(F.col("box.ymin") / side))
 
 
 def box_join(left: Boxed, right: Boxed, *conditions: Column) -> DataFrame:
     """Return, once, each pair of rows whose boxes overlap and that meets the conditions."""
-    left_levels, right_levels, broadcast = _plan(right.rows.sparkSession, left.sizes, right.sizes)
-    left_cells, right_cells = _cover(left.rows, left_levels).alias("l"), _cover(right.rows, right_levels).alias("r")
-    if broadcast == "left":
-        left_cells = F.broadcast(left_cells)
-    else:
-        right_cells = _hinted(right_cells, broadcast)
+    spark = left.rows.sparkSession
+    layout = grid_layout.broadcast_smaller(left.census, right.census, _broadcast_limit(spark))
+    ours, theirs = layout or grid_layout.shuffle_both(left.census, right.census, _n_tasks(spark))
     corner = (F.floor(F.greatest(f"l.box.{edge}", f"r.box.{edge}") / F.col("l._side")) for edge in ("xmin", "ymin"))
     is_home_cell = F.col("l._cell") == F.xxhash64("l._grid", *corner)
-    tests = (F.col("l._cell") == F.col("r._cell"), boxes.overlap("l.box", "r.box"), is_home_cell, *conditions)
-    return left_cells.join(right_cells, all_of(tests)).drop("_grid", "_side", "_cell")
+    tests = boxes.overlap("l.box", "r.box"), is_home_cell, *conditions
+    return _join(_cover(left.rows, ours.levels), ours, _cover(right.rows, theirs.levels), theirs, tests, "inner")
 
 
-def point_join(points: DataFrame, right: Boxed, *conditions: Column, keep_all: bool = False) -> DataFrame:
+def point_join(
+    points: DataFrame, right: Boxed, *conditions: Column, distinct: bool = False, keep_all: bool = False
+) -> DataFrame:
     """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and meet the conditions.
 
-    With ``keep_all``, a position is also paired with nulls for each grid on which it finds no partner.
+    ``distinct`` promises that no position repeats, which saves looking for stacks of them. With
+    ``keep_all``, a position is also paired with nulls for each grid on which it finds no partner.
     """
-    _, levels, broadcast = _plan(points.sparkSession, None, right.sizes)
-    placed = _on_grids(points, levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side"))).alias("l")
-    cells = _hinted(_cover(right.rows, levels).alias("r"), broadcast)
-    pairs = placed.join(cells, _point_condition(conditions), "left" if keep_all else "inner")
-    return pairs.drop("_grid", "_side", "_cell")
+    ours, theirs = _point_layout(points, right, distinct)
+    placed = _on_grids(points, ours.levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side")))
+    cells, how = _cover(right.rows, theirs.levels), "left" if keep_all else "inner"
+    return _join(placed, ours, cells, theirs, (*_is_in_box(), *conditions), how)
 
 
 def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column) -> DataFrame:
@@ -142,91 +118,88 @@ def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column)
 
     This is one anti join for each grid, which stops at a point's first partner and builds no pairs.
     """
-    _, levels, broadcast = _plan(points.sparkSession, None, right.sizes)
-    for level in levels:
-        cells = _hinted(_cover(right.rows, [level]).alias("r"), broadcast)
-        placed = points.withColumn("_cell", _cell_of_point(F.lit(0), F.lit(2.0**level.exponent)))
-        points = placed.alias("l").join(cells, _point_condition(conditions), "left_anti").drop("_cell")
+    ours, theirs = _point_layout(points, right, distinct=False)
+    cells = _cover(right.rows, theirs.levels)
+    for number, level in enumerate(ours.levels):
+        # Rows without a position would all share one key, so they are scattered instead.
+        cell = _cell_of_point(F.lit(number), F.lit(2.0**level.exponent))
+        placed = points.withColumn("_cell", F.when(F.col("x").isNull(), _scatter(points)).otherwise(cell))
+        tests = *_is_in_box(), *conditions
+        points = _join(placed, ours, cells.where(F.col("_grid") == number), theirs, tests, "left_anti")
     return points
 
 
-def _plan(
-    spark: SparkSession, left: Sequence[_SizeClass] | None, right: Sequence[_SizeClass]
-) -> tuple[Sequence[_Level], Sequence[_Level], str | None]:
-    """Return each side's part in each grid, and which side to broadcast. Points (``None``) never are.
-
-    The measured size decides, since Spark's estimate knows nothing of the copies. A copy costs far more
-    to shuffle than to broadcast, so a shuffled join takes cells twice as wide.
-    """
-    limit = _BROADCAST_HEADROOM * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    ours = _POINTS if left is None else left
-    finest = max(_usual_class(ours), _usual_class(right))
-    left_levels, right_levels = zip(*_choose_grids(ours, right, finest))
-    n_bytes = {"right": _copied_bytes(right, right_levels)}
-    if left is not None:
-        n_bytes["left"] = _copied_bytes(left, left_levels)
-    smaller = min(n_bytes, key=n_bytes.get)
-    if n_bytes[smaller] <= limit:
-        return left_levels, right_levels, smaller
-    return *zip(*_choose_grids(ours, right, finest + 1)), None
-
+def _point_layout(points: DataFrame, right: Boxed, distinct: bool) -> tuple[Placement, Placement]:
+    """Points are measured only when they have to be shuffled, and may be stacked."""
+    spark = points.sparkSession
+    layout = grid_layout.broadcast_smaller(grid_layout.UNCOUNTED_POINTS, right.census, _broadcast_limit(spark))
+    if layout:
+        return layout
+    census = grid_layout.UNCOUNTED_POINTS
+    if not distinct:
+        census = measure(points.select(boxes.spanning("x", "y", "x", "y").alias("box"))).census
+    return grid_layout.shuffle_both(census, right.census, _n_tasks(spark))
+
+
+def _join(
+    left: DataFrame, ours: Placement, right: DataFrame, theirs: Placement, tests: Sequence[Column], how: str
+) -> DataFrame:
+    """Join on the cell, with a hint either way: Spark's own size estimate knows nothing of the copies."""
+    keys = ["_cell"]
+    if ours.hot_cells or theirs.hot_cells:
+        left, right, keys = _salted(left, ours, theirs), _salted(right, theirs, ours), ["_cell", "_salt"]
+    left, right = left.alias("l"), right.alias("r")
+    if ours.is_broadcast:
+        left = F.broadcast(left)
+    else:
+        right = F.broadcast(right) if theirs.is_broadcast else right.hint("merge")
+    same_keys = (F.col(f"l.{key}") == F.col(f"r.{key}") for key in keys)
+    return left.join(right, all_of((*same_keys, *tests)), how).drop(*_JOIN_COLUMNS)
 
-def _choose_grids(left: Sequence[_SizeClass], right: Sequence[_SizeClass], finest: int) -> list[tuple[_Level, _Level]]:
-    """Give every pair of size classes exactly one grid: the one that suits the larger of the two."""
-    classes = sorted([*left, *right])
-    # Another grid costs one more copy of every smaller row, so it is opened only to save more than that.
-    budget = _COPIES_BEFORE_NEW_GRID * sum(size.n_bytes for size in classes)
-    bands, exponent, lowest, spent = [], finest, _SMALLEST_CLASS, 0.0
-    for size in classes:
-        if size.exponent > exponent + 2:
-            spent += size.bytes_on(exponent)
-            if spent > budget:
-                bands.append(_Level(exponent, range(lowest, size.exponent)))
-                exponent, lowest, spent = size.exponent, size.exponent, 0.0
-    bands.append(_Level(exponent, range(lowest, max([exponent, *(size.exponent for size in classes)]) + 1)))
 
-    # Small boxes of both sides visit coarse cells on separate grids, lest they pair with each other.
-    grids = [(band, _Level(band.exponent, range(_SMALLEST_CLASS, band.classes.stop))) for band in bands]
-    grids += [(_Level(band.exponent, range(_SMALLEST_CLASS, band.classes.start)), band) for band in bands]
-    return [(ours, theirs) for ours, theirs in grids if ours.among(left) and theirs.among(right)] or grids[:1]
+def _salted(cells: DataFrame, own: Placement, other: Placement) -> DataFrame:
+    """Deal the rows of this side's hot cells over their salts, and copy rows to all salts of the other's."""
 
+    def n_salts(hot_cells: Mapping[Cell, int]) -> Column:
+        count = F.lit(1)
+        for (grid, *indices), n in hot_cells.items():
+            key = F.xxhash64(F.lit(grid), *(F.floor(F.lit(float(index))) for index in indices))
+            count = F.when(F.col("_cell") == key, n).otherwise(count)
+        return count
 
-def _usual_class(sizes: Sequence[_SizeClass]) -> int:
-    """Return the median class, lowered if a tenth of the boxes are much smaller and would crowd its cells."""
+    copy = F.explode(F.sequence(F.lit(0), n_salts(other.hot_cells) - 1))
+    dealt = F.pmod(_scatter(cells), n_salts(own.hot_cells)) if own.hot_cells else 0
+    return cells.withColumn("_salt", copy).withColumn("_salt", (F.col("_salt") + dealt).cast("int"))
 
-    def quantile(share: float) -> int:
-        remaining = share * sum(size.n_rows for size in sizes)
-        for size in sizes:
-            remaining -= size.n_rows
-            if remaining <= 0:
-                return size.exponent
-        return _SMALLEST_CLASS
 
-    return min(quantile(0.5), quantile(0.1) + 2)
+def _scatter(rows: DataFrame) -> Column:
+    """Return a number that differs between rows, yet is the same if a lost task is run again."""
+    hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+    return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
-def _copied_bytes(sizes: Sequence[_SizeClass], levels: Sequence[_Level]) -> float:
-    return sum(size.bytes_on(level.exponent) for level in levels for size in level.among(sizes))
+def _broadcast_limit(spark: SparkSession) -> int:
+    return _BROADCAST_HEADROOM * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hinted(cells: DataFrame, broadcast: str | None) -> DataFrame:
-    return cells.hint("broadcast" if broadcast else "merge")
+def _n_tasks(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def _size_class() -> Column:
     box = F.col("box")
     size = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
-    return F.greatest(F.ceil(F.log2(size * _CELL_TO_BOX)), F.lit(_SMALLEST_CLASS))
+    return F.greatest(F.ceil(F.log2(size * grid_layout.CELL_TO_BOX)), F.lit(grid_layout.SMALLEST_CLASS))
 
 
-def _on_grids(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+def _on_grids(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
     sides = [2.0**level.exponent for level in levels]
     if len(sides) == 1:
         return rows.withColumns({"_grid": F.lit(0), "_side": F.lit(sides[0])})
     return rows.select("*", F.posexplode(F.lit(sides)).alias("_grid", "_side"))
 
 
-def _cover(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+def _cover(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Copy each row to the cells that its box covers, on every grid that its size class takes part in."""
 
     def cells_along(axis: str) -> Column:
@@ -248,9 +221,8 @@ def _cell_of_point(grid: Column, side: Column) -> Column:
     return F.xxhash64(grid, F.floor(F.col("x") / side), F.floor(F.col("y") / side))
 
 
-def _point_condition(conditions: Sequence[Column]) -> Column:
-    in_box = (F.col(f"l.{axis}").between(F.col(f"r.box.{axis}min"), F.col(f"r.box.{axis}max")) for axis in "xy")
-    return all_of((F.col("l._cell") == F.col("r._cell"), *in_box, *conditions))
+def _is_in_box() -> list[Column]:
+    return [F.col(f"l.{axis}").between(F.col(f"r.box.{axis}min"), F.col(f"r.box.{axis}max")) for axis in "xy"]
 
 
 def _row_size(rows: DataFrame) -> Column:

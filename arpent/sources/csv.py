@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
-from arpent.functions import geometry, numbers, projection
+from arpent.functions import geometry, numbers, projection, topology
 from arpent.functions.columns import once
 from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import materialize
@@ -99,14 +99,20 @@ def points_from_lonlat(
 def export_csv(
     table: DataFrame, path: str, columns: Sequence[str] | None = None, *, separator: str = ";", header: bool = True
 ) -> DataFrame:
-    """Export columns as a folder of UTF-8 CSV files, replacing an earlier export, and return it read back."""
-    chosen = table.select(*(columns or table.columns))
+    """Export columns as a folder of UTF-8 CSV files, replacing an earlier export, and return it read back.
+
+    Shapes are written as hexadecimal extended well-known binary, which spatial databases load as it is.
+    """
+    table = table.select(*(columns or table.columns))
+    shapes = [name for name, data_type in table.dtypes if data_type == geometry.GEOMETRY.simpleString()]
+    chosen = table.withColumns({name: F.hex(topology.to_wkb(name)) for name in shapes})
     options = _DIALECT | {"sep": separator, "header": header}
     chosen.write.mode("overwrite").options(**options).csv(path)
     # Spark reads quoted empty text as null unless null has a spelling of its own, which no field has.
     spelling_of_null = uuid.uuid4().hex
     reader = table.sparkSession.read.schema(chosen.schema).options(**options)
-    return reader.csv(path, multiLine=True, nullValue=spelling_of_null, mode="FAILFAST")
+    exported = reader.csv(path, multiLine=True, nullValue=spelling_of_null, mode="FAILFAST")
+    return exported.withColumns({name: topology.from_wkb(F.unhex(name)) for name in shapes})
 
 
 def _unquoted(raw: Column) -> Column:

@@ -17,8 +17,6 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Tests are short, so the JVM's quick compiler serves them better than its thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -151,6 +151,15 @@ def test_smooth_polygons(territory):
         assert row.area == pytest.approx((distances <= 48).sum() * sample_area, rel=0.01)
 
 
+def test_bold_smoothing_grows_by_forty_less_what_simplifying_cuts_off(territory):
+    shapes = {row["gid"]: row["geom"] for row in planar.sound(territory.rows("heat_zones"))}
+    rows = territory.run(derived.smooth_polygons_boldly)
+    assert sorted(row.gid for row in rows) == sorted(shapes)
+    for row in rows:
+        xmin, ymin, xmax, ymax = planar.box(planar.positions(shapes[row.gid]))
+        assert 59 < row.width - (xmax - xmin) < 80.5 and 59 < row.height - (ymax - ymin) < 80.5
+
+
 def test_shrink_layer(territory):
     features = planar.sound(territory.rows("map_features"))
     shapes = {row["id"]: row["geom"] for row in features if planar.area(row["geom"])}

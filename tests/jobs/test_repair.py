@@ -81,6 +81,24 @@ def test_repair_to_polygons(territory, shapes, repairs):
     assert_same_rows(territory.run(repair.repair_to_polygons), expected)
 
 
+def test_polygons_from_collections(territory, shapes, repairs):
+    def figures(gid, shape):
+        if shape is None:
+            return False, None, None, None
+        if shape["gtype"] != "GEOMETRYCOLLECTION":
+            return False, shape["gtype"], planar.area(shape), 0.0
+        return True, "MULTIPOLYGON", math.fsum((repairs.get(gid) or as_drawn(shape)).areas), 0.0
+
+    expected = [(gid, *figures(gid, shape)) for gid, shape in shapes.items()]
+    assert_same_rows(territory.run(repair.polygons_from_collections), expected)
+
+
+def test_salvage_lines(territory, shapes, repairs):
+    leftovers = {gid: (repairs.get(gid) or as_drawn(shape)).leftovers for gid, shape in shapes.items()}
+    expected = [(gid, planar.length(edges)) for gid, edges in leftovers.items() if edges]
+    assert_same_rows([(row.gid, row.length) for row in territory.run(repair.salvage_lines)], expected)
+
+
 def test_repair_zero_buffer_changes_only_invalid_shapes(territory, shapes, repairs):
     rows = territory.run(repair.repair_zero_buffer)
     assert sorted(row.gid for row in rows) == sorted(shapes)

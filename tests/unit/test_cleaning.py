@@ -31,7 +31,8 @@ def test_slugs(spark):
 
 def test_integers(spark):
     cases = {"2.5": 2, "3.5": 4, "2.7": 3, "1e3": 1000, " \t7.\n": 7, "-.5": 0, "-2147483648.5": -(2**31), "0e-999": 0}
-    cases |= dict.fromkeys(["1,5", "1d", "2147483647.5", "NaN", "Infinity", "1e400", "1e-400", ".", "", "٣", "0x1", None])
+    cases |= dict.fromkeys(["1,5", "1d", "2147483647.5", "NaN", "Infinity", "1e400", "1e-400"])
+    cases |= dict.fromkeys([".", "", "٣", "0x1", None])
     assert results(spark, lambda rows: cleaning.clean_int_columns(rows, {"value": "n"}), cases, "n") == cases
 
 

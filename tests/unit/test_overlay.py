@@ -34,7 +34,8 @@ def test_clip_keeps_touches_and_borders_and_counts_a_retraced_stretch_once(spark
 def test_erase_removes_ground_once_and_keeps_every_row(spark, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 2)
     with_line = f"GEOMETRYCOLLECTION ({square(50, 0, 2)}, LINESTRING (0 5, 50 5))"
-    parcels = layer(spark, square(0, 0, 10), square(4, 4, 1), square(7, 10, 3), with_line, "POLYGON EMPTY", BOW_TIE, None)
+    plain = square(0, 0, 10), square(4, 4, 1), square(7, 10, 3)
+    parcels = layer(spark, *plain, with_line, "POLYGON EMPTY", BOW_TIE, None)
     masks = layer(spark, *[square(3, 0, 2, 10)] * 2, square(4, 0, 2, 10), square(6, 0, 1, 10), BOW_TIE)
     erased = values(overlay.erase(parcels, masks, "gid"), "n_masks", *describe("n_polygons", "area"))
     assert erased == [(4, 2, 60), (3, 0, 0), (1, 1, 9), (0, 1, 4), (0, 0, 0), (None, 1, 0), (None, None, None)]
@@ -57,6 +58,11 @@ def test_dissolved_cells_match_the_exact_union(spark, many_partitions, monkeypat
     assert_same_rows(fused.select("kind", *describe("gtype", "srid", "area", "n_holes")).collect(), expected)
 
 
+def test_a_deep_pile_of_near_copies_is_dissolved(spark):
+    pile = layer(spark, *(square(step / 1024, 0, 10) for step in range(3000)), square(12, 0, 10), square(50, 0, 1))
+    assert sorted(dissolve.dissolve_polygons(pile, []).select(measures.area("geom")).collect()) == [(1,), (220,)]
+
+
 def test_dissolved_scribbles_match_the_exact_union(spark, many_partitions):
     draw = random.Random(13)
     outlines = (", ".join(f"{700000 + draw.randrange(7)} {draw.randrange(7)}" for _ in range(3)) for _ in range(25))
@@ -99,7 +105,8 @@ def test_islands_connect_through_ends_only(spark, many_partitions):
 
 def test_lines_are_cut_at_points_and_closed_onto_them(spark, many_partitions):
     lines = layer(spark, "LINESTRING (0 0, 10 0, 10 10)", "MULTILINESTRING ((0 5, 5 5), (5 8, 0 8))", None)
-    points = layer(spark, "MULTIPOINT (0 0, 4 0.03, 4 0.03)", "POINT (10 0)", "MULTIPOINT (2 8, 2.06 8)", "POINT (5.08 5)")
+    multipoints = "MULTIPOINT (0 0, 4 0.03, 4 0.03)", "MULTIPOINT (2 8, 2.06 8)"
+    points = layer(spark, *multipoints, "POINT (10 0)", "POINT (5.08 5)")
     pieces = splitting.split_lines_at_points(lines, points, "gid").withColumn("place", F.array("gid", "piece_no"))
     expected = ["0 0, 4 0.03", "4 0.03, 10 0", "10 0, 10 10", "0 5, 5.08 5", "5 8, 2.06 8", "2 8, 0 8"]
     assert texts(pieces, by="place") == [f"LINESTRING ({path})" for path in expected]

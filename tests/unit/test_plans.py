@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -55,7 +56,7 @@ small_boxes = st.lists(st.builds(lambda *p: planar.box([p[:2], p[2:]]), corner,
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(left=small_boxes, right=small_boxes, margin=st.sampled_from([0, 1, 30]))
 def test_widened_box_join_equals_trying_all_pairs(spark, left, right, margin):
-    pairs = grid.box_join(boxed(spark, left), grid.widened(boxed(spark, right), margin)).select("l.n", "r.n")
+    pairs = grid.box_join(boxed(spark, left), boxed(spark, right).widened(margin)).select("l.n", "r.n")
     assert_same_rows(pairs.collect(), planar.overlapping(left, right, margin))
 
 
@@ -69,6 +70,20 @@ def test_points_are_either_paired_or_reported_alone(spark):
     assert sorted(row.n for row in grid.points_without_partner(points, side).collect()) == sorted(alone)
 
 
+@pytest.mark.parametrize("as_points", [False, True])
+def test_a_stack_of_copies_is_spread_over_the_tasks(spark, as_points):
+    x = F.when(F.col("id") % 3 == 0, 5.0).otherwise(F.col("id") * 10.0 + 5)
+    stack = spark.range(0, 6000, 1, 2).select("id", x.alias("x"), F.lit(-5.0).alias("y"))
+    strips = boxed(spark, [(n * 10, -9, n * 10 + 9, 0) for n in range(6000)])
+    if as_points:
+        pairs = grid.point_join(stack, strips)
+    else:
+        pairs = grid.box_join(strips, grid.measure(stack.withColumn("box", boxes.spanning(*"xyxy"))))
+    rows = pairs.select("id", "n", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(n, n if n % 3 else 0) for n in range(6000)]
+    assert max(Counter(row.task for row in rows).values()) < 6000 / 4
+
+
 def test_numbering_is_gap_free_across_partitions(spark):
     rows = spark.range(0, 5000, 1, 7).withColumn("key", F.nullif(F.col("id") % 3, F.lit(0)))
     numbered = number_rows(rows, [F.col("key").desc_nulls_last(), "id"], "n")
@@ -121,7 +136,8 @@ def test_a_large_group_is_reduced_in_bounded_batches(spark, monkeypatch):
     union = topology.union_all(F.collect_list("shape")).alias("shape")
     widest = F.greatest(F.max("batch"), F.count("*")).alias("batch")
     united = reduction.reduce_shapes(rows.withColumn("batch", F.lit(0)), ["key"], union, widest)
-    assert_same_rows(united.select("key", measures.area("shape"), "batch").collect(), [(None, 49.0, 4), ("few", 1.0, 2)])
+    figures = united.select("key", measures.area("shape"), "batch")
+    assert_same_rows(figures.collect(), [(None, 49.0, 4), ("few", 1.0, 2)])
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():

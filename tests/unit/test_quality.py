@@ -64,8 +64,8 @@ def test_random_scribbles_repair_to_their_odd_region(spark):
         (gid, not planar.is_valid(shape), True, math.fsum(region.areas), planar.length(region.leftovers))
         for gid, (shape, region) in regions.items()
     ]
-    repaired = quality.repair_invalid(scribbles).select("gid", quality.WAS_INVALID, *describe("is_valid", "area", "length"))
-    assert_same_rows(repaired.collect(), expected)
+    figures = "gid", quality.WAS_INVALID, *describe("is_valid", "area", "length")
+    assert_same_rows(quality.repair_invalid(scribbles).select(*figures).collect(), expected)
     assert all(values(quality.repair_zero_buffer(scribbles), *describe("is_valid")))
     assert all(values(quality.repair_layer(scribbles, "gid").layer, *describe("is_valid")))
 

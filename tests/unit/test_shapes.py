@@ -16,13 +16,15 @@ MIXED = f"GEOMETRYCOLLECTION (LINESTRING (0 0, 300 400), {square(0, 0, 2)}, POIN
 
 
 def test_measures_count_only_their_own_dimension(spark):
-    shapes = layer(spark, MIXED, f"POLYGON ({ring(700000, 6600000, 10)}, {ring(700001, 6600001, 2)})", "POINT EMPTY", None)
+    far_out = f"POLYGON ({ring(700000, 6600000, 10)}, {ring(700001, 6600001, 2)})"
+    shapes = layer(spark, MIXED, far_out, "POINT EMPTY", None)
     figures = describe("area", "length", "n_vertices", "n_holes", "n_polygons")
     assert values(shapes, *figures) == [(4, 500, 8, 0, 1), (96, 0, 10, 1, 1), (0, 0, 0, 0, 0), (None,) * 5]
 
 
 def test_well_known_binary_keeps_type_srid_and_heights(spark):
-    shapes = layer(spark, MIXED, "POINT Z (1 2 3)", "POINT EMPTY", "MULTIPOLYGON EMPTY", "POLYGON EMPTY", None, srid=3857)
+    empty = "POINT EMPTY", "MULTIPOLYGON EMPTY", "POLYGON EMPTY"
+    shapes = layer(spark, MIXED, "POINT Z (1 2 3)", *empty, None, srid=3857)
     assert values(shapes, topology.from_wkb(topology.to_wkb("geom"))) == values(shapes, "geom")
 
 
@@ -60,7 +62,8 @@ def test_members_are_split_kept_or_promoted(spark):
 
 def test_largest_member_prefers_polygons_and_then_the_earliest(spark):
     hollow = f"MULTIPOLYGON (({ring(0, 0, 10)}, {ring(0.5, 0.5, 9)}), ({ring(20, 0, 5)}), ({ring(30, 0, 5)}))"
-    shapes = layer(spark, MIXED, hollow, "MULTILINESTRING ((0 0, 1 0), (0 0, 2 0))", "MULTIPOINT (1 1, 2 2)", "POINT EMPTY")
+    lines = "MULTILINESTRING ((0 0, 1 0), (0 0, 2 0))"
+    shapes = layer(spark, MIXED, hollow, lines, "MULTIPOINT (1 1, 2 2)", "POINT EMPTY")
     assert values(reshaping.keep_largest_member(shapes), "member_no") == [2, 2, 2, 1, None]
 
 
@@ -89,7 +92,8 @@ def test_a_centroid_may_lie_outside_but_an_interior_point_never(spark):
 
 
 def test_bounds_and_nodes_of_odd_lines(spark):
-    lines = layer(spark, "MULTILINESTRING ((3 4, 0 0))", "MULTILINESTRING ((0 0, 1 0), (2 0, 3 0))", "LINESTRING EMPTY", None)
+    broken = "MULTILINESTRING ((0 0, 1 0), (2 0, 3 0))"
+    lines = layer(spark, "MULTILINESTRING ((3 4, 0 0))", broken, "LINESTRING EMPTY", None)
     assert values(derived.add_bounds(lines), "bounds") == [[0, 0, 3, 4], [0, 0, 3, 0], [None] * 4, [None] * 4]
     assert texts(derived.network_nodes(lines), "start_point") == ["POINT (3 4)", None, None, None]
 
@@ -116,7 +120,9 @@ def test_oriented_footprints_of_turned_and_flat_shapes(spark):
     assert figures == [turned, (4, 0, 0, 2), (None,) * 4, (None,) * 4]
 
 
-@pytest.mark.parametrize(("ratio", "expected"), [(0.6, (8, 7056)), (0.9, (0, 10000)), (0, (32, 1296)), (1, (None, None))])
+@pytest.mark.parametrize(
+    ("ratio", "expected"), [(0.6, (8, 7056)), (0.9, (0, 10000)), (0, (32, 1296)), (1, (None, None))]
+)
 def test_shrinking_stops_before_the_ratio(spark, ratio, expected):
     shrunk = derived.shrink_layer(layer(spark, square(0, 0, 100), "POLYGON EMPTY", None), ratio)
     assert values(shrunk, "inset", measures.area("geom")) == [expected, (None, None), (None, None)]

@@ -78,15 +78,16 @@ def test_an_invalid_zone_contains_what_it_covers(spark):
 def test_ground_distance_uses_the_latitude_of_the_left_shape(spark):
     y = 8399737.89
     places = layer(spark, "POINT (0 0)", f"POINT (0 {y})", None, srid=3857)
-    roads = layer(spark, "LINESTRING (500 -9, 500 9)", "LINESTRING (900 0, 900 0)", f"POINT (900 {y})", srid=3857, key="road")
-    pairs = spatial_joins.ground_distance_join(places, roads, 500)
+    roads = "LINESTRING (500 -9, 500 9)", "LINESTRING (900 0, 900 0)", f"POINT (900 {y})"
+    pairs = spatial_joins.ground_distance_join(places, layer(spark, *roads, srid=3857, key="road"), 500)
     assert_same_rows(pairs.collect(), [(1, 1, 500.0), (2, 3, 450.0)])
 
 
 @pytest.mark.parametrize("form", ["POINT ({} 1)", "LINESTRING ({0} 1, {0} 2)"])
 def test_the_lowest_source_gives_its_value_even_if_null(spark, form):
     parcels = layer(spark, square(0, 0, 5), square(5, 0, 5), square(20, 0, 5), None).withColumn("use", F.lit("own"))
-    sources = layer(spark, *(form.format(x) for x in (7, 5, 5, 1))).withColumn("use", F.expr("nullif(string(gid), '1')"))
+    sources = layer(spark, *(form.format(x) for x in (7, 5, 5, 1)))
+    sources = sources.withColumn("use", F.expr("nullif(string(gid), '1')"))
     updated = spatial_joins.transfer_attribute(parcels, sources, ["use"], "gid", "gid")
     assert values(updated, "use", "source_gid") == [("2", 2), (None, 1), ("own", None), ("own", None)]
 

@@ -14,7 +14,8 @@ from arpent.sources import catalog, csv, parquet
 from arpent.sources.relations import RemoteQuery
 from tests.helpers import assert_same_rows, deliver, feature, final_plan, layer, square, table, values
 
-AWKWARD = ["", " a ", "A", "a", "a/b", "l'été; \"x\"", "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#", "007", "x" * 5000]
+AWKWARD = ["", " a ", "A", "a", "a/b", "l'été; \"x\"", "back\\slash\\", "two\nlines", "cr\r\nlf\r"]
+AWKWARD += ["#", "007", "x" * 5000]
 
 
 def column_ranges(folder, name):

@@ -42,7 +42,8 @@ def test_late_changes_never_override_or_revive(spark, tmp_path):
     folder, target = f"{tmp_path}/log", f"{tmp_path}/out"
     log(spark, folder, (5, "a", "delete", None), (6, "b", "update", "b6"), (7, "c", "delete", None))
     opportunities.update_opportunities(spark, folder, target, n_buckets=4)
-    log(spark, folder, (1, "a", "insert", "a1"), (2, "b", "delete", None), (6, "b", "update", "b6"), (8, "c", "insert", None))
+    late = (1, "a", "insert", "a1"), (2, "b", "delete", None)
+    log(spark, folder, *late, (6, "b", "update", "b6"), (8, "c", "insert", None))
     current = opportunities.update_opportunities(spark, folder, target, n_buckets=4)
     assert sorted(current.collect()) == [("a", 5, False, None), ("b", 6, True, "b6"), ("c", 8, True, None)]
     with pytest.raises(ValueError, match="cannot be resumed"):

@@ -22,7 +22,8 @@ def test_backfill_keeps_empty_text_and_adds_a_missing_column(spark):
 
 def test_retype_rounds_and_sets_aside_what_does_not_fit(spark):
     powers = [2.675, -2.675, None, 99999999.994, 99999999.995, float("nan"), float("inf")]
-    rows = table(spark, "gid int, power double, year string", *((n, p, "2015") for n, p in enumerate(powers)), (9, 1e9, "x"))
+    records = *((n, power, "2015") for n, power in enumerate(powers)), (9, 1e9, "x")
+    rows = table(spark, "gid int, power double, year string", *records)
     result = edits.retype_columns(rows, {"power": DecimalType(10, 2), "year": IntegerType()}, {"year": "built"})
     assert values(result.converted, "power") == [Decimal("2.68"), Decimal("-2.68"), None, Decimal("99999999.99")]
     assert values(result.converted, "built") == [2015] * 4
@@ -47,7 +48,8 @@ def test_recoding_does_not_chain_and_the_first_rule_wins(spark):
 
 def test_key_checks_treat_null_as_a_group(spark):
     rows = keyed(spark, "a", "a", "", None, "A")
-    assert_same_rows(keys.check_primary_key(rows, ["key"], "gid").collect(), [("a", "repeated", 2, 1), (None, "null", 1, 4)])
+    problems = keys.check_primary_key(rows, ["key"], "gid")
+    assert_same_rows(problems.collect(), [("a", "repeated", 2, 1), (None, "null", 1, 4)])
     assert keys.duplicate_keys(keyed(spark, None, None, "a"), "key").collect() == [(None, 2, 0)]
     assert keys.check_primary_key(rows, ["gid"], "gid", strict=True).isEmpty()
     with pytest.raises(ConstraintViolation):
