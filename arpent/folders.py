@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|_temporary|\.spark-staging-|\w+=")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -52,24 +54,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def is_read_by(rows: DataFrame, folder: str) -> bool:
-    """Tell whether a query reads any file in or under a folder."""
+def require_replaceable(folder: str, rows: DataFrame) -> None:
+    """Raise ``ValueError`` if overwriting a folder with the rows would destroy anything but an old table."""
     spark = rows.sparkSession
-    file_system, location = resolve(spark, folder)
-    inside = file_system.makeQualified(location).toUri().getRawSchemeSpecificPart().strip("/")
-    # Joined in the JVM, since fetching a list of a million files would take a call for each.
-    files = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
-    return re.search(f":/+{re.escape(inside)}[/,}}]", files) is not None
-
-
-def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file, failing if it is already there."""
+    if not exists(spark, folder):
+        return
+    if not exists(spark, f"{folder}/_SUCCESS"):
+        strangers = [name for name in child_names(spark, folder) if not _WRITTEN_BY_SPARK.match(name)]
+        if strangers:
+            raise ValueError(f"Cannot replace {folder}, which holds {strangers[0]} and so is not a table.")
+    if _is_read_by(rows, folder):
+        raise ValueError(f"Cannot replace {folder} by rows that are read from it; write them elsewhere.")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file as a marker, failing if it is already there."""
     file_system, location = resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    file_system.create(location, False).close()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -78,6 +79,15 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _is_read_by(rows: DataFrame, folder: str) -> bool:
+    spark = rows.sparkSession
+    file_system, location = resolve(spark, folder)
+    inside = file_system.makeQualified(location).toUri().getRawSchemeSpecificPart().strip("/")
+    # Joined in the JVM, since fetching a list of a million files would take a call for each.
+    files = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
+    return re.search(f":/+{re.escape(inside)}[/,}}]", files) is not None
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")

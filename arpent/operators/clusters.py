@@ -19,7 +19,7 @@ from arpent.operators.comparisons import union_all
 from arpent.operators.spatial_joins import inspect_layers, positions
 from arpent.plans import grid
 from arpent.plans.components import connected_components, neighbourhood, with_component
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.reduction import reduce_shapes
 from arpent.plans.stages import materialize, stage_table
 
@@ -45,10 +45,10 @@ def cluster_within(layer: DataFrame, row_id: str, distance: float = 10.0, geom:
     labelled = with_component(cells, "id", connected_components(_cell_links(binning, features, cells)), "cluster_id")
     labelled = materialize(labelled.select(F.col("cell").alias("_cell"), "cluster_id", "n_rows"))
     sizes = labelled.groupBy("cluster_id").agg(F.sum("n_rows").alias("cluster_size"))
-    clusters = lookup_join(labelled.drop("n_rows"), sizes, ["cluster_id"])
+    clusters = salted_lookup_join(labelled.drop("n_rows"), sizes, ["cluster_id"])
     anchor = geometry.first_vertex(geom)
     binned = present.withColumn("_cell", binning.cell(anchor["x"], anchor["y"]))
-    return lookup_join(binned, clusters, ["_cell"]).drop("_cell")
+    return salted_lookup_join(binned, clusters, ["_cell"]).drop("_cell")
 
 
 def cluster_summary(clustered: DataFrame, geom: str = "geom") -> DataFrame:

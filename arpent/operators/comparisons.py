@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import ConstraintViolation
 from arpent.functions import geometry
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 
 
 def common_values(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def reconcile_counts(parents: DataFrame, children: DataFrame, declared: str, geo
         return layer.where(F.col(geom).isNotNull()).withColumn("_drawing", geometry.drawing(geom))
 
     counts = drawn(children).groupBy("_drawing").agg(F.count("*").alias("n_children"))
-    counted = lookup_join(drawn(parents), counts, ["_drawing"]).drop("_drawing")
+    counted = salted_lookup_join(drawn(parents), counts, ["_drawing"]).drop("_drawing")
     return counted.withColumn("is_equal", F.col(declared) == F.col("n_children"))
 
 

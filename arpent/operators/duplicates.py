@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arpent.functions import geometry
 from arpent.functions.columns import ColumnOrName
 from arpent.operators.edits import delete_where
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.ordering import running
 
 
@@ -40,7 +40,8 @@ def duplicate_lines(layer: DataFrame, row_id: str, geom: str = "geom") -> DataFr
         .agg(F.min(row_id).alias(kept), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    return lookup_join(lines, repeated, ["_drawing"]).where(F.col(row_id) != F.col(kept)).select(row_id, kept)
+    copies = salted_lookup_join(lines, repeated, ["_drawing"])
+    return copies.where(F.col(row_id) != F.col(kept)).select(row_id, kept)
 
 
 def drop_superseded(table: DataFrame, key: str, name: str, weak_value: Any) -> DataFrame:
@@ -53,5 +54,5 @@ def drop_superseded(table: DataFrame, key: str, name: str, weak_value: Any) -> D
         .select(key, F.lit(True).alias("_superseded"))
         .distinct()
     )
-    marked = lookup_join(table, stronger, [key], "left")
+    marked = salted_lookup_join(table, stronger, [key], "left")
     return delete_where(marked, F.col("_superseded") & (F.col(name) == weak_value)).drop("_superseded")

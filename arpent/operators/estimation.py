@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import is_finite
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 
 # Slopes are damped as if this many further rows showed no effect, which protects small categories.
 _PRIOR_ROWS = 10
@@ -39,7 +39,7 @@ def estimate_by_category(
     baseline = F.coalesce(fit["median"], median)
     estimate = baseline * F.exp(F.coalesce(_log_ratio(fit), F.lit(0.0)))
     results = {"baseline": baseline, "estimate": F.least(F.greatest(estimate, least), greatest)}
-    return lookup_join(rows, model, [category], "left").withColumns(results).drop("_fit", *logs)
+    return salted_lookup_join(rows, model, [category], "left").withColumns(results).drop("_fit", *logs)
 
 
 def absolute_errors(estimated: DataFrame, known: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arpent.errors import require_no_rows
 from arpent.functions.columns import ColumnOrName, all_of
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.ordering import number_rows
 
 
@@ -45,7 +45,7 @@ def check_primary_key(table: DataFrame, keys: Sequence[str], row_id: str, *, str
 def drop_orphans(table: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
     """Remove the rows whose key is absent from a lookup table. Rows with a null key stay."""
     known = lookup.select(F.col(lookup_key).alias(key), F.lit(True).alias("_known")).distinct()
-    return lookup_join(table, known, [key], "left").where(F.col("_known") | F.col(key).isNull()).drop("_known")
+    return salted_lookup_join(table, known, [key], "left").where(F.col("_known") | F.col(key).isNull()).drop("_known")
 
 
 def missing_keys(table: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
@@ -60,7 +60,7 @@ def missing_keys(table: DataFrame, other: DataFrame, key: str, other_key: str) -
     if n_keys < n_rows:
         return table.where(F.lit(False))
     others = other.select(F.col(other_key).alias(key)).distinct()
-    return lookup_join(table.where(F.col(key).isNotNull()), others, [key], "left_anti")
+    return salted_lookup_join(table.where(F.col(key).isNotNull()), others, [key], "left_anti")
 
 
 def update_from(
@@ -76,4 +76,5 @@ def update_from(
     news = keyed.select(F.col(source_key).alias(key), F.struct(*columns).alias("_new"))
     matched = F.col("_new").isNotNull()
     values = {name: F.when(matched, F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
-    return lookup_join(target, news, [key], "left").withColumns(values | ({flag: matched} if flag else {})).drop("_new")
+    joined = salted_lookup_join(target, news, [key], "left")
+    return joined.withColumns(values | ({flag: matched} if flag else {})).drop("_new")

@@ -14,7 +14,7 @@ from arpent.operators.duplicates import dedupe_keep_first
 from arpent.operators.edits import update_where
 from arpent.operators.quality import WAS_INVALID, repair_invalid
 from arpent.operators.reshaping import filter_bbox
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.ordering import number_rows, running
 
 CELL = ("cell_x", "cell_y")
@@ -42,7 +42,7 @@ def rank_in_grid(layer: DataFrame, size: float, importance: str, geom: str = "ge
     ties = placed.groupBy(*CELL, importance).agg(F.count("*").alias("_tied"))
     counted = running(ties, CELL, [F.col(importance).desc_nulls_last()], sums={"_so_far": F.col("_tied")})
     ranks = counted.select(*CELL, importance, (F.col("_so_far") - F.col("_tied") + 1).alias("cell_rank"))
-    return lookup_join(placed, ranks, [*CELL, importance])
+    return salted_lookup_join(placed, ranks, [*CELL, importance])
 
 
 def thin_labels(

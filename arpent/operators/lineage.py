@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from arpent.operators.comparisons import union_all
 from arpent.plans.components import connected_components, with_component
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.ordering import number_rows
 from arpent.plans.stages import materialize, stage_table
 
-# A family is sorted within a task if its edges times its edges from base tables are at most this many.
-WORK_PER_FAMILY = 500_000
+# A family is sorted within a task if that takes at most this many steps: one for each edge and each
+# base table, and _STEPS_TO_LOAD more for each edge. So a task never holds over 200,000 edges.
+WORK_PER_FAMILY = 10_000_000
 
+_STEPS_TO_LOAD = 50
 _ROWS_PER_BATCH = 10_000
 
 # Tasks carry this module's helpers with them, so executors need no copy of the package.
@@ -51,11 +53,13 @@ def dependency_closure(edges: DataFrame, roots: DataFrame | None = None) -> Data
     # Hashes only decide which views share a task, so a collision merges two families and does no harm.
     links = edges.where("is_inner").select("a", F.xxhash64("source").alias("b"), F.col("a").alias("near"))
     edges = materialize(with_component(edges, "a", connected_components(links), "family"))
-    work = edges.groupBy("family").agg((F.count("*").cast("double") * F.count_if("from_root")).alias("work"))
-    small, large = work.where(F.col("work").between(1, WORK_PER_FAMILY)), work.where(F.col("work") > WORK_PER_FAMILY)
-    depths = _sort_in_tasks(lookup_join(edges, small, ["family"], "left_semi"))
+    steps = F.count("*").cast("double") * (F.count_if("from_root") + _STEPS_TO_LOAD)
+    large = edges.groupBy("family").agg(steps.alias("steps")).where(F.col("steps") > WORK_PER_FAMILY)
     if large.count():
-        depths = depths.unionByName(_walk_with_joins(stage_table(lookup_join(edges, large, ["family"], "left_semi"))))
+        small, rest = (lookup_join(edges, large, ["family"], how) for how in ("left_anti", "left_semi"))
+        depths = _sort_in_tasks(small).unionByName(_walk_with_joins(stage_table(rest)))
+    else:
+        depths = _sort_in_tasks(edges)
     return depths.where(F.col("root") != F.col("dependent"))
 
 
@@ -63,7 +67,7 @@ def rebuild_order(closure: DataFrame) -> DataFrame:
     """Number each root's dependents deepest first as ``drop_order``, and in reverse as ``rebuild_order``."""
     closure = materialize(closure)
     ordered = number_rows(closure, [F.col("depth").desc_nulls_first(), "dependent"], "drop_order", ["root"])
-    counted = lookup_join(ordered, closure.groupBy("root").agg(F.count("*").alias("rebuild_order")), ["root"])
+    counted = salted_lookup_join(ordered, closure.groupBy("root").agg(F.count("*").alias("rebuild_order")), ["root"])
     return counted.withColumn("rebuild_order", F.col("rebuild_order") + 1 - F.col("drop_order"))
 
 

@@ -11,7 +11,7 @@ from arpent.functions import geometry, measures, topology
 from arpent.functions.columns import once
 from arpent.functions.geometry import LINE
 from arpent.plans.components import connected_components, neighbourhood, with_component
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.reduction import reduce_shapes
 from arpent.plans.stages import materialize
 
@@ -81,12 +81,12 @@ def network_components(lines: DataFrame, row_id: str, geom: str = "geom") -> Dat
     present = lines.where(geometry.is_present(geom))
     ends = present.select(F.col(row_id).alias("a"), F.inline(F.flatten(F.transform(line_paths(geom), _ends))))
     nodes = ends.groupBy("x", "y").agg(F.min("a").alias("b"), F.count("*").alias("n_ends")).where(F.col("n_ends") > 1)
-    links = lookup_join(ends, nodes, ["x", "y"]).where(F.col("a") != F.col("b"))
+    links = salted_lookup_join(ends, nodes, ["x", "y"]).where(F.col("a") != F.col("b"))
     islands = connected_components(links.select("a", "b", neighbourhood("x", "y", _NEIGHBOURHOOD)))
     measured = present.select(row_id, measures.length(geom).alias("_length"))
     labelled = materialize(with_component(measured, row_id, islands, "component_id"))
     totals = labelled.groupBy("component_id").agg(F.count("*").alias("n_lines"), F.sum("_length").alias("total_length"))
-    return lookup_join(labelled.drop("_length"), totals, ["component_id"])
+    return salted_lookup_join(labelled.drop("_length"), totals, ["component_id"])
 
 
 def _position(vertex: Column) -> Column:

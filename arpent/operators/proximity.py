@@ -12,7 +12,7 @@ from arpent.functions.columns import is_true
 from arpent.operators.comparisons import union_all
 from arpent.operators.spatial_joins import inspect_layers, packed_shapes, positions, spatial_anti_join
 from arpent.plans import grid
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.stages import materialize
 
 TIE_TOLERANCE = 0.000001
@@ -45,7 +45,7 @@ def nearest_feature(
         answers.append(found.where(is_settled))
         searching = found.where(~is_settled).select("x", "y")
     answers.append(_search(searching, shapes, max_distance).where(F.col("distance").isNotNull()))
-    answered = lookup_join(located, union_all(answers), ["x", "y"])
+    answered = salted_lookup_join(located, union_all(answers), ["x", "y"])
     return answered.select("row.*", F.col("feature").alias(f"nearest_{feature_id}"), "distance")
 
 

@@ -21,7 +21,7 @@ from arpent.functions.columns import once
 from arpent.operators.comparisons import union_all
 from arpent.operators.derived import with_mercator_stretch
 from arpent.plans import grid
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.stages import materialize
 
 
@@ -167,7 +167,7 @@ def _filter_by_partner(left: DataFrame, right: DataFrame, distance: float, how:
     ours, theirs = grid.measure_all(packed_shapes(left, geom), packed_shapes(right, geom))
     pairs = grid.box_join(ours.merge_copies(), theirs.merge_copies().widened(distance), is_near)
     matched = pairs.select(F.col("l.shape").alias("_shape")).distinct()
-    return lookup_join(left.withColumn("_shape", topology.pack(geom)), matched, ["_shape"], how).drop("_shape")
+    return salted_lookup_join(left.withColumn("_shape", topology.pack(geom)), matched, ["_shape"], how).drop("_shape")
 
 
 def _point_windows(layer: DataFrame, geom: str, *columns: Column | str) -> DataFrame:

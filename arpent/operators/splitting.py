@@ -9,7 +9,7 @@ from arpent.functions import boxes, geometry
 from arpent.operators.networks import line_paths
 from arpent.operators.spatial_joins import inspect_layers
 from arpent.plans import grid
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.stages import materialize
 
 # What can happen at a place along a line. The value is the change in the number of squares over it.
@@ -39,7 +39,7 @@ def split_lines_at_points(
     stops = _vertex_stops(paths).unionByName(_square_stops(paths, spots, half_width))
     vertices = materialize(_remaining_vertices(stops))
 
-    moved = lookup_join(vertices, _snap_targets(vertices, spots, snap), ["x", "y"], "left")
+    moved = salted_lookup_join(vertices, _snap_targets(vertices, spots, snap), ["x", "y"], "left")
     final = geometry.vertex(F.coalesce("target.x", "x"), F.coalesce("target.y", "y"))
     pieces = moved.repartition("_id").groupBy("_id", "member", "stretch").agg(
         F.sort_array(F.collect_list(F.struct("stop_no", final.alias("vertex"))))["vertex"].alias("_path"),

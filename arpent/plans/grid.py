@@ -11,7 +11,7 @@ In conditions and results, the columns of the two sides are qualified as ``l.nam
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from arpent.functions import boxes
 from arpent.functions.columns import all_of, once, total
-from arpent.plans import grid_layout
-from arpent.plans.grid_layout import Cell, Census, Level, Placement, Tally
+from arpent.plans import grid_layout, salting
+from arpent.plans.grid_layout import Census, Level, Placement, Tally
+from arpent.plans.stages import spread, sql_settings
 
 _SAMPLES_PER_CLASS = 128
 _ROW_OVERHEAD_BYTES = 40
-_JOIN_COLUMNS = ("_grid", "_side", "_cell", "_salt")
+_JOIN_COLUMNS = ("_grid", "_side", "_cell", salting.SALT)
 
 # Spark's broadcast threshold is meant for compressed files; sizes here are upper bounds on raw rows.
 _BROADCAST_HEADROOM = 4
@@ -92,11 +93,13 @@ def box_join(left: Boxed, right: Boxed, *conditions: Column) -> DataFrame:
     """Return, once, each pair of rows whose boxes overlap and that meets the conditions."""
     spark = left.rows.sparkSession
     layout = grid_layout.broadcast_smaller(left.census, right.census, _broadcast_limit(spark))
-    ours, theirs = layout or grid_layout.shuffle_both(left.census, right.census, _n_tasks(spark))
+    ours, theirs = layout or grid_layout.shuffle_both(left.census, right.census)
     corner = (F.floor(F.greatest(f"l.box.{edge}", f"r.box.{edge}") / F.col("l._side")) for edge in ("xmin", "ymin"))
     is_home_cell = F.col("l._cell") == F.xxhash64("l._grid", *corner)
     tests = boxes.overlap("l.box", "r.box"), is_home_cell, *conditions
-    return _join(_cover(left.rows, ours.levels), ours, _cover(right.rows, theirs.levels), theirs, tests, "inner")
+    left_cells = _cover(spread(left.rows) if theirs.is_broadcast else left.rows, ours.levels)
+    right_cells = _cover(spread(right.rows) if ours.is_broadcast else right.rows, theirs.levels)
+    return _join(left_cells, ours, right_cells, theirs, tests, "inner")
 
 
 def point_join(
@@ -118,12 +121,13 @@ def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column)
 
     This is one anti join for each grid, which stops at a point's first partner and builds no pairs.
     """
-    ours, theirs = _point_layout(points, right, distinct=False)
+    # Only the points may be salted: one copied to several salts would survive wherever it met nothing.
+    ours, theirs = _point_layout(points, Boxed(right.rows, right.census.without_sample()), distinct=False)
     cells = _cover(right.rows, theirs.levels)
     for number, level in enumerate(ours.levels):
         # Rows without a position would all share one key, so they are scattered instead.
         cell = _cell_of_point(F.lit(number), F.lit(2.0**level.exponent))
-        placed = points.withColumn("_cell", F.when(F.col("x").isNull(), _scatter(points)).otherwise(cell))
+        placed = points.withColumn("_cell", F.when(F.col("x").isNull(), salting.scatter(points)).otherwise(cell))
         tests = *_is_in_box(), *conditions
         points = _join(placed, ours, cells.where(F.col("_grid") == number), theirs, tests, "left_anti")
     return points
@@ -138,7 +142,7 @@ def _point_layout(points: DataFrame, right: Boxed, distinct: bool) -> tuple[Plac
     census = grid_layout.UNCOUNTED_POINTS
     if not distinct:
         census = measure(points.select(boxes.spanning("x", "y", "x", "y").alias("box"))).census
-    return grid_layout.shuffle_both(census, right.census, _n_tasks(spark))
+    return grid_layout.shuffle_both(census, right.census)
 
 
 def _join(
@@ -147,7 +151,10 @@ def _join(
     """Join on the cell, with a hint either way: Spark's own size estimate knows nothing of the copies."""
     keys = ["_cell"]
     if ours.hot_cells or theirs.hot_cells:
-        left, right, keys = _salted(left, ours, theirs), _salted(right, theirs, ours), ["_cell", "_salt"]
+        cell, left_hot, right_hot = F.col("_cell"), _hot_keys(ours), _hot_keys(theirs)
+        left = salting.with_salt(left, cell, deal=left_hot, copy=right_hot)
+        right = salting.with_salt(right, cell, deal=right_hot, copy=left_hot)
+        keys.append(salting.SALT)
     left, right = left.alias("l"), right.alias("r")
     if ours.is_broadcast:
         left = F.broadcast(left)
@@ -157,33 +164,15 @@ def _join(
     return left.join(right, all_of((*same_keys, *tests)), how).drop(*_JOIN_COLUMNS)
 
 
-def _salted(cells: DataFrame, own: Placement, other: Placement) -> DataFrame:
-    """Deal the rows of this side's hot cells over their salts, and copy rows to all salts of the other's."""
-
-    def n_salts(hot_cells: Mapping[Cell, int]) -> Column:
-        count = F.lit(1)
-        for (grid, *indices), n in hot_cells.items():
-            key = F.xxhash64(F.lit(grid), *(F.floor(F.lit(float(index))) for index in indices))
-            count = F.when(F.col("_cell") == key, n).otherwise(count)
-        return count
-
-    copy = F.explode(F.sequence(F.lit(0), n_salts(other.hot_cells) - 1))
-    dealt = F.pmod(_scatter(cells), n_salts(own.hot_cells)) if own.hot_cells else 0
-    return cells.withColumn("_salt", copy).withColumn("_salt", (F.col("_salt") + dealt).cast("int"))
-
-
-def _scatter(rows: DataFrame) -> Column:
-    """Return a number that differs between rows, yet is the same if a lost task is run again."""
-    hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+def _hot_keys(side: Placement) -> list[salting.HotKey]:
+    return [
+        salting.HotKey(F.xxhash64(F.lit(grid), *(F.floor(F.lit(float(index))) for index in indices)), share)
+        for (grid, *indices), share in side.hot_cells.items()
+    ]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return _BROADCAST_HEADROOM * spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _n_tasks(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _BROADCAST_HEADROOM * sql_settings(spark).autoBroadcastJoinThreshold()
 
 
 def _size_class() -> Column:

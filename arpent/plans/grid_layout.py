@@ -11,12 +11,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from arpent.plans.salting import HOT_SHARE
+
 # A box of size class c fits CELL_TO_BOX times into a cell of side 2^c, but not twice as often.
 CELL_TO_BOX = 1.5
 SMALLEST_CLASS = -20
 
-# A cell with this share of a side is salted. Adaptive execution splits lesser ones once they are large.
-_HOT_SHARE = 0.03
 _COPIES_BEFORE_NEW_GRID = 4
 
 Cell = tuple[int, int, int]
@@ -97,10 +97,10 @@ class Level(NamedTuple):
 
 
 class Placement(NamedTuple):
-    """One side's part in each grid, and its hot cells as (grid, column, row) with their number of salts."""
+    """One side's part in each grid, and its hot cells as (grid, column, row) with their share of its rows."""
 
     levels: Sequence[Level]
-    hot_cells: Mapping[Cell, int]
+    hot_cells: Mapping[Cell, float]
     is_broadcast: bool = False
 
 
@@ -119,14 +119,14 @@ def broadcast_smaller(left: Census, right: Census, limit: float) -> tuple[Placem
     return Placement(ours, {}, left_bytes < right_bytes), Placement(theirs, {}, left_bytes >= right_bytes)
 
 
-def shuffle_both(left: Census, right: Census, n_tasks: int) -> tuple[Placement, Placement]:
+def shuffle_both(left: Census, right: Census) -> tuple[Placement, Placement]:
     """Place the sides for a shuffled join, in which copies cost more, so that cells are twice as wide."""
     ours, theirs = _levels(left, right, coarsening=1)
     left_rows, right_rows = _rows_by_cell(left, ours), _rows_by_cell(right, theirs)
 
-    def hot_cells(census: Census, rows: Mapping[Cell, int]) -> dict[Cell, int]:
+    def hot_cells(census: Census, rows: Mapping[Cell, int]) -> dict[Cell, float]:
         n_rows = sum(tally.n_rows for tally in census.sample)
-        return {cell: math.ceil(4 * n_tasks * n / n_rows) for cell, n in rows.items() if n >= _HOT_SHARE * n_rows}
+        return {cell: n / n_rows for cell, n in rows.items() if n >= max(HOT_SHARE * n_rows, 2)}
 
     # A cell is salted on one side only: the one with more rows in it.
     left_hot = {cell: n for cell, n in hot_cells(left, left_rows).items() if left_rows[cell] >= right_rows[cell]}

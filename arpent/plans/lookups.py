@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import all_of
+from arpent.plans import salting
+from arpent.plans.salting import SALT, HotKey
+from arpent.plans.stages import estimated_bytes, sql_settings
+
+_SAMPLE_SIZE = 512
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,12 +21,37 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle, and a lookup that was just grouped by the join keys does not. Joining on a hash of the keys
-    as well gives it that shuffle, and gives the sort a cheap first column to compare.
+    gives it that shuffle, and one number to sort by. The keys themselves are then compared exactly.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     same_type = {name for name, _ in set(rows.dtypes) & set(lookup.dtypes)}
     hashed = [key for key in keys if key in same_type]
+    conditions = [F.col(key).eqNullSafe(F.col(twins[key])) for key in keys if key not in hashed]
     if hashed:
-        conditions.insert(0, F.xxhash64(*hashed) == F.xxhash64(*(twins[key] for key in hashed)))
+        ours, theirs = F.struct(*hashed), F.struct(*(F.col(twins[key]).alias(key) for key in hashed))
+        # Written as a range, the exact comparison does not become one more join key.
+        conditions += [F.xxhash64(ours) == F.xxhash64(theirs), ours.between(theirs, theirs)]
     return rows.join(lookup.withColumnsRenamed(twins), all_of(conditions), how).drop(*twins.values())
+
+
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Do ``lookup_join`` with the hottest keys salted, for ``rows`` that are cheap to read once more.
+
+    Nothing is sampled when a side is so small that Spark can broadcast it.
+    """
+    limit = sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    if min(map(estimated_bytes, (rows, lookup))) <= limit or rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return lookup_join(rows, lookup, keys, how)
+    key = F.xxhash64(*keys)
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return lookup_join(rows, lookup, keys, how)
+    dealt, copied = salting.with_salt(rows, key, hot, (), keys), salting.with_salt(lookup, key, (), hot)
+    return lookup_join(dealt, copied, [*keys, SALT], how).drop(SALT)
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> list[HotKey]:
+    urns = rows.select(key.alias("key"), salting.lot().alias("lot")).groupBy(F.pmod("lot", _SAMPLE_SIZE))
+    sample = Counter(urn.key for urn in urns.agg(F.max_by("key", "lot").alias("key")).collect())
+    shares = {value: count / sample.total() for value, count in sample.items() if count > 1}
+    return [HotKey(F.lit(value), share) for value, share in shares.items() if share >= salting.HOT_SHARE]

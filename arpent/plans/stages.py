@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from arpent import folders
 
@@ -25,6 +26,11 @@ def stage_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sql_settings(spark: SparkSession) -> JavaObject:
+    """Return the session's SQL settings in their parsed form, with sizes as numbers of bytes."""
+    return spark._jsparkSession.sessionState().conf()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's size estimate, which for a plain table read is the size of its files."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
@@ -37,5 +43,5 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    smallest_split = sql_settings(spark).filesOpenCostInBytes()
     return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split else rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     """Create a schema unless it exists, and return the folder that holds its tables."""
     place = f" LOCATION {_text(folders.qualified(spark, location))}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_name(schema)}{place}")
-    return spark.catalog.getDatabase(schema).locationUri
+    return unquote(spark.catalog.getDatabase(schema).locationUri)
 
 
 def table_names(spark: SparkSession, schema: str) -> list[str]:
@@ -65,6 +66,7 @@ def save_table(
         rows = rows.withMetadata(column, {"comment": comment})
     # With a stated folder, the table can be replaced even by a session whose catalog has forgotten it.
     folder = f"{create_schema(spark, schema or spark.catalog.currentDatabase())}/{name}"
+    folders.require_replaceable(folder, rows)
     rows.write.format("parquet").mode("overwrite").option("path", folder).saveAsTable(_name(table))
     if description is not None:
         spark.sql(f"COMMENT ON TABLE {_name(table)} IS {_text(description)}")

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
+from arpent import folders
 from arpent.functions import geometry, numbers, projection, topology
 from arpent.functions.columns import once
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.stages import materialize
 from arpent.sources import inbox
 
@@ -85,7 +86,8 @@ def load_csv(
         .groupBy("file_path", "delivery", "file_name")
         .agg(F.count("*").alias("n_bad_lines"), F.min(F.struct("reason", "content")).alias("example"))
     )
-    records = lookup_join(parsed, refused, ["file_path"], "left_anti").select("delivery", "file_name", *schema.names)
+    accepted = salted_lookup_join(parsed, refused, ["file_path"], "left_anti")
+    records = accepted.select("delivery", "file_name", *schema.names)
     return CsvLoad(records, refused.select("delivery", "file_name", "n_bad_lines", "example.*"))
 
 
@@ -107,6 +109,7 @@ def export_csv(
     shapes = [name for name, data_type in table.dtypes if data_type == geometry.GEOMETRY.simpleString()]
     chosen = table.withColumns({name: F.hex(topology.to_wkb(name)) for name in shapes})
     options = _DIALECT | {"sep": separator, "header": header}
+    folders.require_replaceable(path, chosen)
     chosen.write.mode("overwrite").options(**options).csv(path)
     # Spark reads quoted empty text as null unless null has a spelling of its own, which no field has.
     spelling_of_null = uuid.uuid4().hex

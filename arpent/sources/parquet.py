@@ -30,9 +30,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table, whatever overwrite mode the session has."""
-    # Spark would delete the old files first, and then fail to read them.
-    if folders.exists(rows.sparkSession, path) and folders.is_read_by(rows, path):
-        raise ValueError(f"Cannot replace {path} by rows that are read from it; write them elsewhere.")
+    folders.require_replaceable(path, rows)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 

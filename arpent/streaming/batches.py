@@ -44,14 +44,17 @@ class BucketedTable:
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the first rows, if any, unless the progress folder shows that this was done before."""
-        created = folders.child_names(self.spark, f"{self.progress}/created")
-        layout = f"buckets-{self.n_buckets}"
-        if not created:
-            first = parquet.no_rows(self.spark, self.schema) if rows is None else rows
-            parquet.replace_table(self._bucketed(first), self.path, ["bucket"])
-            folders.write_bytes(self.spark, f"{self.progress}/created/{layout}")
-        elif created != [layout]:
-            raise ValueError(f"{self.path} was created with {created[0]} and cannot be resumed with {layout}.")
+        marks, layout = f"{self.progress}/table", f"buckets-{self.n_buckets}"
+        found = folders.child_names(self.spark, marks)
+        if not found:
+            if folders.child_names(self.spark, self.path):
+                raise ValueError(f"{self.path} already exists, but {self.progress} has no record of creating it.")
+            folders.touch(self.spark, f"{marks}/{layout}")
+        elif layout not in found:
+            raise ValueError(f"{self.path} was created with {found[0]} and cannot be resumed with {layout}.")
+        if rows is not None and "filled" not in found:
+            parquet.replace_table(self._bucketed(rows), self.path, ["bucket"])
+            folders.touch(self.spark, f"{marks}/filled")
 
     def read(self) -> DataFrame:
         """Return the table as it stands."""
@@ -70,7 +73,7 @@ class BucketedTable:
             stored = self._read(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
             merged = self._bucketed(combine(stored, changes)).withColumn("batch", F.lit(batch_id))
             parquet.replace_table(merged, pending, ["batch", "bucket"])
-            folders.write_bytes(self.spark, f"{pending}/_READY")
+            folders.touch(self.spark, f"{pending}/_READY")
         parquet.replace_partitions(self._read(prepared), self.path, ["bucket"])
 
     def _bucket(self) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from arpent.operators.edits import update_where
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.sources.inbox import NEVER_TOO_OLD
 from arpent.streaming.batches import DEFAULT_BUCKETS, BucketedTable, start_batches
 
@@ -92,7 +92,7 @@ def propagate_changes(
         new = F.col("_new")
         is_newer = F.coalesce(new["last_seq"] > F.col("source_seq"), new.isNotNull())
         values = {name: new[name] for name in log.columns} | {"source_seq": new["last_seq"]}
-        return update_where(lookup_join(stored, news, [parent_key], "left"), is_newer, values)
+        return update_where(salted_lookup_join(stored, news, [parent_key], "left"), is_newer, values)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = log.snapshot(batch.where(log.is_live() & F.col(log.key).isNotNull()))

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -101,8 +101,7 @@ def test_oriented_footprints(territory):
         if len(points) < 2:
             assert set(row[1:]) == {None}
             continue
-        turned = ((points - a) * abs(b - a) / (b - a) for a, b in combinations(points, 2))
-        assert row.area == pytest.approx(min(np.ptp(z.real) * np.ptp(z.imag) for z in turned), abs=1e-6)
+        assert row.area == pytest.approx(planar.least_rectangle_area(planar.positions(shapes[row.gid])), abs=1e-6)
         upright = (points - complex(row.centre_x, row.centre_y)) * np.exp(-1j * math.radians(row.angle))
         sides = 2 * abs(upright.real).max(), 2 * abs(upright.imag).max()
         assert (row.long_side, row.short_side) == pytest.approx(sides, abs=1e-6)

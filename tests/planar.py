@@ -5,7 +5,7 @@ dictionaries that a geometry struct is read as.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 from typing import NamedTuple
@@ -308,10 +308,17 @@ def hull(points):
             kept.append(point)
         return kept[:-1]
 
-    ordered = sorted(Counter(points))
+    ordered = sorted(set(points))
     return half(ordered) + half(ordered[::-1]) or ordered
 
 
+def least_rectangle_area(points):
+    """Try the direction of every pair of points; a single position has no rectangle."""
+    spots = np.array([complex(*at) for at in set(points)])
+    turned = ((spots - a) * abs(b - a) / (b - a) for a, b in combinations(spots, 2))
+    return min((np.ptp(z.real) * np.ptp(z.imag) for z in turned), default=None)
+
+
 def smallest_circle(points):
     """Try the centre of every pair and triple of hull vertices, and return the best (x, y, radius)."""
     origin = complex(*points[0])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arpent import folders
 from arpent.functions import boxes, measures, topology
 from arpent.plans import components, grid, reduction
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.ordering import number_rows, running
 from tests import planar
 from tests.helpers import assert_same_rows, final_plan, layer, square, table
@@ -119,6 +119,16 @@ def test_a_hot_lookup_key_is_split_over_several_tasks(spark, configure):
     assert counted.collect()[0][0] == 30_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_evens_out_a_lookup_without_changing_it(spark, how):
+    key = F.when(F.col("id") % 3 == 1, 7).when(F.col("id") % 3 == 2, F.col("id"))
+    rows = spark.range(0, 9000, 1, 2).withColumn("key", key)
+    lookup = rows.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    salted = salted_lookup_join(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in salted], lookup_join(rows, lookup, ["key"], how).collect())
+    assert max(Counter(row.task for row in salted).values()) < 2500
+
+
 @pytest.mark.parametrize("links_per_task", [40, 1_000_000])
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)

@@ -1,6 +1,8 @@
 """Reshaping features and deriving new shapes from them, on shapes whose answers are known."""
 
+import cmath
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from arpent.functions import geometry, measures, projection, topology
 from arpent.functions.boxes import Extent
 from arpent.jobs.reports import describe
 from arpent.operators import derived, reshaping
-from tests.helpers import layer, ring, square, table, texts, values
+from tests import planar
+from tests.helpers import layer, ring, shapes_of, square, table, texts, values
 
 U_SHAPE = "POLYGON ((0 0, 30 0, 30 30, 20 30, 20 10, 10 10, 10 30, 0 30, 0 0))"
 MIXED = f"GEOMETRYCOLLECTION (LINESTRING (0 0, 300 400), {square(0, 0, 2)}, POINT (1 1))"
@@ -120,6 +123,23 @@ def test_oriented_footprints_of_turned_and_flat_shapes(spark):
     assert figures == [turned, (4, 0, 0, 2), (None,) * 4, (None,) * 4]
 
 
+def test_smallest_rectangles_and_circles_of_degenerate_point_sets(spark):
+    draw = random.Random(23)
+
+    def lattice_points():
+        turn = cmath.rect(draw.choice([0.01, 1, 7]), draw.choice([0, math.pi / 4, draw.random()]))
+        spots = (complex(draw.randrange(4), draw.randrange(4)) * turn for _ in range(draw.randint(2, 12)))
+        return ", ".join(f"{700000 + at.real} {6600000 + at.imag}" for at in spots)
+
+    clouds = layer(spark, *(f"MULTIPOINT ({lattice_points()})" for _ in range(3000)))
+    fitted = derived.oriented_footprints(clouds.withColumn("circle", topology.smallest_circle("geom")))
+    found = values(fitted, F.col("long_side") * F.col("short_side"), "circle.radius")
+    for (area, radius), shape in zip(found, shapes_of(clouds).values()):
+        points = planar.positions(shape)
+        assert area == pytest.approx(planar.least_rectangle_area(points), abs=1e-6)
+        assert radius == pytest.approx(planar.smallest_circle(points)[2], abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("ratio", "expected"), [(0.6, (8, 7056)), (0.9, (0, 10000)), (0, (32, 1296)), (1, (None, None))]
 )

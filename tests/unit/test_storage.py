@@ -40,10 +40,12 @@ def test_every_value_gets_a_dataset_of_its_own(spark, tmp_path):
     assert parquet.read_split(spark, str(tmp_path), "").collect() == [(0, "")]
 
 
-def test_a_table_is_never_overwritten_from_itself(spark, tmp_path):
+def test_overwriting_destroys_neither_its_own_input_nor_other_files(spark, tmp_path):
     stored = parquet.write_table(spark.range(5), f"{tmp_path}/a b")
     with pytest.raises(ValueError, match="read from"):
         parquet.write_table(stored.where("id > 1"), f"{tmp_path}/a b")
+    with pytest.raises(ValueError, match="not a table"):
+        parquet.write_table(spark.range(1), str(tmp_path))
     assert stored.count() == 5
 
 
@@ -117,5 +119,6 @@ def test_command_line(spark, territory, tmp_path, configure, capsys):
     layer_rows, report_rows = (spark.read.parquet(f"{tmp_path}/{at}flatten_2d") for at in ("", "reports/"))
     assert "geom" in layer_rows.columns and layer_rows.count() == report_rows.count() > 0
     deliver(tmp_path, "inbox/d1/posts.geojsonl", feature("Point", [3, 46.5]))
-    cli.main(["ingest", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/loaded", "--srid", "4326"])
+    cli.main(["ingest", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/all loaded", "--srid", "4326"])
+    assert list(tmp_path.glob("all loaded/layers/**/*.parquet"))
     assert "46.5" in capsys.readouterr().out

@@ -48,6 +48,9 @@ def test_late_changes_never_override_or_revive(spark, tmp_path):
     assert sorted(current.collect()) == [("a", 5, False, None), ("b", 6, True, "b6"), ("c", 8, True, None)]
     with pytest.raises(ValueError, match="cannot be resumed"):
         opportunities.update_opportunities(spark, folder, target, n_buckets=5)
+    spark.range(1).write.parquet(f"{tmp_path}/other/opportunities")
+    with pytest.raises(ValueError, match="already exists"):
+        opportunities.update_opportunities(spark, folder, f"{tmp_path}/other")
 
 
 def test_children_keep_the_last_link_and_other_buckets_are_not_rewritten(spark, tmp_path, stop_after_writing):
