@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import geometry, measures, topology
 from arpent.functions.columns import once
 from arpent.functions.geometry import POLYGON
 from arpent.operators.quality import WAS_INVALID, repair_to_polygons
-from arpent.operators.spatial_joins import inspect_layers, packed_rows, packed_shapes
+from arpent.operators.spatial_joins import attributes, inspect_layers, packed_shapes
 from arpent.plans import grid
 from arpent.plans.reduction import reduce_shapes
 
@@ -21,8 +21,11 @@ def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame
     gives a point. Apart from the geometry, the column names of the layers must differ.
     """
     inspect_layers(features, zones, geom=geom)
-    sides = grid.measure_all(packed_rows(features, geom), packed_rows(_polygons(zones, geom), geom))
-    pairs = grid.box_join(*(side.where(topology.is_valid("shape")) for side in sides))
+    sides = grid.measure_all(
+        packed_shapes(features, geom, attributes(features, geom), _is_valid(geom)),
+        _packed_polygons(zones, geom, attributes(zones, geom), _is_valid(geom)),
+    )
+    pairs = grid.box_join(*(side.where(F.col("is_valid")) for side in sides))
     shared = pairs.select("l.row.*", "r.row.*", once(topology.intersection("l.shape", "r.shape")).alias(geom))
     return shared.where(geometry.is_present(geom))
 
@@ -57,17 +60,24 @@ def _with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> D
     """Add the union and the number of the valid covering shapes that meet each feature's polygons."""
     inspect_layers(layer, cover, geom=geom)
     features, covering = grid.measure_all(
-        packed_shapes(_polygons(layer, geom), geom, F.col(row_id).alias("_id")),
-        packed_shapes(_polygons(cover, geom), geom, F.lit(1).alias("copies")),
+        _packed_polygons(layer, geom, F.col(row_id).alias("_id")),
+        _packed_polygons(cover, geom, F.lit(1).alias("copies"), _is_valid(geom)),
     )
     count_copies = F.sum("copies").alias("copies")
-    covering = covering.merge_copies(count_copies).where(topology.is_valid("shape"))
+    covering = covering.where(F.col("is_valid")).merge_copies(count_copies)
     pairs = grid.box_join(features, covering, topology.meets("l.shape", "r.shape")).select("_id", "r.shape", "copies")
     unions = reduce_shapes(pairs, ["_id"], topology.union_all(F.collect_list("shape")).alias("shape"), count_copies)
     return layer.join(unions.toDF("_id", "_cover", "_n_covering"), F.col(row_id) == F.col("_id"), "left").drop("_id")
 
 
-def _polygons(layer: DataFrame, geom: str) -> DataFrame:
+def _packed_polygons(layer: DataFrame, geom: str, *columns: Column) -> DataFrame:
+    """Return the ``packed_shapes`` of a layer without the lines and points of its collections."""
     is_polygonal = F.col(geom)["gtype"].endswith("POLYGON")
     polygons = F.when(is_polygonal, F.col(geom)).otherwise(geometry.keep_dimension(geom, POLYGON))
-    return layer.withColumn(geom, once(polygons))
+    reduced = layer.select(*columns, once(polygons).alias("shape"))
+    return packed_shapes(reduced, "shape", *reduced.columns[:-1])
+
+
+def _is_valid(geom: str) -> Column:
+    """As a column rather than a filter, validity is not computed while a side is only being measured."""
+    return topology.is_valid(geom).alias("is_valid")
