@@ -20,7 +20,7 @@ from arpent.functions.geometry import GEOMETRY, doubles
 DEFAULT_CHORDS = 12
 
 _FAULT = StructType().add("reason", StringType()).add("x", DoubleType()).add("y", DoubleType())
-_WINDOWS = ArrayType(StructType().add("box", BOX).add("shape", BinaryType()))
+_PIECE = StructType().add("box", BOX).add("shape", BinaryType())
 
 
 def pack(geom: ColumnOrName) -> Column:
@@ -113,6 +113,11 @@ def intersection(geom: ColumnOrName, zone: ColumnOrName) -> Column:
     return jvm.call("Overlays.Intersection", GEOMETRY, geom, zone)
 
 
+def clip_to_box(geom: ColumnOrName, box: ColumnOrName) -> Column:
+    """Return what a valid shape shares with a box, as its own ``box`` and packed ``shape``; null if nothing."""
+    return jvm.call("Overlays.ClipToBox", _PIECE, geom, box)
+
+
 def difference(geom: ColumnOrName, zone: ColumnOrName) -> Column:
     """Return what remains of a valid shape outside valid polygons."""
     return jvm.call("Overlays.Difference", GEOMETRY, geom, zone)
@@ -172,7 +177,7 @@ def point_windows(geom: ColumnOrName) -> Column:
 
     Within its box, each small shape covers exactly what the whole one does.
     """
-    return jvm.call("Partitions.PointWindows", _WINDOWS, geom)
+    return jvm.call("Partitions.PointWindows", ArrayType(_PIECE), geom)
 
 
 def hilbert_key(box: ColumnOrName, step: Column | float = 0.05) -> Column:

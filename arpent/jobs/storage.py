@@ -18,21 +18,6 @@ from arpent.plans.lookups import lookup_join
 from arpent.sources import catalog, csv, parquet
 
 
-def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the shape, use and ids of all buildings to the table of those from the land register."""
-    buildings = read_table(spark, data_dir, "buildings")
-    table = f"{output_schema(spark, output_folder(spark, 'append_rows'), 'register')}.buildings"
-    catalog.save_table(buildings.where(F.col("source") == "cadastre"), table)
-    grown = catalog.append_rows(buildings, table, ["geom", "desti_dom", "id", "gid"])
-    return grown.select("gid", "id", "desti_dom", "source", *describe("n_vertices"))
-
-
-APPEND_ROWS_SQL = f"""
-SELECT gid, id, desti_dom, source, {sql.N_VERTICES} AS n_vertices FROM buildings WHERE source = 'cadastre'
-UNION ALL SELECT gid, id, desti_dom, NULL, {sql.N_VERTICES} FROM buildings
-"""
-
-
 def save_described_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the chambers as a catalog table with descriptions, and report what the catalog then holds."""
     chambers = read_table(spark, data_dir, "chambers").select("gid", "code_cov", "id_coord", "geom")
@@ -67,7 +52,7 @@ def read_stored_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the parcels by position, and total the land in a map window by use, reading only nearby files."""
     parcels, folder = read_table(spark, data_dir, "parcels"), output_folder(spark, "read_stored_window")
     stored = parquet.write_spatially_clustered(parcels, folder, "gid", parquet.file_count(parcels))
-    in_view = filter_bbox(stored, PARCEL_WINDOW)
+    in_view = filter_bbox(stored, PARCEL_WINDOW, stored=True)
     return in_view.groupBy("nature").agg(F.count("*").alias("n_parcels"), F.sum(measures.area("geom")).alias("area"))
 
 

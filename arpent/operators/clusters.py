@@ -178,8 +178,8 @@ def _compare_features(binning: _Binning, pairs: DataFrame, features: DataFrame)
     """Return the pairs of cells that hold linked features. One cell of each pair is sparse."""
     forms = features.select("cell", "box", *binning.form).distinct()
     faces_other = boxes.may_reach("l.box", "extent_b", binning.distance)
-    ours = pairs.join(forms.alias("l"), (F.col("cell_a") == F.col("l.cell")) & faces_other)
-    linked = ours.join(forms.alias("r"), (F.col("cell_b") == F.col("r.cell")) & binning.are_linked())
+    ours = _in_cell(pairs, "cell_a", forms.alias("l"), "l.cell").where(faces_other)
+    linked = _in_cell(ours, "cell_b", forms.alias("r"), "r.cell").where(binning.are_linked())
     return linked.select("a", "b", "near")
 
 
@@ -196,6 +196,11 @@ def _subdivide(
     )
     parent = F.struct(*(F.shiftright(F.col("cell")[index], 1).alias(index) for index in ("column", "row")))
     quarters = binning.summarize(rebinned).withColumn("parent", parent)
-    ours = pairs.join(quarters.alias("l"), F.col("cell_a") == F.col("l.parent"))
-    both = ours.join(quarters.alias("r"), F.col("cell_b") == F.col("r.parent"))
+    ours = _in_cell(pairs, "cell_a", quarters.alias("l"), "l.parent")
+    both = _in_cell(ours, "cell_b", quarters.alias("r"), "r.parent")
     return rebinned, stage_table(binning.verdicts(both, "a", "b", "near"))
+
+
+def _in_cell(pairs: DataFrame, cell: str, contents: DataFrame, home: str) -> DataFrame:
+    """Join pairs with the contents of one of their cells. A hash goes first, since structs are slow to sort."""
+    return pairs.join(contents, (F.xxhash64(cell) == F.xxhash64(home)) & (F.col(cell) == F.col(home)))

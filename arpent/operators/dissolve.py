@@ -36,7 +36,7 @@ def dissolve_polygons(layer: DataFrame, keys: Sequence[str], geom: str = "geom")
     if piled.groupBy("group", "pile").count().where(F.col("count") > DEEP_PILE).count():
         singles = _distinct_polygons(_unite(piled, "pile"))
     polygons = grid.measure(singles)
-    pairs = grid.box_join(polygons, polygons, *_once_within_group(), topology.fuses("l.shape", "r.shape"))
+    pairs = grid.box_join(polygons, polygons, *_once_within_group(), exact=topology.fuses("l.shape", "r.shape"))
     near = neighbourhood("l.box.xmin", "l.box.ymin", polygons.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
     patches = connected_components(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
     united = _unite(with_component(polygons.rows, "id", patches, "patch"), "patch")

@@ -65,8 +65,9 @@ def _with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> D
     )
     count_copies = F.sum("copies").alias("copies")
     covering = covering.where(F.col("is_valid")).merge_copies(count_copies)
-    pairs = grid.box_join(features, covering, topology.meets("l.shape", "r.shape")).select("_id", "r.shape", "copies")
-    unions = reduce_shapes(pairs, ["_id"], topology.union_all(F.collect_list("shape")).alias("shape"), count_copies)
+    pairs = grid.box_join(features, covering, exact=topology.meets("l.shape", "r.shape"))
+    union = topology.union_all(F.collect_list("shape")).alias("shape")
+    unions = reduce_shapes(pairs.select("_id", "r.shape", "copies"), ["_id"], union, count_copies)
     return layer.join(unions.toDF("_id", "_cover", "_n_covering"), F.col(row_id) == F.col("_id"), "left").drop("_id")
 
 

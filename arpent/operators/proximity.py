@@ -73,7 +73,7 @@ def _search(spots: DataFrame, shapes: grid.Boxed, radius: float) -> DataFrame:
     distance = F.col("distance")
     least = F.min(distance).over(Window.partitionBy("x", "y"))
     return (
-        grid.point_join(spots, shapes.widened(radius), distinct=True, keep_all=True)
+        grid.point_join(spots, shapes.widened(radius), distinct=True, how="left")
         .select("l.x", "l.y", "r.feature", topology.point_distance("r.shape", "l.x", "l.y").alias("distance"))
         .withColumn("feature", F.when(distance <= F.least(least + TIE_TOLERANCE, F.lit(radius)), F.col("feature")))
         .groupBy("x", "y")

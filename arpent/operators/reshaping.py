@@ -13,13 +13,13 @@ from arpent.functions.geometry import POLYGON
 STORED_BOUNDS = "bbox"
 
 
-def filter_bbox(layer: DataFrame, window: Extent, geom: str = "geom") -> DataFrame:
+def filter_bbox(layer: DataFrame, window: Extent, geom: str = "geom", *, stored: bool = False) -> DataFrame:
     """Keep the rows whose bounding box meets a window, with that box as ``bbox``.
 
-    On a layer stored by ``write_spatially_clustered`` the test goes to the stored boxes, and Parquet
-    skips whatever cannot match.
+    With ``stored``, for a layer just read from ``write_spatially_clustered``, the test goes to the stored
+    boxes, and Parquet skips whatever cannot match.
     """
-    if STORED_BOUNDS not in layer.columns:
+    if not stored:
         layer = layer.withColumn(STORED_BOUNDS, once(boxes.bounds(geom)))
     return layer.where(boxes.overlap(STORED_BOUNDS, boxes.box(*window)))
 

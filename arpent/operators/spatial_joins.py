@@ -100,9 +100,9 @@ def contained_in(
     inspect_layers(features, zones, geom=geom)
     if zone_filter is not None:
         zones = zones.where(zone_filter)
-    tests = boxes.holds("r.box", "l.box"), topology.contains("r.shape", "l.shape")
+    is_inside = boxes.holds("r.box", "l.box") & topology.contains("r.shape", "l.shape")
     sides = grid.measure_all(packed_rows(features, geom), packed_rows(zones, geom))
-    return grid.box_join(*sides, *tests).select("l.row.*", "r.row.*")
+    return grid.box_join(*sides, exact=is_inside).select("l.row.*", "r.row.*")
 
 
 def ground_distance_join(left: DataFrame, right: DataFrame, metres: float, geom: str = "geom") -> DataFrame:
@@ -137,7 +137,7 @@ def transfer_attribute(
         pairs = grid.point_join(firsts, windows, _covers_point(), distinct=True)
     else:
         sources, targets = grid.measure_all(packed_shapes(givers, geom, chosen), packed_shapes(target, geom, taker))
-        pairs = grid.box_join(sources.merge_copies(lowest), targets, _meets())
+        pairs = grid.box_join(sources.merge_copies(lowest), targets, exact=_meets())
     offers = source.select(F.col(source_id).alias(chosen), F.struct(*columns).alias("_new"))
     winners = lookup_join(pairs.groupBy("_id").agg(lowest), offers, [chosen]).withColumnRenamed("_id", target_id)
     values = {name: F.when(F.col(chosen).isNotNull(), F.col("_new")[name]).otherwise(F.col(name)) for name in columns}
@@ -156,7 +156,7 @@ def locate_positions(points: DataFrame, index: grid.Boxed) -> DataFrame:
 
 def _meeting_pairs(left: DataFrame, right: DataFrame, left_points: bool, geom: str) -> DataFrame:
     if not left_points:
-        return grid.box_join(*grid.measure_all(packed_rows(left, geom), packed_rows(right, geom)), _meets())
+        return grid.box_join(*grid.measure_all(packed_rows(left, geom), packed_rows(right, geom)), exact=_meets())
     windows = grid.measure(_point_windows(right, geom, attributes(right, geom)))
     return locate_positions(positions(left, geom, attributes(left, geom)), windows)
 
@@ -165,7 +165,7 @@ def _filter_by_partner(left: DataFrame, right: DataFrame, distance: float, how:
     """Test each distinct left shape against each distinct right one nearby, so copies never multiply."""
     is_near = topology.distance_within("l.shape", "r.shape", distance).isNotNull()
     ours, theirs = grid.measure_all(packed_shapes(left, geom), packed_shapes(right, geom))
-    pairs = grid.box_join(ours.merge_copies(), theirs.merge_copies().widened(distance), is_near)
+    pairs = grid.box_join(ours.merge_copies(), theirs.merge_copies().widened(distance), exact=is_near)
     matched = pairs.select(F.col("l.shape").alias("_shape")).distinct()
     return salted_lookup_join(left.withColumn("_shape", topology.pack(geom)), matched, ["_shape"], how).drop("_shape")
 

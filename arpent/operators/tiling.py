@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import boxes, geometry, measures, projection, tiles, topology
-from arpent.functions.columns import once
 from arpent.operators.comparisons import union_all
 from arpent.operators.reshaping import reproject
-from arpent.operators.spatial_joins import attributes
+from arpent.operators.spatial_joins import packed_rows
 from arpent.plans.stages import materialize
 
 # A piece is cut into the tiles of a zoom at most this much finer, so into 16 by 16 tiles at most.
@@ -56,9 +55,10 @@ def cut_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> Dat
 
     Every fourth zoom is cut from the pieces of the one before, and the zooms between from those. A
     coastline is thus never read once for each tile, and its pieces spread over the cluster as they multiply.
+    Heights are dropped.
     """
     no_tile = (F.lit(None).cast("int").alias(name) for name in "zxy")
-    pieces = layer.where(topology.is_sound(geom)).select(attributes(layer, geom), F.col(geom).alias("shape"), *no_tile)
+    pieces = packed_rows(layer.where(topology.is_valid(geom)), geom).select("*", *no_tile)
     wanted, levels, reached = sorted(set(zooms)), [], 0
     while wanted[-1] > reached + _ZOOM_STEP:
         reached += _ZOOM_STEP
@@ -69,7 +69,8 @@ def cut_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> Dat
         pieces = _cut_finer(pieces, [reached])
         if reached > _ZOOM_STEP:
             pieces = pieces.hint("rebalance")
-    return union_all([*levels, _cut_finer(pieces, wanted)]).select("z", "x", "y", "row.*", F.col("shape").alias(geom))
+    levels.append(_cut_finer(pieces, wanted))
+    return union_all(levels).select("z", "x", "y", "row.*", topology.from_wkb("shape").alias(geom))
 
 
 def _cut_finer(pieces: DataFrame, zooms: list[int]) -> DataFrame:
@@ -85,15 +86,12 @@ def _cut_finer(pieces: DataFrame, zooms: list[int]) -> DataFrame:
 
     columns = children("x", tiles.tile_column(box["xmin"] - margin, z), tiles.tile_column(box["xmax"] + margin, z))
     rows = children("y", tiles.tile_row(box["ymax"] + margin, z), tiles.tile_row(box["ymin"] - margin, z))
-    clipped = topology.intersection("shape", boxes.to_polygon("tile", projection.WEB_MERCATOR))
+    piece = F.when(boxes.holds("tile", box), F.struct(box, "shape")).otherwise(topology.clip_to_box("shape", "tile"))
     return (
-        pieces.withColumn("box", boxes.bounds("shape"))
-        .withColumn("finer", F.explode(F.lit(zooms)))
+        pieces.withColumn("finer", F.explode(F.lit(zooms)))
         .withColumn("x", columns)
         .withColumn("y", rows)
-        .withColumns({"z": z, "tile": tiles.tile_box(z, "x", "y")})
-        .where(boxes.overlap("box", "tile"))
-        .withColumn("shape", once(F.when(boxes.holds("tile", box), F.col("shape")).otherwise(clipped)))
-        .where(geometry.is_present("shape"))
-        .select(*pieces.columns)
+        .withColumn("tile", tiles.tile_box(z, "x", "y"))
+        .select("row", z.alias("z"), "x", "y", F.inline(F.array(piece)))
+        .where(F.col("shape").isNotNull())
     )

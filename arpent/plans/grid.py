@@ -26,7 +26,7 @@ from arpent.plans.stages import spread, sql_settings
 
 _SAMPLES_PER_CLASS = 128
 _ROW_OVERHEAD_BYTES = 40
-_JOIN_COLUMNS = ("_grid", "_side", "_cell", salting.SALT)
+_JOIN_COLUMNS = ("_grid", "_side", "_cell", salting.SALT, *(f"_{edge}" for edge in boxes.EDGES))
 
 # Spark's broadcast threshold is meant for compressed files; sizes here are upper bounds on raw rows.
 _BROADCAST_HEADROOM = 4
@@ -71,7 +71,7 @@ def measure_all(*sides: DataFrame) -> list[Boxed]:
     tallies = (
         functools.reduce(lambda a, b: a.union(b), facts)
         .toDF("side", "exponent", "n_bytes", "x", "y")
-        .withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        .withColumn("lot", salting.lot())
         .groupBy("side", "exponent", F.pmod("lot", F.lit(_SAMPLES_PER_CLASS)).alias("urn"))
         .agg(F.count("*"), F.sum("n_bytes"), F.max_by("x", "lot"), F.max_by("y", "lot"))
         .drop("urn")
@@ -89,46 +89,44 @@ def own_cell() -> Column:
     return F.xxhash64(side, F.floor(F.col("box.xmin") / side), F.floor(F.col("box.ymin") / side))
 
 
-def box_join(left: Boxed, right: Boxed, *conditions: Column) -> DataFrame:
-    """Return, once, each pair of rows whose boxes overlap and that meets the conditions."""
+def box_join(left: Boxed, right: Boxed, *conditions: Column, exact: Column | None = None) -> DataFrame:
+    """Return, once, each pair of rows whose boxes overlap and that meets the conditions and the ``exact`` test."""
     spark = left.rows.sparkSession
     layout = grid_layout.broadcast_smaller(left.census, right.census, _broadcast_limit(spark))
     ours, theirs = layout or grid_layout.shuffle_both(left.census, right.census)
-    corner = (F.floor(F.greatest(f"l.box.{edge}", f"r.box.{edge}") / F.col("l._side")) for edge in ("xmin", "ymin"))
+    corner = (F.floor(F.greatest(f"l._{axis}min", f"r._{axis}min") / F.col("l._side")) for axis in "xy")
     is_home_cell = F.col("l._cell") == F.xxhash64("l._grid", *corner)
-    tests = boxes.overlap("l.box", "r.box"), is_home_cell, *conditions
+    overlap = (F.col(f"{a}._{axis}min") <= F.col(f"{b}._{axis}max") for axis in "xy" for a, b in ("lr", "rl"))
     left_cells = _cover(spread(left.rows) if theirs.is_broadcast else left.rows, ours.levels)
     right_cells = _cover(spread(right.rows) if ours.is_broadcast else right.rows, theirs.levels)
-    return _join(left_cells, ours, right_cells, theirs, tests, "inner")
+    return _passing(_join(left_cells, ours, right_cells, theirs, (*overlap, is_home_cell, *conditions), "inner"), exact)
 
 
 def point_join(
-    points: DataFrame, right: Boxed, *conditions: Column, distinct: bool = False, keep_all: bool = False
+    points: DataFrame, right: Boxed, exact: Column | None = None, *, distinct: bool = False, how: str = "inner"
 ) -> DataFrame:
-    """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and meet the conditions.
+    """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and pass the ``exact`` test.
 
     ``distinct`` promises that no position repeats, which saves looking for stacks of them. With
-    ``keep_all``, a position is also paired with nulls for each grid on which it finds no partner.
+    ``how="left"``, a position is also paired with nulls for each grid on which no box holds it.
     """
     ours, theirs = _point_layout(points, right, distinct)
     placed = _on_grids(points, ours.levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side")))
-    cells, how = _cover(right.rows, theirs.levels), "left" if keep_all else "inner"
-    return _join(placed, ours, cells, theirs, (*_is_in_box(), *conditions), how)
+    return _passing(_join(placed, ours, _cover(right.rows, theirs.levels), theirs, _is_in_box(), how), exact)
 
 
-def points_without_partner(points: DataFrame, right: Boxed, *conditions: Column) -> DataFrame:
+def points_without_partner(points: DataFrame, right: Boxed, exact: Column | None = None) -> DataFrame:
     """Return the rows that ``point_join`` pairs with nothing, those without a position included.
 
     This is one anti join for each grid, which stops at a point's first partner and builds no pairs.
     """
     # Only the points may be salted: one copied to several salts would survive wherever it met nothing.
     ours, theirs = _point_layout(points, Boxed(right.rows, right.census.without_sample()), distinct=False)
-    cells = _cover(right.rows, theirs.levels)
+    cells, tests = _cover(right.rows, theirs.levels), _is_in_box() + ([] if exact is None else [exact])
     for number, level in enumerate(ours.levels):
         # Rows without a position would all share one key, so they are scattered instead.
         cell = _cell_of_point(F.lit(number), F.lit(2.0**level.exponent))
         placed = points.withColumn("_cell", F.when(F.col("x").isNull(), salting.scatter(points)).otherwise(cell))
-        tests = *_is_in_box(), *conditions
         points = _join(placed, ours, cells.where(F.col("_grid") == number), theirs, tests, "left_anti")
     return points
 
@@ -164,6 +162,11 @@ def _join(
     return left.join(right, all_of((*same_keys, *tests)), how).drop(*_JOIN_COLUMNS)
 
 
+def _passing(pairs: DataFrame, exact: Column | None) -> DataFrame:
+    """Test after the join. Within it, Spark would copy out both shapes before it even compared the boxes."""
+    return pairs if exact is None else pairs.withColumn("_passes", once(exact)).where("_passes").drop("_passes")
+
+
 def _hot_keys(side: Placement) -> list[salting.HotKey]:
     return [
         salting.HotKey(F.xxhash64(F.lit(grid), *(F.floor(F.lit(float(index))) for index in indices)), share)
@@ -202,6 +205,7 @@ def _cover(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
         .withColumn("_column", cells_along("x"))
         .withColumn("_row", cells_along("y"))
         .withColumn("_cell", F.xxhash64("_grid", "_column", "_row"))
+        .withColumns({f"_{edge}": F.col("box")[edge] for edge in boxes.EDGES})
         .drop("_column", "_row")
     )
 
@@ -211,7 +215,7 @@ def _cell_of_point(grid: Column, side: Column) -> Column:
 
 
 def _is_in_box() -> list[Column]:
-    return [F.col(f"l.{axis}").between(F.col(f"r.box.{axis}min"), F.col(f"r.box.{axis}max")) for axis in "xy"]
+    return [F.col(f"l.{axis}").between(F.col(f"r._{axis}min"), F.col(f"r._{axis}max")) for axis in "xy"]
 
 
 def _row_size(rows: DataFrame) -> Column:

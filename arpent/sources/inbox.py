@@ -1,6 +1,6 @@
-"""An inbox: a folder of deliveries, each a folder of UTF-8 text files.
+"""An inbox: a folder of deliveries, each a folder of files.
 
-Files are read line by line, so a large one is split among tasks. Every line comes with its
+Text is UTF-8 and read line by line, so a large file is split among tasks. Every line comes with its
 ``delivery`` (the name of its folder), ``file_name``, ``file_path`` and ``content``.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import materialize
@@ -23,6 +24,11 @@ def read_lines(spark: SparkSession, inbox: str, extension: str) -> DataFrame:
     return _with_origin(spark.read.schema(_LINE).options(**_file_choice(extension)).text(inbox))
 
 
+def read_parquet_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of all delivered Parquet files, in place of ``content``."""
+    return _with_origin(spark.read.schema(schema).options(**_file_choice("parquet")).parquet(inbox))
+
+
 def stream_lines(spark: SparkSession, inbox: str, extension: str, files_per_batch: int) -> DataFrame:
     """Read the same lines as a stream, in which each file comes whole and once, however late."""
     options = _file_choice(extension) | NEVER_TOO_OLD | {"maxFilesPerTrigger": str(files_per_batch)}
@@ -50,5 +56,5 @@ def _with_origin(lines: DataFrame) -> DataFrame:
         F.substring_index(last_two, "/", -1).alias("file_name"),
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        "content",
+        *lines.columns,
     )

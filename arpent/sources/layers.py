@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from typing import Literal
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from arpent import folders
+from arpent.errors import require_no_rows
 from arpent.functions import boxes, geometry, projection
 from arpent.functions.columns import is_finite, is_true
 from arpent.operators.quality import RepairedLayer, repair_layer
@@ -44,7 +47,7 @@ class LayerSchema:
         parquet.replace_table(rows, self._folder, ["outcome", "layer"])
         self._register_layers()
 
-    def append(self, features: DataFrame, batch_id: int) -> None:
+    def append(self, features: DataFrame, batch_id: int | str) -> None:
         """Add a batch, creating the table of any new layer. Adding the same batch again changes nothing."""
         rows = self._routed(features).withColumn("batch", F.lit(batch_id))
         parquet.replace_partitions(rows, self._folder, ["outcome", "layer", "batch"])
@@ -59,7 +62,7 @@ class LayerSchema:
     def rejects(self) -> DataFrame:
         """Return the skipped lines: ``layer``, ``delivery``, ``file_name``, ``content`` and ``reason``."""
         columns = _text_columns("delivery", "file_name", "content", "reason")
-        stored = parquet.read_or_empty(self.spark, f"{self._folder}/outcome=rejected", columns)
+        stored = parquet.read_or_empty(self.spark, f"{self._folder}/outcome=rejected", columns, recursive=True)
         return stored.select(_layer_name().alias("layer"), "*")
 
     def load_report(self) -> DataFrame:
@@ -90,12 +93,7 @@ class LayerSchema:
 
 def prepare_features(lines: DataFrame, srid: int | None, properties: Sequence[str] = DEFAULT_PROPERTIES) -> DataFrame:
     """Parse inbox lines; with an ``srid``, also convert the shapes to it and promote them to MULTI."""
-    features = geojson.parse_features(lines, properties)
-    if srid is None:
-        return features
-    is_mapped = F.forall(geometry.vertices("geom"), lambda v: is_true(is_finite(v["x"]) & is_finite(v["y"])))
-    converted = promote_to_multi(reproject(features, srid))
-    return converted.withColumn("reason", F.coalesce("reason", F.when(~is_mapped, "position cannot be converted")))
+    return _converted(geojson.parse_features(lines, properties), srid)
 
 
 def ingest_layers(
@@ -104,14 +102,32 @@ def ingest_layers(
     schema: str,
     srid: int | None = projection.LAMBERT_93,
     properties: Sequence[str] = DEFAULT_PROPERTIES,
+    *,
+    file_format: Literal["geojsonl", "parquet"] = geojson.EXTENSION,
+    append: bool = False,
+    skip_failures: bool = True,
 ) -> LayerSchema:
-    """Load an inbox's GeoJSON files into one table per layer, replacing an earlier load.
+    """Load an inbox's vector files into one table per layer, replacing an earlier load unless ``append``.
 
     Shapes are converted to ``srid`` and promoted to MULTI, or kept as delivered if it is ``None``. A bad
-    line is kept as a reject and does its file no harm.
+    feature is kept as a reject and does its file no harm. Without ``skip_failures``, it instead raises
+    ``ConstraintViolation`` before anything is written.
     """
+    if file_format == geojson.EXTENSION:
+        features = prepare_features(inbox.read_lines(spark, folder, file_format), srid, properties)
+    elif file_format == "parquet":
+        rows = inbox.read_parquet_files(spark, folder, _text_columns(*properties).add("geom", geometry.GEOMETRY))
+        features = _converted(rows.withColumns(dict.fromkeys(("content", "reason"), F.lit(None).cast("string"))), srid)
+    else:
+        raise ValueError(f"Unknown file format {file_format}.")
+    if not skip_failures:
+        failures = features.where(F.col("reason").isNotNull())
+        require_no_rows(failures.select("delivery", "file_name", "reason"), "A feature cannot be loaded")
     layers = LayerSchema(spark, schema, properties)
-    layers.replace(prepare_features(inbox.read_lines(spark, folder, geojson.EXTENSION), srid, properties))
+    if append:
+        layers.append(features, uuid.uuid4().hex)
+    else:
+        layers.replace(features)
     return layers
 
 
@@ -138,6 +154,14 @@ def load_consolidate_repair(
     return RepairedLayer(catalog.save_table(result.layer, f"{target_schema}.repaired"), audits, reasons)
 
 
+def _converted(features: DataFrame, srid: int | None) -> DataFrame:
+    if srid is None:
+        return features
+    is_mapped = F.forall(geometry.vertices("geom"), lambda v: is_true(is_finite(v["x"]) & is_finite(v["y"])))
+    converted = promote_to_multi(reproject(features, srid))
+    return converted.withColumn("reason", F.coalesce("reason", F.when(~is_mapped, "position cannot be converted")))
+
+
 def _layer_name() -> Column:
     return F.regexp_replace("file_name", r"\.[^.]*\z", "")
 

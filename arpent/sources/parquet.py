@@ -39,10 +39,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that may not have received any row yet."""
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, *, recursive: bool = False) -> DataFrame:
+    """Read a table that may have no row yet. With ``recursive``, subfolders are not taken for partitions."""
     if folders.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return spark.read.schema(schema).parquet(path, recursiveFileLookup=recursive).select(*schema.names)
     return no_rows(spark, schema)
 
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -9,7 +10,7 @@ from arpent.errors import ConstraintViolation
 from arpent.jobs import complaints
 from arpent.jobs.reports import describe
 from arpent.sources import catalog, csv, geojson, layers
-from tests.helpers import assert_same_rows, deliver, feature, table, texts, values
+from tests.helpers import assert_same_rows, deliver, feature, layer, table, texts, values
 
 HEADER = "name,complaint,descript,boro,lat,lon"
 POINT = feature("Point", [3, 46.5])
@@ -74,6 +75,16 @@ def test_ingest_makes_a_table_per_layer_and_a_rerun_replaces_them(spark, tmp_pat
     assert catalog.table_names(spark, schema) == ["pipes"] and reloaded.rejects().isEmpty()
 
 
+def test_parquet_can_be_appended_and_a_strict_load_changes_nothing(spark, tmp_path, schema):
+    deliver(tmp_path, "first/d1/posts.geojsonl", POINT, "")
+    layers.ingest_layers(spark, f"{tmp_path}/first", schema)
+    pq.write_table(layer(spark, "POINT (3 46.5)", srid=4326).toArrow(), tmp_path / "first/d1/posts.parquet")
+    grown = layers.ingest_layers(spark, f"{tmp_path}/first", schema, file_format="parquet", append=True)
+    with pytest.raises(ConstraintViolation, match="blank line"):
+        layers.ingest_layers(spark, f"{tmp_path}/first", schema, skip_failures=False)
+    assert_same_rows(grown.load_report().collect(), [("posts", "d1", 2, 1, *[700000.0, 6600000.0] * 2)])
+
+
 def test_consolidation_checks_the_layout_and_leaves_its_inputs_alone(spark, tmp_path, schema):
     deliver(tmp_path, "inbox/d1/posts.geojsonl", POINT)
     staged = layers.ingest_layers(spark, f"{tmp_path}/inbox", schema, srid=None)

@@ -62,7 +62,7 @@ def test_a_box_filter_reaches_the_stored_bounds(spark, tmp_path, configure):
     position = geometry.point(F.col("id") * 37 % 64, F.floor(F.col("id") / 64) * 29 % 64, 2154)
     points = spark.range(4096).withColumn("geom", position)
     stored = parquet.write_spatially_clustered(points, str(tmp_path), "id", 16, serial="fid")
-    in_view = filter_bbox(stored, Extent(0, 0, 7, 7))
+    in_view = filter_bbox(stored, Extent(0, 0, 7, 7), stored=True)
     assert in_view.count() == 64 and values(stored, "fid", by="fid") == list(range(1, 4097))
     assert "LessThanOrEqual(bbox.xmin,7.0)" in final_plan(in_view)
     starts = zip(column_ranges(tmp_path, "bbox.xmin"), column_ranges(tmp_path, "bbox.ymin"))
