@@ -11,6 +11,7 @@ from arpent.jobs.outputs import save
 from arpent.jobs.reports import NEGLIGIBLE
 from arpent.jobs.tables import read_layer, read_table, table_path, table_schema
 from arpent.operators import proximity, spatial_joins
+from arpent.plans.stages import materialize
 from arpent.sources.relations import ParquetRelation, Relation
 
 NEAREST_BUILDING_METRES = 1000
@@ -157,9 +158,14 @@ def roads_in_opportunity_communes(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def create_programme_roads_view(spark: SparkSession, roads: Relation, communes: Relation, view: str) -> DataFrame:
-    """Expose those roads, with their shapes, as a named view. Either source may be another database."""
-    features = roads.read(spark).select("gid", "id", "type", "emprise", "geom", F.col("geom").alias("road"))
-    zones = communes.read(spark).select("commune", "opp", "geom")
-    inside = spatial_joins.contained_in(features, zones, F.col("opp").isNotNull())
+    """Expose those roads, with their shapes, as a named view over the sources as they now stand.
+
+    Either source may be another database. That is queried once, since the join reads its sides twice.
+    """
+    features = roads.read(spark).select("gid", "id", "type", "emprise", "geom")
+    zones = communes.read(spark).where(F.col("opp").isNotNull()).select("commune", "geom")
+    features = materialize(features) if roads.is_live else features
+    zones = materialize(zones) if communes.is_live else zones
+    inside = spatial_joins.contained_in(features.withColumn("road", F.col("geom")), zones)
     inside.select("gid", "commune", "id", "type", "emprise", F.col("road").alias("geom")).createOrReplaceTempView(view)
     return spark.table(view)

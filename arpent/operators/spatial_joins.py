@@ -93,13 +93,9 @@ def spatial_semi_join(left: DataFrame, right: DataFrame, distance: float = 0.0,
     return _filter_by_partner(left, right, distance, "left_semi", geom)
 
 
-def contained_in(
-    features: DataFrame, zones: DataFrame, zone_filter: Column | None = None, geom: str = "geom"
-) -> DataFrame:
-    """Pair each feature with every qualifying zone that wholly holds it; lying only on its border is not."""
+def contained_in(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame:
+    """Pair each feature with every zone that wholly holds it. Lying only on the border does not count."""
     inspect_layers(features, zones, geom=geom)
-    if zone_filter is not None:
-        zones = zones.where(zone_filter)
     is_inside = boxes.holds("r.box", "l.box") & topology.contains("r.shape", "l.shape")
     sides = grid.measure_all(packed_rows(features, geom), packed_rows(zones, geom))
     return grid.box_join(*sides, exact=is_inside).select("l.row.*", "r.row.*")

@@ -3,7 +3,8 @@
 Each row is copied to the cells its box covers (Patel and DeWitt, SIGMOD 1996). A pair is kept only in
 the cell that holds the lower-left corner of its overlap (Dittrich and Seeger, ICDE 2000), so no
 ``distinct`` is needed. One pass over the sides measures their boxes, from which ``grid_layout`` chooses
-the cell sizes, the side to broadcast if one is small enough, and otherwise the hot cells to salt.
+the cell sizes, the side to broadcast if one is small enough, and otherwise the hot cells to salt. A
+side is thus read twice and must give the same rows both times.
 
 In conditions and results, the columns of the two sides are qualified as ``l.name`` and ``r.name``.
 """

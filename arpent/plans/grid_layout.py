@@ -17,6 +17,7 @@ from arpent.plans.salting import HOT_SHARE
 CELL_TO_BOX = 1.5
 SMALLEST_CLASS = -20
 
+_LARGEST_CLASS = 1024
 _COPIES_BEFORE_NEW_GRID = 4
 
 Cell = tuple[int, int, int]
@@ -151,7 +152,7 @@ def _levels(left: Census, right: Census, coarsening: int) -> tuple[Sequence[Leve
             if spent > budget:
                 bands.append(Level(exponent, range(lowest, tally.exponent)))
                 exponent, lowest, spent = tally.exponent, tally.exponent, 0.0
-    bands.append(Level(exponent, range(lowest, max([exponent, *(tally.exponent for tally in classes)]) + 1)))
+    bands.append(Level(exponent, range(lowest, _LARGEST_CLASS + 1)))
 
     # Small boxes of both sides visit coarse cells on separate grids, lest they pair with each other.
     grids = [(band, Level(band.exponent, range(SMALLEST_CLASS, band.classes.stop))) for band in bands]

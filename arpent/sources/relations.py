@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from arpent.functions import geometry, topology
 
 
 class Relation(Protocol):
-    """Anything that can be read as a DataFrame."""
+    """Anything that can be read as a DataFrame. If it ``is_live``, two passes over that may see different rows."""
+
+    is_live: ClassVar[bool]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows, in the declared row type."""
@@ -26,6 +28,7 @@ class ParquetRelation:
 
     path: str
     schema: StructType
+    is_live: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows, in the declared row type."""
@@ -47,6 +50,7 @@ class RemoteQuery:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_by: str | None = None
     n_splits: int = 16
+    is_live: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the rows, in the declared row type."""
