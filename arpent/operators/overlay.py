@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions import geometry, measures, topology
+from arpent.functions import boxes, geometry, measures, topology
 from arpent.functions.columns import once
 from arpent.functions.geometry import POLYGON
-from arpent.operators.quality import WAS_INVALID, repair_to_polygons
+from arpent.operators.quality import repair_to_polygons
 from arpent.operators.spatial_joins import attributes, inspect_layers, packed_shapes
 from arpent.plans import grid
 from arpent.plans.reduction import reduce_shapes
 
+# Covered ground is measured in square sheets of this many typical cells a side.
+CELLS_PER_SHEET = 32
+
 
 def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame:
     """Return one row for each feature and zone that meet, with the columns of both and what they share.
@@ -36,46 +39,64 @@ def erase(layer: DataFrame, masks: DataFrame, row_id: str, geom: str = "geom") -
     An untouched feature keeps its shape, and a wholly covered one stays with an empty shape. Null and
     invalid shapes stay uncut, with a null ``n_masks``.
     """
-    covered = _with_cover(layer, masks, row_id, geom).withColumn("_valid", topology.is_valid(geom))
-    remainder = topology.difference(geometry.keep_dimension(geom, POLYGON), "_cover")
+    pairs, _ = _pair_with_cover(layer, masks, row_id, geom)
+    unions = reduce_shapes(pairs.drop("box"), ["_id"], _union(), _count_copies()).toDF("_id", "_mask", "n_masks")
+    masked = layer.join(unions, F.col(row_id) == F.col("_id"), "left").withColumn("_valid", topology.is_valid(geom))
+    remainder = topology.difference(_polygons(geom), "_mask")
     erased = {
-        geom: F.when(F.col("_valid") & F.col("_cover").isNotNull(), remainder).otherwise(F.col(geom)),
-        "n_masks": F.when(F.col("_valid"), F.coalesce("_n_covering", F.lit(0))),
+        geom: F.when(F.col("_valid") & F.col("_mask").isNotNull(), remainder).otherwise(F.col(geom)),
+        "n_masks": F.when(F.col("_valid"), F.coalesce("n_masks", F.lit(0))),
     }
-    return covered.withColumns(erased).drop("_cover", "_n_covering", "_valid")
+    return masked.withColumns(erased).drop("_id", "_mask", "_valid")
 
 
 def covered_area(layer: DataFrame, cover: DataFrame, row_id: str, geom: str = "geom") -> DataFrame:
-    """Repair a polygon layer and add each feature's ``area`` and its ``covered_area`` under another layer.
+    """Return each feature's id, the ``area`` of its repaired polygons, and their ``covered_area``.
 
-    Ground under several covering shapes counts once.
+    Ground under several covering shapes counts once. It is added up sheet by sheet, so the buildings of
+    a feature as large as a county are never united into one shape.
     """
-    ground = repair_to_polygons(_with_cover(layer, cover, row_id, geom), geom)
-    covered = F.coalesce(measures.area(topology.intersection(geom, "_cover")), F.lit(0.0))
-    measured = ground.withColumn("area", once(measures.area(geom))).withColumn("covered_area", F.least(covered, "area"))
-    return measured.drop("_cover", "_n_covering", WAS_INVALID)
-
-
-def _with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> DataFrame:
-    """Add the union and the number of the valid covering shapes that meet each feature's polygons."""
+    pairs, covering = _pair_with_cover(layer, cover, row_id, geom)
+    sheets = grid.in_windows(pairs, max(covering.typical_cell() * CELLS_PER_SHEET, covering.largest_cell()))
+    piece = topology.clip_to_box("shape", "window")["shape"]
+    on_sheet = F.when(boxes.holds("window", "box"), F.col("shape")).otherwise(piece).alias("shape")
+    unions = reduce_shapes(sheets.select("_id", "window", on_sheet), ["_id", "window"], _union())
+    ground = repair_to_polygons(layer.select(F.col(row_id).alias("_id"), geom), geom)
+    ground = ground.select("_id", topology.pack(_polygons(geom)).alias("ground"), measures.area(geom).alias("area"))
+    shared = measures.area(topology.intersection("shape", "ground")).alias("shared")
+    covered = F.least(F.coalesce(F.sum("shared"), F.lit(0.0)), F.max("area")).alias("covered_area")
+    by_sheet = ground.join(unions, "_id", "left").select(F.col("_id").alias(row_id), "area", shared)
+    return by_sheet.groupBy(row_id).agg(F.max("area").alias("area"), covered)
+
+
+def _pair_with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> tuple[DataFrame, grid.Boxed]:
+    """Pair each feature's id with the distinct valid covering shapes that meet its polygons."""
     inspect_layers(layer, cover, geom=geom)
     features, covering = grid.measure_all(
         _packed_polygons(layer, geom, F.col(row_id).alias("_id")),
         _packed_polygons(cover, geom, F.lit(1).alias("copies"), _is_valid(geom)),
     )
-    count_copies = F.sum("copies").alias("copies")
-    covering = covering.where(F.col("is_valid")).merge_copies(count_copies)
+    covering = covering.where(F.col("is_valid")).merge_copies(_count_copies())
     pairs = grid.box_join(features, covering, exact=topology.meets("l.shape", "r.shape"))
-    union = topology.union_all(F.collect_list("shape")).alias("shape")
-    unions = reduce_shapes(pairs.select("_id", "r.shape", "copies"), ["_id"], union, count_copies)
-    return layer.join(unions.toDF("_id", "_cover", "_n_covering"), F.col(row_id) == F.col("_id"), "left").drop("_id")
+    return pairs.select("_id", "r.shape", "r.box", "copies"), covering
 
 
-def _packed_polygons(layer: DataFrame, geom: str, *columns: Column) -> DataFrame:
-    """Return the ``packed_shapes`` of a layer without the lines and points of its collections."""
+def _union() -> Column:
+    return topology.union_all(F.collect_list("shape")).alias("shape")
+
+
+def _count_copies() -> Column:
+    return F.sum("copies").alias("copies")
+
+
+def _polygons(geom: str) -> Column:
+    """Return a shape without the lines and points that a collection may hold."""
     is_polygonal = F.col(geom)["gtype"].endswith("POLYGON")
-    polygons = F.when(is_polygonal, F.col(geom)).otherwise(geometry.keep_dimension(geom, POLYGON))
-    reduced = layer.select(*columns, once(polygons).alias("shape"))
+    return F.when(is_polygonal, F.col(geom)).otherwise(geometry.keep_dimension(geom, POLYGON))
+
+
+def _packed_polygons(layer: DataFrame, geom: str, *columns: Column) -> DataFrame:
+    reduced = layer.select(*columns, once(_polygons(geom)).alias("shape"))
     return packed_shapes(reduced, "shape", *reduced.columns[:-1])
 
 

@@ -58,6 +58,10 @@ class Boxed:
         """Return the side of a cell that suits most boxes: up to three times their usual size."""
         return 2.0 ** self.census.usual_class()
 
+    def largest_cell(self) -> float:
+        """Return the side of a cell that is larger than any of the boxes."""
+        return 2.0 ** max((tally.exponent for tally in self.census.classes), default=0)
+
 
 def measure(rows: DataFrame) -> Boxed:
     """Take a census of ``rows.box``. Rows without a box pair with nothing and are left out."""
@@ -90,6 +94,13 @@ def own_cell() -> Column:
     return F.xxhash64(side, F.floor(F.col("box.xmin") / side), F.floor(F.col("box.ymin") / side))
 
 
+def in_windows(rows: DataFrame, side: float) -> DataFrame:
+    """Copy each row to the squares of a grid that its ``box`` meets, each given as the box ``window``."""
+    x, y = F.col("_column") * side, F.col("_row") * side
+    copies = _in_cells(rows, F.lit(side))
+    return copies.withColumn("window", boxes.box(x, y, x + side, y + side)).drop("_column", "_row")
+
+
 def box_join(left: Boxed, right: Boxed, *conditions: Column, exact: Column | None = None) -> DataFrame:
     """Return, once, each pair of rows whose boxes overlap and that meets the conditions and the ``exact`` test."""
     spark = left.rows.sparkSession
@@ -192,19 +203,21 @@ def _on_grids(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
     return rows.select("*", F.posexplode(F.lit(sides)).alias("_grid", "_side"))
 
 
-def _cover(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Copy each row to the cells that its box covers, on every grid that its size class takes part in."""
-
+def _in_cells(rows: DataFrame, side: Column) -> DataFrame:
     def cells_along(axis: str) -> Column:
-        return F.explode(F.sequence(*(F.floor(F.col(f"box.{axis}{end}") / F.col("_side")) for end in ("min", "max"))))
+        return F.explode(F.sequence(*(F.floor(F.col(f"box.{axis}{end}") / side) for end in ("min", "max"))))
+
+    return rows.withColumn("_column", cells_along("x")).withColumn("_row", cells_along("y"))
+
 
+def _cover(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Copy each row to the cells that its box covers, on every grid that its size class takes part in."""
     lowest = F.lit([level.classes.start for level in levels])[F.col("_grid")]
     highest = F.lit([level.classes.stop - 1 for level in levels])[F.col("_grid")]
     return (
         _on_grids(rows, levels)
         .where(_size_class().between(lowest, highest))
-        .withColumn("_column", cells_along("x"))
-        .withColumn("_row", cells_along("y"))
+        .transform(_in_cells, F.col("_side"))
         .withColumn("_cell", F.xxhash64("_grid", "_column", "_row"))
         .withColumns({f"_{edge}": F.col("box")[edge] for edge in boxes.EDGES})
         .drop("_column", "_row")

@@ -47,6 +47,14 @@ def test_covered_area_repairs_the_ground_first(spark):
     assert values(covered, "area", "covered_area") == [(50, 25), (1, 1), (4, 0)]
 
 
+def test_covered_area_adds_up_over_many_sheets(spark, monkeypatch):
+    monkeypatch.setattr(overlay, "CELLS_PER_SHEET", 1)
+    cover = layer(spark, *(square(x, y, 4) for x in range(-30, 31, 3) for y in range(-28, 28, 7)))
+    estate = layer(spark, f"POLYGON ({ring(-29, -50, 58, 100)}, {ring(0, 0, 2)})", None)
+    covered = values(overlay.covered_area(estate, cover, "gid"), "area", "covered_area")
+    assert covered == [(5796, 58 * 4 * 8 - 4), (None, 0)]
+
+
 def test_dissolved_cells_match_the_exact_union(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 8)
     draw = random.Random(11)
