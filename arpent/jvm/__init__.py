@@ -26,6 +26,31 @@ def call(class_name: str, returns: DataType, *arguments: Column | str) -> Column
     return Column(_function(context, class_name, returns).apply(context._jvm.PythonUtils.toSeq(columns)))
 
 
+@functools.cache
+def install(spark: SparkSession) -> None:
+    """Hand the classes to the executors as a jar.
+
+    This happens by itself for the session that is active on first use, and serves all others too. Only a
+    further session with ``spark.sql.artifact.isolation.enabled`` needs a call of its own.
+    """
+    classes, archive = _compile(spark.sparkContext), io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as jar:
+        for name in classes:
+            jar.writestr(zipfile.ZipInfo(name), bytes(classes[name]))
+    _jar_owner(spark).addArtifact(archive.getvalue(), "arpent.jar")
+
+
+@functools.cache
+def _jar_owner(spark: SparkSession) -> JavaObject:
+    """Return the session that holds the jar. The cache keeps it, since Spark discards a jar with its session.
+
+    A shared jar gets a session of its own. A stream would announce a short-lived copy of any jar of the
+    user's session, which an executor started after the stream could no longer fetch.
+    """
+    is_isolated = spark.conf.get("spark.sql.artifact.isolation.enabled").lower() == "true"
+    return spark._jsparkSession if is_isolated else spark._jsparkSession.newSession()
+
+
 @functools.cache
 def _function(context: SparkContext, class_name: str, returns: DataType) -> JavaObject:
     java_type = context._jvm.org.apache.spark.sql.types.DataType.fromJson(returns.json())
@@ -35,25 +60,14 @@ def _function(context: SparkContext, class_name: str, returns: DataType) -> Java
 
 @functools.cache
 def _class_loader(context: SparkContext) -> JavaObject:
-    """Compile the sources, hand them to the executors as a jar, and return a loader for this process."""
-    parent = context._jsc.getClass().getClassLoader()
-    classes = _compile(context, parent)
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name in classes:
-            jar.writestr(name, bytes(classes[name]))
-    _jar_owner(context).addArtifact(archive.getvalue(), "arpent.jar")
+    install(SparkSession.active())
     compiler_util = context._jvm.org.codehaus.commons.compiler.util
-    return compiler_util.ResourceFinderClassLoader(compiler_util.resource.MapResourceFinder(classes), parent)
+    classes = compiler_util.resource.MapResourceFinder(_compile(context))
+    return compiler_util.ResourceFinderClassLoader(classes, _spark_class_loader(context))
 
 
 @functools.cache
-def _jar_owner(context: SparkContext) -> JavaObject:
-    """Return a session that is kept for the application's life, since Spark discards a jar with its session."""
-    return SparkSession.active()._jsparkSession.newSession()
-
-
-def _compile(context: SparkContext, parent: JavaObject) -> JavaObject:
+def _compile(context: SparkContext) -> JavaObject:
     """Return a Java map from class file name to its bytes."""
     janino = context._jvm.org.codehaus.janino
     resource = context._jvm.org.codehaus.commons.compiler.util.resource
@@ -63,9 +77,13 @@ def _compile(context: SparkContext, parent: JavaObject) -> JavaObject:
         sources[position] = resource.StringResource(file.name, file.read_text(encoding="utf-8"))
     classes = context._jvm.java.util.HashMap()
     compiler = janino.Compiler()
-    compiler.setIClassLoader(janino.ClassLoaderIClassLoader(parent))
+    compiler.setIClassLoader(janino.ClassLoaderIClassLoader(_spark_class_loader(context)))
     compiler.setClassFileCreator(resource.MapResourceCreator(classes))
     compiler.setDebugSource(True)
     compiler.setDebugLines(True)
     compiler.compile(sources)
     return classes
+
+
+def _spark_class_loader(context: SparkContext) -> JavaObject:
+    return context._jsc.getClass().getClassLoader()

@@ -88,7 +88,9 @@ def write_tiles(pieces: DataFrame, path: str, row_id: str) -> DataFrame:
 
 def with_file_position(stored: DataFrame) -> DataFrame:
     """Add to a table just read its ``file_no``, in the order of file names, and ``row_no``, both from 1."""
-    names = json.dumps(sorted(path.rsplit("/", 1)[-1] for path in stored.inputFiles()))
+    # Part numbers are padded to five digits only, so longer names come later.
+    found = (path.rsplit("/", 1)[-1] for path in stored.inputFiles())
+    names = json.dumps(sorted(found, key=lambda name: (len(name), name)))
     listing = stored.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.from_json(F.lit(names), "array<string>")))
     files = listing.select(F.col("col").alias("_file"), (F.col("pos") + 1).alias("file_no"))
     placed = stored.withColumns({"_file": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1})
