@@ -15,8 +15,10 @@ from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.reduction import reduce_shapes
 from arpent.plans.stages import materialize
 
-# Links within a square of this side, in metres, are contracted in the same task.
+# Links within a square of this side, in metres, are contracted in the same task, except that the links
+# of a hub are dealt out in shares of about this many.
 _NEIGHBOURHOOD = 4096.0
+_HUB_LINKS_TOGETHER = 500
 
 
 def line_paths(geom: str) -> Column:
@@ -82,7 +84,9 @@ def network_components(lines: DataFrame, row_id: str, geom: str = "geom") -> Dat
     ends = present.select(F.col(row_id).alias("a"), F.inline(F.flatten(F.transform(line_paths(geom), _ends))))
     nodes = ends.groupBy("x", "y").agg(F.min("a").alias("b"), F.count("*").alias("n_ends")).where(F.col("n_ends") > 1)
     links = salted_lookup_join(ends, nodes, ["x", "y"]).where(F.col("a") != F.col("b"))
-    islands = connected_components(links.select("a", "b", neighbourhood("x", "y", _NEIGHBOURHOOD)))
+    share_of_hub = F.pmod(F.xxhash64("a"), F.ceil(F.col("n_ends") / _HUB_LINKS_TOGETHER))
+    near = (neighbourhood("x", "y", _NEIGHBOURHOOD) + share_of_hub).alias("near")
+    islands = connected_components(links.select("a", "b", near))
     measured = present.select(row_id, measures.length(geom).alias("_length"))
     labelled = materialize(with_component(measured, row_id, islands, "component_id"))
     totals = labelled.groupBy("component_id").agg(F.count("*").alias("n_lines"), F.sum("_length").alias("total_length"))

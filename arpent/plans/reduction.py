@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions import boxes, topology
-from arpent.plans.lookups import lookup_join
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.ordering import number_rows
 from arpent.plans.stages import materialize
 
@@ -28,9 +28,9 @@ def reduce_shapes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     if n_left is None:
         return rows.groupBy(*keys).agg(*aggregates)
 
-    large = materialize(large.select(*keys))
+    sized = salted_lookup_join(rows, materialize(large), keys, "left")
     placed = (
-        lookup_join(rows, large, keys, "left_semi")
+        sized.where(F.col("_size").isNotNull())
         .withColumn("_place", topology.from_wkb("shape"))
         .withColumn("_place", topology.hilbert_key(boxes.bounds("_place")))
         .withColumn("_copy", F.monotonically_increasing_id())
@@ -41,5 +41,5 @@ def reduce_shapes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
         partial = partial.groupBy(*keys, batch).agg(*aggregates)
         n_left = -(-n_left // FAN_IN)
     partial = partial.drop("_slot")
-    small = lookup_join(rows, large, keys, "left_anti").select(*partial.columns)
+    small = sized.where(F.col("_size").isNull()).select(*partial.columns)
     return small.unionByName(partial).groupBy(*keys).agg(*aggregates)

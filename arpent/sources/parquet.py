@@ -94,7 +94,8 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     listing = stored.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.from_json(F.lit(names), "array<string>")))
     files = listing.select(F.col("col").alias("_file"), (F.col("pos") + 1).alias("file_no"))
     placed = stored.withColumns({"_file": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1})
-    return placed.join(files, "_file").drop("_file")
+    # One short row for each file: less than the listing that Spark already holds in one place.
+    return placed.join(F.broadcast(files), "_file").drop("_file")
 
 
 def split_by_value(table: DataFrame, name: str, path: str) -> DataFrame:
