@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import re
 import shutil
 import tempfile
@@ -73,6 +74,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, location = resolve(spark, path)
+    with contextlib.closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds a path, and the path as Hadoop names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

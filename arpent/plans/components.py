@@ -54,6 +54,20 @@ def with_component(rows: DataFrame, node: str, components: DataFrame, name: str)
     return lookup_join(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
+def least_connected(known: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task, update each node's least connected node, ``known`` so far, by links between positions.
+
+    The greater end of every link is hooked under the lesser and the trees are flattened, until no link is left.
+    """
+    root = known.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+    return root
+
+
 def _contract_fully(links: DataFrame, n_links: int) -> DataFrame:
     passes = []
     while n_links > LINKS_PER_TASK:
@@ -104,15 +118,7 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
 
 
 def _label_by_least_node(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Hook the greater end of every link under the lesser and flatten the trees, until no link is left."""
     ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
     nodes, positions = np.unique(ends, return_inverse=True)
-    a, b = np.split(positions, 2)
-    root = np.arange(len(nodes))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+    root = least_connected(np.arange(len(nodes)), *np.split(positions, 2))
     return pa.record_batch({"node": nodes, "component": nodes[root]})
