@@ -91,6 +91,11 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def logistic(logits: np.ndarray) -> np.ndarray:
+    """Turn log odds of any size into probabilities."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finalizer of SplitMix64."""
     values = values ^ (values >> 30)

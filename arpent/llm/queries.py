@@ -2,12 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.llm import chat, exact_dedup, near_dedup, substring_dedup, tables
+from arpent import folders
+from arpent.llm import (
+    chat,
+    embedding_dedup,
+    exact_dedup,
+    near_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    tables,
+    toxicity,
+)
+from arpent.llm.arrays import list_values
+from arpent.llm.bpe.codec import Codec, tokenizer_file
+from arpent.llm.bpe.vocabulary import load_vocabulary
+from arpent.llm.labelled import in_fold
 from arpent.llm.odd_sketch import SketchScheme
-from arpent.llm.tasks import text_or_empty
+from arpent.llm.tasks import batch_function, text_or_empty
+from arpent.llm.warc import pages
+
+# A classifier's label is predicted from this score on, and this id ends each packed document.
+DECISION_SCORE = 0.3
+END_OF_DOCUMENT = 1
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages as web archives that store each payload once, and index what is read back."""
+    folder = folders.scratch_folder(spark, "archives")
+    pages.archive_pages(tables.read(spark, sf_dir, "pages"), folder)
+    return pages.index_archive(spark, folder)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +99,68 @@ GROUP BY doc_id
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render as ChatML the logged conversations that are neither a copy nor the beginning of another."""
     return chat.format_conversations(tables.read(spark, sf_dir, "conversations"))
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class the embeddings that are chained by cosines of at least 0.95."""
+    return embedding_dedup.find_near_vectors(tables.read(spark, sf_dir, "embeddings")).verdicts
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from three quarters of the labels."""
+    docs, held_out = tables.read(spark, sf_dir, "documents"), in_fold("doc_id", 2, 4)
+    model = toxicity.fit_toxicity(docs, tables.read(spark, sf_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for quality, learning from four fifths of the labels."""
+    docs, held_out = tables.read(spark, sf_dir, "documents"), in_fold("doc_id", 0, 5)
+    network = quality.fit_quality(docs, tables.read(spark, sf_dir, "labels").where(~held_out))
+    return _predictions(quality.score_quality(docs, network), held_out)
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and digest both results."""
+    docs = tables.read(spark, sf_dir, "documents").select("doc_id", "text")
+    codec = Codec.for_corpus(docs, load_vocabulary(tokenizer_file()))
+    return codec.decode(codec.encode(docs)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        batch_function(spark, _sha256_of_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack the documents into sequences of 2,048 tokens, and list each piece with a checksum of its ids."""
+    pieces = document_pieces(tables.read(spark, sf_dir, "documents"))
+    checksum = batch_function(spark, _crc32_of_ids, "bigint")("ids")
+    placed = packing.pack(pieces.withColumn("ids_crc32", checksum).drop("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize documents, end each with ``END_OF_DOCUMENT``, and cut them into pieces that are ready to pack."""
+    texts = docs.select("doc_id", "text")
+    encoded = Codec.for_corpus(texts, load_vocabulary(tokenizer_file())).encode(texts)
+    ended = encoded.select("doc_id", F.concat("ids", F.lit([END_OF_DOCUMENT])).alias("ids"))
+    return packing.cut_examples(ended).withColumnRenamed("n_tokens", "doc_tokens")
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _little_endian(ids: pa.Array) -> Iterator[bytes]:
+    flat = list_values(ids)
+    return (flat.row(row).astype("<u4").tobytes() for row in range(len(ids)))
+
+
+def _sha256_of_ids(ids: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(packed).hexdigest() for packed in _little_endian(ids)], pa.string())
+
+
+def _crc32_of_ids(ids: pa.Array) -> pa.Array:
+    return pa.array([zlib.crc32(packed) for packed in _little_endian(ids)], pa.int64())

@@ -69,11 +69,17 @@ def find_repeats(
     return repeats.select(F.col("id").alias(id_col), "start", "end", "source_id", source_start)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Cut out of every text what ``find_repeats`` reports with these options; add ``n_words`` and ``n_removed``.
+def remove_repeats(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    count_cols: tuple[str, str] = ("n_words", "n_removed"),
+    **options,
+) -> DataFrame:
+    """Cut out of every text what ``find_repeats`` reports with these options, and count the words had and lost.
 
-    ``n_words`` counts the words before the cut. A removed word takes the white space after it along, and
-    all else stays as it was. Every row is returned, and a null text stays null.
+    A removed word takes the white space after it along, and all else stays as it was. Every row is
+    returned, and a null text stays null.
     """
     spans, cut = unused_name(docs, "spans"), unused_name(docs, "cut")
     repeats = find_repeats(docs, id_col, text_col, **options)
@@ -81,7 +87,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut_spans = batch_function(docs.sparkSession, _cut_spans, "struct<text: binary, n_words: bigint, n_removed: bigint>")
     marked = sparse_join(docs, by_document, id_col, "left").withColumn(cut, cut_spans(text_or_empty(text_col), spans))
     text = F.when(F.col(text_col).isNotNull(), F.col(cut)["text"].cast("string"))
-    counts = {name: F.col(cut)[name] for name in ("n_words", "n_removed")}
+    counts = dict(zip(count_cols, (F.col(cut)["n_words"], F.col(cut)["n_removed"])))
     return marked.withColumns({text_col: text, **counts}).drop(spans, cut)
 
 

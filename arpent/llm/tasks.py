@@ -32,21 +32,31 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays, which gives one value for each row, into a function of columns."""
+    """Turn a function of Arrow arrays, which gives one value for each row, into a function of columns.
+
+    It is declared nondeterministic only so that Spark does not evaluate it again for a filter on its result.
+    """
     _bound_batches(spark)
 
     def evaluate(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
-    return F.arrow_udf(evaluate, returns)
+    return F.arrow_udf(evaluate, returns).asNondeterministic()
+
+
+def map_partitions(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Replace the batches of each partition by those that a function makes of them."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Replace each batch of rows by the batches that a function makes of it."""
-    _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (made for batch in batches for made in function(batch)), schema)
+    return map_partitions(rows, lambda batches: (made for batch in batches for made in function(batch)), schema)
 
 
 def map_groups(
@@ -61,7 +71,6 @@ def map_groups(
     This suits very many small groups, for which a call each would cost more than the work. The keys are
     integers without nulls, and the caller bounds the size of a group.
     """
-    _bound_batches(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
@@ -75,7 +84,7 @@ def map_groups(
         if unfinished is not None:
             yield from function(unfinished, np.array([0, len(unfinished)]))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order_by).mapInArrow(run, schema)
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order_by), run, schema)
 
 
 def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
