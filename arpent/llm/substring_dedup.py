@@ -105,7 +105,7 @@ def _seeds(anchors: DataFrame, keys: list[str]) -> DataFrame:
 def _stretches(seeds: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """Gather nearby seeds with one source and shift into a range of words that holds all their windows."""
     aligned = seeds.groupBy("id", "source_id", "shift", F.floor(F.col("start") / STRETCH_WORDS))
-    start = F.greatest(F.min("start") - (window - anchor_words), -F.col("shift"), F.lit(0))
+    start = F.greatest(F.min("start") - (window - anchor_words), F.lit(0))
     return stage(aligned.agg(start.alias("start"), (F.max("start") + window).alias("end")).select(*_STRETCH))
 
 
@@ -164,7 +164,8 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
     row = owners(batch["wanted"].value_lengths().to_numpy())
     origin = words.offsets[row] + wanted["shift"].to_numpy() * wanted["is_source"].to_numpy(zero_copy_only=False)
-    first, stop = (np.minimum(origin + wanted[edge].to_numpy(), words.offsets[row + 1]) for edge in ("start", "end"))
+    edges = [origin + wanted[edge].to_numpy() for edge in ("start", "end")]
+    first, stop = np.clip(edges, words.offsets[row], words.offsets[row + 1])
     found = np.flatnonzero(first < stop)
     starts = words.starts[first[found]]
     lengths = words.ends[stop[found] - 1] - starts
@@ -175,9 +176,11 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _extend(batch: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """Yield the matches that the seeds of each stretch grow into, and then the windows that they leave open."""
     own, source = (split_words(text_bytes(batch[side])) for side in ("ours", "theirs"))
-    ours, n_facing = own.hashes(), np.minimum(own.counts, source.counts)
+    # Where a stretch reaches beyond either end of the source, its words face a mismatch.
+    n_ahead = np.maximum(-batch["start"].to_numpy() - batch["shift"].to_numpy(), 0)
+    ours, n_facing = own.hashes(), np.clip(own.counts - n_ahead, 0, source.counts)
     theirs = ~ours
-    theirs[ranges(own.offsets[:-1], n_facing)] = source.hashes()[ranges(source.offsets[:-1], n_facing)]
+    theirs[ranges(own.offsets[:-1] + n_ahead, n_facing)] = source.hashes()[ranges(source.offsets[:-1], n_facing)]
 
     anchors = sequence_hashes(ours, anchor_words)
     windows = own.window_starts(window)
