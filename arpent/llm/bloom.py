@@ -61,7 +61,7 @@ class BloomFilter:
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """Return the rows whose key may be in the filter and those whose key is not, without a shuffle."""
         if self.slots is None:
-            return rows, rows.limit(0)
+            return rows, rows.select("*").limit(0)
         slot, bits = unused_name(rows, "slot"), unused_name(rows, "bits")
         probed = rows.join(F.broadcast(self.slots.toDF(slot, bits)), _slot(key, self.n_slots) == F.col(slot), "left")
         passes = F.bit_count(F.coalesce(bits, F.lit(0)).bitwiseAND(_mask(key))) == _LANES
