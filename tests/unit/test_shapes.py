@@ -169,3 +169,15 @@ def test_arcs_turn_either_way_and_collinear_points_stay_straight(spark):
     assert values(arcs, "radius", "sweep", *describe("n_vertices", "srid")) == expected
     half_circle = values(arcs, geometry.vertices("geom"))[0]
     assert all(math.hypot(x, y) == pytest.approx(100) and y >= 0 for x, y, _ in half_circle)
+
+
+def test_the_same_ground_is_buffered_alike_however_finely_it_is_drawn(spark):
+    def drawn(n_steps):
+        corners = [(0, 0), (8, 0), (8, 4), (4, 4), (4, 8), (0, 8), (0, 0)]
+        sides = ((a, b, step / n_steps) for a, b in zip(corners, corners[1:]) for step in range(n_steps))
+        vertices = (f"{x0 + share * (x1 - x0)} {y0 + share * (y1 - y0)}" for (x0, y0), (x1, y1), share in sides)
+        return f"POLYGON (({', '.join(vertices)}, 0 0))"
+
+    grown, shrunk = (measures.area(topology.buffer("geom", distance)) for distance in (100, -1))
+    plain, *detailed = values(layer(spark, drawn(1), drawn(64), drawn(128)), grown, shrunk)
+    assert detailed == [pytest.approx(plain, rel=1e-9)] * 2
