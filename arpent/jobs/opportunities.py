@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.jobs.tables import table_schema
 from arpent.streaming import changes
-from arpent.streaming.batches import DEFAULT_BUCKETS, DEFAULT_FILES_PER_BATCH
+from arpent.streaming.batches import DEFAULT_FILES_PER_BATCH
 
 OPPORTUNITY_LOG = changes.ChangeLog(key="id_opp", columns=("url",))
 
@@ -18,14 +18,11 @@ def update_opportunities(
     spark: SparkSession,
     log_folder: str,
     target: str,
-    n_buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Bring ``target/opportunities`` up to date and return it: each opportunity's last known state."""
     log = changes.read_changes(spark, log_folder, table_schema("opportunity_changes"), files_per_batch)
-    query, table = changes.maintain_snapshot(
-        log, OPPORTUNITY_LOG, f"{target}/opportunities", f"{target}/progress", n_buckets
-    )
+    query, table = changes.maintain_snapshot(log, OPPORTUNITY_LOG, f"{target}/opportunities", f"{target}/progress")
     query.awaitTermination()
     return table.read()
 
@@ -34,13 +31,12 @@ def update_links(
     log_folder: str,
     chambers: DataFrame,
     target: str,
-    n_buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Bring ``target/chambers`` up to date and return it: each chamber with its opportunity's last link."""
     log = changes.read_changes(chambers.sparkSession, log_folder, table_schema("opportunity_changes"), files_per_batch)
     query, table = changes.propagate_changes(
-        log, OPPORTUNITY_LOG, chambers, "id_coord", f"{target}/chambers", f"{target}/progress", n_buckets
+        log, OPPORTUNITY_LOG, chambers, "id_coord", f"{target}/chambers", f"{target}/progress"
     )
     query.awaitTermination()
     return table.read()

@@ -1,22 +1,26 @@
-"""Running a stream batch by batch, and merging each batch into a plain Parquet table exactly once."""
+"""Running a stream batch by batch, and merging each batch into a Parquet table exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import re
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from arpent import folders
-from arpent.plans.stages import materialize
 from arpent.sources import parquet
 
-DEFAULT_BUCKETS = 64
 DEFAULT_FILES_PER_BATCH = 1000
 
+# So many parts of equal age are compacted into one.
+FAN_IN = 8
+
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
+
 
 def start_batches(
     stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None], every: str | None = None
@@ -26,61 +30,78 @@ def start_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-@dataclass(frozen=True)
-class BucketedTable:
-    """A Parquet table partitioned by a hash of its keys, of which a batch rewrites only the buckets it touches.
+class _Part(NamedTuple):
+    first_batch: int
+    last_batch: int
+    name: str
+
 
-    The new buckets are first written whole to the progress folder, and then copied over the old ones. A
-    batch that is replayed after a stop finds them there and only copies again, so it is neither
-    applied twice nor harmed by a half-finished copy. Choose buckets of at most a few gigabytes.
+class MergedTable:
+    """A table to which each batch adds one small part. Reading ``reduce``s the parts to one row for each key.
+
+    A part counts only once its marker exists, so no reader sees half a batch, and a replayed batch finds
+    its marker and writes nothing. Every eighth batch compacts the last eight, every 64th the last 64, and
+    so on. A row is thus rewritten a logarithmic number of times, and a reader opens few parts.
     """
 
-    spark: SparkSession
-    path: str
-    progress: str
-    schema: StructType
-    keys: Sequence[str]
-    n_buckets: int = DEFAULT_BUCKETS
-
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Write the first rows, if any, unless the progress folder shows that this was done before."""
-        marks, layout = f"{self.progress}/table", f"buckets-{self.n_buckets}"
-        found = folders.child_names(self.spark, marks)
-        if not found:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.spark, self.path, self.schema, self._reduce = spark, path, schema, reduce
+        self._written_here: set[str] = set()
+
+    def claim(self, progress: str) -> None:
+        """Tie the table to one stream, refusing a folder that the stream's progress has no record of creating."""
+        if not folders.exists(self.spark, f"{progress}/table-created"):
             if folders.child_names(self.spark, self.path):
-                raise ValueError(f"{self.path} already exists, but {self.progress} has no record of creating it.")
-            folders.touch(self.spark, f"{marks}/{layout}")
-        elif layout not in found:
-            raise ValueError(f"{self.path} was created with {found[0]} and cannot be resumed with {layout}.")
-        if rows is not None and "filled" not in found:
-            parquet.replace_table(self._bucketed(rows), self.path, ["bucket"])
-            folders.touch(self.spark, f"{marks}/filled")
+                raise ValueError(f"{self.path} already exists, but {progress} has no record of creating it.")
+            folders.touch(self.spark, f"{progress}/table-created")
 
     def read(self) -> DataFrame:
-        """Return the table as it stands."""
-        return self._read(self.path).drop("bucket")
-
-    def merge(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that hold a key of ``changes`` by ``combine(their rows, changes)``.
-
-        ``combine`` may change and add rows, but not remove any.
-        """
-        pending = f"{self.progress}/pending"
-        prepared = f"{pending}/batch={batch_id}"
-        if not (folders.exists(self.spark, prepared) and folders.exists(self.spark, f"{pending}/_READY")):
-            changes = materialize(changes)
-            touched = [row.bucket for row in changes.select(self._bucket()).distinct().collect()]
-            stored = self._read(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
-            merged = self._bucketed(combine(stored, changes)).withColumn("batch", F.lit(batch_id))
-            parquet.replace_table(merged, pending, ["batch", "bucket"])
-            folders.touch(self.spark, f"{pending}/_READY")
-        parquet.replace_partitions(self._read(prepared), self.path, ["bucket"])
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int").alias("bucket")
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self._bucket()).hint("rebalance", "bucket")
-
-    def _read(self, path: str) -> DataFrame:
-        return parquet.read_or_empty(self.spark, path, StructType([*self.schema, StructField("bucket", IntegerType())]))
+        """Return the table as of its last whole batch."""
+        return self._reduce(self._rows_of(self._current()))
+
+    def merge(self, batch_id: int, changes: DataFrame) -> None:
+        """Add a batch of rows in the table's own form, unless that batch is in already."""
+        current = self._current()
+        if current and current[-1].last_batch >= batch_id:
+            return
+        span = 1
+        while (batch_id + 1) % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        absorbed = [part for part in current if part.first_batch > batch_id - span]
+        if absorbed:
+            self._discard(self._written_here - {part.name for part in current})
+        name = f"batches-{batch_id + 1 - span}-{batch_id}-{uuid.uuid4().hex}"
+        self._reduce(self._rows_of(absorbed).unionByName(changes)).write.parquet(f"{self.path}/{name}")
+        folders.touch(self.spark, f"{self.path}/_commits/{name}")
+        self._written_here.add(name)
+
+    def superseded(self) -> list[str]:
+        """List the folders that a compaction has replaced. Those of earlier runs stay until someone removes them."""
+        return [f"{self.path}/{part.name}" for part in sorted(set(self._committed()) - set(self._current()))]
+
+    def _committed(self) -> list[_Part]:
+        matches = map(_PART_NAME.fullmatch, folders.child_names(self.spark, f"{self.path}/_commits"))
+        return [_Part(int(match[1]), int(match[2]), match[0]) for match in matches if match]
+
+    def _current(self) -> list[_Part]:
+        """Return, oldest first, the parts that lie within no larger one."""
+        current = []
+        for part in sorted(self._committed(), key=lambda part: (part.first_batch, -part.last_batch)):
+            if not current or part.first_batch > current[-1].last_batch:
+                current.append(part)
+        return current
+
+    def _rows_of(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return parquet.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.name}" for part in parts))
+
+    def _discard(self, names: set[str]) -> None:
+        """Remove parts of this run that the compaction before the coming one replaced, so readers have had time."""
+        for name in names:
+            for path in (f"{self.path}/_commits/{name}", f"{self.path}/{name}"):
+                file_system, location = folders.resolve(self.spark, path)
+                file_system.delete(location, True)
+        self._written_here -= names

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from arpent import folders
 from arpent.operators.edits import update_where
 from arpent.plans.lookups import salted_lookup_join
+from arpent.sources import parquet
 from arpent.sources.inbox import NEVER_TOO_OLD
-from arpent.streaming.batches import DEFAULT_BUCKETS, BucketedTable, start_batches
+from arpent.streaming.batches import MergedTable, start_batches
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,13 @@ class ChangeLog:
 
     def snapshot(self, changes: DataFrame) -> DataFrame:
         """Return each key with ``last_seq``, ``is_live``, and the columns of that change, null after a delete."""
+        return self.newest(self.states(changes))
+
+    def states(self, changes: DataFrame) -> DataFrame:
+        """Return every change in the form of a snapshot's row."""
         last_seq, is_live = F.col(self.sequence).alias("last_seq"), self.is_live()
         values = (F.when(is_live, F.col(name)).alias(name) for name in self.columns)
-        return self.newest(changes.select(self.key, last_seq, is_live.alias("is_live"), *values))
+        return changes.select(self.key, last_seq, is_live.alias("is_live"), *values)
 
     def newest(self, states: DataFrame) -> DataFrame:
         """Reduce rows in the form of a snapshot to the one with the highest ``last_seq`` for each key."""
@@ -46,27 +52,44 @@ class ChangeLog:
         return states.groupBy(self.key).agg(last.alias("_last")).select(self.key, "_last.*")
 
 
+@dataclass(frozen=True)
+class ChildTable:
+    """Stored child rows, and beside them the values that their parents have handed down since.
+
+    A batch stores one row for each changed parent, however many children it has. Reading applies them.
+    """
+
+    log: ChangeLog
+    parent_key: str
+    schema: StructType
+    handed_down: MergedTable
+
+    @property
+    def rows_path(self) -> str:
+        """Where the children lie as they were first stored."""
+        return f"{self.handed_down.path}/rows"
+
+    def read(self) -> DataFrame:
+        """Return the children as of the last whole batch, with ``source_seq``, the change that each last took."""
+        children = self.handed_down.spark.read.schema(self.schema).parquet(self.rows_path)
+        parent = F.col(self.log.key).cast(self.schema[self.parent_key].dataType).alias(self.parent_key)
+        news = self.handed_down.read().select(parent, F.struct("last_seq", *self.log.columns).alias("_new"))
+        joined, new = salted_lookup_join(children, news, [self.parent_key], "left"), F.col("_new")
+        updated = update_where(joined, new.isNotNull(), {name: new[name] for name in self.log.columns})
+        return updated.withColumn("source_seq", new["last_seq"]).drop("_new")
+
+
 def read_changes(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """Read a folder that receives Parquet files of changes as a stream."""
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD).parquet(folder)
 
 
 def maintain_snapshot(
-    changes: DataFrame,
-    log: ChangeLog,
-    target: str,
-    progress: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
-) -> tuple[StreamingQuery, BucketedTable]:
+    changes: DataFrame, log: ChangeLog, target: str, progress: str, every: str | None = None
+) -> tuple[StreamingQuery, MergedTable]:
     """Keep the ``snapshot`` of a stream of changes in a table. Deleted keys stay, so nothing late revives them."""
-    table = BucketedTable(changes.sparkSession, target, progress, log.snapshot(changes).schema, [log.key], n_buckets)
-    table.create()
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, log.snapshot(batch), lambda stored, news: log.newest(stored.unionByName(news)))
-
-    return start_batches(changes, progress, upsert, every), table
+    table = _snapshot_table(changes, log, target, progress)
+    return _follow(log.states(changes), table, progress, every), table
 
 
 def propagate_changes(
@@ -76,27 +99,26 @@ def propagate_changes(
     parent_key: str,
     target: str,
     progress: str,
-    n_buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
-) -> tuple[StreamingQuery, BucketedTable]:
+) -> tuple[StreamingQuery, ChildTable]:
     """Keep the log's columns in a child table equal to those of each row's parent, named by ``parent_key``.
 
-    The first run stores ``children`` at ``target``, adding ``source_seq``, the change that a row last took
-    its values from. Deletes change no child, which keeps the last values it received.
+    The first run stores ``children`` at ``target``. Deletes change no child, which keeps the last values it
+    received.
     """
-    initial = children.withColumn("source_seq", F.lit(None).cast(changes.schema[log.sequence].dataType))
-    table = BucketedTable(changes.sparkSession, target, progress, initial.schema, [parent_key], n_buckets)
-    table.create(initial)
-
-    def hand_down(stored: DataFrame, news: DataFrame) -> DataFrame:
-        new = F.col("_new")
-        is_newer = F.coalesce(new["last_seq"] > F.col("source_seq"), new.isNotNull())
-        values = {name: new[name] for name in log.columns} | {"source_seq": new["last_seq"]}
-        return update_where(salted_lookup_join(stored, news, [parent_key], "left"), is_newer, values)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = log.snapshot(batch.where(log.is_live() & F.col(log.key).isNotNull()))
-        parent = F.col(log.key).cast(initial.schema[parent_key].dataType).alias(parent_key)
-        table.merge(batch_id, latest.select(parent, F.struct("last_seq", *log.columns).alias("_new")), hand_down)
-
-    return start_batches(changes, progress, apply, every), table
+    table = ChildTable(log, parent_key, children.schema, _snapshot_table(changes, log, target, progress))
+    if not folders.exists(changes.sparkSession, f"{progress}/table-filled"):
+        parquet.replace_table(children, table.rows_path)
+        folders.touch(changes.sparkSession, f"{progress}/table-filled")
+    values = log.states(changes.where(log.is_live() & F.col(log.key).isNotNull()))
+    return _follow(values, table.handed_down, progress, every), table
+
+
+def _snapshot_table(changes: DataFrame, log: ChangeLog, target: str, progress: str) -> MergedTable:
+    table = MergedTable(changes.sparkSession, target, log.snapshot(changes).schema, log.newest)
+    table.claim(progress)
+    return table
+
+
+def _follow(states: DataFrame, table: MergedTable, progress: str, every: str | None) -> StreamingQuery:
+    return start_batches(states, progress, lambda batch, batch_id: table.merge(batch_id, batch), every)

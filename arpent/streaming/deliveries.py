@@ -16,7 +16,7 @@ from arpent.operators.spatial_joins import locate_positions, point_index
 from arpent.plans import grid
 from arpent.sources import csv, geojson, inbox, parquet
 from arpent.sources.layers import LayerSchema, prepare_features
-from arpent.streaming.batches import DEFAULT_FILES_PER_BATCH, BucketedTable, start_batches
+from arpent.streaming.batches import DEFAULT_FILES_PER_BATCH, MergedTable, start_batches
 
 
 def append_deliveries(
@@ -44,10 +44,9 @@ def count_records_by_zone(
     progress: str,
     *,
     srid: int = projection.LAMBERT_93,
-    n_buckets: int = 4,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     every: str | None = None,
-) -> tuple[StreamingQuery, BucketedTable]:
+) -> tuple[StreamingQuery, MergedTable]:
     """Keep ``n_records`` for each zone and kind as CSV files with ``lon`` and ``lat`` columns arrive.
 
     A record belongs to the zone of lowest id that its point meets in the system ``srid``, and to a null
@@ -59,18 +58,16 @@ def count_records_by_zone(
     records = csv.parse_records(inbox.stream_lines(spark, folder, csv.EXTENSION, files_per_batch), schema)
     keys = [zone_id, *kinds]
     columns = StructType([zones.schema[zone_id], *records.select(*kinds).schema]).add("n_records", "long")
-    table = BucketedTable(spark, f"{target}/counts", progress, columns, keys, n_buckets)
-    table.create()
-
-    def add(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum("n_records").alias("n_records"))
+    total = F.sum("n_records").alias("n_records")
+    table = MergedTable(spark, f"{target}/counts", columns, lambda counts: counts.groupBy(*keys).agg(total))
+    table.claim(progress)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         lines, is_bad = inbox.without_headers(batch), F.col("reason").isNotNull()
         rejects = lines.where(is_bad).select("delivery", "file_name", "content", "reason")
         parquet.replace_partitions(rejects.withColumn("batch", F.lit(batch_id)), f"{target}/rejects", ["batch"])
         located = _locate(lines.where(~is_bad), kinds, index, srid).withColumnRenamed("zone", zone_id)
-        table.merge(batch_id, add(located), lambda stored, news: add(stored.unionByName(news)))
+        table.merge(batch_id, located.select(*columns.names))
 
     return start_batches(records, progress, count, every), table
 

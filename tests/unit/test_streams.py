@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from arpent import folders
 from arpent.jobs import complaints, opportunities
 from arpent.sources import parquet
-from arpent.streaming import deliveries
+from arpent.streaming import batches, deliveries
 from tests.helpers import assert_same_rows, deliver, feature, layer, square, table, values
 
 HEADER = "name,complaint,descript,boro,lat,lon"
@@ -23,16 +24,16 @@ def log(spark, folder, *changes):
 def stop_after_writing(monkeypatch):
     """Run a stream that fails just after writing to a path, before its batch is recorded as done."""
 
-    def run(stream, path_ending):
-        write = parquet.replace_partitions
+    def run(stream, path_part, module=parquet, writer="replace_partitions"):
+        write = getattr(module, writer)
 
-        def write_and_stop(rows, path, partition_by):
-            write(rows, path, partition_by)
-            if path.endswith(path_ending):
+        def write_and_stop(first, path, *rest):
+            write(first, path, *rest)
+            if path_part in path:
                 raise RuntimeError("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            patch.setattr(parquet, "replace_partitions", write_and_stop)
+            patch.setattr(module, writer, write_and_stop)
             stream()
 
     return run
@@ -41,33 +42,67 @@ def stop_after_writing(monkeypatch):
 def test_late_changes_never_override_or_revive(spark, tmp_path):
     folder, target = f"{tmp_path}/log", f"{tmp_path}/out"
     log(spark, folder, (5, "a", "delete", None), (6, "b", "update", "b6"), (7, "c", "delete", None))
-    opportunities.update_opportunities(spark, folder, target, n_buckets=4)
+    opportunities.update_opportunities(spark, folder, target)
     late = (1, "a", "insert", "a1"), (2, "b", "delete", None)
     log(spark, folder, *late, (6, "b", "update", "b6"), (8, "c", "insert", None))
-    current = opportunities.update_opportunities(spark, folder, target, n_buckets=4)
+    current = opportunities.update_opportunities(spark, folder, target)
     assert sorted(current.collect()) == [("a", 5, False, None), ("b", 6, True, "b6"), ("c", 8, True, None)]
-    with pytest.raises(ValueError, match="cannot be resumed"):
-        opportunities.update_opportunities(spark, folder, target, n_buckets=5)
     spark.range(1).write.parquet(f"{tmp_path}/other/opportunities")
     with pytest.raises(ValueError, match="already exists"):
         opportunities.update_opportunities(spark, folder, f"{tmp_path}/other")
 
 
-def test_children_keep_the_last_link_and_other_buckets_are_not_rewritten(spark, tmp_path, stop_after_writing):
+def test_children_keep_the_last_link_and_are_not_rewritten(spark, tmp_path, stop_after_writing):
     parents = ["a", "a", "b", "c", None, *(f"quiet{n}" for n in range(20))]
     chambers = table(spark, "gid int, id_coord string", *enumerate(parents)).withColumn("url", F.lit("own"))
 
     def follow():
-        return opportunities.update_links(f"{tmp_path}/log", chambers, str(tmp_path), 8, files_per_batch=1)
+        return opportunities.update_links(f"{tmp_path}/log", chambers, str(tmp_path), files_per_batch=1)
 
     log(spark, f"{tmp_path}/log", (2, "a", "update", "a2"), (3, "a", "delete", None), (4, "b", "update", "b4"))
     follow()
     files = set(tmp_path.glob("chambers/*/*.parquet"))
     log(spark, f"{tmp_path}/log", (1, "a", "insert", "a1"), (5, "b", "update", None))
     log(spark, f"{tmp_path}/log", (6, "c", "delete", None))
-    stop_after_writing(follow, "chambers")
+    stop_after_writing(follow, "chambers/_commits", folders, "touch")
     assert values(follow(), "url", "source_seq") == [("a2", 2), ("a2", 2), (None, 5)] + [("own", None)] * 22
-    assert 1 <= sum(not file.exists() for file in files) <= 2
+    assert files and all(file.exists() for file in files)
+
+
+def totals(spark, path):
+    schema = counts(spark, 0).schema
+    return batches.MergedTable(spark, str(path), schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
+def counts(spark, n_keys):
+    return spark.range(n_keys).withColumn("n", F.lit(1).cast("bigint"))
+
+
+def test_a_batch_writes_no_more_into_a_large_table_than_into_a_small_one(spark, tmp_path):
+    written = []
+    for n_keys in (1000, 300_000):
+        merged = totals(spark, tmp_path / str(n_keys))
+        merged.merge(0, counts(spark, n_keys))
+        before = set(tmp_path.rglob("*.parquet"))
+        merged.merge(1, counts(spark, 500))
+        written.append(sum(file.stat().st_size for file in set(tmp_path.rglob("*.parquet")) - before))
+        assert merged.read().agg(F.sum("n")).first()[0] == n_keys + 500
+    assert written[0] == written[1]
+
+
+def test_compaction_replays_and_half_written_batches_change_no_total(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    totals(spark, tmp_path).merge(0, counts(spark, 1))
+    merged = totals(spark, tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "touch", lambda *marker: None)
+        totals(spark, tmp_path).merge(1, counts(spark, 9))
+    assert merged.read().collect() == [(0, 1)]
+    for batch_id in (1, 2, 3, 3, 4, 5):
+        merged.merge(batch_id, counts(spark, 1))
+        assert merged.read().collect() == [(0, batch_id + 1)]
+    # The first part stays because another run wrote it, and the other is the last to have been replaced.
+    assert [path.split("batches-")[-1][:3] for path in merged.superseded()] == ["0-0", "4-4"]
 
 
 def test_deliveries_are_appended_once_however_old(spark, tmp_path, schema, stop_after_writing):
@@ -98,6 +133,6 @@ def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, stop_after_writi
     deliver(tmp_path, "inbox/d1/a.csv", HEADER, *[",noise,,,46.5,3"] * 2, ",,,,46.6,3.1", "broken", HEADER)
     follow()
     deliver(tmp_path, "inbox/d2/a.csv", HEADER, ",noise,,,46.5,3", ",noise,,,46.5,363", ",noise,,,-90,3", ",noise,,,,")
-    stop_after_writing(follow, "counts")
+    stop_after_writing(follow, "counts/_commits", folders, "touch")
     assert_same_rows(follow(), [(1, "noise", 3), (2, None, 1), (None, "noise", 3)])
     assert values(spark.read.parquet(f"{tmp_path}/out/rejects"), "content", by="content") == ["broken", HEADER]
