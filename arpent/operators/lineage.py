@@ -2,15 +2,17 @@
 
 Base tables tie a catalog together, but without them it falls apart into families of views that read
 one another. Families are independent, so Spark deals them out and each task sorts its own, however
-deep they are. A family too large for a task is walked level by level with joins instead.
+deep they are. A family too large for a task has its plain chains contracted by pointer jumping, and
+what is left is walked level by level with joins.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -27,7 +29,9 @@ from arpent.plans.stages import materialize, stage_table
 WORK_PER_FAMILY = 10_000_000
 
 _STEPS_TO_LOAD = 50
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 100_000
+_PAIRS_AT_ONCE = 2**20
+_GREATEST_DEPTH = 2**31 - 1
 
 # Tasks carry this module's helpers with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,66 +76,116 @@ def rebuild_order(closure: DataFrame) -> DataFrame:
 
 
 def _sort_in_tasks(edges: DataFrame) -> DataFrame:
-    """Find the depths within each family. Objects cross into Python as JSON, whatever their type."""
-    wrapper = edges.select(F.col("source").alias("object")).schema
-    source, dependent = (F.to_json(F.struct(F.col(end).alias("object"))).alias(end) for end in ("source", "dependent"))
-    families = edges.groupBy("family").agg(F.collect_list(F.struct(source, dependent, "from_root")).alias("edges"))
-    depths = families.select("edges").mapInArrow(_sort_families, "root string, dependent string, depth int")
-    return depths.withColumns({end: F.from_json(end, wrapper)["object"] for end in ("root", "dependent")})
+    """Find the depths within each family. A task numbers the objects by their JSON, whatever their type."""
+    names = (F.to_json(F.array(end)).alias(f"{end}_name") for end in ("source", "dependent"))
+    listed = F.collect_list(F.struct("source", "dependent", "from_root", *names)).alias("edges")
+    schema = edges.select(F.col("source").alias("root"), "dependent", F.lit(None).cast("int").alias("depth")).schema
+    return edges.groupBy("family").agg(listed).select("edges").mapInArrow(_sort_families, schema)
 
 
 def _sort_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"root": pa.string(), "dependent": pa.string(), "depth": pa.int32()})
-    rows = []
-    for family in (edges.as_py() for batch in batches for edges in batch["edges"]):
-        readers = defaultdict(list)
-        for edge in family:
-            readers[edge["source"]].append(edge["dependent"])
-        for root in sorted({edge["source"] for edge in family if edge["from_root"]}):
-            rows += ({"root": root, "dependent": view, "depth": depth} for view, depth in _depths(root, readers))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _depths(root: str, readers: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, int | None]]:
-    """Release each view once all it reads are released. What a cycle holds back gets no depth."""
-    waiting, reached = Counter(), [root]
-    for source in reached:
-        for view in readers[source]:
-            if view not in waiting and view != root:
-                reached.append(view)
-            waiting[view] += 1
-    released = [] if waiting[root] else [(root, 0)]
-    for source, depth in released:
-        for view in readers[source]:
-            waiting[view] -= 1
-            if not waiting[view]:
-                released.append((view, depth + 1))
-    yield from released
-    yield from ((view, None) for view in reached if waiting[view])
+    for batch in batches:
+        edges = batch["edges"].flatten()
+        family = np.repeat(np.arange(len(batch)), batch["edges"].value_lengths().to_numpy())
+        names = pa.concat_arrays([edges.field("source_name"), edges.field("dependent_name")]).dictionary_encode()
+        # Numbered so, the nodes of one family lie side by side.
+        keys = np.tile(family, 2) << 32 | names.indices.to_numpy()
+        keys, examples, nodes = np.unique(keys, return_index=True, return_inverse=True)
+        objects = pa.concat_arrays([edges.field("source"), edges.field("dependent")]).take(examples)
+        sources, dependents = np.split(nodes, 2)
+        readers = dependents[np.argsort(sources)]
+        first_reader = np.concatenate([[0], np.cumsum(np.bincount(sources, minlength=len(keys)))])
+
+        roots = np.unique(sources[edges.field("from_root").to_numpy(zero_copy_only=False)])
+        starts, stops = (np.searchsorted(keys >> 32, keys[roots] >> 32, side) for side in ("left", "right"))
+        turns = np.flatnonzero(np.diff(np.cumsum(stops - starts) // _PAIRS_AT_ONCE)) + 1
+        for turn in np.split(np.stack([roots, starts, stops]), turns, axis=1):
+            found = _depths(*turn, readers, first_reader)
+            for root, view, depth in np.split(found, range(_ROWS_PER_BATCH, found.shape[1], _ROWS_PER_BATCH), axis=1):
+                depths = pa.array(depth, pa.int32(), mask=depth < 0)
+                yield pa.record_batch({"root": objects.take(root), "dependent": objects.take(view), "depth": depths})
+
+
+def _depths(
+    roots: np.ndarray, starts: np.ndarray, stops: np.ndarray, readers: np.ndarray, first_reader: np.ndarray
+) -> np.ndarray:
+    """Return rows of root, reached node and depth, which is -1 for what a cycle holds back.
+
+    Each root gets a slot for every node of its family, and all roots advance a level at a time. A first walk
+    counts the edges into each slot; a second releases a slot once all those edges have been followed.
+    """
+    node = _ranges(starts, stops)
+    own_slots = np.cumsum(stops - starts) - stops + roots
+
+    def follow(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, stop = first_reader[node[slots]], first_reader[node[slots] + 1]
+        onward = np.repeat(slots - node[slots], stop - first) + readers[_ranges(first, stop)]
+        return np.unique(onward, return_counts=True)
+
+    waiting, reached, frontier = np.zeros(len(node), np.int64), np.zeros(len(node), bool), own_slots
+    while len(frontier):
+        reached[frontier] = True
+        onward, n_edges = follow(frontier)
+        waiting[onward] += n_edges
+        frontier = onward[~reached[onward]]
+
+    depth, levels, frontier = np.full(len(node), -1), itertools.count(), own_slots[waiting[own_slots] == 0]
+    while len(frontier):
+        depth[frontier] = next(levels)
+        onward, n_edges = follow(frontier)
+        waiting[onward] -= n_edges
+        frontier = onward[waiting[onward] == 0]
+    return np.stack([np.repeat(roots, stops - starts), node, depth])[:, reached]
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    lengths = stops - starts
+    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _contract_chains(edges: DataFrame) -> DataFrame:
+    """Return edges with the same roots, reach and longest chains, of which each stands for some ``steps``.
+
+    An edge out of a view that reads one object only is moved back onto that object. Each pass halves every
+    plain chain, and merges the branches that have come to run side by side.
+    """
+    edges, state = edges.select("source", "dependent", "from_root", F.lit(1).alias("steps")), None
+    while True:
+        via = F.min(F.struct(*edges.columns)).alias("via")
+        inputs = edges.groupBy("dependent").agg(F.count("*").alias("n_inputs"), via)
+        plain = inputs.where(F.col("n_inputs") == 1).select(F.col("dependent").alias("source"), "via")
+        unless_root = F.when(~F.col("from_root"), F.col("via"))
+        marked = stage_table(lookup_join(edges, plain, ["source"], "left").withColumn("via", unless_root))
+        state, before = marked.agg(F.count("*"), F.count("via").alias("n_movable")).first(), state
+        # Only a cycle that no root leads to can be moved along without end.
+        if state.n_movable == 0 or state == before:
+            return marked.drop("via")
+        steps = F.least(F.col("steps") + F.coalesce("via.steps", F.lit(0)).cast("bigint"), F.lit(_GREATEST_DEPTH))
+        source, from_root = (F.coalesce(f"via.{name}", name).alias(name) for name in ("source", "from_root"))
+        edges = marked.groupBy(source, "dependent", from_root).agg(F.max(steps).alias("steps"))
 
 
 def _walk_with_joins(edges: DataFrame) -> DataFrame:
-    """Find the same depths with one join for each level, for families of any size."""
+    """Find the same depths for families of any size, with joins for each level of the contracted graph."""
+    edges = _contract_chains(edges)
 
-    def step(pairs: DataFrame) -> DataFrame:
-        onward = pairs.withColumnRenamed("dependent", "source").join(edges, "source")
-        return onward.select("root", "dependent").distinct()
+    def step(chains: DataFrame) -> DataFrame:
+        onward = salted_lookup_join(edges, chains.withColumnRenamed("dependent", "source"), ["source"])
+        return onward.groupBy("root", "dependent").agg(F.max(F.col("depth") + F.col("steps")).alias("depth"))
 
-    frontier = stage_table(edges.where("from_root").select(F.col("source").alias("root"), "dependent"))
-    levels = [frontier]
+    roots = edges.where("from_root").select("source").distinct()
+    reached = frontier = roots.selectExpr("source AS root", "source AS dependent", "0L AS depth")
     while not frontier.isEmpty():
-        frontier = stage_table(step(frontier).join(union_all(levels), ["root", "dependent"], "left_anti"))
-        levels.append(frontier)
-
-    # After k steps, what is left lies at the end of a chain of more than k edges. What never falls
-    # away lies behind a cycle.
-    levels = [union_all(levels)]
-    sizes = [levels[0].count()]
-    while len(sizes) < 2 or sizes[-1] != sizes[-2]:
+        both = reached.withColumn("is_new", F.lit(False)).union(step(frontier).withColumn("is_new", F.lit(True)))
+        merged = stage_table(both.groupBy("root", "dependent").agg(F.min("is_new").alias("is_new")))
+        reached = merged.selectExpr("root", "dependent", "0L AS depth")
+        frontier = merged.where("is_new").selectExpr("root", "dependent", "0L AS depth")
+
+    # After k steps, what is left lies at the end of a chain of k edges. What never falls away lies
+    # behind a cycle.
+    levels, sizes = [reached], [reached.count()]
+    while sizes[-1] and (len(sizes) < 2 or sizes[-1] != sizes[-2]):
         levels.append(stage_table(step(levels[-1])))
         sizes.append(levels[-1].count())
-    depth = F.when(F.count("*") < len(levels), F.count("*")).cast("int")
+    depth = F.when(F.count("*") < len(levels), F.max("depth")).cast("int")
     return union_all(levels).groupBy("root", "dependent").agg(depth.alias("depth"))
