@@ -68,12 +68,24 @@ def holds(outer: ColumnOrName, inner: ColumnOrName) -> Column:
     return (a["xmin"] <= b["xmin"]) & (a["xmax"] >= b["xmax"]) & (a["ymin"] <= b["ymin"]) & (a["ymax"] >= b["ymax"])
 
 
-def may_reach(a: ColumnOrName, b: ColumnOrName, distance: float) -> Column:
-    """Tell whether anything in one box can lie within ``distance`` of anything in the other."""
+def intersection(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Return the box that two overlapping boxes share."""
     a, b = column(a), column(b)
+    return box(*((F.greatest if edge.endswith("min") else F.least)(a[edge], b[edge]) for edge in EDGES))
+
+
+def size(source: ColumnOrName) -> Column:
+    """Return the longer side of a box."""
+    source = column(source)
+    return F.greatest(source["xmax"] - source["xmin"], source["ymax"] - source["ymin"])
+
+
+def may_reach(a: ColumnOrName, b: ColumnOrName, distance: Column | float) -> Column:
+    """Tell whether anything in one box can lie within ``distance`` of anything in the other."""
+    a, b, reach = column(a), column(b), distance * _SLACK
     dx = F.greatest(a["xmin"] - b["xmax"], b["xmin"] - a["xmax"], F.lit(0.0))
     dy = F.greatest(a["ymin"] - b["ymax"], b["ymin"] - a["ymax"], F.lit(0.0))
-    return dx * dx + dy * dy <= (distance * _SLACK) ** 2
+    return dx * dx + dy * dy <= reach * reach
 
 
 def to_polygon(source: ColumnOrName, srid: Column | int) -> Column:

@@ -39,6 +39,11 @@ def from_wkb(binary: ColumnOrName) -> Column:
     return jvm.call("Shapes.FromWkb", GEOMETRY, binary)
 
 
+def try_from_wkb(binary: ColumnOrName) -> Column:
+    """Like ``from_wkb``, but null for bytes that are no shape."""
+    return jvm.call("Shapes.TryFromWkb", GEOMETRY, binary)
+
+
 def to_wkt(geom: ColumnOrName) -> Column:
     """Return a shape as well-known text."""
     return jvm.call("Shapes.ToWkt", StringType(), geom)
@@ -180,6 +185,17 @@ def point_windows(geom: ColumnOrName) -> Column:
     return jvm.call("Partitions.PointWindows", ArrayType(_PIECE), geom)
 
 
+def zone_tiles(geom: ColumnOrName) -> Column:
+    """Divide a zone for tests and cuts of other shapes: an array of ``box``, packed ``shape``, ``above``, ``up_to``.
+
+    Take what a feature's box shares with the zone's. If that starts in a tile's box and its size is in the
+    tile's range, the tile's shape gives the same answers as the zone. If no tile fits, the two do not meet.
+    A simple or invalid zone is a single tile.
+    """
+    tile = StructType([*_PIECE]).add("above", DoubleType()).add("up_to", DoubleType())
+    return jvm.call("Zones.Tiles", ArrayType(tile), geom)
+
+
 def hilbert_key(box: ColumnOrName, step: Column | float = 0.05) -> Column:
     """Return the place of a box's centre along a Hilbert curve, so that close keys are close on the map.
 

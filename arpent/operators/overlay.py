@@ -12,10 +12,13 @@ from arpent.operators.quality import repair_to_polygons
 from arpent.operators.spatial_joins import attributes, inspect_layers, packed_shapes
 from arpent.plans import grid
 from arpent.plans.reduction import reduce_shapes
+from arpent.plans.zones import TILE_COLUMNS, tiled, zone_join
 
 # Covered ground is measured in square sheets of this many typical cells a side.
 CELLS_PER_SHEET = 32
 
+_SHEETS_ACROSS_COVER = 16
+
 
 def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame:
     """Return one row for each feature and zone that meet, with the columns of both and what they share.
@@ -26,9 +29,9 @@ def clip(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame
     inspect_layers(features, zones, geom=geom)
     sides = grid.measure_all(
         packed_shapes(features, geom, attributes(features, geom), _is_valid(geom)),
-        _packed_polygons(zones, geom, attributes(zones, geom), _is_valid(geom)),
+        tiled(_only_polygons(zones, geom, attributes(zones, geom), _is_valid(geom)), "shape", "row", "is_valid"),
     )
-    pairs = grid.box_join(*(side.where(F.col("is_valid")) for side in sides))
+    pairs = zone_join(*(side.where(F.col("is_valid")) for side in sides))
     shared = pairs.select("l.row.*", "r.row.*", once(topology.intersection("l.shape", "r.shape")).alias(geom))
     return shared.where(geometry.is_present(geom))
 
@@ -40,7 +43,8 @@ def erase(layer: DataFrame, masks: DataFrame, row_id: str, geom: str = "geom") -
     invalid shapes stay uncut, with a null ``n_masks``.
     """
     pairs, _ = _pair_with_cover(layer, masks, row_id, geom)
-    unions = reduce_shapes(pairs.drop("box"), ["_id"], _union(), _count_copies()).toDF("_id", "_mask", "n_masks")
+    unions = reduce_shapes(pairs.select("_id", "shape", "copies"), ["_id"], _union(), _count_copies())
+    unions = unions.toDF("_id", "_mask", "n_masks")
     masked = layer.join(unions, F.col(row_id) == F.col("_id"), "left").withColumn("_valid", topology.is_valid(geom))
     remainder = topology.difference(_polygons(geom), "_mask")
     erased = {
@@ -57,7 +61,9 @@ def covered_area(layer: DataFrame, cover: DataFrame, row_id: str, geom: str = "g
     a feature as large as a county are never united into one shape.
     """
     pairs, covering = _pair_with_cover(layer, cover, row_id, geom)
-    sheets = grid.in_windows(pairs, max(covering.typical_cell() * CELLS_PER_SHEET, covering.largest_cell()))
+    # Where vast covering shapes exist, vast features get larger sheets, lest those shapes be cut up without end.
+    enlarged = F.least("ground_size", F.lit(covering.largest_cell())) / _SHEETS_ACROSS_COVER
+    sheets = grid.in_windows(pairs, F.greatest(F.lit(covering.typical_cell() * CELLS_PER_SHEET), enlarged))
     piece = topology.clip_to_box("shape", "window")["shape"]
     on_sheet = F.when(boxes.holds("window", "box"), F.col("shape")).otherwise(piece).alias("shape")
     unions = reduce_shapes(sheets.select("_id", "window", on_sheet), ["_id", "window"], _union())
@@ -70,15 +76,20 @@ def covered_area(layer: DataFrame, cover: DataFrame, row_id: str, geom: str = "g
 
 
 def _pair_with_cover(layer: DataFrame, cover: DataFrame, row_id: str, geom: str) -> tuple[DataFrame, grid.Boxed]:
-    """Pair each feature's id with the distinct valid covering shapes that meet its polygons."""
+    """Pair each feature's id with the tile of every distinct valid covering shape that meets its polygons.
+
+    ``box`` is what the boxes of the two share, and ``ground_size`` the size of the feature's.
+    """
     inspect_layers(layer, cover, geom=geom)
+    covers = _only_polygons(cover, geom, F.lit(1).alias("copies"), _is_valid(geom))
     features, covering = grid.measure_all(
-        _packed_polygons(layer, geom, F.col(row_id).alias("_id")),
-        _packed_polygons(cover, geom, F.lit(1).alias("copies"), _is_valid(geom)),
+        packed_shapes(_only_polygons(layer, geom, F.col(row_id).alias("_id")), "shape", "_id"),
+        tiled(covers, "shape", "copies", "is_valid"),
     )
-    covering = covering.where(F.col("is_valid")).merge_copies(_count_copies())
-    pairs = grid.box_join(features, covering, exact=topology.meets("l.shape", "r.shape"))
-    return pairs.select("_id", "r.shape", "r.box", "copies"), covering
+    covering = covering.where(F.col("is_valid")).merge_copies(_count_copies(), by=TILE_COLUMNS)
+    pairs = zone_join(features, covering, exact=topology.meets("l.shape", "r.shape"))
+    shared, ground_size = boxes.intersection("l.box", "r.extent").alias("box"), boxes.size("l.box").alias("ground_size")
+    return pairs.select("_id", "r.shape", "copies", shared, ground_size), covering
 
 
 def _union() -> Column:
@@ -95,9 +106,8 @@ def _polygons(geom: str) -> Column:
     return F.when(is_polygonal, F.col(geom)).otherwise(geometry.keep_dimension(geom, POLYGON))
 
 
-def _packed_polygons(layer: DataFrame, geom: str, *columns: Column) -> DataFrame:
-    reduced = layer.select(*columns, once(_polygons(geom)).alias("shape"))
-    return packed_shapes(reduced, "shape", *reduced.columns[:-1])
+def _only_polygons(layer: DataFrame, geom: str, *columns: Column) -> DataFrame:
+    return layer.select(*columns, once(_polygons(geom)).alias("shape"))
 
 
 def _is_valid(geom: str) -> Column:

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.functions import topology
+from arpent.functions import boxes, geometry, topology
 from arpent.functions.columns import is_true
-from arpent.operators.comparisons import union_all
 from arpent.operators.spatial_joins import inspect_layers, packed_shapes, positions, spatial_anti_join
 from arpent.plans import grid
-from arpent.plans.lookups import salted_lookup_join
-from arpent.plans.stages import materialize
+from arpent.plans.lookups import lookup_join, salted_lookup_join
+from arpent.plans.stages import stage_table
 
 TIE_TOLERANCE = 0.000001
 
-_RADIUS_GROWTH = 8
-_MAX_WIDENINGS = 5
+# A cell of the pyramid holds 2^2 by 2^2 finer ones, and the range spans at most so many of the finest.
+_LEVEL_BITS = 2
+_CELLS_IN_RANGE = 512
 
 
 def nearest_feature(
@@ -27,25 +27,28 @@ def nearest_feature(
     """Add to each point ``nearest_<feature_id>`` and its ``distance``; points with none in range are left out.
 
     Features within ``TIE_TOLERANCE`` of the least distance tie, and the lowest id wins. Searching the
-    full range at once would pair every point of a town with thousands of features. So the search starts
-    at about the size of a feature, and widens only for the positions that have found nothing.
+    full range at once would pair every point of a town with thousands of features. So each position first
+    looks about as far as a feature is large. Those that find nothing descend a pyramid of occupied cells,
+    following only the cells that could hold something nearer than a vertex they have already seen.
     """
     only_points, _ = inspect_layers(points, features, geom=geom)
     if not only_points:
         raise ValueError("nearest_feature needs a layer of single points; see explode_members and add_centroids.")
     located = positions(points, geom, F.struct("*").alias("row")).where(F.col("x").isNotNull())
-    copies = packed_shapes(features, geom, F.col(feature_id).alias("feature"))
-    shapes = grid.measure(materialize(copies.groupBy("shape", "box").agg(F.min("feature").alias("feature"))))
-
-    searching = located.select("x", "y").distinct()
-    answers = []
-    for radius in _narrower_radii(shapes.typical_cell(), max_distance):
-        found = materialize(_search(searching, shapes, radius))
-        is_settled = is_true(F.col("distance") + TIE_TOLERANCE <= radius)
-        answers.append(found.where(is_settled))
-        searching = found.where(~is_settled).select("x", "y")
-    answers.append(_search(searching, shapes, max_distance).where(F.col("distance").isNotNull()))
-    answered = salted_lookup_join(located, union_all(answers), ["x", "y"])
+    sample = geometry.first_vertex(geom).alias("sample")
+    copies = packed_shapes(features, geom, F.col(feature_id).alias("feature"), sample)
+    distinct = copies.groupBy("shape", "box").agg(F.min("feature").alias("feature"), F.min("sample").alias("sample"))
+    shapes = grid.measure(stage_table(distinct))
+    side = max(shapes.typical_cell(), max_distance / _CELLS_IN_RANGE)
+
+    radius = min(side / 2, max_distance)
+    around = grid.point_join(located.select("x", "y").distinct(), shapes.widened(radius), how="left")
+    close = stage_table(_nearest(around.select("l.x", "l.y", "r.feature", "r.shape"), radius))
+    is_settled = is_true(F.col("distance") + TIE_TOLERANCE <= radius)
+    unsettled = close.where(~is_settled).select("x", "y")
+    distant = _nearest(_descend(unsettled, shapes.rows, side, max_distance), max_distance)
+    answers = close.where(is_settled).unionByName(distant.where(F.col("feature").isNotNull()))
+    answered = salted_lookup_join(located, answers, ["x", "y"])
     return answered.select("row.*", F.col("feature").alias(f"nearest_{feature_id}"), "distance")
 
 
@@ -60,22 +63,42 @@ def reach_share(
     return counts.withColumn("percentage", F.try_divide(100.0 * F.col("n_reached"), "n_rows"))
 
 
-def _narrower_radii(feature_size: float, max_distance: float) -> list[float]:
-    """Return the radii to try before the full one, from the first that is no larger than a feature."""
-    radii = [max_distance]
-    while radii[0] > feature_size and len(radii) <= _MAX_WIDENINGS:
-        radii.insert(0, radii[0] / _RADIUS_GROWTH)
-    return radii[:-1]
-
-
-def _search(spots: DataFrame, shapes: grid.Boxed, radius: float) -> DataFrame:
-    """Return every position with its nearest ``feature`` within the radius, or with nulls."""
+def _descend(spots: DataFrame, shapes: DataFrame, side: float, max_distance: float) -> DataFrame:
+    """Pair each position with the few features that may be its nearest, using only boxes and sample vertices."""
+    cell = F.struct(*(F.floor(F.col("sample")[axis] / side).alias(axis) for axis in "xy"))
+    parent = F.struct(*(F.shiftright(F.col("cell")[axis], _LEVEL_BITS).alias(axis) for axis in "xy"))
+    levels = [shapes.withColumn("parent", cell)]
+    while len(levels) == 1 or side < 2 * max_distance:
+        cells = levels[-1].groupBy(F.col("parent").alias("cell"))
+        summary = cells.agg(boxes.enclosing("box").alias("box"), F.min("sample").alias("sample"))
+        levels.append(summary.withColumn("parent", parent))
+        side *= 2**_LEVEL_BITS
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        to_sample = F.hypot(F.col("sample.x") - F.col("x"), F.col("sample.y") - F.col("y"))
+        bounded = pairs.withColumn("bound", F.least(_least_for_position(to_sample) + TIE_TOLERANCE, "bound"))
+        return bounded.where(boxes.may_reach("box", boxes.spanning("x", "y", "x", "y"), F.col("bound")))
+
+    top = grid.measure(levels.pop().withColumn("extent", F.col("box"))).widened(max_distance)
+    in_range = grid.point_join(spots, top).select("l.x", "l.y", "cell", "sample", F.col("extent").alias("box"))
+    pairs = promising(in_range.withColumn("bound", F.lit(float(max_distance))))
+    for level in reversed(levels):
+        opened = pairs.select("x", "y", "bound", F.col("cell").alias("parent"))
+        pairs = promising(lookup_join(opened, level, ["parent"]))
+    return pairs.select("x", "y", "feature", "shape")
+
+
+def _nearest(pairs: DataFrame, radius: float) -> DataFrame:
+    """Return every position of the pairs with its nearest ``feature`` within the radius, or with nulls."""
     distance = F.col("distance")
-    least = F.min(distance).over(Window.partitionBy("x", "y"))
+    is_tied = distance <= F.least(_least_for_position(distance) + TIE_TOLERANCE, F.lit(radius))
     return (
-        grid.point_join(spots, shapes.widened(radius), distinct=True, how="left")
-        .select("l.x", "l.y", "r.feature", topology.point_distance("r.shape", "l.x", "l.y").alias("distance"))
-        .withColumn("feature", F.when(distance <= F.least(least + TIE_TOLERANCE, F.lit(radius)), F.col("feature")))
+        pairs.select("x", "y", "feature", topology.point_distance("shape", "x", "y").alias("distance"))
+        .withColumn("feature", F.when(is_tied, F.col("feature")))
         .groupBy("x", "y")
         .agg(F.min("feature").alias("feature"), F.min_by(distance, "feature").alias("distance"))
     )
+
+
+def _least_for_position(value: Column) -> Column:
+    return F.min(value).over(Window.partitionBy("x", "y"))

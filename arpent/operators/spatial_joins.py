@@ -23,11 +23,16 @@ from arpent.operators.derived import with_mercator_stretch
 from arpent.plans import grid
 from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.stages import materialize
+from arpent.plans.zones import tiled, zone_join
 
 
-def inspect_layers(*layers: DataFrame, geom: str = "geom") -> list[bool]:
-    """Tell for each layer whether it holds only single points, and refuse a mix of coordinate systems."""
-    srid, is_point = projection.srid_of(geom).alias("srid"), (F.col(geom)["gtype"] == "POINT").alias("is_point")
+def inspect_layers(*layers: DataFrame, geom: str = "geom", unlabelled: int = projection.LAMBERT_93) -> list[bool]:
+    """Tell for each layer whether it holds only single points, and refuse a mix of coordinate systems.
+
+    SRID 0 is read as ``unlabelled``. Only the labels are scanned, no coordinates.
+    """
+    srid = projection.srid_of(geom, unlabelled).alias("srid")
+    is_point = (F.col(geom)["gtype"] == "POINT").alias("is_point")
     labels = union_all([layer.select(F.lit(n).alias("layer"), srid, is_point) for n, layer in enumerate(layers)])
     found = labels.groupBy("layer").agg(F.bool_and("is_point"), F.min("srid"), F.max("srid")).collect()
     systems = sorted({srid for _, _, *extremes in found for srid in extremes if srid is not None})
@@ -96,17 +101,18 @@ def spatial_semi_join(left: DataFrame, right: DataFrame, distance: float = 0.0,
 def contained_in(features: DataFrame, zones: DataFrame, geom: str = "geom") -> DataFrame:
     """Pair each feature with every zone that wholly holds it. Lying only on the border does not count."""
     inspect_layers(features, zones, geom=geom)
-    is_inside = boxes.holds("r.box", "l.box") & topology.contains("r.shape", "l.shape")
-    sides = grid.measure_all(packed_rows(features, geom), packed_rows(zones, geom))
-    return grid.box_join(*sides, exact=is_inside).select("l.row.*", "r.row.*")
+    sides = grid.measure_all(packed_rows(features, geom), tiled(zones, geom, attributes(zones, geom)))
+    inside = zone_join(*sides, boxes.holds("r.extent", "l.box"), exact=topology.contains("r.shape", "l.shape"))
+    return inside.select("l.row.*", "r.row.*")
 
 
 def ground_distance_join(left: DataFrame, right: DataFrame, metres: float, geom: str = "geom") -> DataFrame:
     """Pair Web Mercator shapes within some ground metres of each other, and add ``ground_metres``.
 
     Map units become metres at the latitude of the left shape's centroid, so the sides do not commute.
+    A lost label is read as Web Mercator.
     """
-    inspect_layers(left, right, geom=geom)
+    inspect_layers(left, right, geom=geom, unlabelled=projection.WEB_MERCATOR)
     stretched = with_mercator_stretch(left.select(attributes(left, geom), geom), "stretch", geom)
     reach = F.col("stretch") * metres
     reaching = packed_shapes(stretched, geom, "row", "stretch").withColumn("box", boxes.widen("box", reach))
@@ -130,7 +136,7 @@ def transfer_attribute(
     if source_points:
         firsts = positions(givers, geom, chosen).groupBy("x", "y").agg(lowest)
         windows = grid.measure(_point_windows(target, geom, taker))
-        pairs = grid.point_join(firsts, windows, _covers_point(), distinct=True)
+        pairs = grid.point_join(firsts, windows, _covers_point())
     else:
         sources, targets = grid.measure_all(packed_shapes(givers, geom, chosen), packed_shapes(target, geom, taker))
         pairs = grid.box_join(sources.merge_copies(lowest), targets, exact=_meets())

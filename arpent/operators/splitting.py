@@ -31,58 +31,83 @@ def split_lines_at_points(
     """Cut a small upright square out of the lines around every point, and close the gaps onto the points.
 
     Each remaining stretch becomes a flat LINESTRING row with its line's attributes, numbered along the
-    line by ``piece_no``. Its vertices within ``snap`` of a point then move onto the nearest one.
+    line by ``piece_no``. Its vertices within ``snap`` of a point then move onto the nearest one. A member
+    with no point that near is one piece as it is, heights included, even if it has no length.
     """
     inspect_layers(lines, points, geom=geom)
     spots = materialize(points.select(F.inline(geometry.vertices(geom))).select("x", "y").distinct())
-    paths = lines.select(F.col(row_id).alias("_id"), F.posexplode(line_paths(geom)).alias("member", "path"))
-    stops = _vertex_stops(paths).unionByName(_square_stops(paths, spots, half_width))
-    vertices = materialize(_remaining_vertices(stops))
+    paths = lines.select(F.col(row_id).alias("_id"), F.posexplode(line_paths(geom)).alias("member", "_path"))
+    passes = materialize(_close_passes(paths, spots, half_width, snap))
+    touched, untouched = (paths.join(passes, ["_id", "member"], how) for how in ("left_semi", "left_anti"))
+    vertices = materialize(_remaining_vertices(_vertex_stops(touched).unionByName(_square_stops(passes))))
 
     moved = salted_lookup_join(vertices, _snap_targets(vertices, spots, snap), ["x", "y"], "left")
     final = geometry.vertex(F.coalesce("target.x", "x"), F.coalesce("target.y", "y"))
-    pieces = moved.repartition("_id").groupBy("_id", "member", "stretch").agg(
+    has_length = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
+    stretches = moved.groupBy("_id", "member", "stretch").agg(
         F.sort_array(F.collect_list(F.struct("stop_no", final.alias("vertex"))))["vertex"].alias("_path"),
-        ((F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))).alias("has_length"),
+        (has_length | F.bool_and(F.col("event") == _VERTEX)).alias("is_piece"),
     )
+    pieces = stretches.where("is_piece").unionByName(untouched, allowMissingColumns=True)
     piece_no = F.row_number().over(Window.partitionBy("_id").orderBy("member", "stretch"))
-    numbered = pieces.where("has_length").select("_id", piece_no.alias("piece_no"), "_path")
-    cut = lines.join(numbered, F.col(row_id) == F.col("_id"))
+    cut = lines.join(pieces.select("_id", piece_no.alias("piece_no"), "_path"), F.col(row_id) == F.col("_id"))
     return cut.withColumn(geom, geometry.line("_path", F.col(geom)["srid"])).drop("_id", "_path")
 
 
 def _vertex_stops(paths: DataFrame) -> DataFrame:
     """Return the lines' own vertices. A place is a segment's number plus the share of it travelled."""
-    vertices = paths.select("_id", "member", F.posexplode("path").alias("place", "vertex"))
+    vertices = paths.select("_id", "member", F.posexplode("_path").alias("place", "vertex"))
     place, event = F.col("place").cast("double"), F.lit(_VERTEX).alias("event")
     return vertices.select("_id", "member", place, event, "vertex.x", "vertex.y")
 
 
-def _square_stops(paths: DataFrame, spots: DataFrame, half_width: float) -> DataFrame:
-    """Return the places where a segment enters and leaves the square around a point."""
-    segments = explode_segments(paths, "path")
-    reach = grid.measure(segments.withColumn("box", boxes.widen(boxes.spanning("x0", "y0", "x1", "y1"), half_width)))
+def _close_passes(paths: DataFrame, spots: DataFrame, half_width: float, snap: float) -> DataFrame:
+    """Return the segments that come within ``snap`` of a point or cross its square, once for each such point.
+
+    ``enter`` and ``leave`` are the shares of the segment between which it ``crosses`` the square.
+    """
+    box = boxes.widen(boxes.spanning("x0", "y0", "x1", "y1"), max(half_width, snap))
+    reach = grid.measure(explode_segments(paths, "_path").withColumn("box", box))
     entering, leaving, is_abreast = [F.lit(0.0)], [F.lit(1.0)], F.lit(True)
     for axis in "xy":
-        start, step, centre = F.col(f"{axis}0"), F.col(f"{axis}1") - F.col(f"{axis}0"), F.col(axis)
+        start, step, centre = F.col(f"{axis}0"), _step(axis), F.col(axis)
         shares = [F.try_divide(centre + side - start, step) for side in (-half_width, half_width)]
         entering.append(F.least(*shares))
         leaving.append(F.greatest(*shares))
         is_abreast &= (step != 0) | start.between(centre - half_width, centre + half_width)
 
-    def stop(share: Column, event: int) -> Column:
-        x, y = (F.col(f"{axis}0") + share * (F.col(f"{axis}1") - F.col(f"{axis}0")) for axis in "xy")
-        place = F.col("segment_no") + share
-        return F.struct(place.alias("place"), F.lit(event).alias("event"), x.alias("x"), y.alias("y"))
-
+    ahead = sum((F.col(axis) - F.col(f"{axis}0")) * _step(axis) for axis in "xy")
+    abeam = F.try_divide(ahead, sum(_step(axis) * _step(axis) for axis in "xy"))
+    nearest_x, nearest_y = _along(F.least(F.greatest(abeam, F.lit(0.0)), F.lit(1.0)))
     return (
-        grid.point_join(spots, reach, is_abreast, distinct=True)
+        grid.point_join(spots, reach)
         .withColumns({"enter": F.greatest(*entering), "leave": F.least(*leaving)})
-        .where(F.col("enter") < F.col("leave"))
-        .select("_id", "member", F.inline(F.array(stop(F.col("enter"), _ENTER), stop(F.col("leave"), _LEAVE))))
+        .withColumn("crosses", is_abreast & (F.col("enter") < F.col("leave")))
+        .where(F.col("crosses") | (F.hypot(nearest_x - F.col("x"), nearest_y - F.col("y")) <= snap))
+        .drop("x", "y", "box")
     )
 
 
+def _square_stops(passes: DataFrame) -> DataFrame:
+    """Return the places where a segment enters and leaves the square around a point."""
+
+    def stop(share: Column, event: int) -> Column:
+        (x, y), place = _along(share), F.col("segment_no") + share
+        return F.struct(place.alias("place"), F.lit(event).alias("event"), x.alias("x"), y.alias("y"))
+
+    stops = F.array(stop(F.col("enter"), _ENTER), stop(F.col("leave"), _LEAVE))
+    return passes.where("crosses").select("_id", "member", F.inline(stops))
+
+
+def _step(axis: str) -> Column:
+    return F.col(f"{axis}1") - F.col(f"{axis}0")
+
+
+def _along(share: Column) -> list[Column]:
+    """Return the position at a share of a segment."""
+    return [F.col(f"{axis}0") + share * _step(axis) for axis in "xy"]
+
+
 def _remaining_vertices(stops: DataFrame) -> DataFrame:
     """Walk each line, counting the squares overhead, and keep the stops in the open, by ``stretch``."""
     event, depth = F.col("event"), F.col("depth")
@@ -92,7 +117,7 @@ def _remaining_vertices(stops: DataFrame) -> DataFrame:
         stops.withColumn("depth", F.sum(event).over(so_far))
         .where(depth == F.when(event == _ENTER, 1).otherwise(0))
         .withColumns({"stretch": F.count_if(event == _LEAVE).over(so_far), "stop_no": F.row_number().over(along)})
-        .select("_id", "member", "stretch", "stop_no", "x", "y")
+        .select("_id", "member", "stretch", "stop_no", "event", "x", "y")
     )
 
 
@@ -100,5 +125,5 @@ def _snap_targets(vertices: DataFrame, spots: DataFrame, snap: float) -> DataFra
     """Return, for each position near a point, the nearest as ``target``; ties go to the lowest x, then y."""
     reach = grid.measure(spots.withColumn("box", boxes.widen(boxes.spanning("x", "y", "x", "y"), snap)))
     gap = F.hypot(F.col("l.x") - F.col("r.x"), F.col("l.y") - F.col("r.y"))
-    near = grid.point_join(vertices.select("x", "y").distinct(), reach, gap <= snap, distinct=True)
+    near = grid.point_join(vertices.select("x", "y").distinct(), reach, gap <= snap)
     return near.groupBy("l.x", "l.y").agg(F.min(F.struct(gap, "r.x", "r.y")).alias("target"))

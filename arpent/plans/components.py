@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import ColumnOrName, column
 from arpent.plans.lookups import lookup_join
-from arpent.plans.stages import materialize, stage_table
+from arpent.plans.stages import stage_table
 
 LINKS_PER_TASK = 1_000_000
 
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Sorted, a task that is run again after a lost executor forms the same batches as before.
     contracted = _contract_in_tasks(links.hint("rebalance", "near").sortWithinPartitions("near", "a", "b"))
     # A node has one root for each batch of links that it occurs in.
-    roots = materialize(contracted.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("roots")))
+    roots = stage_table(contracted.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("roots")))
     labels = roots.select("node", F.col("roots")[0].alias("component"))
     bridges = roots.select(F.col("roots")[0].alias("a"), F.explode(F.slice("roots", 2, F.size("roots"))).alias("b"))
     n_bridges = bridges.count()

@@ -3,8 +3,9 @@
 Each row is copied to the cells its box covers (Patel and DeWitt, SIGMOD 1996). A pair is kept only in
 the cell that holds the lower-left corner of its overlap (Dittrich and Seeger, ICDE 2000), so no
 ``distinct`` is needed. One pass over the sides measures their boxes, from which ``grid_layout`` chooses
-the cell sizes, the side to broadcast if one is small enough, and otherwise the hot cells to salt. A
-side is thus read twice and must give the same rows both times.
+the cell sizes, the side to broadcast if one is small enough, and otherwise the hot cells to salt. That
+sample cannot show a dense town in a large layer, so there the pairs of every cell are counted as well.
+A side is thus read more than once and must give the same rows each time.
 
 In conditions and results, the columns of the two sides are qualified as ``l.name`` and ``r.name``.
 """
@@ -44,10 +45,10 @@ class Boxed:
         """Filter the rows without measuring them again."""
         return Boxed(self.rows.where(condition), self.census)
 
-    def merge_copies(self, *aggregates: Column) -> Boxed:
-        """Keep one row for each distinct ``shape``, so that copies never multiply in the join."""
-        same_shape = self.rows.groupBy("shape", "box")
-        merged = same_shape.agg(*aggregates) if aggregates else self.rows.select("shape", "box").distinct()
+    def merge_copies(self, *aggregates: Column, by: Sequence[str] = ()) -> Boxed:
+        """Keep one row for each distinct ``shape`` and further columns, so that copies never multiply in the join."""
+        keys = "shape", "box", *by
+        merged = self.rows.groupBy(*keys).agg(*aggregates) if aggregates else self.rows.select(*keys).distinct()
         return Boxed(merged, self.census.without_sample())
 
     def widened(self, margin: float) -> Boxed:
@@ -94,7 +95,7 @@ def own_cell() -> Column:
     return F.xxhash64(side, F.floor(F.col("box.xmin") / side), F.floor(F.col("box.ymin") / side))
 
 
-def in_windows(rows: DataFrame, side: float) -> DataFrame:
+def in_windows(rows: DataFrame, side: Column | float) -> DataFrame:
     """Copy each row to the squares of a grid that its ``box`` meets, each given as the box ``window``."""
     x, y = F.col("_column") * side, F.col("_row") * side
     copies = _in_cells(rows, F.lit(side))
@@ -114,15 +115,12 @@ def box_join(left: Boxed, right: Boxed, *conditions: Column, exact: Column | Non
     return _passing(_join(left_cells, ours, right_cells, theirs, (*overlap, is_home_cell, *conditions), "inner"), exact)
 
 
-def point_join(
-    points: DataFrame, right: Boxed, exact: Column | None = None, *, distinct: bool = False, how: str = "inner"
-) -> DataFrame:
+def point_join(points: DataFrame, right: Boxed, exact: Column | None = None, *, how: str = "inner") -> DataFrame:
     """Pair each position (columns ``x`` and ``y``) with the boxes that hold it and pass the ``exact`` test.
 
-    ``distinct`` promises that no position repeats, which saves looking for stacks of them. With
-    ``how="left"``, a position is also paired with nulls for each grid on which no box holds it.
+    With ``how="left"``, a position that no box holds is paired with nulls, and so may any other be.
     """
-    ours, theirs = _point_layout(points, right, distinct)
+    ours, theirs = _point_layout(points, right)
     placed = _on_grids(points, ours.levels).withColumn("_cell", _cell_of_point(F.col("_grid"), F.col("_side")))
     return _passing(_join(placed, ours, _cover(right.rows, theirs.levels), theirs, _is_in_box(), how), exact)
 
@@ -133,7 +131,7 @@ def points_without_partner(points: DataFrame, right: Boxed, exact: Column | None
     This is one anti join for each grid, which stops at a point's first partner and builds no pairs.
     """
     # Only the points may be salted: one copied to several salts would survive wherever it met nothing.
-    ours, theirs = _point_layout(points, Boxed(right.rows, right.census.without_sample()), distinct=False)
+    ours, theirs = _point_layout(points, Boxed(right.rows, right.census.without_sample()))
     cells, tests = _cover(right.rows, theirs.levels), _is_in_box() + ([] if exact is None else [exact])
     for number, level in enumerate(ours.levels):
         # Rows without a position would all share one key, so they are scattered instead.
@@ -143,15 +141,13 @@ def points_without_partner(points: DataFrame, right: Boxed, exact: Column | None
     return points
 
 
-def _point_layout(points: DataFrame, right: Boxed, distinct: bool) -> tuple[Placement, Placement]:
-    """Points are measured only when they have to be shuffled, and may be stacked."""
+def _point_layout(points: DataFrame, right: Boxed) -> tuple[Placement, Placement]:
+    """Points are measured only when they have to be shuffled."""
     spark = points.sparkSession
     layout = grid_layout.broadcast_smaller(grid_layout.UNCOUNTED_POINTS, right.census, _broadcast_limit(spark))
     if layout:
         return layout
-    census = grid_layout.UNCOUNTED_POINTS
-    if not distinct:
-        census = measure(points.select(boxes.spanning("x", "y", "x", "y").alias("box"))).census
+    census = measure(points.select(boxes.spanning("x", "y", "x", "y").alias("box"))).census
     return grid_layout.shuffle_both(census, right.census)
 
 
@@ -160,7 +156,10 @@ def _join(
 ) -> DataFrame:
     """Join on the cell, with a hint either way: Spark's own size estimate knows nothing of the copies."""
     keys = ["_cell"]
-    if ours.hot_cells or theirs.hot_cells:
+    if ours.unseen_rows * theirs.unseen_rows > salting.PAIRS_PER_SALT:
+        left, right = salting.salt_by_pairs(left, right, "_cell", copy_left=how == "inner")
+        keys.append(salting.SALT)
+    elif ours.hot_cells or theirs.hot_cells:
         cell, left_hot, right_hot = F.col("_cell"), _hot_keys(ours), _hot_keys(theirs)
         left = salting.with_salt(left, cell, deal=left_hot, copy=right_hot)
         right = salting.with_salt(right, cell, deal=right_hot, copy=left_hot)
@@ -191,9 +190,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _size_class() -> Column:
-    box = F.col("box")
-    size = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
-    return F.greatest(F.ceil(F.log2(size * grid_layout.CELL_TO_BOX)), F.lit(grid_layout.SMALLEST_CLASS))
+    return F.greatest(F.ceil(F.log2(boxes.size("box") * grid_layout.CELL_TO_BOX)), F.lit(grid_layout.SMALLEST_CLASS))
 
 
 def _on_grids(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:

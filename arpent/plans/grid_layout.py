@@ -98,11 +98,15 @@ class Level(NamedTuple):
 
 
 class Placement(NamedTuple):
-    """One side's part in each grid, and its hot cells as (grid, column, row) with their share of its rows."""
+    """One side's part in each grid, and its hot cells as (grid, column, row) with their share of its rows.
+
+    A cell of a shuffled side may hold ``unseen_rows`` without showing as hot.
+    """
 
     levels: Sequence[Level]
     hot_cells: Mapping[Cell, float]
     is_broadcast: bool = False
+    unseen_rows: float = 0
 
 
 def broadcast_smaller(left: Census, right: Census, limit: float) -> tuple[Placement, Placement] | None:
@@ -132,7 +136,8 @@ def shuffle_both(left: Census, right: Census) -> tuple[Placement, Placement]:
     # A cell is salted on one side only: the one with more rows in it.
     left_hot = {cell: n for cell, n in hot_cells(left, left_rows).items() if left_rows[cell] >= right_rows[cell]}
     right_hot = {cell: n for cell, n in hot_cells(right, right_rows).items() if right_rows[cell] > left_rows[cell]}
-    return Placement(ours, left_hot), Placement(theirs, right_hot)
+    n_left, n_right = (HOT_SHARE * sum(tally.n_rows for tally in side.classes) for side in (left, right))
+    return Placement(ours, left_hot, unseen_rows=n_left), Placement(theirs, right_hot, unseen_rows=n_right)
 
 
 def _size_class(size: float) -> int:

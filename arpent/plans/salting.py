@@ -13,13 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.plans.stages import sql_settings
+from arpent.plans.stages import sql_settings, stage_table
 
 SALT = "_salt"
 
 # A key with this share of a side's rows is salted, so there are never more than 33 of them.
 HOT_SHARE = 0.03
 
+# One salt of a key gets about so many pairs to try. Moving a row costs as much as trying the second figure.
+PAIRS_PER_SALT = 20_000_000
+_PAIRS_PER_ROW = 100
+
 _SALTS_PER_TASK = 4
 
 
@@ -57,3 +61,26 @@ def with_salt(
     copied = (F.when(key == hot.value, F.sequence(F.lit(0), F.lit(n_salts(hot) - 1))) for hot in copy)
     salts = F.coalesce(*dealt, *copied, F.lit([0])).cast("array<bigint>")
     return rows.withColumn(SALT, salts).withColumn(SALT, F.explode_outer(SALT))
+
+
+def salt_by_pairs(left: DataFrame, right: DataFrame, key: str, *, copy_left: bool) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides of a join, from exact counts of the pairs that each key makes.
+
+    The side with more rows of a costly key deals them out, but always the left one unless ``copy_left``.
+    The costly keys are a stored table, so Spark broadcasts them only if their size allows.
+    """
+    n_tasks = sql_settings(left.sparkSession).numShufflePartitions()
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_left, n_right = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left"))
+    work = n_left * n_right + _PAIRS_PER_ROW * (n_left + n_right)
+    n_salts = F.least(F.ceil(work / PAIRS_PER_SALT), F.lit(_SALTS_PER_TASK * n_tasks)).alias("_n_salts")
+    left_deals = ((n_left >= n_right) | F.lit(not copy_left)).alias("_left_deals")
+    costly = stage_table(sides.groupBy(key).agg(n_salts, left_deals).where(F.col("_n_salts") > 1))
+
+    def salted(rows: DataFrame, deals: Column) -> DataFrame:
+        dealt = F.array(F.pmod(scatter(rows), "_n_salts"))
+        salts = F.when(deals, dealt).otherwise(F.sequence(F.lit(0), F.coalesce("_n_salts", F.lit(1)) - 1))
+        columns = (f"`{name}`" for name in rows.columns)
+        return rows.join(costly, key, "left").select(*columns, F.explode(salts).alias(SALT))
+
+    return salted(left, F.col("_left_deals")), salted(right, ~F.col("_left_deals"))

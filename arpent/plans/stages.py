@@ -17,8 +17,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage_table(rows: DataFrame) -> DataFrame:
     """Write rows as a scratch table in the shared folder and return them read back.
 
-    Loops use this instead of ``materialize``: a checkpoint inherits the size estimate of its plan,
-    which repeated joins multiply without end, whereas a table is measured afresh.
+    A checkpoint inherits the size estimate of its plan, which joins multiply without end. A table is
+    measured afresh, so later joins can broadcast it if it is small, and read only the columns they need.
     """
     spark = rows.sparkSession
     path = folders.scratch_folder(spark, "stage")

@@ -118,3 +118,11 @@ def test_lines_are_cut_at_points_and_closed_onto_them(spark, many_partitions):
     pieces = splitting.split_lines_at_points(lines, points, "gid").withColumn("place", F.array("gid", "piece_no"))
     expected = ["0 0, 4 0.03", "4 0.03, 10 0", "10 0, 10 10", "0 5, 5.08 5", "5 8, 2.06 8", "2 8, 0 8"]
     assert texts(pieces, by="place") == [f"LINESTRING ({path})" for path in expected]
+
+
+def test_a_member_with_no_point_nearby_comes_out_unchanged(spark):
+    members = "(9 9 1, 9 9 1), (0 0 1, 0 0 1), (0 0.08 1, 0 0.08 1), (0.09 0.09 1, 5 5 2)"
+    lines = layer(spark, f"MULTILINESTRING Z({members})")
+    pieces = splitting.split_lines_at_points(lines, layer(spark, "POINT (0 0)"), "gid")
+    expected = ["LINESTRING Z(9 9 1, 9 9 1)", "LINESTRING (0 0, 0 0)", "LINESTRING Z(0.09 0.09 1, 5 5 2)"]
+    assert texts(pieces, by="piece_no") == expected

@@ -83,6 +83,11 @@ def test_ground_distance_uses_the_latitude_of_the_left_shape(spark):
     assert_same_rows(pairs.collect(), [(1, 1, 500.0), (2, 3, 450.0)])
 
 
+def test_ground_distance_reads_a_lost_label_as_web_mercator(spark):
+    road = layer(spark, "LINESTRING (400 -9, 400 9)", srid=3857, key="road")
+    assert spatial_joins.ground_distance_join(layer(spark, "POINT (0 0)", srid=0), road, 500).collect() == [(1, 1, 400)]
+
+
 @pytest.mark.parametrize("form", ["POINT ({} 1)", "LINESTRING ({0} 1, {0} 2)"])
 def test_the_lowest_source_gives_its_value_even_if_null(spark, form):
     parcels = layer(spark, square(0, 0, 5), square(5, 0, 5), square(20, 0, 5), None).withColumn("use", F.lit("own"))
