@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions import boxes, geometry, projection, topology
-from arpent.operators.networks import line_paths, merge_lines
+from arpent.functions import geometry, topology
+from arpent.operators.networks import merge_lines
+from arpent.operators.noding import node_lines
 from arpent.operators.reshaping import explode_members
 from arpent.operators.spatial_joins import inspect_layers, packed_shapes
-from arpent.operators.splitting import explode_segments
 from arpent.plans import grid
 from arpent.plans.components import connected_components, neighbourhood, with_component
 from arpent.plans.reduction import reduce_shapes
@@ -36,7 +36,8 @@ def dissolve_polygons(layer: DataFrame, keys: Sequence[str], geom: str = "geom")
     if piled.groupBy("group", "pile").count().where(F.col("count") > DEEP_PILE).count():
         singles = _distinct_polygons(_unite(piled, "pile"))
     polygons = grid.measure(singles)
-    pairs = grid.box_join(polygons, polygons, *_once_within_group(), exact=topology.fuses("l.shape", "r.shape"))
+    once_within_group = F.col("l.group") == F.col("r.group"), F.col("l.id") < F.col("r.id")
+    pairs = grid.box_join(polygons, polygons, *once_within_group, exact=topology.fuses("l.shape", "r.shape"))
     near = neighbourhood("l.box.xmin", "l.box.ymin", polygons.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
     patches = connected_components(pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
     united = _unite(with_component(polygons.rows, "id", patches, "patch"), "patch")
@@ -49,34 +50,7 @@ def dissolve_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom") ->
     A stretch drawn several times counts once, lines split where they cross or touch, and the pieces
     join wherever exactly two ends meet.
     """
-    return merge_lines(node_lines(layer, keys, geom), keys, geom)
-
-
-def node_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom") -> DataFrame:
-    """Break each group's lines into distinct straight pieces that meet only at their ends."""
-    inspect_layers(layer, geom=geom)
-    group = F.struct(*keys, projection.srid_of(geom).alias("_srid")).alias("group")
-    paths = layer.where(topology.is_valid(geom)).select(group, F.explode(line_paths(geom)).alias("path"))
-    distinct = _distinct_segments(explode_segments(paths, "path"))
-    segments = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-
-    x0, y0, x1, y1 = (F.col("segment")[name] for name in ("x0", "y0", "x1", "y1"))
-    boxed = grid.measure(segments.withColumn("box", boxes.spanning(x0, y0, x1, y1)))
-    meetings = grid.box_join(boxed, boxed, *_once_within_group()).select(
-        "l.group",
-        F.array(F.struct("l.id", "l.segment"), F.struct("r.id", "r.segment")).alias("both"),
-        F.inline(topology.crossings("l.segment", "r.segment")),
-    )
-    x, y = F.col("x"), F.col("y")
-    is_inner = ((x != x0) | (y != y0)) & ((x != x1) | (y != y1))
-    cuts = meetings.select("group", F.inline("both"), "x", "y").where(is_inner)
-    ends = F.array(F.struct(x0.alias("x"), y0.alias("y")), F.struct(x1.alias("x"), y1.alias("y")))
-    stops = segments.select("*", F.inline(ends)).unionByName(cuts)
-
-    along = Window.partitionBy("id").orderBy((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0), x, y)
-    pieces = stops.withColumns({"x0": x, "y0": y, "x1": F.lead(x).over(along), "y1": F.lead(y).over(along)})
-    line = geometry.line(F.array(geometry.vertex(x0, y0), geometry.vertex(x1, y1)), F.col("group._srid"))
-    return _distinct_segments(pieces).select(*(F.col("group")[key].alias(key) for key in keys), line.alias(geom))
+    return merge_lines(node_lines(layer.where(topology.is_valid(geom)), keys, geom), keys, geom)
 
 
 def _distinct_polygons(shapes: DataFrame) -> DataFrame:
@@ -90,15 +64,3 @@ def _unite(polygons: DataFrame, key: str) -> DataFrame:
     union = topology.union_all(F.collect_list("shape")).alias("shape")
     united = reduce_shapes(polygons.select(key, "group", "shape"), [key, "group"], union)
     return united.select("group", topology.from_wkb("shape").alias("shape"))
-
-
-def _once_within_group() -> tuple[Column, Column]:
-    return F.col("l.group") == F.col("r.group"), F.col("l.id") < F.col("r.id")
-
-
-def _distinct_segments(rows: DataFrame) -> DataFrame:
-    """Return each group's segments of positive length once, whichever way they were drawn."""
-    x0, y0, x1, y1 = map(F.col, ("x0", "y0", "x1", "y1"))
-    backwards = F.struct(x1.alias("x0"), y1.alias("y0"), x0.alias("x1"), y0.alias("y1"))
-    segment = F.least(F.struct(x0, y0, x1, y1), backwards).alias("segment")
-    return rows.where((x0 != x1) | (y0 != y1)).select("group", segment).distinct()
