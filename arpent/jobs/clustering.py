@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from arpent.functions import topology
 from arpent.jobs import sql
-from arpent.jobs.outputs import output_folder
+from arpent.jobs.outputs import save
 from arpent.jobs.reports import describe
 from arpent.jobs.tables import read_table
 from arpent.operators import clusters
-from arpent.plans.stages import materialize, spread
-from arpent.sources.parquet import replace_table, write_table
+from arpent.plans.lookups import lookup_join
+from arpent.plans.stages import spread, stage_table
 
 MAX_GAP_METRES = 10.0
 
@@ -39,13 +39,15 @@ FROM {sql.points("addresses")} JOIN spots USING (x, y) JOIN labels USING (spot)
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the valid buildings chained by gaps of at most 10 m, and describe each group.
 
-    Writes ``clusters``, with each one's centroid and smallest enclosing circle, and their ``shapes``.
+    Writes one table keyed by ``cluster_id`` and ``part_no``. Each row has a bounded share of the cluster's
+    shapes, and the centroid and smallest enclosing circle of the whole cluster.
     """
     buildings = spread(read_table(spark, data_dir, "buildings")).select("gid", "geom").where(topology.is_sound("geom"))
-    clustered = materialize(clusters.cluster_within(materialize(buildings), "gid", MAX_GAP_METRES))
-    folder = output_folder(spark, "cluster_summary")
-    replace_table(clusters.cluster_collections(clustered, "gid"), f"{folder}/shapes")
-    return write_table(clusters.cluster_summary(clustered), f"{folder}/clusters").select(
+    clustered = clusters.cluster_within(stage_table(buildings), "gid", MAX_GAP_METRES)
+    shapes = clusters.cluster_collections(clustered, "gid")
+    parts = lookup_join(shapes, clusters.cluster_summary(clustered), ["cluster_id"])
+    stored = save(parts, "cluster_summary")
+    return stored.where(F.col("part_no") == 1).select(
         "cluster_id",
         F.col("n_features").alias("n_buildings"),
         *describe("x", "y", of="centroid", prefix="centroid_"),

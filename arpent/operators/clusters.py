@@ -21,7 +21,7 @@ from arpent.plans import grid
 from arpent.plans.components import connected_components, neighbourhood, with_component
 from arpent.plans.lookups import lookup_join, salted_lookup_join
 from arpent.plans.reduction import reduce_shapes
-from arpent.plans.stages import materialize, stage_table
+from arpent.plans.stages import stage_table
 
 SHAPES_PER_PART = 1000
 
@@ -41,9 +41,9 @@ def cluster_within(layer: DataFrame, row_id: str, distance: float = 10.0, geom:
     binning = _Binning(distance, only_points)
     present = layer.where(geometry.is_present(geom))
     features = binning.features(present, row_id, geom)
-    cells = materialize(binning.summarize(features))
+    cells = stage_table(binning.summarize(features))
     labelled = with_component(cells, "id", connected_components(_cell_links(binning, features, cells)), "cluster_id")
-    labelled = materialize(labelled.select(F.col("cell").alias("_cell"), "cluster_id", "n_rows"))
+    labelled = stage_table(labelled.select(F.col("cell").alias("_cell"), "cluster_id", "n_rows"))
     sizes = labelled.groupBy("cluster_id").agg(F.sum("n_rows").alias("cluster_size"))
     clusters = salted_lookup_join(labelled.drop("n_rows"), sizes, ["cluster_id"])
     anchor = geometry.first_vertex(geom)
@@ -85,10 +85,12 @@ def cluster_summary(clustered: DataFrame, geom: str = "geom") -> DataFrame:
 def cluster_collections(clustered: DataFrame, row_id: str, geom: str = "geom") -> DataFrame:
     """Collect each cluster's shapes into a GEOMETRYCOLLECTION.
 
-    A cluster of more than ``SHAPES_PER_PART`` features is dealt into rows of about that many, told
-    apart by ``part_no``, so that a whole city is never one value.
+    Every cluster is one or more rows of at most about ``SHAPES_PER_PART`` features, told apart by
+    ``part_no``, so that a whole city is never one value.
     """
-    part_no = F.pmod(F.xxhash64(row_id), F.ceil(F.col("cluster_size") / SHAPES_PER_PART)) + 1
+    # The feature that names the cluster draws the lot 0, so every cluster has a part 1.
+    lot = F.xxhash64(F.col(row_id).cast("bigint")).bitwiseXOR(F.xxhash64("cluster_id"))
+    part_no = F.pmod(lot, F.ceil(F.col("cluster_size") / SHAPES_PER_PART)) + 1
     in_order = F.sort_array(F.collect_list(F.struct(row_id, F.col(geom)["members"].alias("members"))))
     collection = geometry.shape(geometry.COLLECTION, F.max(projection.srid_of(geom)), F.flatten(in_order["members"]))
     return clustered.groupBy("cluster_id", part_no.alias("part_no")).agg(collection.alias(geom))
@@ -157,7 +159,7 @@ def _cell_links(binning: _Binning, features: DataFrame, cells: DataFrame) -> Dat
     side = grid.measure(cells.withColumn("box", boxes.widen("extent", binning.distance / 2)))
     near = neighbourhood("l.extent.xmin", "l.extent.ymin", side.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
     neighbours = grid.box_join(side, side, F.col("l.id") < F.col("r.id"))
-    pairs = materialize(binning.verdicts(neighbours, F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
+    pairs = stage_table(binning.verdicts(neighbours, F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
 
     links = []
     for subdivisions in range(_MAX_SUBDIVISIONS + 1):
@@ -176,7 +178,9 @@ def _cell_links(binning: _Binning, features: DataFrame, cells: DataFrame) -> Dat
 
 def _compare_features(binning: _Binning, pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Return the pairs of cells that hold linked features. One cell of each pair is sparse."""
-    forms = features.select("cell", "box", *binning.form).distinct()
+    involved = pairs.select(F.explode(F.array(F.xxhash64("cell_a"), F.xxhash64("cell_b"))).alias("key"))
+    needed = features.join(involved, F.xxhash64("cell") == F.col("key"), "left_semi")
+    forms = needed.select("cell", "box", *binning.form).distinct()
     faces_other = boxes.may_reach("l.box", "extent_b", binning.distance)
     ours = _in_cell(pairs, "cell_a", forms.alias("l"), "l.cell").where(faces_other)
     linked = _in_cell(ours, "cell_b", forms.alias("r"), "r.cell").where(binning.are_linked())
