@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from arpent import folders
+from arpent.errors import require_no_rows
 from arpent.functions import geometry, numbers, projection, topology
 from arpent.functions.columns import once
 from arpent.plans.lookups import salted_lookup_join
+from arpent.plans.ordering import running
 from arpent.plans.stages import materialize
-from arpent.sources import inbox
+from arpent.sources import inbox, parquet
 
 EXTENSION = "csv"
 
+# A quote that stays open for longer is taken for a stray one.
+MAX_RECORD_BYTES = 2**28
+
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -62,7 +67,8 @@ def parse_records(
         raw = F.get(fields, position)
         values[declared.name] = _typed(_unquoted(raw), declared)
         is_lost = (raw != "") & F.col(declared.name).isNull()
-        faults.append(F.when(is_lost, f"{declared.name} is not a {declared.dataType.simpleString()}"))
+        kind = "shape" if declared.dataType == geometry.GEOMETRY else declared.dataType.simpleString()
+        faults.append(F.when(is_lost, f"{declared.name} is not a {kind}"))
     split = F.regexp_extract_all(F.concat("content", F.lit(separator)), F.lit(field))
     typed = lines.withColumn("_fields", once(split)).withColumns(values)
     return typed.withColumn("reason", F.coalesce(*faults)).drop("_fields")
@@ -91,6 +97,29 @@ def load_csv(
     return CsvLoad(records, refused.select("delivery", "file_name", "n_bad_lines", "example.*"))
 
 
+def load_table(
+    spark: SparkSession,
+    files: str,
+    schema: StructType,
+    target: str,
+    columns: Sequence[str] | None = None,
+    *,
+    header: bool = True,
+    separator: str = ",",
+) -> DataFrame:
+    """Load a CSV file, or a folder of them, as the table ``target``, and return that. It undoes ``export_csv``.
+
+    Fields map to columns as in ``parse_records``. Quoted ones may span lines, and shapes are hexadecimal
+    well-known binary. A malformed record raises ``ConstraintViolation`` and leaves an earlier table as it was.
+    """
+    records = _whole_records(inbox.read_lines(spark, files, EXTENSION, "\n")).where(F.col("_line") > int(header))
+    parsed = parse_records(records, schema, columns, separator)
+    checked = materialize(parsed.select("file_path", "_line", "reason", *schema.names))
+    faults = checked.where(F.col("reason").isNotNull())
+    require_no_rows(faults.select("file_path", F.col("_line").alias("line"), "reason"), "A record is malformed")
+    return parquet.write_table(checked.select(*schema.names), target)
+
+
 def points_from_lonlat(
     table: DataFrame, lon: str, lat: str, srid: int = projection.LON_LAT, geom: str = "geom"
 ) -> DataFrame:
@@ -118,12 +147,36 @@ def export_csv(
     return exported.withColumns({name: topology.from_wkb(F.unhex(name)) for name in shapes})
 
 
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Put lines together where a quote is open, giving each record's ``content`` and first ``_line``.
+
+    A running count of quotes tells where that is, so even one vast file is read by many tasks.
+    """
+    n_quotes = F.octet_length("content") - F.octet_length(F.replace("content", F.lit('"')))
+    placed = lines.select("file_path", "content", "split_start", F.monotonically_increasing_id().alias("_order"))
+    sums = {"_line": F.lit(1), "_flips": n_quotes % 2}
+    counted = running(materialize(placed), ["file_path"], ["split_start", "_order"], sums=sums)
+
+    is_part = (F.col("_flips") % 2 == 1) | (n_quotes % 2 == 1)
+    parts, first_line = counted.where(is_part).groupBy("file_path", F.ceil(F.col("_flips") / 2)), F.min("_line")
+    is_open = (F.max("_flips") % 2 == 1) | (F.sum(F.octet_length("content")) > MAX_RECORD_BYTES)
+    unclosed = parts.agg(first_line.alias("line"), is_open.alias("is_open")).where("is_open")
+    require_no_rows(unclosed.select("file_path", "line"), "A quote is never closed")
+
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("_line", "content")))["content"], "\n")
+    joined = parts.agg(first_line.alias("_line"), content.alias("content")).select("file_path", "_line", "content")
+    records = counted.where(~is_part).select(*joined.columns).union(joined)
+    return records.withColumn("content", F.regexp_replace("content", r"\r\z", ""))
+
+
 def _unquoted(raw: Column) -> Column:
     inside = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.startswith('"'), inside).when(raw != "", raw)
 
 
 def _typed(value: Column, declared: StructField) -> Column:
+    if declared.dataType == geometry.GEOMETRY:
+        return topology.try_from_wkb(F.unhex(value))
     if isinstance(declared.dataType, VarcharType):
         return F.when(F.length(value) <= declared.dataType.length, value)
     return numbers.try_convert(value, StringType(), declared.dataType)

@@ -2,6 +2,10 @@
 
 Text is UTF-8 and read line by line, so a large file is split among tasks. Every line comes with its
 ``delivery`` (the name of its folder), ``file_name``, ``file_path`` and ``content``.
+
+Spark's readers skip every file and folder whose name starts with ``_`` or ``.``. Such a name is delivered
+in the form that ``stored_name`` gives it, and is reported as it was meant. An inbox in which a matching
+file is hidden raises an error when it is read, or when a stream on it is started.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from arpent import folders
+from arpent.errors import ConstraintViolation
 from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import materialize
 
@@ -17,21 +23,28 @@ from arpent.plans.stages import materialize
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 _LINE = "content string"
+_ESCAPES = {"_": "%5F", ".": "%2E", "%": "%25"}
+
+
+def stored_name(name: str) -> str:
+    """Return the name under which to put a delivery or a file into an inbox."""
+    return _ESCAPES.get(name[:1], name[:1]) + name[1:]
 
 
-def read_lines(spark: SparkSession, inbox: str, extension: str) -> DataFrame:
-    """Read the lines of all delivered files with an extension."""
-    return _with_origin(spark.read.schema(_LINE).options(**_file_choice(extension)).text(inbox))
+def read_lines(spark: SparkSession, inbox: str, extension: str, separator: str | None = None) -> DataFrame:
+    """Read the lines of all delivered files with an extension. By default any kind of line break ends one."""
+    reader = spark.read.schema(_LINE).options(**_file_choice(spark, inbox, extension))
+    return _with_origin(reader.text(inbox, lineSep=separator))
 
 
 def read_parquet_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Read the declared columns of all delivered Parquet files, in place of ``content``."""
-    return _with_origin(spark.read.schema(schema).options(**_file_choice("parquet")).parquet(inbox))
+    return _with_origin(spark.read.schema(schema).options(**_file_choice(spark, inbox, "parquet")).parquet(inbox))
 
 
 def stream_lines(spark: SparkSession, inbox: str, extension: str, files_per_batch: int) -> DataFrame:
     """Read the same lines as a stream, in which each file comes whole and once, however late."""
-    options = _file_choice(extension) | NEVER_TOO_OLD | {"maxFilesPerTrigger": str(files_per_batch)}
+    options = _file_choice(spark, inbox, extension) | NEVER_TOO_OLD | {"maxFilesPerTrigger": str(files_per_batch)}
     return _with_origin(spark.readStream.schema(_LINE).options(**options).text(inbox))
 
 
@@ -43,17 +56,28 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lookup_join(placed, headers.select("_order"), ["_order"], "left_anti").drop("_order")
 
 
-def _file_choice(extension: str) -> dict[str, str]:
+def _file_choice(spark: SparkSession, inbox: str, extension: str) -> dict[str, str]:
+    """Return the options that select the files, once it is sure that Spark will see them all."""
+    for hidden in ("[_.]*", "[_.]*/*", "*/[_.]*"):
+        file_system, pattern = folders.resolve(spark, f"{inbox}/{hidden}.{extension}")
+        if found := file_system.globStatus(pattern):
+            raise ConstraintViolation(f"Spark cannot read {found[0].getPath()}; write a leading _ as %5F and . as %2E")
     return {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
 
 
+def _true_name(stored: Column) -> Column:
+    for first, escape in _ESCAPES.items():
+        stored = F.regexp_replace(stored, f"^{escape}", first)
+    return stored
+
+
 def _with_origin(lines: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     # The path is a URI, in which a plus sign stands for itself.
     last_two = F.url_decode(F.replace(F.substring_index(path, "/", -2), F.lit("+"), F.lit("%2B")))
     return lines.select(
-        F.substring_index(last_two, "/", 1).alias("delivery"),
-        F.substring_index(last_two, "/", -1).alias("file_name"),
+        _true_name(F.substring_index(last_two, "/", 1)).alias("delivery"),
+        _true_name(F.substring_index(last_two, "/", -1)).alias("file_name"),
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         *lines.columns,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from typing import Any
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from arpent import folders
 from arpent.functions import boxes, projection, text, topology
 from arpent.operators.reshaping import STORED_BOUNDS
-from arpent.plans.ordering import in_order, number_in_place
+from arpent.plans.ordering import in_order, number_in_place, number_rows
 from arpent.plans.stages import estimated_bytes, materialize
 
 FILE_BYTES = 128 * 2**20
@@ -80,22 +79,30 @@ def write_spatially_clustered(
     return write_table(number_in_place(ordered, serial) if serial else ordered, path)
 
 
-def write_tiles(pieces: DataFrame, path: str, row_id: str) -> DataFrame:
-    """Write clipped shapes in a folder per zoom, ordered by tile. Zooms not among the rows are kept."""
-    replace_partitions(in_order(materialize(pieces), ["z", "x", "y", row_id]), path, ["z"])
+def write_tiles(pieces: DataFrame, path: str, row_id: str, zooms: Sequence[int] = ()) -> DataFrame:
+    """Write clipped shapes in a folder per zoom, ordered by tile.
+
+    The zooms among the rows are replaced, and so are ``zooms`` even if they now have no row. Others are kept.
+    """
+    spark, pieces = pieces.sparkSession, materialize(pieces)
+    for zoom in zooms:
+        if folders.exists(spark, f"{path}/z={zoom}") and pieces.where(F.col("z") == zoom).isEmpty():
+            replace_table(pieces.drop("z").limit(0), f"{path}/z={zoom}")
+    replace_partitions(in_order(pieces, ["z", "x", "y", row_id]), path, ["z"])
     return _read_back(pieces, path)
 
 
+def read_tile(spark: SparkSession, path: str, z: int, x: int, y: int) -> DataFrame:
+    """Read one tile of those that ``write_tiles`` wrote, skipping the other zooms and the files of distant tiles."""
+    return spark.read.parquet(path).where((F.col("z") == z) & (F.col("x") == x) & (F.col("y") == y))
+
+
 def with_file_position(stored: DataFrame) -> DataFrame:
     """Add to a table just read its ``file_no``, in the order of file names, and ``row_no``, both from 1."""
-    # Part numbers are padded to five digits only, so longer names come later.
-    found = (path.rsplit("/", 1)[-1] for path in stored.inputFiles())
-    names = json.dumps(sorted(found, key=lambda name: (len(name), name)))
-    listing = stored.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.from_json(F.lit(names), "array<string>")))
-    files = listing.select(F.col("col").alias("_file"), (F.col("pos") + 1).alias("file_no"))
     placed = stored.withColumns({"_file": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1})
-    # One short row for each file: less than the listing that Spark already holds in one place.
-    return placed.join(F.broadcast(files), "_file").drop("_file")
+    # Part numbers are padded to five digits only, so longer names come later.
+    files = number_rows(placed.select("_file").distinct(), [F.length("_file"), "_file"], "file_no")
+    return placed.join(files.withColumn("file_no", F.col("file_no").cast("int")), "_file").drop("_file")
 
 
 def split_by_value(table: DataFrame, name: str, path: str) -> DataFrame:

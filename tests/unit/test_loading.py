@@ -4,12 +4,13 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arpent.errors import ConstraintViolation
 from arpent.jobs import complaints
 from arpent.jobs.reports import describe
-from arpent.sources import catalog, csv, geojson, layers
+from arpent.sources import catalog, csv, geojson, inbox, layers
 from tests.helpers import assert_same_rows, deliver, feature, layer, table, texts, values
 
 HEADER = "name,complaint,descript,boro,lat,lon"
@@ -157,3 +158,38 @@ def test_listed_columns_are_filled_by_position(spark, tmp_path):
     columns = StructType.fromDDL("name string, unused double, n int")
     load = csv.load_csv(spark, str(tmp_path), columns, ["n", "name"], header=False, separator=";")
     assert load.records.collect() == [("d1", "a.csv", "x", None, 7)]
+
+
+@pytest.mark.parametrize("name", ["d1/_b.csv", "d1/.b.csv", "_late/a.csv"])
+def test_a_file_that_spark_would_skip_raises_unless_its_name_is_escaped(spark, tmp_path, name):
+    deliver(tmp_path, f"plain/{name}", "line")
+    with pytest.raises(ConstraintViolation, match="cannot read"):
+        inbox.read_lines(spark, f"{tmp_path}/plain", "csv")
+    with pytest.raises(ConstraintViolation, match="cannot read"):
+        inbox.stream_lines(spark, f"{tmp_path}/plain", "csv", 1)
+    for meant in (name, "%5F/%.csv"):
+        deliver(tmp_path, "/".join(["escaped", *map(inbox.stored_name, meant.split("/"))]), "line")
+    found = inbox.read_lines(spark, f"{tmp_path}/escaped", "csv").collect()
+    assert {f"{row.delivery}/{row.file_name}" for row in found} == {name, "%5F/%.csv"}
+
+
+@pytest.mark.parametrize("dialect", [{"separator": ";", "header": True}, {"separator": ",", "header": False}])
+def test_an_export_loads_again_also_where_splits_fall_within_records(spark, tmp_path, configure, dialect):
+    notes = F.lit(['a\n\n"b";,\\\r\n' * 40, "", None, ' "\r', "\n"])[F.col("gid").cast("int") - 1]
+    shapes = layer(spark, "LINESTRING Z(0.1 0.2 3, 4 5 6)", "MULTILINESTRING EMPTY", None, "POINT (1 2)", "POINT EMPTY")
+    roads = shapes.withColumns({"note": notes, "unlisted": F.lit(None).cast("int")}).coalesce(1)
+    listed = ["geom", "gid", "note"]
+    csv.export_csv(roads, f"{tmp_path}/files", listed, **dialect)
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    loaded = csv.load_table(spark, f"{tmp_path}/files", roads.schema, f"{tmp_path}/table", listed, **dialect)
+    assert sorted(loaded.collect()) == roads.collect()
+
+
+@pytest.mark.parametrize("bad", ['2,"open', "2,0102", "2,zz", "two,", "2"])
+def test_a_malformed_record_leaves_the_table_as_it_was(spark, tmp_path, bad):
+    earlier, target = layer(spark, "POINT (1 2)"), f"{tmp_path}/table"
+    earlier.write.parquet(target)
+    deliver(tmp_path, "files/a.csv", "1,\r", bad, "3,")
+    with pytest.raises(ConstraintViolation, match="'line': 2"):
+        csv.load_table(spark, f"{tmp_path}/files", earlier.schema, target, header=False)
+    assert spark.read.parquet(target).collect() == earlier.collect()
