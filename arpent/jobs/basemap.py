@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions import boxes, geometry, measures, projection, topology
 from arpent.functions.boxes import Extent
+from arpent.functions.columns import zero_below
 from arpent.jobs import sql
-from arpent.jobs.outputs import deliver, output_folder, save
-from arpent.jobs.reports import describe
+from arpent.jobs.outputs import output_folder, save
+from arpent.jobs.reports import NEGLIGIBLE, describe
 from arpent.jobs.tables import read_layer, read_table
-from arpent.operators import labels, tiling
+from arpent.operators import labels, publishing, tiling
 from arpent.sources import parquet
 
 LABEL_WINDOW = Extent(-10_000_000, -5_000_000, 10_000_000, 8_000_000)
@@ -23,6 +26,7 @@ PLACE_LABEL_ZOOMS = range(4, 15)
 ROAD_LABEL_ZOOMS = (12, 14, 16)
 INDEX_ZOOMS = (8, 12, 14)
 DRAWING_ZOOMS = (8, 10, 12)
+PUBLISHED_ZOOMS = (10, 12, 14)
 
 _PLACES = sql.points("(FROM map_features WHERE layer = 'city_points')")
 
@@ -111,7 +115,7 @@ WHERE layer = 'roads' AND scale <= 600000000 AND zoom >= 12
 def tile_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the tiles that hold a place as a polygon layer, in Web Mercator and in degrees."""
     numbers = tiling.occupied_tiles(read_layer(spark, data_dir, "map_features", "city_points"), INDEX_ZOOMS)
-    squares = deliver(tiling.tile_layer(tiling.tile_layer(numbers), projection.LON_LAT, "degrees"), "tile_layer")
+    squares = save(tiling.tile_layer(tiling.tile_layer(numbers), projection.LON_LAT, "degrees"), "tile_layer")
     metres, degrees = boxes.bounds("geom"), boxes.bounds("degrees")
     compass = (degrees[edge].alias(side) for edge, side in zip(boxes.EDGES, ("west", "south", "east", "north")))
     return squares.select("z", "x", "y", *(metres[edge].alias(edge) for edge in boxes.EDGES), *compass)
@@ -140,7 +144,7 @@ def generalize_for_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all layers of the map into tiles, store them by zoom and tile, and total each tile's contents."""
     pieces = tiling.cut_tiles(read_table(spark, data_dir, "map_features"), DRAWING_ZOOMS)
-    stored = parquet.write_tiles(pieces, output_folder(spark, "cut_map_tiles"), "id")
+    stored = parquet.write_tiles(pieces, output_folder(spark, "cut_map_tiles"), "id", DRAWING_ZOOMS)
     return (
         stored.where(F.col("z").isin(*DRAWING_ZOOMS))
         .groupBy("z", "x", "y", "layer")
@@ -150,3 +154,16 @@ def cut_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(measures.length("geom")).alias("length"),
         )
     )
+
+
+def publish_base_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw map layers all the way to drawable tiles, and list the parts of each tile."""
+    features, folder = read_table(spark, data_dir, "map_features"), output_folder(spark, "publish_base_map")
+    sizes = (zero_below(F.col(name), NEGLIGIBLE).alias(name) for name in ("area", "length"))
+    return publish_tiles(features, PUBLISHED_ZOOMS, folder).select("z", "x", "y", "id", "layer", *sizes, "labelled")
+
+
+def publish_tiles(features: DataFrame, zooms: Sequence[int], target: str) -> DataFrame:
+    """Store and return the drawable parts of map features for some zooms, leaving other zooms as they are."""
+    parts = publishing.drawable_tiles(features, zooms, "id", label="name", priority="population")
+    return parquet.write_tiles(parts, target, "id", zooms).where(F.col("z").isin(*zooms))

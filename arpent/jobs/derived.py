@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions import boxes, geometry, measures, projection, topology
 from arpent.jobs import sql
-from arpent.jobs.outputs import deliver, save
+from arpent.jobs.outputs import save
 from arpent.jobs.reports import describe
 from arpent.jobs.tables import read_layer, read_table
 from arpent.operators import derived
@@ -54,7 +54,7 @@ FROM map_features LEFT JOIN centres USING (id) WHERE layer = 'roads'
 def ground_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a catchment of 100 ground metres around each valid map feature."""
     catchments = derived.ground_buffers(_sound(spark, data_dir, "map_features"), CATCHMENT_METRES)
-    return deliver(catchments, "ground_buffers").select("id", "radius", *describe("area"))
+    return save(catchments, "ground_buffers").select("id", "radius", *describe("area"))
 
 
 def smooth_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def oriented_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     rectangles = derived.oriented_footprints(read_table(spark, data_dir, "buildings"))
     area = (F.col("long_side") * F.col("short_side")).alias("area")
     figures = area, "long_side", "short_side", "centre_x", "centre_y", "angle"
-    return deliver(rectangles, "oriented_footprints").select("gid", *figures)
+    return save(rectangles, "oriented_footprints").select("gid", *figures)
 
 
 def shrink_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def shrink_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     polygons = _sound(spark, data_dir, "map_features").where(geometry.n_polygons("geom") > 0)
     shrunk = derived.shrink_layer(polygons.withColumn("area_before", measures.area("geom")), LABEL_AREA_SHARE)
     area_after = measures.area("geom").alias("area_after")
-    return deliver(shrunk, "shrink_layer").select("id", "area_before", "inset", area_after)
+    return save(shrunk, "shrink_layer").select("id", "area_before", "inset", area_after)
 
 
 def build_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +91,12 @@ def build_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
     slip_roads = read_table(spark, data_dir, "roads").where((F.col("type") == "bretelle") & is_triple)
     names = ("start", "via", "end")
     points = {name: geometry.point(path[at]["x"], path[at]["y"], F.col("geom.srid")) for at, name in enumerate(names)}
-    arcs = deliver(derived.build_arcs(slip_roads.withColumns(points), *names).drop(*names), "build_arcs")
+    arcs = save(derived.build_arcs(slip_roads.withColumns(points), *names).drop(*names), "build_arcs")
     return arcs.select("gid", "radius", "sweep", *describe("n_vertices", "length"))
 
 
 def _smooth_heat_zones(spark: SparkSession, data_dir: str, smoothing: derived.Smoothing, job: str) -> DataFrame:
-    smoothed = deliver(derived.smooth_polygons(_sound(spark, data_dir, "heat_zones"), smoothing), job)
+    smoothed = save(derived.smooth_polygons(_sound(spark, data_dir, "heat_zones"), smoothing), job)
     box = boxes.bounds("geom")
     width, height = (box["xmax"] - box["xmin"]).alias("width"), (box["ymax"] - box["ymin"]).alias("height")
     return smoothed.select("gid", "range_id", *describe("area"), width, height)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions import geometry, measures, numbers, projection
 from arpent.jobs import sql
-from arpent.jobs.outputs import deliver, output_folder, save
-from arpent.jobs.reports import describe
+from arpent.jobs.outputs import output_folder, save
+from arpent.jobs.reports import NEGLIGIBLE, describe
 from arpent.jobs.tables import read_layer, read_table
-from arpent.operators import derived, dissolve, networks, splitting
+from arpent.operators import corridors, derived, dissolve, graphs, networks, noding, splitting
+from arpent.operators.reshaping import explode_members
+from arpent.plans.lookups import lookup_join
+from arpent.plans.ordering import number_in_place
+from arpent.plans.stages import materialize
 from arpent.sources.parquet import replace_table, write_table
 
+CORRIDOR_METRES = 5.0
+SHORTEST_PIECE = 0.000001
+
 
 def network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the start node, end node, length and vertex count with every line of the network."""
@@ -59,7 +66,7 @@ def unmergeable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def dissolve_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse the network's lines of each phase and period, removing overlaps and joining what is continuous."""
     period = ["phase", "start_date", "end_date"]
-    fused = deliver(dissolve.dissolve_lines(read_table(spark, data_dir, "network_lines"), period), "dissolve_lines")
+    fused = save(dissolve.dissolve_lines(read_table(spark, data_dir, "network_lines"), period), "dissolve_lines")
     years = (numbers.parse_year(f"{end}_date").alias(f"{end}_year") for end in ("start", "end"))
     totals = F.count("*").alias("n_lines"), F.sum(measures.length("geom")).alias("length")
     return fused.groupBy(*period).agg(*years, *totals)
@@ -69,9 +76,51 @@ def split_lines_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the trenches into sections at the chambers that lie on them."""
     trenches = read_layer(spark, data_dir, "network_lines", "trench")
     pieces = splitting.split_lines_at_points(trenches, read_table(spark, data_dir, "chambers"), "gid")
-    path = geometry.vertices("geom")
-    ends = (F.element_at(path, at)[axis].alias(f"{axis}{end}") for end, at in enumerate((1, -1)) for axis in "xy")
-    return deliver(pieces, "split_lines_at_points").select("gid", "piece_no", "phase", *ends, *describe("length"))
+    return save(pieces, "split_lines_at_points").select("gid", "piece_no", "phase", *_ends(), *describe("length"))
+
+
+def node_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each layer of the network into distinct straight pieces, split wherever lines cross or touch."""
+    pieces = noding.node_lines(read_table(spark, data_dir, "network_lines"), ["layer"], row_id="gid")
+    stored = save(pieces.where(measures.length("geom") >= SHORTEST_PIECE), "node_lines")
+    return stored.select("layer", *_ends(), "n_rows", "first_gid")
+
+
+def build_trench_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the trenches and chambers into tables of edges and nodes, and describe both ends of each edge."""
+    trenches, chambers = read_layer(spark, data_dir, "network_lines", "trench"), read_table(spark, data_dir, "chambers")
+    edges, nodes, _ = store_graph(trenches, chambers, output_folder(spark, "build_trench_graph"))
+    for end in "ab":
+        facts = nodes.select("node_id", "degree", "point").toDF(f"node_{end}", f"degree_{end}", f"chamber_{end}")
+        edges = lookup_join(edges, facts, [f"node_{end}"])
+    at_ends = (f"{fact}_{end}" for fact in ("node", "degree", "chamber") for end in "ab")
+    return edges.select("gid", *describe("length"), *at_ends)
+
+
+def store_graph(lines: DataFrame, points: DataFrame, target: str) -> graphs.LineGraph:
+    """Build the graph of two layers keyed by ``gid``, and write its ``edges``, ``nodes`` and ``duplicates``."""
+    graph = graphs.build_graph(lines, points, "gid", "gid")
+    return graphs.LineGraph(*(write_table(rows, f"{target}/{name}") for name, rows in graph._asdict().items()))
+
+
+def roads_in_new_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each road lies within 5 m of a trench, of one in service, and only of others."""
+    trenches, roads = read_layer(spark, data_dir, "network_lines", "trench"), read_table(spark, data_dir, "roads")
+    in_service, folder = F.col("phase") == "en service", output_folder(spark, "roads_in_new_corridors")
+    measured = store_new_corridors(trenches, roads, CORRIDOR_METRES, in_service, folder)
+    return measured.select("gid", "emprise", "corridor_length", "served_length", "new_length")
+
+
+def store_new_corridors(
+    network: DataFrame, roads: DataFrame, distance: float, is_served: Column, target: str
+) -> DataFrame:
+    """Write the new ``corridor`` with the serial key ``fid`` and the ``road_pieces`` in it; return the roads."""
+    ground, stretches = corridors.new_corridors(network, roads, "gid", distance, is_served)
+    replace_table(number_in_place(ground, "fid"), f"{target}/corridor")
+    stretches = materialize(stretches)
+    pieces = explode_members(stretches.select(*roads.columns)).where(measures.length("geom") >= NEGLIGIBLE)
+    replace_table(pieces, f"{target}/road_pieces")
+    return stretches
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +139,9 @@ reach(gid, other) AS (SELECT gid, gid FROM trenches UNION SELECT gid, b FROM rea
 SELECT reach.gid, min(other) AS component_id, count(*) AS n_trenches, sum({sql.LENGTH}) AS total_length
 FROM reach JOIN trenches ON other = trenches.gid GROUP BY reach.gid
 """
+
+
+def _ends() -> list[Column]:
+    """Return a line's first position as ``x0`` and ``y0``, and its last as ``x1`` and ``y1``."""
+    path = geometry.vertices("geom")
+    return [F.element_at(path, at)[axis].alias(f"{axis}{end}") for end, at in enumerate((1, -1)) for axis in "xy"]

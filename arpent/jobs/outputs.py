@@ -32,8 +32,3 @@ def output_schema(spark: SparkSession, folder: str, label: str) -> str:
 def save(rows: DataFrame, job: str) -> DataFrame:
     """Write a job's only table and return it read back."""
     return parquet.write_table(rows, output_folder(rows.sparkSession, job))
-
-
-def deliver(layer: DataFrame, job: str) -> DataFrame:
-    """Save a derived layer if an output folder is set; otherwise only the report on it is wanted."""
-    return save(layer, job) if layer.sparkSession.conf.get(OUTPUT_SETTING, None) else layer

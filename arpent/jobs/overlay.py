@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions import boxes, geometry, measures
 from arpent.functions.columns import total, zero_below
-from arpent.jobs.outputs import deliver, output_folder
+from arpent.jobs.outputs import output_folder, save
 from arpent.jobs.reports import NEGLIGIBLE, describe
 from arpent.jobs.tables import read_table
 from arpent.operators import dissolve, overlay
@@ -65,4 +65,4 @@ def dissolve_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     holes = F.filter(geometry.paths("geom"), lambda ring, at: (at > 0) & (measures.ring_area(ring) > NEGLIGIBLE))
     edges = (boxes.bounds("geom")[edge].alias(edge) for edge in boxes.EDGES)
     figures = *describe("area"), F.array_size(holes).alias("n_holes"), *edges
-    return deliver(fused, "dissolve_polygons").select("range_id", *figures)
+    return save(fused, "dissolve_polygons").select("range_id", *figures)

@@ -11,6 +11,7 @@ from arpent.operators import summaries
 from arpent.operators.comparisons import stack_tables
 
 HIGH_ELEVATION = 2000
+CODES_PER_PART = 20
 ADDRESS_TEXT_COLUMNS = ("identifiant", "st_num", "st_address", "city", "commune", "nom_sro", "nature")
 
 
@@ -79,6 +80,21 @@ SELECT id_coord, list(code_cov ORDER BY code_cov NULLS LAST) AS codes, count(*)
 """
 
 
+def collect_values_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the sorted chamber codes of each opportunity into arrays of at most 20."""
+    chambers = read_table(spark, data_dir, "chambers")
+    parts = summaries.collect_values_in_parts(chambers, "code_cov", ["id_coord"], CODES_PER_PART)
+    n_values = F.array_size("values").cast("bigint").alias("n_values")
+    return parts.select("id_coord", "part_no", F.col("values").alias("codes"), n_values)
+
+
+COLLECT_VALUES_IN_PARTS_SQL = """
+SELECT id_coord, (place + 19) // 20 AS part_no, list(code_cov ORDER BY place) AS codes, count(*) AS n_values
+FROM (SELECT *, row_number() OVER (PARTITION BY id_coord ORDER BY code_cov NULLS LAST) AS place FROM chambers)
+GROUP BY ALL
+"""
+
+
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the nulls, distinct values and typical length of each text column of the addresses."""
     return summaries.column_statistics(read_table(spark, data_dir, "addresses"), ADDRESS_TEXT_COLUMNS)

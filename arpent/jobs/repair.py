@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpent.functions import geometry, projection
 from arpent.functions.columns import is_true
 from arpent.functions.geometry import COLLECTION
-from arpent.jobs.outputs import deliver, output_folder, save
+from arpent.jobs.outputs import output_folder, save
 from arpent.jobs.reports import describe
 from arpent.jobs.tables import read_table
 from arpent.operators import quality
@@ -68,7 +68,7 @@ def polygons_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = _parcels(spark, data_dir).withColumn("was_collection", is_true(F.col("geom.gtype") == COLLECTION))
     reduced = quality.repair_to_polygons(parcels, where=F.col("was_collection"), simplify=True)
     figures = describe("gtype", "area", "length")
-    return deliver(reduced, "polygons_from_collections").select("gid", "was_collection", *figures)
+    return save(reduced, "polygons_from_collections").select("gid", "was_collection", *figures)
 
 
 def repair_zero_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +79,14 @@ def repair_zero_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_and_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the parcels and break them into numbered rows of single valid polygons."""
-    polygons = deliver(quality.repair_and_explode(_parcels(spark, data_dir), "gid"), "repair_and_explode")
+    polygons = save(quality.repair_and_explode(_parcels(spark, data_dir), "gid"), "repair_and_explode")
     return polygons.select("new_id", "gid", "nature", *describe("n_holes", "area"))
 
 
 def salvage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep as a line layer what a repair to polygons would discard, and total it for each parcel."""
     lines = quality.repair_and_explode(_parcels(spark, data_dir), "gid", dim=geometry.LINE)
-    measured = deliver(lines, "salvage_lines").select("gid", *describe("length"))
+    measured = save(lines, "salvage_lines").select("gid", *describe("length"))
     return measured.groupBy("gid").agg(F.count("*").alias("n_lines"), F.sum("length").alias("length"))
 
 
@@ -106,5 +106,20 @@ def save_repaired(layer: DataFrame, row_id: str, geom: str, target: str) -> Data
     return write_table(result.layer, f"{target}/layer")
 
 
+def conform_building_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the buildings under the supplier's id as primary key and under one geometry type."""
+    buildings, folder = spread(read_table(spark, data_dir, "buildings")), output_folder(spark, "conform_building_layer")
+    judged = store_conformed(buildings, "id", projection.LAMBERT_93, folder)
+    return judged.select("gid", "id", "status", *describe("n_polygons", "n_vertices", "area", of="conformed"))
+
+
+def store_conformed(layer: DataFrame, key: str, srid: int, target: str, row_id: str = "gid") -> DataFrame:
+    """Conform a polygon layer; write the rows that fit as ``kept``, and the others unchanged as ``quarantine``."""
+    judged, is_kept = quality.conform_layer(layer, key, row_id, srid), F.col("status") == quality.KEPT
+    replace_table(judged.where(is_kept).withColumn("geom", F.col("conformed")).select(*layer.columns), f"{target}/kept")
+    replace_table(judged.where(~is_kept).drop("conformed"), f"{target}/quarantine")
+    return judged
+
+
 def _parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "parcels"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpent.functions import geometry, projection, topology
 from arpent.functions.boxes import Extent
 from arpent.jobs import sql
-from arpent.jobs.outputs import deliver, output_folder, save
+from arpent.jobs.outputs import output_folder, save
 from arpent.jobs.reports import describe
 from arpent.jobs.tables import read_table
 from arpent.operators import reshaping
@@ -35,7 +35,7 @@ def flatten_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the chambers into single points without heights, noting which had one."""
     points = reshaping.explode_members(read_table(spark, data_dir, "chambers"))
     flat = reshaping.flatten_2d(points.withColumn("had_z", geometry.first_vertex("geom")["z"].isNotNull()))
-    return deliver(flat, "flatten_2d").select("gid", "member_no", *describe("gtype", "srid", "x", "y", "z"), "had_z")
+    return save(flat, "flatten_2d").select("gid", "member_no", *describe("gtype", "srid", "x", "y", "z"), "had_z")
 
 
 FLATTEN_2D_SQL = f"""
@@ -91,7 +91,7 @@ FROM (SELECT *, geom.members[1] AS kept FROM roads)
 
 def keep_largest_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each map feature to its largest polygon, or else its longest line."""
-    kept = deliver(reshaping.keep_largest_member(read_table(spark, data_dir, "map_features")), "keep_largest_member")
+    kept = save(reshaping.keep_largest_member(read_table(spark, data_dir, "map_features")), "keep_largest_member")
     return kept.select("id", "member_no", *describe("gtype", "n_vertices", "area", "length"))
 
 
@@ -117,7 +117,7 @@ def drop_redundant_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sieve_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the specks and fill the small holes of the valid parcels."""
     parcels = read_table(spark, data_dir, "parcels").where(topology.is_sound("geom"))
-    sieved = deliver(reshaping.sieve_layer(parcels, SPECK_AREA), "sieve_layer")
+    sieved = save(reshaping.sieve_layer(parcels, SPECK_AREA), "sieve_layer")
     return sieved.select("gid", *describe("n_polygons", "n_holes", "area"))
 
 

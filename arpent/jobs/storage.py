@@ -1,4 +1,4 @@
-"""Jobs that store, export and document tables, and plan the rebuilding of views."""
+"""Jobs that store, export and document tables."""
 
 from __future__ import annotations
 
@@ -11,10 +11,8 @@ from arpent.jobs.outputs import output_folder, output_schema
 from arpent.jobs.reports import describe
 from arpent.jobs.reshaping import FILTER_BBOX_SQL, PARCEL_WINDOW
 from arpent.jobs.tables import read_table
-from arpent.operators import lineage
 from arpent.operators.duplicates import dedupe_keep_first
 from arpent.operators.reshaping import STORED_BOUNDS, filter_bbox
-from arpent.plans.lookups import lookup_join
 from arpent.sources import catalog, csv, parquet
 
 
@@ -105,52 +103,3 @@ EXPORT_LAYER_CSV_SQL = f"""
 SELECT * EXCLUDE (geom), geom.gtype AS gtype, geom.srid AS srid, {sql.N_VERTICES} AS n_vertices, {sql.LENGTH} AS length
 FROM roads
 """
-
-
-def dependency_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the views that depend on each base table, in the order to drop them and to rebuild them.
-
-    Writes that list as ``order``, sorted by base table, and as ``cyclic`` the views whose place a cycle
-    leaves undefined.
-    """
-    deps, folder = read_table(spark, data_dir, "view_deps"), output_folder(spark, "dependency_rebuild_order")
-    source, dependent = (
-        F.struct(F.col(f"{end}_schema").alias("schema"), F.col(f"{end}_name").alias("name")) for end in ("ref", "dep")
-    )
-    edges = deps.select(source.alias("source"), dependent.alias("dependent"), "dep_type")
-    ordered = lineage.rebuild_order(lineage.dependency_closure(edges))
-    kinds = edges.groupBy("dependent").agg(F.min("dep_type").alias("dep_type"))
-    listed = lookup_join(ordered, kinds, ["dependent"]).select(
-        *(F.col("root")[part].alias(f"root_{part}") for part in ("schema", "name")),
-        *(F.col("dependent")[part].alias(f"dep_{part}") for part in ("schema", "name")),
-        "dep_type",
-        "depth",
-        "drop_order",
-        "rebuild_order",
-    )
-    stored = parquet.write_sorted(listed, f"{folder}/order", ["root_schema", "root_name", "rebuild_order"])
-    cyclic = stored.where(F.col("depth").isNull()).select("dep_schema", "dep_name").distinct()
-    parquet.replace_table(cyclic, f"{folder}/cyclic")
-    return stored
-
-
-DEPENDENCY_REBUILD_ORDER_SQL = """
-WITH RECURSIVE edges AS (
-    SELECT DISTINCT [ref_schema, ref_name] AS a, [dep_schema, dep_name] AS b, dep_type FROM view_deps WHERE a <> b),
-reach(origin, node) AS (SELECT a, b FROM edges UNION SELECT origin, b FROM reach JOIN edges ON node = a),
-rooted AS (FROM reach WHERE origin NOT IN (SELECT b FROM edges)),
-cyclic AS (
-    SELECT DISTINCT rooted.origin, onward.node FROM rooted
-    JOIN reach AS around ON around.origin = rooted.node AND around.node = rooted.node
-    JOIN reach AS onward ON onward.origin = rooted.node),
-acyclic AS (FROM rooted EXCEPT FROM cyclic),
-walks(origin, node, steps) AS (
-    SELECT DISTINCT origin, origin, 0 FROM rooted
-    UNION SELECT walks.origin, b, steps + 1 FROM walks JOIN edges ON walks.node = a
-    JOIN acyclic ON acyclic.origin = walks.origin AND acyclic.node = b),
-depths AS (SELECT origin, node, max(steps) AS depth FROM rooted LEFT JOIN walks USING (origin, node) GROUP BY ALL)
-SELECT origin[1] AS root_schema, origin[2] AS root_name, node[1] AS dep_schema, node[2] AS dep_name, dep_type, depth,
-    row_number() OVER (PARTITION BY origin ORDER BY depth DESC NULLS FIRST, node) AS drop_order,
-    row_number() OVER (PARTITION BY origin ORDER BY depth NULLS LAST, node DESC) AS rebuild_order
-FROM depths JOIN (SELECT DISTINCT b AS node, dep_type FROM edges) USING (node)
-"""

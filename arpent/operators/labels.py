@@ -58,12 +58,18 @@ def thin_labels(
     return number_rows(shown, order, "draw_order")
 
 
-def label_pyramid(layer: DataFrame, zooms: Sequence[int], priority: str, row_id: str, geom: str = "geom") -> DataFrame:
-    """Thin the labels of the whole map at each zoom; add ``min_zoom`` and ``n_zooms`` at which each shows."""
+def shown_at_zooms(layer: DataFrame, zooms: Sequence[int], priority: str, row_id: str, geom: str = "geom") -> DataFrame:
+    """Return the id of the first feature of each label cell of the whole map, for each ``zoom``."""
     contenders = layer.select(row_id, priority, geom, F.explode(F.lit(list(zooms))).alias("_zoom"))
     placed = with_label_cell(contenders, LABEL_PIXELS * tiles.resolution("_zoom"), geom).drop(geom)
     shown = dedupe_keep_first(placed, [*CELL, "_zoom"], _label_order(priority, row_id))
-    showings = shown.groupBy(row_id).agg(F.min("_zoom").alias("min_zoom"), F.count("*").cast("int").alias("n_zooms"))
+    return shown.select(row_id, F.col("_zoom").alias("zoom"))
+
+
+def label_pyramid(layer: DataFrame, zooms: Sequence[int], priority: str, row_id: str, geom: str = "geom") -> DataFrame:
+    """Thin the labels of the whole map at each zoom; add ``min_zoom`` and ``n_zooms`` at which each shows."""
+    shown = shown_at_zooms(layer, zooms, priority, row_id, geom)
+    showings = shown.groupBy(row_id).agg(F.min("zoom").alias("min_zoom"), F.count("*").cast("int").alias("n_zooms"))
     return layer.where(geometry.is_present(geom)).join(showings, row_id, "left").fillna(0, ["n_zooms"])
 
 
@@ -71,10 +77,11 @@ def label_points(layer: DataFrame, target: str = "label_point", geom: str = "geo
     """Add one POINT to anchor each feature's label, found on its repaired shape, and the ``method`` used.
 
     That is ``point`` for a point, ``centroid`` for a very simple polygon, and otherwise ``interior``.
+    Rings that enclose nothing carry their label as lines.
     """
     shape, method = F.col(target), F.col("method")
     repaired = repair_invalid(layer.withColumn(target, F.col(geom)), target)
-    was_broken_polygon = F.col(WAS_INVALID) & (geometry.n_polygons(geom) > 0)
+    has_new_region = F.col(WAS_INVALID) & (geometry.n_polygons(target) > 0)
     is_simple = shape["gtype"].endswith("POLYGON") & (geometry.n_vertices(target) <= SIMPLE_POLYGON_VERTICES)
     choice = F.when(shape["gtype"] == "POINT", "point").when(is_simple, "centroid").otherwise("interior")
     anchor = (
@@ -83,7 +90,7 @@ def label_points(layer: DataFrame, target: str = "label_point", geom: str = "geo
         .when(method == "interior", topology.interior_point(target))
     )
     return (
-        update_where(repaired, was_broken_polygon, {target: geometry.keep_dimension(target, POLYGON)})
+        update_where(repaired, has_new_region, {target: geometry.keep_dimension(target, POLYGON)})
         .withColumn("method", F.when(geometry.is_present(target), choice))
         .withColumn("_centre", F.when(method == "centroid", measures.centroid(target)))
         .withColumn(target, anchor)
@@ -93,10 +100,14 @@ def label_points(layer: DataFrame, target: str = "label_point", geom: str = "geo
 
 def labelable_lines(lines: DataFrame, zooms: Sequence[int], label: str, geom: str = "geom") -> DataFrame:
     """Return each line once for every ``zoom`` at which its label fits along it, or it has no length."""
-    zoom, length = F.col("zoom"), F.col("_length")
-    fits = F.length(label).between(1, length / F.pow(2.0, FULL_DETAIL_ZOOM - zoom))
     measured = lines.withColumn("_length", measures.length(geom)).withColumn("zoom", F.explode(F.lit(list(zooms))))
-    return measured.where((zoom > FULL_DETAIL_ZOOM) | (length == 0) | fits).drop("_length")
+    return measured.where(fits_line(label, F.col("_length"), F.col("zoom"))).drop("_length")
+
+
+def fits_line(label: str, length: Column, zoom: Column) -> Column:
+    """Tell whether a line of some length can carry a label at a zoom."""
+    has_room = F.length(label).between(1, length / F.pow(2.0, FULL_DETAIL_ZOOM - zoom))
+    return (zoom > FULL_DETAIL_ZOOM) | (length == 0) | has_room
 
 
 def _label_order(priority: str, row_id: str) -> list[Column]:

@@ -16,11 +16,14 @@ from arpent.functions import boxes, geometry, measures, topology
 from arpent.functions.columns import is_true, once
 from arpent.functions.geometry import COLLECTION, LINE, POLYGON
 from arpent.operators.edits import update_where
-from arpent.operators.reshaping import drop_redundant_vertices, explode_members
+from arpent.operators.keys import check_primary_key
+from arpent.operators.reshaping import assign_srid, drop_redundant_vertices, explode_members, flatten_2d
+from arpent.plans.lookups import salted_lookup_join
 from arpent.plans.ordering import number_rows
-from arpent.plans.stages import materialize
+from arpent.plans.stages import materialize, stage_table
 
 WAS_INVALID = "was_invalid"
+KEPT = "kept"
 
 # The labels of an audit: invalid shapes, null shapes, and repairs that mix polygons with leftover lines.
 INVALID, NULL_SHAPE, MIXED_REPAIR = "non valide", "geom nulle", "collection"
@@ -155,6 +158,35 @@ def repair_layer(layer: DataFrame, *row_id: str, geom: str = "geom") -> Repaired
     return RepairedLayer(clean.drop("_fault", "_before", "_after"), before.union(after), reasons)
 
 
+def conform_layer(layer: DataFrame, key: str, row_id: str, srid: int, geom: str = "geom") -> DataFrame:
+    """Add each shape as ``conformed``, a flat, valid and simplified MULTIPOLYGON labelled ``srid``, and a ``status``.
+
+    That is the first that fits of ``no shape`` (no polygon is left), ``no id`` (the key is null), ``repeated
+    id`` (a row with a polygon and a lower ``row_id`` has the key) and ``kept``. ``ConstraintViolation`` is
+    raised if the kept rows should nevertheless break the key or the geometry type.
+    """
+    labelled = assign_srid(flatten_2d(layer.withColumn("conformed", F.col(geom)), "conformed"), srid, "conformed")
+    polygons = repair_to_polygons(labelled, "conformed", where=F.lit(True), simplify=True)
+    repaired = stage_table(polygons.drop(WAS_INVALID))
+    has_shape = geometry.is_present("conformed")
+    holders = repaired.where(has_shape).groupBy(key).agg(F.min(row_id).alias("_holder"))
+    status = (
+        F.when(~has_shape, "no shape")
+        .when(F.col(key).isNull(), "no id")
+        .when(F.col(row_id) > F.col("_holder"), "repeated id")
+        .otherwise(KEPT)
+    )
+    with_holder = salted_lookup_join(repaired, stage_table(holders), [key], "left")
+    judged = with_holder.withColumn("status", status).drop("_holder")
+
+    kept, shape = judged.where(F.col("status") == KEPT), F.col("conformed")
+    check_primary_key(kept, [key], row_id, strict=True)
+    is_flat = F.array_max(geometry.vertices(shape)["z"]).isNull()
+    conforms = (shape["gtype"] == "MULTIPOLYGON") & (shape["srid"] == srid) & is_flat & topology.is_valid(shape)
+    require_no_rows(kept.where(~conforms).select(row_id), f"A kept shape is no valid, flat MULTIPOLYGON in {srid}")
+    return judged
+
+
 def _zero_buffer(layer: DataFrame, condition: Column, geom: str) -> DataFrame:
     chosen = F.col("_chosen")
     return (

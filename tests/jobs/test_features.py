@@ -232,16 +232,44 @@ def clipped_measures(shape, west, south, east, north):
     return (float(area), float(length)) if is_met or area > 1 else None
 
 
+def tile_parts(shape, z):
+    """Yield each tile that a shape meets, with the area and length of what they share."""
+    (xmin, ymin, xmax, ymax), w = planar.box(planar.positions(shape)), 2 * HALF_WORLD / 2**z
+    for x in range(int((xmin - 1 + HALF_WORLD) // w), int((xmax + 1 + HALF_WORLD) // w) + 1):
+        for y in range(int((HALF_WORLD - ymax - 1) // w), int((HALF_WORLD - ymin + 1) // w) + 1):
+            edges = x * w - HALF_WORLD, HALF_WORLD - (y + 1) * w, (x + 1) * w - HALF_WORLD, HALF_WORLD - y * w
+            if found := clipped_measures(shape, *edges):
+                yield x, y, found
+
+
 def test_cut_map_tiles(territory):
     tiles = defaultdict(list)
     for row in planar.sound(territory.rows("map_features")):
-        xmin, ymin, xmax, ymax = planar.box(planar.positions(row["geom"]))
         for z in (8, 10, 12):
-            w = 2 * HALF_WORLD / 2**z
-            for x in range(int((xmin - 1 + HALF_WORLD) // w), int((xmax + 1 + HALF_WORLD) // w) + 1):
-                for y in range(int((HALF_WORLD - ymax - 1) // w), int((HALF_WORLD - ymin + 1) // w) + 1):
-                    edges = x * w - HALF_WORLD, HALF_WORLD - (y + 1) * w, (x + 1) * w - HALF_WORLD, HALF_WORLD - y * w
-                    if found := clipped_measures(row["geom"], *edges):
-                        tiles[z, x, y, row["layer"]].append(found)
+            for x, y, found in tile_parts(row["geom"], z):
+                tiles[z, x, y, row["layer"]].append(found)
     expected = [(*tile, len(found), *map(math.fsum, zip(*found))) for tile, found in tiles.items()]
     assert_same_rows(territory.run(basemap.cut_map_tiles), expected, tolerance=0.001)
+
+
+def test_publish_base_map(territory):
+    def label_order(row):
+        return row["population"] is not None, -(row["population"] or 0), row["id"]
+
+    taken, expected = set(), []
+    for row in sorted(territory.rows("map_features"), key=label_order):
+        shape = row["geom"]
+        if planar.members(shape, 2) and not planar.is_valid(shape):
+            polygons = planar.odd_region(shape).polygons
+            drawn = [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in rings] for rings in polygons]
+            shape = {"gtype": "MULTIPOLYGON", "members": [{"dim": 2, "rings": rings} for rings in drawn]}
+        area, length = planar.area(shape), planar.length(planar.segments(planar.paths(shape, 1)))
+        for z in (10, 12, 14):
+            pixel = 40075016.6855785 / (256 * 2**z)
+            cells = {(z, *(round((value / pixel - 32) / 64) for value in at)) for (at,) in planar.paths(shape, 0)}
+            if length or area >= pixel**2 or cells - taken:
+                labelled = bool(row["name"]) and (not length or len(row["name"]) <= length / 2 ** (20 - z))
+                for x, y, found in tile_parts(shape, z):
+                    expected.append((z, x, y, row["id"], row["layer"], *map(float, found), labelled))
+            taken |= cells
+    assert_same_rows(territory.run(basemap.publish_base_map), expected, tolerance=0.001)

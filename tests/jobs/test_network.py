@@ -2,8 +2,11 @@
 
 import math
 import re
-from collections import defaultdict
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
+
+import numpy as np
+import pytest
 
 from arpent.jobs import network
 from tests import planar
@@ -58,7 +61,9 @@ def remaining_stretches(path, chambers):
     return [stretch for stretch in stretches if stretch]
 
 
-def test_split_lines_at_points(territory):
+def trench_sections(territory):
+    """Yield each trench with the number and the positions of each of its sections."""
+
     def snapped(at, chambers):
         gap, nearest = min(((math.dist(at, chamber), chamber) for chamber in chambers), default=(math.inf, None))
         return nearest if gap <= 0.1 else tuple(map(float, at))
@@ -68,12 +73,74 @@ def test_split_lines_at_points(territory):
         points = planar.positions(chamber["geom"])
         gaps = planar.outline_distances(trench["geom"], points)
         near[trench["gid"]].update(at for at, gap in zip(points, gaps) if gap < 1)
-    expected = []
     for trench in trenches:
         chambers = near[trench["gid"]]
         stretches = [part for path in planar.paths(trench["geom"]) for part in remaining_stretches(path, chambers)]
         for number, stretch in enumerate(stretches, 1):
-            moved = [snapped(at, chambers) for at in stretch]
-            length = planar.length(pairwise(moved))
-            expected.append((trench["gid"], number, trench["phase"], *moved[0], *moved[-1], length))
+            yield trench, number, [snapped(at, chambers) for at in stretch]
+
+
+def test_split_lines_at_points(territory):
+    expected = [
+        (trench["gid"], number, trench["phase"], *moved[0], *moved[-1], planar.length(pairwise(moved)))
+        for trench, number, moved in trench_sections(territory)
+    ]
     assert_same_rows(territory.run(network.split_lines_at_points), expected)
+
+
+def test_build_trench_graph(territory):
+    drawn_by, chambers = defaultdict(list), defaultdict(list)
+    for trench, _, moved in trench_sections(territory):
+        if len(course := tuple(at for at, _ in groupby(moved))) > 1:
+            drawn_by[min(course, course[::-1])].append(trench["gid"])
+    for chamber in territory.rows("chambers"):
+        for at in planar.positions(chamber["geom"]):
+            chambers[at].append(chamber["gid"])
+    degrees = Counter(course[end] for course in drawn_by for end in (0, -1))
+    nodes = {at: (number, degrees[at], min(chambers[at], default=None)) for number, at in enumerate(sorted(degrees), 1)}
+    expected = [
+        (min(gids), planar.length(pairwise(course)), *sum(zip(nodes[course[0]], nodes[course[-1]]), ()))
+        for course, gids in drawn_by.items()
+    ]
+    assert_same_rows(territory.run(network.build_trench_graph), expected)
+
+
+def test_node_lines(territory):
+    expected = []
+    for name in ("trench", "duct", "cable"):
+        drawn_by = defaultdict(set)
+        for row in territory.rows("network_lines", name):
+            for edge in planar.segments(planar.paths(row["geom"])):
+                drawn_by[min(edge, edge[::-1])].add(row["gid"])
+        edges, gids = list(drawn_by), defaultdict(set)
+        pieces = [piece for piece in planar.split(edges) if planar.length([piece]) >= 1e-6]
+        for i, j in planar.overlapping(map(planar.box, pieces), list(map(planar.box, edges))):
+            if all(planar.on_segment(end, *edges[j]) for end in pieces[i]):
+                gids[pieces[i]] |= drawn_by[edges[j]]
+        expected += [(name, *map(float, a + b), len(rows), min(rows)) for (a, b), rows in gids.items()]
+    assert_same_rows(territory.run(network.node_lines), expected)
+
+
+def test_roads_in_new_corridors(territory):
+    """Walk the roads in small steps, and measure how far each step is from the trenches."""
+    roads, near = planar.sound(territory.rows("roads")), defaultdict(list)
+    for road, trench in planar.nearby_rows(roads, planar.sound(territory.rows("network_lines", "trench")), 6):
+        near[road["gid"]].append(trench)
+    results = {row.gid: row for row in territory.run(network.roads_in_new_corridors)}
+    assert len(results) == len(roads)
+    for road in roads:
+        pieces = np.array(list(planar.split(planar.segments(planar.paths(road["geom"])))), float)
+        walks = [np.linspace(a, b, 2 + int(math.dist(a, b) * 4)) for a, b in pieces]
+        middles = np.vstack([(walk[1:] + walk[:-1]) / 2 for walk in walks])
+        steps = np.concatenate([np.hypot(*np.diff(walk, axis=0).T) for walk in walks])
+        gaps = np.full((2, len(steps)), np.inf)
+        for trench in near[road["gid"]]:
+            low, high = np.reshape(planar.box(planar.positions(trench["geom"])), (2, 2))
+            close = np.flatnonzero(((middles > low - 6) & (middles < high + 6)).all(axis=1))
+            kinds = slice(1 + (trench["phase"] == "en service"))
+            distances = planar.outline_distances(trench["geom"], middles[close])
+            gaps[kinds, close] = np.minimum(gaps[kinds, close], distances)
+        _, emprise, *lengths, new_length = results[road["gid"]]
+        assert (emprise, new_length) == (road["emprise"], pytest.approx(lengths[0] - lengths[1], abs=1e-6))
+        for length, gap in zip(lengths, gaps):
+            assert steps[gap <= 4.8].sum() - 0.001 <= length <= steps[gap <= 5.15].sum() + 0.001

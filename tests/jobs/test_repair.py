@@ -138,3 +138,22 @@ def test_repair_layer(spark, territory, shapes, repairs, audit, configure, tmp_p
     audits = [("before", *count) for count in audit] + [("after", label, 0) for label, _ in audit]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/repair_layer/audits").collect(), audits)
     assert spark.read.parquet(f"{tmp_path}/repair_layer/reasons").count() == len(repairs)
+
+
+def test_conform_building_layer(territory):
+    taken, expected = set(), []
+    for row in sorted(territory.rows("buildings"), key=lambda row: row["gid"]):
+        shape, key = row["geom"], row["id"]
+        if planar.is_valid(shape) is False:
+            closed = planar.odd_region(shape).polygons
+            starts = [[(ring, ring.index(min(ring))) for ring in rings] for rings in closed]
+            polygons = [[ring[at:-1] + ring[: at + 1] for ring, at in rings] for rings in starts]
+        else:
+            polygons = planar.members(shape, 2)
+        status = "no shape" if not polygons else "no id" if key is None else "repeated id" if key in taken else "kept"
+        if status == "kept":
+            taken.add(key)
+        n_vertices = sum(len(planar.corners(ring)) for rings in polygons for ring in rings)
+        figures = len(polygons), n_vertices, float(sum(map(planar.polygon_area, polygons)))
+        expected.append((row["gid"], key, status, *(figures if shape else [None] * 3)))
+    assert_same_rows(territory.run(repair.conform_building_layer), expected)

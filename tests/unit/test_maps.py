@@ -51,6 +51,8 @@ def test_label_point_methods(spark):
         "LINESTRING (1 2, 1 2)": "point",
         "POLYGON ((0 0, 10 0, 10 10, 15 15, 10 10, 0 10, 0 0))": "centroid",
         "POLYGON ((0 0, 10 10, 10 0, 0 10, 0 0))": "interior",
+        "POLYGON ((0 0, 10 0, 0 0, 0 0))": "interior",
+        "POLYGON ((1 2, 1 2, 1 2, 1 2))": "point",
         "MULTIPOINT (1 2)": "interior",
         "POLYGON EMPTY": None,
         None: None,
