@@ -82,13 +82,15 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     An absent header or unreadable date is null. A block that is no HTTP message is its own payload. A damaged
     file raises, unless the option ``ignoreCorruptFiles`` keeps the records before the damage.
 
-    Call this once for each query. Spark 4.1 keeps the predicates last pushed into a Python source, and
-    applies them again if the same DataFrame is then scanned without any.
+    Spark 4.1 keeps one set of pushed predicates for each loaded Python source. So to filter the records in
+    two ways within one query, call this twice.
     """
     register(spark)
-    schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
+    schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in dict.fromkeys([*columns, "offset"]))
     settings = {"maxPartitionBytes": sql_settings(spark).filesMaxPartitionBytes(), **options}
-    return spark.read.format("warc").schema(schema).options(**settings).load(folders.qualified(spark, path))
+    records = spark.read.format("warc").schema(schema).options(**settings).load(folders.qualified(spark, path))
+    # This always holds, but makes every query push its own predicates rather than inherit the last one's.
+    return records.where("offset >= 0").select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -170,7 +172,8 @@ class WarcReader(datasource.DataSourceReader):
             entries, archives = store.get_file_info([path, path + _BOUNDARIES_SUFFIX]), [path]
         else:
             entries = store.get_file_info(fs.FileSelector(path, recursive=True))
-            archives = [entry.path for entry in entries if entry.is_file and entry.path.endswith((*_SUFFIXES.values(),))]
+            suffixes = tuple(_SUFFIXES.values())
+            archives = [entry.path for entry in entries if entry.is_file and entry.path.endswith(suffixes)]
         sizes = {entry.path: entry.size for entry in entries if entry.is_file}
         for file in sorted(archives):
             boundaries, start = [], 0

@@ -73,16 +73,14 @@ def test_a_large_archive_is_split_and_header_predicates_reach_the_scan(spark, tm
     dated = spark.range(0, 300, 1, 1).selectExpr("id", "concat(2000 + id, '-06-01T00:00:00Z') AS date")
     rows = dated.selectExpr(f"{headers} AS headers", "binary(string(id)) AS block")
     source.write_warc(rows, str(tmp_path), compression="none", boundaryBytes=1000)
-
-    def read():
-        return source.read_warc(spark, str(tmp_path), [*source.COLUMNS, "x_number"], maxPartitionBytes=10_000)
+    found = source.read_warc(spark, str(tmp_path), [*source.COLUMNS, "x_number"], maxPartitionBytes=10_000)
 
     condition = "record_type IN ('resource', 'x') AND x_number LIKE '1%' AND x_number <> '10' AND date < '2100-01-01'"
-    chosen = read().where(condition).select("payload")
+    chosen = found.where(condition).select("payload")
     same_rows(chosen, [(b"12",), (b"14",), (b"16",), (b"18",)])
     assert "Filter (" not in plan_of(chosen)
-    everything = read().selectExpr("count(*)", "count(DISTINCT offset)", "spark_partition_id()")
-    assert everything.first()[:2] == (300, 300) and read().rdd.getNumPartitions() >= 3
+    assert found.selectExpr("count(*)", "count(DISTINCT offset)").first() == (300, 300)
+    assert found.rdd.getNumPartitions() >= 3
 
 
 @pytest.mark.parametrize("packing", PACKINGS)
