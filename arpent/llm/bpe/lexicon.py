@@ -68,7 +68,8 @@ class Lexicon:
 
     def to_bytes(self) -> bytes:
         """Return an Arrow file of one row, with a list column for each array."""
-        arrays = pa.record_batch({name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in vars(self).items()})
+        columns = {name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in vars(self).items()}
+        arrays = pa.record_batch(columns)
         file = pa.BufferOutputStream()
         with pa.ipc.new_file(file, arrays.schema) as writer:
             writer.write_batch(arrays)

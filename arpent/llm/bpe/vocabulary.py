@@ -139,5 +139,6 @@ def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     extras = [spec.get("normalizer"), splitter.get("add_prefix_space"), *map(model.get, _UNSUPPORTED_OPTIONS)]
     extras += [token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")]
-    if (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True) or any(extras):
+    kind = model["type"], splitter.get("type"), splitter.get("use_regex", True)
+    if kind != ("BPE", "ByteLevel", True) or any(extras):
         raise ValueError("Only plain byte-level BPE is supported: no normalizer, prefix, suffix or dropout.")

@@ -122,7 +122,12 @@ def _pieces(cue: bytes) -> Iterator[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=_SHORTEST_MATCH, window_log=14, hash_log=14, chain_log=14, search_log=5
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=_SHORTEST_MATCH,
+        window_log=14,
+        hash_log=14,
+        chain_log=14,
+        search_log=5,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

@@ -142,7 +142,8 @@ def _build_graph(shard: pa.Table, plan: SearchPlan) -> pa.Table:
 
     holders = np.concatenate([numbers[: len(layer)] for layer in layers])
     links = np.vstack(layers)[np.argsort(holders, kind="stable")].ravel()
-    added = {"node": numbers, "family": family, "links": Ragged(links, offsets_of(np.bincount(holders)) * MAX_LINKS).to_lists()}
+    by_node = Ragged(links, offsets_of(np.bincount(holders)) * MAX_LINKS)
+    added = {"node": numbers, "family": family, "links": by_node.to_lists()}
     return pa.table(dict(zip(nodes.column_names, nodes.columns)) | added)
 
 
@@ -237,7 +238,8 @@ def _verified_links(low: _Shard, high: _Shard, family_pairs: np.ndarray, thresho
         members, theirs = low.members.row(family), high.members.take(partners).values
         step = max(_PRODUCTS_AT_ONCE // len(theirs), 1)
         for ours in np.split(members, range(step, len(members), step)):
-            linked = low.vectors[ours] @ high.vectors[theirs].T / np.outer(low.norms[ours], high.norms[theirs]) >= threshold
+            products = low.vectors[ours] @ high.vectors[theirs].T
+            linked = products / np.outer(low.norms[ours], high.norms[theirs]) >= threshold
             if low is high:
                 linked &= (low.family[theirs] != family) | (ours[:, None] < theirs)
             row, column = np.nonzero(linked)

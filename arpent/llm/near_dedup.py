@@ -110,7 +110,8 @@ def _links(members: DataFrame, summaries: DataFrame, texts: DataFrame, scheme: S
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal a bucket's probing members into its first blocks and the others into later ones, and pair the blocks."""
     probing, resting = F.col("n_probing"), F.col("n_resting")
-    n_blocks = (F.ceil(F.sum(F.col("load") * (F.col("probes") == side).cast("int")) / BLOCK_LOAD) for side in (True, False))
+    loads = (F.sum(F.when(F.col("probes") == side, F.col("load")).otherwise(0)) for side in (True, False))
+    n_blocks = (F.ceil(load / BLOCK_LOAD) for load in loads)
     shapes = members.groupBy("bucket").agg(*n_blocks, F.min("label") != F.max("label"))
     undecided = stage(shapes.toDF("bucket", "n_probing", "n_resting", "mixed").where("mixed"))
 

@@ -90,7 +90,10 @@ class SketchScheme:
         bands = samples[:, : n_bands * length].reshape(-1, n_bands, length).sum(axis=2)
         digests = pa.array([xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(texts))], pa.binary())
         return struct_of(
-            n_shingles=sets.lengths, digest=digests, bands=matrix_lists(bands.view(np.int64)), sketch=self._fold(samples)
+            n_shingles=sets.lengths,
+            digest=digests,
+            bands=matrix_lists(bands.view(np.int64)),
+            sketch=self._fold(samples),
         )
 
     def _bands_needed(self, length: int) -> int:
@@ -106,7 +109,8 @@ class SketchScheme:
         for part in portions(sets.lengths[filled], _SHINGLES_AT_ONCE):
             rows = filled[part]
             first = sets.offsets[rows[0]]
-            members, starts = sets.values[first : sets.offsets[rows[-1] + 1]].astype(np.uint32), sets.offsets[rows] - first
+            members = sets.values[first : sets.offsets[rows[-1] + 1]].astype(np.uint32)
+            starts = sets.offsets[rows] - first
             least[:, rows] = [np.minimum.reduceat(members * multiplier, starts) for multiplier in multipliers]
         return mix(np.ascontiguousarray(least.T) | (numbers << 32))
 

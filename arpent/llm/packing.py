@@ -39,7 +39,8 @@ class Limits:
 
     @property
     def capacity(self) -> tuple[int, int, int]:
-        return self.tokens, self.segments, self.tokens if self.loss_tokens is None else min(self.tokens, self.loss_tokens)
+        with_loss = self.tokens if self.loss_tokens is None else min(self.tokens, self.loss_tokens)
+        return self.tokens, self.segments, with_loss
 
 
 def cut_examples(

@@ -174,7 +174,8 @@ def fit_quality(
     for step in range(1, n_steps + 1):
         rows = random.integers(len(answers), size=_TEXTS_PER_STEP)
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / n_steps))
-        for weights, gradient, (mean, square) in zip(network, network.gradients(texts.take(rows), answers[rows]), moments):
+        gradients = network.gradients(texts.take(rows), answers[rows])
+        for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)

@@ -40,6 +40,7 @@ STRETCHES_PER_ROW = 2048
 
 _STRETCH = ["id", "source_id", "shift", "start", "end"]
 _STRETCH_SCHEMA = "id bigint, source_id bigint, shift bigint, start bigint, end bigint"
+_CUT_TYPE = "struct<text: binary, n_words: bigint, n_removed: bigint>"
 
 
 def find_repeats(
@@ -84,7 +85,7 @@ def remove_repeats(
     spans, cut = unused_name(docs, "spans"), unused_name(docs, "cut")
     repeats = find_repeats(docs, id_col, text_col, **options)
     by_document = stage(repeats.groupBy(id_col).agg(F.collect_list(F.struct("start", "end")).alias(spans)))
-    cut_spans = batch_function(docs.sparkSession, _cut_spans, "struct<text: binary, n_words: bigint, n_removed: bigint>")
+    cut_spans = batch_function(docs.sparkSession, _cut_spans, _CUT_TYPE)
     marked = sparse_join(docs, by_document, id_col, "left").withColumn(cut, cut_spans(text_or_empty(text_col), spans))
     text = F.when(F.col(text_col).isNotNull(), F.col(cut)["text"].cast("string"))
     counts = dict(zip(count_cols, (F.col(cut)["n_words"], F.col(cut)["n_removed"])))
@@ -170,7 +171,8 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     starts = words.starts[first[found]]
     lengths = words.ends[stop[found] - 1] - starts
     for part in portions(lengths, BATCH_BYTES):
-        yield wanted.take(found[part]).append_column("words", gather(words.data, starts[part], lengths[part]).to_binary())
+        excerpts = gather(words.data, starts[part], lengths[part])
+        yield wanted.take(found[part]).append_column("words", excerpts.to_binary())
 
 
 def _extend(batch: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:

@@ -60,12 +60,15 @@ def fit_toxicity(
     sample, answers = draw_sample(docs, known, id_col, text_col, bound)
     if not answers.any():
         return ToxicityModel(train_dictionaries([], []), 1, 0.0, -np.inf)
-    dictionaries = train_dictionaries(*(sample.filter(answers == kind).unique().cast("binary").to_pylist() for kind in (1, 0)))
+    toxic, ordinary = (sample.filter(answers == kind).unique().cast("binary").to_pylist() for kind in (1, 0))
+    dictionaries = train_dictionaries(toxic, ordinary)
 
-    texts, _ = BloomFilter.of_keys(known, F.col("id")).split(spread(identified_texts(docs, id_col, text_col)), F.col("id"))
+    is_labelled = BloomFilter.of_keys(known, F.col("id"))
+    texts, _ = is_labelled.split(spread(identified_texts(docs, id_col, text_col)), F.col("id"))
     levels = batch_function(docs.sparkSession, partial(_evidence_levels, dictionaries), "array<bigint>")
     measured = texts.select("id", levels("text").alias("levels")).join(known, "id")
-    histogram = measured.select("label", F.posexplode("levels").alias("tried", "level")).groupBy("tried", "level", "label")
+    trials = measured.select("label", F.posexplode("levels").alias("tried", "level"))
+    histogram = trials.groupBy("tried", "level", "label")
     tried, level, label, count = np.array(sorted(histogram.count().collect())).T
 
     fits = [_fit_curve(level / _LEVELS, label, count * (tried == place)) for place in range(len(_SAVINGS_TRIED))]
@@ -73,7 +76,9 @@ def fit_toxicity(
     return ToxicityModel(dictionaries, _SAVINGS_TRIED[best], *fits[best][1:])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is toxic. Null and empty texts score as any text without a flag."""
     score = batch_function(docs.sparkSession, model.probabilities, "double")
     return spread(docs).withColumn(score_col, score(text_or_empty(text_col)))

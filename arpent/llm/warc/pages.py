@@ -79,7 +79,8 @@ def index_archive(spark: SparkSession, path: str) -> DataFrame:
         found = read_warc(spark, path, ["record_type", "warc_page_id", *columns]).where(F.col("record_type") == kind)
         return found.select(F.col("warc_page_id").try_cast("bigint").alias("page_id"), "record_type", *columns)
 
-    measures = {"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": base32_sha1(F.col("payload"))}
+    payload = F.col("payload")
+    measures = {"payload_bytes": F.octet_length(payload).cast("bigint"), "payload_digest": base32_sha1(payload)}
     responses = stage(records("response", "record_id", "payload").withColumns(measures).drop("payload"))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *measures).distinct()
     revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")

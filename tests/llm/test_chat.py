@@ -58,4 +58,5 @@ def test_the_sample_log_is_rendered_without_python(spark, corpus):
         chats[conv_id] += (f"<|im_start|>{role}\n{text}<|im_end|>\n",)
     rendered = queries.formatted_chats(spark, corpus.folder)
     assert not any(name in plan_of(rendered) for name in ("Python", "Arrow", "Pandas"))
-    same_rows(rendered.select("conv_id", "text"), [(conv_id, "".join(turns)) for conv_id, turns in maximal(chats).items()])
+    expected = [(conv_id, "".join(turns)) for conv_id, turns in maximal(chats).items()]
+    same_rows(rendered.select("conv_id", "text"), expected)

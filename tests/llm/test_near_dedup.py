@@ -46,7 +46,8 @@ def test_dropping_treats_repeated_rows_alike_and_keeps_rows_without_an_id(spark)
 def test_odd_sketches_estimate_high_similarities(n_shared):
     scheme = SketchScheme(shingle_words=1)
     texts = [" ".join(f"{pair}-{word}" for word in range(size)) for pair in range(100) for size in (1000, n_shared)]
-    sketches = [int.from_bytes(sketch, "little") for sketch in scheme.summarize(pa.array(texts)).field("sketch").to_pylist()]
+    summaries = scheme.summarize(pa.array(texts)).to_pylist()
+    sketches = [int.from_bytes(summary["sketch"], "little") for summary in summaries]
     estimates = scheme.estimate(np.array([(a ^ b).bit_count() for a, b in zip(sketches[::2], sketches[1::2])]))
     assert estimates.mean() == pytest.approx(n_shared / 1000, abs=0.01)
     assert estimates.std() < 0.04 and estimates.min() > scheme.least_estimate() > 0.6

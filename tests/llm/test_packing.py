@@ -24,11 +24,13 @@ def tiled(pieces, key, position):
 
 def test_every_token_of_the_sample_corpus_is_packed_once_with_little_padding(spark, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in corpus.texts().items()}
+    texts = corpus.texts().items()
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in texts}
     pieces = queries.packed_documents(spark, corpus.folder).collect()
     for piece in pieces:
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(struct.pack(f"<{len(own)}I", *own)), len(ids[piece.doc_id]))
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
     assert tiled(pieces, "doc_id", "start") == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = tiled(pieces, "sequence_id", "offset").values()
     assert max(lengths) <= 2048 and sum(lengths) > 0.99 * 2048 * len(lengths)
