@@ -25,16 +25,17 @@ def drawable_tiles(
     columns, and its ``area`` and ``length`` before it was simplified to a pixel. It is ``labelled`` if the
     feature has a label which, on a line, fits; its ``label_point`` is then the same in every tile.
     """
-    repaired = quality.repair_invalid(spread(features).withColumn("_is_area", geometry.n_polygons(geom) > 0), geom)
+    kinds = {"_is_area": geometry.n_polygons(geom) > 0, "_is_point": F.col(geom)["gtype"] == "POINT"}
+    repaired = quality.repair_invalid(spread(features).withColumns(kinds), geom)
     regions = update_where(repaired, F.col("_is_area"), {geom: geometry.keep_dimension(geom, POLYGON)})
     sizes = {"_area": measures.area(geom), "_length": measures.length(geom)}
-    anchored = labels.label_points(regions.drop(quality.WAS_INVALID, "_is_area").withColumns(sizes), geom=geom)
+    anchored = labels.label_points(regions.drop(quality.WAS_INVALID).withColumns(sizes), geom=geom)
     prepared = materialize(anchored.drop("method"))
 
     is_line = F.col("_length") > 0
     visible_at = F.filter(F.lit(list(zooms)), lambda zoom: is_line | (F.col("_area") >= tiles.resolution(zoom) ** 2))
     extended = prepared.withColumn("_zooms", visible_at).where(F.size("_zooms") > 0)
-    points = prepared.where(F.col(geom)["gtype"] == "POINT")
+    points = prepared.where("_is_point")
     winners = labels.shown_at_zooms(points, zooms, priority, row_id, geom)
     places = points.join(winners.groupBy(row_id).agg(F.collect_list("zoom").alias("_zooms")), row_id)
 
@@ -47,4 +48,4 @@ def drawable_tiles(
         "length": measures.length(geom),
         "labelled": labelled,
     }
-    return parts.withColumns(drawn).drop("_zooms", *sizes)
+    return parts.withColumns(drawn).drop("_zooms", *kinds, *sizes)

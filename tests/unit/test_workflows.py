@@ -59,7 +59,7 @@ def test_publishing_selects_labels_and_replaces_only_its_own_zooms(spark, tmp_pa
     road = f"MULTILINESTRING (({width - 100} 9, {width - 50} 9.5, {width + 100} 9), (5 5, 5 5))"
     crossed = "POLYGON ((10 10, 40 40, 40 10, 10 40, 10 10))"
     shapes = layer(spark, "POINT (100 100)", "POINT (2000 100)", road, crossed, "LINESTRING (1 1, 1 1)", srid=3857)
-    columns = {"name": by_row("Town", "", "Rue", None, "x"), "population": by_row(9, 5, 0, 0, 0), "id": F.col("gid")}
+    columns = {"name": by_row("Town", "", "Rue", None, "x"), "population": by_row(9, 5, 0, 0, 99), "id": F.col("gid")}
     features = shapes.withColumns(columns)
 
     parts = basemap.publish_tiles(features, [10, 14], str(tmp_path))
