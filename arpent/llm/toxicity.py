@@ -1,10 +1,12 @@
 """Toxicity by compression distance.
 
 Every window of a text is compressed with a Zstandard dictionary for toxic text and with one for ordinary
-text. A window is *flagged* if the toxic dictionary saves enough bytes, and the share of flagged windows
-becomes a probability. The dictionaries are trained on a bounded sample. How many bytes are enough, and the
-curve from share to probability, are then calibrated on all labelled documents, of which only a histogram
-is collected. Scoring needs no shuffle.
+text. A window is *flagged* if the toxic dictionary saves enough bytes. The share of flagged windows in the
+text's worst passage becomes its probability, so pages of clean text do not hide a toxic one.
+
+The dictionaries are trained on a bounded sample. How many bytes are enough, and the curve from share to
+probability, are then calibrated on all labelled documents, of which only a histogram is collected. Scoring
+needs no shuffle.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.arrays import logistic, matrix_lists, text_bytes
+from arpent.llm.arrays import logistic, matrix_lists, owners, text_bytes
 from arpent.llm.bloom import BloomFilter
 from arpent.llm.dictionaries import DictionaryPair, train_dictionaries
 from arpent.llm.labelled import SampleBound, binary_labels, draw_sample
 from arpent.llm.tasks import batch_function, identified_texts, text_or_empty, unused_name
 from arpent.plans.stages import spread
 
+# A passage is any run of so many windows, some 5,000 bytes, or all of a shorter text.
+PASSAGE_WINDOWS = 96
+
 _SAVINGS_TRIED = (1, 2, 3, 4)
 _LEVELS = 1024
 _RIDGE = 1e-3
@@ -91,10 +96,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col
 
 
 def _evidence(dictionaries: DictionaryPair, texts: pa.Array, least_savings: tuple[int, ...]) -> np.ndarray:
-    """Return the root of each text's share of flagged windows, for each threshold. Very short texts count for less."""
+    """Return the root of the flagged share of each text's worst passage, for each threshold.
+
+    Two imagined clean windows make very short texts count for less.
+    """
     saved = dictionaries.savings(text_bytes(texts))
-    n_flagged = np.add.reduceat(saved.values[:, None] >= least_savings, saved.offsets[:-1], dtype=np.int64)
-    return np.sqrt(n_flagged / (saved.lengths[:, None] + 2))
+    flagged_before = np.pad(np.cumsum(saved.values[:, None] >= least_savings, axis=0), [(1, 0), (0, 0)])
+    passage_ends = np.minimum(np.arange(len(saved.values)) + PASSAGE_WINDOWS, saved.offsets[owners(saved.lengths) + 1])
+    worst = np.maximum.reduceat(flagged_before[passage_ends] - flagged_before[:-1], saved.offsets[:-1])
+    return np.sqrt(worst / (np.minimum(saved.lengths, PASSAGE_WINDOWS)[:, None] + 2))
 
 
 def _evidence_levels(dictionaries: DictionaryPair, texts: pa.Array) -> pa.Array:
