@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from arpent.llm import bloom, exact_dedup, queries
+from arpent.llm.__main__ import main
 from tests.llm.helpers import CLASHING, documents, same_rows
 
 ODD = [(1, "Abc"), (2, "aBC"), (3, "É x"), (4, "é X"), (5, "é x"), (6, None), (7, ""), (8, "twice"), (8, "twice")]
@@ -13,6 +14,11 @@ def test_the_sample_corpus_agrees_with_sql(spark, corpus):
     same_rows(queries.exact_copies(spark, corpus.folder), corpus.sql(queries.EXACT_COPIES_SQL))
 
 
+def test_the_command_line_stores_a_job_under_its_name(spark, corpus, tmp_path):
+    main(["exact_copies", "--data", corpus.folder, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/exact_copies").count() == len(corpus.texts())
+
+
 def test_only_ascii_case_is_ignored_and_null_is_empty(spark):
     verdicts = exact_dedup.find_copies(documents(spark, ODD + LONG))
     groups = [(1, 2, 2), (2, 2, 2), (3, 3, 1), (4, 5, 2), (5, 5, 2), (6, 7, 2), (7, 7, 2), (8, 8, 2), (8, 8, 2)]
