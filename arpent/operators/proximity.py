@@ -16,8 +16,8 @@ from arpent.plans.stages import stage_table
 
 TIE_TOLERANCE = 0.000001
 
-# A cell of the pyramid holds 2^2 by 2^2 finer ones, and the range spans at most so many of the finest.
-_LEVEL_BITS = 2
+# A cell of the pyramid holds 2^3 by 2^3 finer ones, and the range spans at most so many of the finest.
+_LEVEL_BITS = 3
 _CELLS_IN_RANGE = 512
 
 
@@ -37,8 +37,7 @@ def nearest_feature(
     located = positions(points, geom, F.struct("*").alias("row")).where(F.col("x").isNotNull())
     sample = geometry.first_vertex(geom).alias("sample")
     copies = packed_shapes(features, geom, F.col(feature_id).alias("feature"), sample)
-    distinct = copies.groupBy("shape", "box").agg(F.min("feature").alias("feature"), F.min("sample").alias("sample"))
-    shapes = grid.measure(stage_table(distinct))
+    shapes = grid.measure(stage_table(copies.groupBy("shape", "box", "sample").agg(F.min("feature").alias("feature"))))
     side = max(shapes.typical_cell(), max_distance / _CELLS_IN_RANGE)
 
     radius = min(side / 2, max_distance)
@@ -67,17 +66,19 @@ def _descend(spots: DataFrame, shapes: DataFrame, side: float, max_distance: flo
     """Pair each position with the few features that may be its nearest, using only boxes and sample vertices."""
     cell = F.struct(*(F.floor(F.col("sample")[axis] / side).alias(axis) for axis in "xy"))
     parent = F.struct(*(F.shiftright(F.col("cell")[axis], _LEVEL_BITS).alias(axis) for axis in "xy"))
+    westernmost = F.struct(F.min("sample.x").alias("x"), F.min_by("sample.y", "sample.x").alias("y"))
+    summary = boxes.enclosing("box").alias("box"), westernmost.alias("sample")
     levels = [shapes.withColumn("parent", cell)]
     while len(levels) == 1 or side < 2 * max_distance:
-        cells = levels[-1].groupBy(F.col("parent").alias("cell"))
-        summary = cells.agg(boxes.enclosing("box").alias("box"), F.min("sample").alias("sample"))
-        levels.append(summary.withColumn("parent", parent))
+        levels.append(levels[-1].groupBy(F.col("parent").alias("cell")).agg(*summary).withColumn("parent", parent))
         side *= 2**_LEVEL_BITS
 
+    to_sample = F.hypot(F.col("sample.x") - F.col("x"), F.col("sample.y") - F.col("y"))
+    tighter = F.least(_least_for_position(to_sample) + TIE_TOLERANCE, "bound")
+    within_bound = boxes.may_reach("box", boxes.spanning("x", "y", "x", "y"), F.col("bound"))
+
     def promising(pairs: DataFrame) -> DataFrame:
-        to_sample = F.hypot(F.col("sample.x") - F.col("x"), F.col("sample.y") - F.col("y"))
-        bounded = pairs.withColumn("bound", F.least(_least_for_position(to_sample) + TIE_TOLERANCE, "bound"))
-        return bounded.where(boxes.may_reach("box", boxes.spanning("x", "y", "x", "y"), F.col("bound")))
+        return pairs.where(within_bound).withColumn("bound", tighter).where(within_bound)
 
     top = grid.measure(levels.pop().withColumn("extent", F.col("box"))).widened(max_distance)
     in_range = grid.point_join(spots, top).select("l.x", "l.y", "cell", "sample", F.col("extent").alias("box"))
