@@ -57,6 +57,17 @@ def test_instruction_data_keeps_all_three_limits(spark):
     assert len(sequences) < 1.3 * sum(len(sequence.segment_lengths) for sequence in sequences) / 4
 
 
+def test_shards_packed_again_after_a_lost_executor_fit_the_others(spark, many_partitions):
+    pieces = spark.range(2000).selectExpr("id * 7 % 900 + 1 AS length", "0L AS n_loss")
+    placed = packing.pack(pieces, pieces_per_shard=200).rdd
+    whole, parts = placed.collect(), list(range(placed.getNumPartitions()))
+    before = spark.sparkContext.runJob(placed, iter, parts[::2])
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles.removeOutputsOnExecutor(spark.sparkContext.getConf().get("spark.executor.id"))
+    assert sorted(before + spark.sparkContext.runJob(placed, iter, parts[1::2])) == sorted(whole)
+    assert sorted(packing.pack(pieces.repartition(3), pieces_per_shard=200).collect()) == sorted(whole)
+
+
 def test_the_dot_product_pairs_long_prompts_with_long_answers():
     demands = np.array([[70] * 5 + [30] * 5, [1] * 10, [5] * 5 + [30] * 5])
     bins, _ = packing.place_by_dot_product(demands, np.array([100, 8, 35]))
