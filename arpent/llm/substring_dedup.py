@@ -139,6 +139,16 @@ def _fuse(matches: DataFrame) -> DataFrame:
     return runs.groupBy(*line, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
+def _anchor_hashes(hashes: np.ndarray, anchor_words: int) -> np.ndarray:
+    """Hash each possible anchor. One that ends with the word it starts with sorts last, and so is seldom picked.
+
+    Runs of a single word recur all over a corpus, but rarely grow into a match.
+    """
+    sequences = sequence_hashes(hashes, anchor_words)
+    is_monotonous = hashes[: len(sequences)] == hashes[anchor_words - 1 :]
+    return (sequences >> 1) | (is_monotonous.astype(np.uint64) << 63)
+
+
 def _winnow(sequences: np.ndarray, span: int) -> np.ndarray:
     """Return the position of the least hash, the leftmost of equals, in every run of ``span`` hashes."""
     least = (sequences >> 32 << 32) | np.arange(len(sequences), dtype=np.uint64)
@@ -151,7 +161,7 @@ def _winnow(sequences: np.ndarray, span: int) -> np.ndarray:
 
 def _anchors(batch: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     words = split_words(text_bytes(batch["text"]))
-    sequences = sequence_hashes(words.hashes(), anchor_words)
+    sequences = _anchor_hashes(words.hashes(), anchor_words)
     picked = _winnow(sequences, window - anchor_words + 1)[words.window_starts(window)]
     at = picked[np.diff(picked, prepend=-1) != 0]
     row = np.searchsorted(words.offsets, at, "right") - 1
@@ -184,10 +194,10 @@ def _extend(batch: pa.RecordBatch, window: int, anchor_words: int) -> Iterator[p
     theirs = ~ours
     theirs[ranges(own.offsets[:-1] + n_ahead, n_facing)] = source.hashes()[ranges(source.offsets[:-1], n_facing)]
 
-    anchors = sequence_hashes(ours, anchor_words)
+    anchors = _anchor_hashes(ours, anchor_words)
     windows = own.window_starts(window)
     seeds = _winnow(anchors, window - anchor_words + 1)[windows]
-    shared = anchors[seeds] == sequence_hashes(theirs, anchor_words)[seeds]
+    shared = anchors[seeds] == _anchor_hashes(theirs, anchor_words)[seeds]
     windows, seeds = windows[shared], seeds[shared]
 
     row = owners(own.counts)[seeds]
