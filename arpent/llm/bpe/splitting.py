@@ -20,8 +20,9 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 
 # What may follow the apostrophe of a contraction.
 _ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-# Unicode has no letter, number or space beyond its first four planes.
-_CLASSIFIED = (range(0xD800), range(0xE000, 0x40000))
+# Unicode has no letter, number or space beyond its first four planes. Those are taken in blocks,
+# without the surrogates.
+_CLASSIFIED = [range(first, first + 0x800) for first in range(0, 0x40000, 0x800) if first != 0xD800]
 
 
 @functools.cache

@@ -62,11 +62,11 @@ def fit_toxicity(
     Without a toxic example nothing is learned, and every text scores 0.
     """
     known = binary_labels(labels, id_col, label_col)
-    sample, answers = draw_sample(docs, known, id_col, text_col, bound)
-    if not answers.any():
+    dictionaries = _train(*draw_sample(docs, known, id_col, text_col, bound))
+    # Arrow would hold on to the room that the sample and its copies took.
+    pa.default_memory_pool().release_unused()
+    if dictionaries is None:
         return ToxicityModel(train_dictionaries([], []), 1, 0.0, -np.inf)
-    toxic, ordinary = (sample.filter(answers == kind).unique().cast("binary").to_pylist() for kind in (1, 0))
-    dictionaries = train_dictionaries(toxic, ordinary)
 
     is_labelled = BloomFilter.of_keys(known, F.col("id"))
     texts, _ = is_labelled.split(spread(identified_texts(docs, id_col, text_col)), F.col("id"))
@@ -95,6 +95,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col
     return score_toxicity(docs, model, text_col, score).where(F.col(score) < threshold).drop(score)
 
 
+def _train(sample: pa.Array, answers: np.ndarray) -> DictionaryPair | None:
+    toxic, ordinary = (sample.filter(answers == kind).unique().cast("binary").to_pylist() for kind in (1, 0))
+    return train_dictionaries(toxic, ordinary) if toxic else None
+
+
 def _evidence(dictionaries: DictionaryPair, texts: pa.Array, least_savings: tuple[int, ...]) -> np.ndarray:
     """Return the root of the flagged share of each text's worst passage, for each threshold.
 
