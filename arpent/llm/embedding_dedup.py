@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import is_finite, is_true
@@ -26,6 +26,7 @@ from arpent.llm.arrays import Ragged, list_values, offsets_of
 from arpent.llm.hnsw import MAX_LINKS, build, layer_sizes, search
 from arpent.llm.tasks import stage
 from arpent.plans.components import connected_components, least_connected, with_component
+from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import sql_settings
 
 _N_PROBES = 256
@@ -77,11 +78,9 @@ def find_near_vectors(
     zero, or has a null or non-finite value, links with nothing, and vectors of different lengths never link.
     A repeated row is one more copy of its vector. A row without an id takes no part and gets no verdict.
     """
-    vector = F.col(vector_col).cast("array<double>")
-    usable = is_true(F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0))
-    points = rows.select(F.col(id_col).cast("bigint").alias("id"), F.when(usable, vector).alias("vector"))
-    points = points.where(F.col("id").isNotNull())
-    valid = points.where(F.col("vector").isNotNull())
+    vector = F.col(vector_col).cast("array<double>").alias("vector")
+    points = rows.select(F.col(id_col).cast("bigint").alias("id"), vector).where(F.col("id").isNotNull())
+    valid, unusable = (points.where(_is_usable(F.col("vector")) == side) for side in (True, False))
     distinct = stage(valid.groupBy("vector").agg(F.min("id").alias("twin"), F.count("*").alias("n_copies")))
 
     found = stage(_search_all(_build_graphs(distinct, plan), plan))
@@ -89,16 +88,23 @@ def find_near_vectors(
     components = connected_components(links.selectExpr("id AS a", "leader AS b", "id AS near"))
     degrees = stage(links.groupBy(F.col("id").alias("twin")).agg(F.sum("n_links").alias("n_near")))
 
-    twinned = valid.join(distinct, "vector").drop("vector").join(degrees, "twin", "left")
+    twinned = lookup_join(valid, distinct, ["vector"]).drop("vector").join(degrees, "twin", "left")
     n_links = (F.coalesce("n_near", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")
     linked = with_component(twinned, "twin", components, "component_id").select("id", n_links, "component_id")
-    verdicts = linked.union(points.where(F.col("vector").isNull()).select("id", F.lit(0), "id"))
+    verdicts = linked.union(unusable.select("id", F.lit(0), "id"))
     return VectorClasses(
         verdicts.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_col),
         found.where(F.col("id").isNull()).select(*_AUDIT_COLUMNS),
     )
 
 
+def _is_usable(vector: Column) -> Column:
+    least, greatest = F.array_min(vector), F.array_max(vector)
+    # Searching an array for a value that it lacks gives null if it has a null.
+    is_complete = ~F.array_contains(vector, float("inf"))
+    return is_true(is_complete & is_finite(least) & is_finite(greatest) & ((least != 0) | (greatest != 0)))
+
+
 def _build_graphs(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
     nodes = distinct.select(F.size("vector").alias("dim"), F.col("twin").alias("id"), "n_copies", "vector")
     n_shards = F.greatest(F.ceil(F.sum("dim") / plan.shard_values), F.lit(plan.min_shards))

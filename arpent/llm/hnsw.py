@@ -20,6 +20,8 @@ _LAYER_RATIO = 16
 _BUILD_BEAM = 40
 _LARGEST_WAVE = 512
 _VISITED_BYTES = 2**25
+_CACHED_VALUES = 2**16
+_SCORE_STEPS = 2.0**28
 
 
 def layer_sizes(n_nodes: int) -> list[int]:
@@ -60,33 +62,35 @@ def search(
 
 
 def _similarities(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+    """Compare each query with its row of nodes, gathering only as many vectors at a time as stay in the cache."""
+    step = max(_CACHED_VALUES // (nodes.shape[1] * vectors.shape[1]), 1)
+    lots = (slice(first, first + step) for first in range(0, len(nodes), step))
+    return np.concatenate([vectors.take(nodes[lot], axis=0) @ queries[lot, :, None] for lot in lots])[:, :, 0]
 
 
 def _search_layer(
     vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each query's best unexpanded node until its beam has none. Unused places have similarity -inf."""
-    nodes = np.repeat(entries, beam, axis=1)
-    scores = np.full(nodes.shape, -np.inf, np.float32)
-    scores[:, :1] = _similarities(vectors, entries, queries)
-    unexpanded, active = scores.copy(), np.arange(len(queries))
-    visited = np.zeros(len(queries) * len(links), bool)
-    visited[active * len(links) + entries[:, 0]] = True
+    """Expand each query's best unexpanded node until its beam has none. Unused places have similarity -inf.
+
+    A place in a beam is one number, so that a plain sort merges new finds: the similarity in the upper half,
+    then the node, and a last bit that is set until the node has been expanded.
+    """
+    places, visited = np.zeros((len(queries), beam), np.int64), np.zeros(len(queries) * len(links), bool)
+    active, near = np.arange(len(queries)), entries
     while len(active):
-        best = unexpanded[active].argmax(axis=1)
-        unexpanded[active, best] = -np.inf
-        near = links[nodes[active, best]]
         marks = near + (active * len(links))[:, None]
-        found = np.where(visited[marks], -np.inf, _similarities(vectors, near, queries[active]))
+        found = ((_similarities(vectors, near, queries[active]) + 2) * _SCORE_STEPS).astype(np.int64) << 32
+        found = (found | (2 * near + 1)) * ~visited.take(marks)
         visited[marks] = True
-
-        kept = np.argpartition(np.hstack([scores[active], found]), MAX_LINKS, axis=1)[:, MAX_LINKS:]
-        kept += (np.arange(len(active)) * (beam + MAX_LINKS))[:, None]
-        for table, added in ((nodes, near), (scores, found), (unexpanded, found)):
-            table[active] = np.hstack([table[active], added]).take(kept)
-        active = active[unexpanded[active].max(axis=1) > -np.inf]
-    return nodes, scores
+        merged = np.sort(np.hstack([places[active], found]), axis=1)[:, -beam:]
+        best = np.arange(len(active)), (merged * (merged & 1)).argmax(axis=1)
+        chosen = merged[best]
+        merged[best] &= ~1
+        places[active] = merged
+        going = (chosen & 1) == 1
+        active, near = active[going], links[(chosen[going] & 0xFFFFFFFF) >> 1]
+    return (places & 0xFFFFFFFF) >> 1, np.where(places > 0, (places >> 32) / _SCORE_STEPS - 2, -np.inf)
 
 
 def _insert(vectors: np.ndarray, layers: Sequence[np.ndarray], wave: np.ndarray) -> None:
