@@ -30,6 +30,9 @@ SPARSE_CELL = 32
 
 _MAX_SUBDIVISIONS = 24
 _CELLS_PER_NEIGHBOURHOOD = 128
+# Linked points lie at most two cells apart, and their cells meet in blocks of four by four.
+_REACH_IN_CELLS = 2
+_BLOCK_BITS = 2
 _CIRCLE_CHORDS = 32
 
 
@@ -156,9 +159,12 @@ class _Binning:
 
 def _cell_links(binning: _Binning, features: DataFrame, cells: DataFrame) -> DataFrame:
     """Return the links between cells, each cell named by its least id."""
-    side = grid.measure(cells.withColumn("box", boxes.widen("extent", binning.distance / 2)))
-    near = neighbourhood("l.extent.xmin", "l.extent.ymin", side.typical_cell() * _CELLS_PER_NEIGHBOURHOOD)
-    neighbours = grid.box_join(side, side, F.col("l.id") < F.col("r.id"))
+    if binning.only_points:
+        neighbours, usual_size = _nearby_point_cells(cells), 2 * binning.distance
+    else:
+        side = grid.measure(cells.withColumn("box", boxes.widen("extent", binning.distance / 2)))
+        neighbours, usual_size = grid.box_join(side, side, F.col("l.id") < F.col("r.id")), side.typical_cell()
+    near = neighbourhood("l.extent.xmin", "l.extent.ymin", usual_size * _CELLS_PER_NEIGHBOURHOOD)
     pairs = stage_table(binning.verdicts(neighbours, F.col("l.id").alias("a"), F.col("r.id").alias("b"), near))
 
     links = []
@@ -176,6 +182,23 @@ def _cell_links(binning: _Binning, features: DataFrame, cells: DataFrame) -> Dat
     return union_all(links)
 
 
+def _nearby_point_cells(cells: DataFrame) -> DataFrame:
+    """Pair each cell ``l`` with the later cells ``r`` of the blocks that it can reach.
+
+    A block has 16 cells however crowded they are, so this join needs neither a census nor salts.
+    """
+
+    def block(index: str, step: int = 0) -> Column:
+        return F.shiftright(F.col("cell")[index] + step, _BLOCK_BITS)
+
+    columns = F.sequence(block("column"), block("column", _REACH_IN_CELLS))
+    rows = F.sequence(block("row", -_REACH_IN_CELLS), block("row", _REACH_IN_CELLS))
+    copies = cells.withColumn("column", F.explode(columns)).withColumn("row", F.explode(rows))
+    reaching = copies.withColumn("block", F.xxhash64("column", "row")).alias("l")
+    at_home = cells.withColumn("block", F.xxhash64(block("column"), block("row"))).alias("r")
+    return reaching.join(at_home, (F.col("l.block") == F.col("r.block")) & (F.col("l.cell") < F.col("r.cell")))
+
+
 def _compare_features(binning: _Binning, pairs: DataFrame, features: DataFrame) -> DataFrame:
     """Return the pairs of cells that hold linked features. One cell of each pair is sparse."""
     involved = pairs.select(F.explode(F.array(F.xxhash64("cell_a"), F.xxhash64("cell_b"))).alias("key"))

@@ -38,6 +38,19 @@ def test_clusters_of_mixed_shapes_match_trying_every_pair(spark, many_partitions
     assert_same_rows(clusters.cluster_within(shapes, "gid", 4.5).drop("geom").collect(), expected_labels(drawn, links))
 
 
+def test_points_link_in_every_direction_wherever_they_lie_in_a_block(spark, many_partitions):
+    """Couples lie far from one another on both sides of the axes, in turn just within and just out of reach."""
+    draw, spots, links = random.Random(23), [], []
+    for number, corner in enumerate(itertools.product(range(-1500, 1500, 100), repeat=2)):
+        x, y = (edge + draw.uniform(0, 50) for edge in corner)
+        gap, angle = 10.001 if number % 2 else 9.999, draw.uniform(0, math.tau)
+        spots += [(x, y), (x + gap * math.cos(angle), y + gap * math.sin(angle))]
+        if gap < 10:
+            links.append((len(spots) - 1, len(spots)))
+    clustered = clusters.cluster_within(layer(spark, *(f"POINT ({x} {y})" for x, y in spots)), "gid", 10)
+    assert_same_rows(clustered.drop("geom").collect(), expected_labels(range(1, len(spots) + 1), links))
+
+
 def test_crowded_cells_are_subdivided_until_their_link_is_decided(spark):
     """Two dense slanting rows lie just out of reach; a second such couple has a single point that links them."""
     draw = random.Random(19)
