@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from arpent import folders
 from arpent.errors import ConstraintViolation
-from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import materialize
 
 # By default a file stream ignores a file that is dated a week before the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
+# The places of the headers, one number for each file, are sent to all executors up to so many files.
+MAX_BROADCAST_HEADERS = 1_000_000
+
 _LINE = "content string"
 _ESCAPES = {"_": "%5F", ".": "%2E", "%": "%25"}
 
@@ -49,11 +51,16 @@ def stream_lines(spark: SparkSession, inbox: str, extension: str, files_per_batc
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of every file from lines that have not been shuffled since they were read."""
-    in_first_split = F.when(F.col("split_start") == 0, F.col("_order"))
+    """Drop the first line of every file from lines that have not been shuffled since they were read.
+
+    The result is stored, and can be read several times. Up to a million files, no line is shuffled.
+    """
     placed = materialize(lines.withColumn("_order", F.monotonically_increasing_id()))
-    headers = placed.groupBy("file_path").agg(F.min(in_first_split).alias("_order"))
-    return lookup_join(placed, headers.select("_order"), ["_order"], "left_anti").drop("_order")
+    beginnings = placed.where(F.col("split_start") == 0).groupBy("file_path")
+    headers = materialize(beginnings.agg(F.min("_order").alias("_order")).drop("file_path"))
+    if headers.count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
+    return placed.join(headers, "_order", "left_anti").drop("_order")
 
 
 def _file_choice(spark: SparkSession, inbox: str, extension: str) -> dict[str, str]:

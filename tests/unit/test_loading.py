@@ -11,7 +11,7 @@ from arpent.errors import ConstraintViolation
 from arpent.jobs import complaints
 from arpent.jobs.reports import describe
 from arpent.sources import catalog, csv, geojson, inbox, layers
-from tests.helpers import assert_same_rows, deliver, feature, layer, table, texts, values
+from tests.helpers import assert_same_rows, deliver, feature, final_plan, layer, table, texts, values
 
 HEADER = "name,complaint,descript,boro,lat,lon"
 POINT = feature("Point", [3, 46.5])
@@ -153,6 +153,19 @@ def test_a_file_with_one_bad_line_is_refused_whole(spark, tmp_path, configure):
     assert values(refused, "reason", by="file_name") == ["expected 6 fields", "lat is not a double"]
 
 
+@pytest.mark.parametrize("most_files, is_shuffled", [(2, False), (1, True)])
+def test_lines_are_shuffled_to_lose_their_headers_only_if_there_are_very_many_files(
+    spark, tmp_path, configure, monkeypatch, many_partitions, most_files, is_shuffled
+):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    monkeypatch.setattr(inbox, "MAX_BROADCAST_HEADERS", most_files)
+    deliver(tmp_path, "monday/a.csv", "header", "first", "header", "second", "third")
+    deliver(tmp_path, "monday/b.csv", "header")
+    rest = inbox.without_headers(inbox.read_lines(spark, str(tmp_path), "csv")).select("content")
+    assert sorted(line.content for line in rest.collect()) == ["first", "header", "second", "third"]
+    assert ("hashpartitioning" in final_plan(rest)) == is_shuffled
+
+
 def test_listed_columns_are_filled_by_position(spark, tmp_path):
     deliver(tmp_path, "d1/a.csv", "7;x")
     columns = StructType.fromDDL("name string, unused double, n int")
