@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 from arpent.llm.arrays import Ragged, offsets_of, owners, ranges
@@ -23,6 +24,8 @@ WINDOW_BYTES = 62
 LONGEST_CUE = 13
 MAX_CUES = 2048
 
+_WORD_COUNTS = pa.schema({"word": pa.binary(), "n_texts": pa.int64()})
+_WORDS_AT_ONCE = 2**14
 _STRIDE = WINDOW_BYTES - LONGEST_CUE + 1
 _SHORTEST_MATCH = 4
 # Zeros after each window let matches reach its end, and keep it from being stored uncompressed.
@@ -63,14 +66,22 @@ class DictionaryPair(NamedTuple):
         return Ragged(np.concatenate(saved), offsets_of(n_windows))
 
 
-def train_dictionaries(toxic_texts: Sequence[bytes], ordinary_texts: Sequence[bytes]) -> DictionaryPair:
-    ordinary_words = Counter()
-    for text in ordinary_texts:
-        ordinary_words.update(set(text.translate(_FOLDED).split()))
-    cues = _choose_cues([set(text.translate(_FOLDED).split()) for text in toxic_texts], ordinary_words)
+def count_words(texts: Iterable[bytes]) -> pa.Table:
+    """Return each folded ``word`` and the ``n_texts`` that hold it. The counts of several lots of texts add up."""
+    counts = Counter()
+    for text in texts:
+        counts.update(_words(text))
+    return pa.table([list(counts), list(counts.values())], schema=_WORD_COUNTS)
+
+
+def train_dictionaries(toxic_texts: Sequence[bytes], ordinary_words: pa.Table) -> DictionaryPair:
+    """Train both dictionaries. Of ordinary text only ``count_words`` is needed, in any order."""
+    cues = _choose_cues(toxic_texts, ordinary_words)
 
     pieces = {piece for cue in cues for piece in _pieces(cue)} - set(cues)
-    vocabulary = b" %b " % b" ".join(ordinary_words)
+    vocabulary = bytearray(b" ")
+    for word, _ in _counted(ordinary_words):
+        vocabulary += word + b" "
     innocent = {piece for piece in pieces if piece in vocabulary}
     longest = innocent - {inner for piece in innocent for inner in _pieces(piece)}
     # The shared part comes last, where it lies at the same distance from a window in both dictionaries.
@@ -78,13 +89,23 @@ def train_dictionaries(toxic_texts: Sequence[bytes], ordinary_texts: Sequence[by
     return DictionaryPair(b"\n".join([b"\n" * 8, *cues, ordinary]), ordinary)
 
 
-def _choose_cues(examples: Sequence[set[bytes]], ordinary_words: Counter) -> list[bytes]:
+def _words(text: bytes) -> set[bytes]:
+    return set(text.translate(_FOLDED).split())
+
+
+def _counted(words: pa.Table) -> Iterator[tuple[bytes, int]]:
+    """Yield words and their counts a few at a time, since Python objects take ten times the room."""
+    for batch in words.to_batches(_WORDS_AT_ONCE):
+        yield from zip(batch["word"].to_numpy(zero_copy_only=False), batch["n_texts"].to_numpy().tolist())
+
+
+def _choose_cues(examples: Sequence[bytes], ordinary_words: pa.Table) -> list[bytes]:
     """Cover the toxic examples greedily. The discount keeps a text with many copies from filling the dictionary."""
     holders, n_ordinary = defaultdict(list), Counter()
-    for example, words in enumerate(examples):
-        for stem in (stem for word in words for stem in _stems(word)):
+    for example, text in enumerate(examples):
+        for stem in (stem for word in _words(text) for stem in _stems(word)):
             holders[stem].append(example)
-    for word, count in ordinary_words.items():
+    for word, count in _counted(ordinary_words):
         for stem in _stems(word):
             if stem not in holders:
                 break

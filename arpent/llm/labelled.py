@@ -33,10 +33,8 @@ def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return stage(known.groupBy("id").agg(F.max("label").alias("label")))
 
 
-def draw_sample(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
-    """Return the texts and labels of those documents of ``binary_labels`` whose ids hash lowest.
+def draw_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, bound: SampleBound) -> DataFrame:
+    """Return ``id``, ``text`` and ``label`` of those documents of ``binary_labels`` whose ids hash lowest.
 
     The draw does not depend on partitioning. A text that alone would take a quarter of the bytes is not drawn.
     """
@@ -48,6 +46,10 @@ def draw_sample(
 
     sizes = sorted(candidates.select(lot, size).collect())
     n_fitting = sum(total <= bound.text_bytes for total in itertools.accumulate(row.size for row in sizes))
-    fitting = candidates.where(lot < sizes[n_fitting].lot) if n_fitting < len(sizes) else candidates
-    sample = fitting.toArrow().sort_by("id")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return candidates.where(lot < sizes[n_fitting].lot) if n_fitting < len(sizes) else candidates
+
+
+def collect_sample(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Fetch the texts and labels of rows of ``draw_sample``, in the order of their ids."""
+    rows = sample.toArrow().sort_by("id")
+    return rows["text"].combine_chunks(), rows["label"].to_numpy()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arpent.llm.arrays import Ragged, logistic, offsets_of, owners, ranges, text_bytes
-from arpent.llm.labelled import SampleBound, binary_labels, draw_sample
+from arpent.llm.labelled import SampleBound, binary_labels, collect_sample, draw_sample
 from arpent.llm.tasks import batch_function, text_or_empty
 from arpent.plans.stages import spread
 
@@ -163,7 +163,8 @@ def fit_quality(
     Null labels and those of absent documents are ignored. Without examples of both kinds nothing is learned,
     and every text gets the smoothed share of good ones, which is one half if there are no examples at all.
     """
-    sample, answers = draw_sample(docs, binary_labels(labels, id_col, label_col), id_col, text_col, bound)
+    known = binary_labels(labels, id_col, label_col)
+    sample, answers = collect_sample(draw_sample(docs, known, id_col, text_col, bound))
     random = np.random.default_rng(seed)
     network = ByteConvNet.untrained((answers.sum() + 1) / (len(answers) + 2), random)
     if len(set(answers)) < 2:

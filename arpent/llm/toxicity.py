@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from arpent.llm.arrays import logistic, matrix_lists, owners, text_bytes
 from arpent.llm.bloom import BloomFilter
-from arpent.llm.dictionaries import DictionaryPair, train_dictionaries
-from arpent.llm.labelled import SampleBound, binary_labels, draw_sample
-from arpent.llm.tasks import batch_function, identified_texts, text_or_empty, unused_name
+from arpent.llm.dictionaries import DictionaryPair, count_words, train_dictionaries
+from arpent.llm.labelled import SampleBound, binary_labels, collect_sample, draw_sample
+from arpent.llm.tasks import batch_function, identified_texts, map_batches, text_or_empty, unused_name
 from arpent.plans.stages import spread
 
 # A passage is any run of so many windows, some 5,000 bytes, or all of a shorter text.
@@ -62,11 +62,9 @@ def fit_toxicity(
     Without a toxic example nothing is learned, and every text scores 0.
     """
     known = binary_labels(labels, id_col, label_col)
-    dictionaries = _train(*draw_sample(docs, known, id_col, text_col, bound))
-    # Arrow would hold on to the room that the sample and its copies took.
-    pa.default_memory_pool().release_unused()
+    dictionaries = _train(draw_sample(docs, known, id_col, text_col, bound))
     if dictionaries is None:
-        return ToxicityModel(train_dictionaries([], []), 1, 0.0, -np.inf)
+        return ToxicityModel(train_dictionaries([], count_words([])), 1, 0.0, -np.inf)
 
     is_labelled = BloomFilter.of_keys(known, F.col("id"))
     texts, _ = is_labelled.split(spread(identified_texts(docs, id_col, text_col)), F.col("id"))
@@ -95,9 +93,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col
     return score_toxicity(docs, model, text_col, score).where(F.col(score) < threshold).drop(score)
 
 
-def _train(sample: pa.Array, answers: np.ndarray) -> DictionaryPair | None:
-    toxic, ordinary = (sample.filter(answers == kind).unique().cast("binary").to_pylist() for kind in (1, 0))
-    return train_dictionaries(toxic, ordinary) if toxic else None
+def _train(sample: DataFrame) -> DictionaryPair | None:
+    """Train on each distinct text once. The ordinary ones, nearly all, stay in the tasks that count their words."""
+    distinct = sample.groupBy("label", "text").agg(F.min("id").alias("id"))
+    toxic, _ = collect_sample(distinct.where(F.col("label") == 1))
+    if not len(toxic):
+        return None
+    counted = map_batches(distinct.where(F.col("label") == 0), _count_batch, "word binary, n_texts bigint")
+    ordinary_words = counted.groupBy("word").agg(F.sum("n_texts").alias("n_texts")).toArrow()
+    return train_dictionaries(toxic.cast("binary").to_pylist(), ordinary_words)
+
+
+def _count_batch(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return count_words(batch["text"].cast("binary").to_pylist()).to_batches()
 
 
 def _evidence(dictionaries: DictionaryPair, texts: pa.Array, least_savings: tuple[int, ...]) -> np.ndarray:
