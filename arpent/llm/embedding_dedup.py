@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import is_finite, is_true
 from arpent.llm.arrays import Ragged, list_values, offsets_of
+from arpent.llm.bloom import sparse_join
 from arpent.llm.hnsw import MAX_LINKS, build, layer_sizes, search
 from arpent.llm.tasks import stage
 from arpent.plans.components import connected_components, least_connected, with_component
-from arpent.plans.lookups import lookup_join
 from arpent.plans.stages import sql_settings
 
 _N_PROBES = 256
@@ -36,8 +36,7 @@ _PRODUCTS_AT_ONCE = 2**20
 # Graphs work in single precision, so their hits are taken with this allowance and then verified.
 _ALLOWANCE = 1e-4
 
-_NODE_SCHEMA = "dim int, shard bigint, n_shards bigint, id bigint, n_copies bigint, vector array<double>"
-_GRAPH_SCHEMA = f"{_NODE_SCHEMA}, node bigint, family bigint, links array<int>"
+_GRAPH_COLUMNS = "node bigint, family bigint, links array<int>"
 _LINK_COLUMNS = ["id", "n_links", "leader"]
 _AUDIT_COLUMNS = ["dim", "query_shard", "shard", "beam", "n_expected", "n_found"]
 
@@ -78,7 +77,9 @@ def find_near_vectors(
     zero, or has a null or non-finite value, links with nothing, and vectors of different lengths never link.
     A repeated row is one more copy of its vector. A row without an id takes no part and gets no verdict.
     """
-    vector = F.col(vector_col).cast("array<double>").alias("vector")
+    # Single precision travels as it is, at half the bytes. Tasks widen it, which is exact.
+    ((_, given_type),) = rows.select(vector_col).dtypes
+    vector = F.col(vector_col).cast(given_type if given_type == "array<float>" else "array<double>").alias("vector")
     points = rows.select(F.col(id_col).cast("bigint").alias("id"), vector).where(F.col("id").isNotNull())
     valid, unusable = (points.where(_is_usable(F.col("vector")) == side) for side in (True, False))
     distinct = stage(valid.groupBy("vector").agg(F.min("id").alias("twin"), F.count("*").alias("n_copies")))
@@ -88,8 +89,9 @@ def find_near_vectors(
     components = connected_components(links.selectExpr("id AS a", "leader AS b", "id AS near"))
     degrees = stage(links.groupBy(F.col("id").alias("twin")).agg(F.sum("n_links").alias("n_near")))
 
-    twinned = lookup_join(valid, distinct, ["vector"]).drop("vector").join(degrees, "twin", "left")
-    n_links = (F.coalesce("n_near", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")
+    copies = sparse_join(valid, distinct.where(F.col("n_copies") > 1), "vector", "left")
+    twinned = copies.select("id", F.coalesce("twin", "id").alias("twin"), "n_copies").join(degrees, "twin", "left")
+    n_links = (F.zeroifnull("n_near") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links")
     linked = with_component(twinned, "twin", components, "component_id").select("id", n_links, "component_id")
     verdicts = linked.union(unusable.select("id", F.lit(0), "id"))
     return VectorClasses(
@@ -112,7 +114,8 @@ def _build_graphs(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
     shard_counts = F.broadcast(nodes.groupBy("dim").agg(n_shards.alias("n_shards")))
     sharded = nodes.join(shard_counts, "dim").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_shards")))
     shards = _in_separate_tasks(sharded, "dim", "shard").groupBy("dim", "shard")
-    return stage(shards.applyInArrow(lambda shard: _build_graph(shard, plan), _GRAPH_SCHEMA))
+    schema = f"{sharded.schema.toNullable().toDDL()}, {_GRAPH_COLUMNS}"
+    return stage(shards.applyInArrow(lambda shard: _build_graph(shard, plan), schema))
 
 
 def _search_all(graphs: DataFrame, plan: SearchPlan) -> DataFrame:
@@ -130,7 +133,7 @@ def _in_separate_tasks(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _scaled_vectors(nodes: pa.Table) -> np.ndarray:
     """Return the vectors scaled by powers of two, which is exact, so that their products cannot overflow."""
-    vectors = list_values(nodes["vector"].combine_chunks()).values.reshape(len(nodes), -1)
+    vectors = list_values(nodes["vector"].combine_chunks()).values.astype(np.float64).reshape(len(nodes), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 

@@ -51,6 +51,16 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_counts(spark):
     same_rows(verdicts.drop("kept"), [(vec_id, 0, vec_id) for vec_id in range(len(odd))] + expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark, many_partitions):
+    # The partners lie closer to the threshold than single precision can tell, on both sides of it.
+    angles = np.arccos(0.95) + np.linspace(-3e-7, 3e-7, 21)
+    vectors = np.vstack([[1.0, 0.0], [1.0, -0.0], np.column_stack([np.cos(angles), np.sin(angles)])]).astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>")
+    expected = by_all_pairs(range(len(vectors)), vectors.astype(np.float64))
+    assert 5 < expected[0][1] < 18
+    same_rows(find_near_vectors(rows).verdicts, expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_vectors(table(spark, [])).verdicts.collect() == []
 
