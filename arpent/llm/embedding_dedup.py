@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import is_finite, is_true
@@ -113,22 +113,28 @@ def _build_graphs(distinct: DataFrame, plan: SearchPlan) -> DataFrame:
     # One row for each length of vector.
     shard_counts = F.broadcast(nodes.groupBy("dim").agg(n_shards.alias("n_shards")))
     sharded = nodes.join(shard_counts, "dim").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_shards")))
-    shards = _in_separate_tasks(sharded, "dim", "shard").groupBy("dim", "shard")
+    shards = _in_separate_tasks(sharded, F.col("shard"), "dim", "shard")
     schema = f"{sharded.schema.toNullable().toDDL()}, {_GRAPH_COLUMNS}"
-    return stage(shards.applyInArrow(lambda shard: _build_graph(shard, plan), schema))
+    return stage(shards.applyInArrow(lambda shard: _build_graph(shard.drop_columns("task"), plan), schema))
 
 
 def _search_all(graphs: DataFrame, plan: SearchPlan) -> DataFrame:
     met = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     paired = met.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-    pairs = _in_separate_tasks(paired, "dim", "low", "high").groupBy("dim", "low", "high")
+    number = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    pairs = _in_separate_tasks(paired, number, "dim", "low", "high")
     schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS + _AUDIT_COLUMNS)
     return pairs.applyInArrow(lambda pair: _link_shards(pair, plan), schema)
 
 
-def _in_separate_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of partitions, since adaptive execution would merge groups that are small but costly."""
-    return rows.repartition(sql_settings(rows.sparkSession).numShufflePartitions(), *keys)
+def _in_separate_tasks(rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+    """Group rows, and deal the groups to the tasks in turn by their ``number``.
+
+    They are small but costly, so adaptive execution would merge them, and a hash would give one task several.
+    """
+    n_tasks = sql_settings(rows.sparkSession).numShufflePartitions()
+    dealt = rows.withColumn("task", F.pmod(number + F.hash("dim"), F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", *keys)
 
 
 def _scaled_vectors(nodes: pa.Table) -> np.ndarray:
