@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Bytes reach the JVM as text, which is copied several times on either side.
+_BYTES_PER_CALL = 2**18
 _WRITTEN_BY_SPARK = re.compile(r"part-|_temporary|\.spark-staging-|\w+=")
 
 
@@ -78,7 +80,8 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, failing if it is already there."""
     file_system, location = resolve(spark, path)
     with contextlib.closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from arpent import cli
+from arpent import cli, folders
 from arpent.functions import geometry, topology
 from arpent.functions.boxes import Extent
 from arpent.jobs.locating import create_programme_roads_view
@@ -49,6 +49,12 @@ def test_overwriting_destroys_neither_its_own_input_nor_other_files(spark, tmp_p
     assert stored.count() == 5
 
 
+@pytest.mark.parametrize("content", [b"", bytes(range(251)) * 3000], ids=["empty", "several_calls"])
+def test_a_file_is_written_whole(spark, tmp_path, content):
+    folders.write_file(spark, f"{tmp_path}/file", content)
+    assert (tmp_path / "file").read_bytes() == content
+
+
 def test_a_frequent_value_spans_files_and_a_rare_one_is_in_few(spark, tmp_path):
     rows = spark.range(6000).withColumn("code", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100))
     parquet.write_sorted(rows, str(tmp_path), ["code", "id"], n_files=8)
