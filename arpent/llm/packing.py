@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from arpent.errors import require_no_rows
-from arpent.llm.tasks import stage
+from arpent.llm.tasks import stage, unused_name
 
 PIECES_PER_SHARD = 4096
 
+_PLACE_SCHEMA = "file string, row bigint, sequence_id bigint, offset bigint"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -93,23 +94,30 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pieces_per_shard: int = P
     Offsets run without gaps from 0 in each sequence. Sequence ids are distinct but not consecutive. A hash
     of its row deals each piece to a shard and breaks ties, so the result does not depend on partitioning.
     A piece whose sizes are null or beyond the limits raises ``ConstraintViolation``; ``cut_examples`` makes none.
+
+    A shard is held whole and outside Spark's managed memory, so it has only the sizes of its pieces. Their
+    places are then joined to the stored rows, however wide those are.
     """
     max_tokens, _, max_loss = limits.capacity
     plain = pieces.drop("sequence_id", "offset")
-    # Until they are filled in, these two columns hold a piece's shard and its lot.
+    lot, file, row = (unused_name(plain, name) for name in ("lot", "file", "row"))
     hashable = (f"`{name}`" for name, kind in plain.dtypes if "map<" not in kind)
-    stored = stage(plain.withColumn("offset", F.xxhash64(*hashable)))
+    stored = stage(plain.withColumn(lot, F.xxhash64(*hashable)))
     fits = F.col("length").between(1, max_tokens) & F.col("n_loss").between(0, max_loss)
     require_no_rows(stored.where(~fits.eqNullSafe(True)).select("length", "n_loss"), "A piece fits no sequence")
 
+    origin = stored.metadataColumn("_metadata")
+    located = stored.withColumns({file: origin["file_name"], row: origin["row_index"]})
+    sizes = located.select(lot, file, row, "length", "n_loss").toDF("lot", "file", "row", "length", "n_loss")
+
     n_shards = stored.count() // pieces_per_shard + 1
-    shard = F.pmod("offset", F.lit(n_shards))
-    if not stored.groupBy(shard).count().where(F.col("count") > 2 * pieces_per_shard).isEmpty():
+    shard = F.pmod("lot", F.lit(n_shards))
+    if not sizes.groupBy(shard).count().where(F.col("count") > 2 * pieces_per_shard).isEmpty():
         # Very many equal rows drew one lot. Their places in the stored table tell them apart.
-        shard = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(n_shards))
-    schema = StructType([*stored.drop("offset").schema]).add("sequence_id", "long").add("offset", "long")
-    shards = stored.withColumn("sequence_id", shard).groupBy("sequence_id")
-    return shards.applyInArrow(lambda rows: _pack_shard(rows, limits, n_shards), schema)
+        shard = F.pmod(F.xxhash64("file", "row"), F.lit(n_shards))
+    shards = sizes.withColumn("shard", shard).groupBy("shard")
+    places = shards.applyInArrow(lambda rows: _pack_shard(rows, limits, n_shards), _PLACE_SCHEMA)
+    return located.join(places.toDF(file, row, "sequence_id", "offset"), [file, row]).drop(lot, file, row)
 
 
 def assemble(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -149,9 +157,9 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
 
 
 def _pack_shard(shard: pa.Table, limits: Limits, n_shards: int) -> pa.Table:
-    pieces = shard.sort_by("offset")
+    # Equal rows go in their stored order, so a task that is run again gives each the same place as before.
+    pieces = shard.sort_by([(name, "ascending") for name in ("lot", "file", "row")])
     demands = np.stack([pieces["length"].to_numpy(), np.ones(len(pieces), np.int64), pieces["n_loss"].to_numpy()])
     bins, offsets = place_by_dot_product(demands, np.array(limits.capacity))
-    sequence_ids = bins * n_shards + pieces["sequence_id"].to_numpy()
-    placed = pieces.drop_columns(["sequence_id", "offset"])
-    return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+    sequence_ids = bins * n_shards + pieces["shard"].to_numpy()
+    return pa.table({"file": pieces["file"], "row": pieces["row"], "sequence_id": sequence_ids, "offset": offsets})

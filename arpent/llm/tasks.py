@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -38,8 +40,10 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], retur
     """
     _bound_batches(spark)
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Spark hands over a single column without a tuple around it.
+        yield from (function(*batch) if isinstance(batch, tuple) else function(batch) for batch in batches)
+        _release_memory()
 
     return F.arrow_udf(evaluate, returns).asNondeterministic()
 
@@ -49,7 +53,12 @@ def map_partitions(
 ) -> DataFrame:
     """Replace the batches of each partition by those that a function makes of them."""
     _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(
@@ -109,3 +118,14 @@ def _bound_batches(spark: SparkSession) -> None:
     """Lower the session's limit on the bytes of an Arrow batch: working on texts takes many times their size."""
     if sql_settings(spark).arrowMaxBytesPerBatch() > BATCH_BYTES:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Give back to the system what a task has freed.
+
+    A Python worker outlives its tasks, and the allocators behind Arrow and NumPy each keep freed pages for
+    themselves. A worker would otherwise hold the leftovers of all earlier steps on top of what it needs now.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from arpent.errors import ConstraintViolation
 from arpent.llm import packing, queries
 from arpent.llm.bpe.codec import tokenizer_file
+from tests.llm.helpers import plan_of
 
 
 def tiled(pieces, key, position):
@@ -68,6 +69,20 @@ def test_shards_packed_again_after_a_lost_executor_fit_the_others(spark, many_pa
     assert sorted(packing.pack(pieces.repartition(3), pieces_per_shard=200).collect()) == sorted(whole)
 
 
+def test_only_sizes_go_to_python_and_every_piece_gets_its_own_columns_back(spark, many_partitions):
+    rows = [(n % 50 + 1, 0, [n] * (n % 50 + 1), "lot", None, "row", "metadata") for n in [*range(200), *[7] * 150]]
+    schema = "length bigint, n_loss bigint, ids array<int>, lot string, file string, row string, _metadata string"
+    pieces = spark.createDataFrame(rows, schema)
+    placed = packing.pack(pieces, packing.Limits(tokens=100), pieces_per_shard=50)
+    [in_python] = [step for step in plan_of(placed).splitlines() if "InArrow" in step]
+    assert "length#" in in_python and "ids#" not in in_python
+
+    found = placed.collect()
+    assert placed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(piece[:-2] for piece in found) == sorted(rows)
+    assert max(tiled(found, "sequence_id", "offset").values()) <= 100
+
+
 def test_the_dot_product_pairs_long_prompts_with_long_answers():
     demands = np.array([[70] * 5 + [30] * 5, [1] * 10, [5] * 5 + [30] * 5])
     bins, _ = packing.place_by_dot_product(demands, np.array([100, 8, 35]))
