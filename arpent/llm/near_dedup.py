@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.llm.arrays import Ragged, list_values, owners, portions, ranges, text_bytes
-from arpent.llm.bloom import sparse_join, without_keys
+from arpent.llm.bloom import BloomFilter, sparse_join, without_keys
 from arpent.llm.odd_sketch import SUMMARY_TYPE, SketchScheme
 from arpent.llm.tasks import batch_function, identified_texts, map_groups, stage
 from arpent.plans.components import connected_components, with_component
@@ -75,6 +75,7 @@ def _components(distinct: DataFrame, summaries: DataFrame, texts: DataFrame, sch
     entries = distinct.select("id", load, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("count"), (F.sum("load") > BLOCK_LOAD).alias("crowded"))
     members = stage(sparse_join(entries, stage(buckets.where(F.col("count") > 1)), "bucket"))
+    members = stage(_without_repeated_buckets(members))
     link = partial(_links, summaries=summaries, texts=texts, scheme=scheme)
 
     crowded = members.where("crowded")
@@ -93,9 +94,22 @@ def _components(distinct: DataFrame, summaries: DataFrame, texts: DataFrame, sch
     return connected_components(spokes.unionByName(rest))
 
 
+def _without_repeated_buckets(members: DataFrame) -> DataFrame:
+    """Of the buckets with the same members keep that of the first band, where all their pairs are compared.
+
+    Near copies agree in most bands, and each of those would fetch their sketches again. Crowded buckets all
+    stay, so a list of members is never longer than a block.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("id", "load", "count", "crowded"))).alias("members")
+    buckets = members.where(~F.col("crowded")).groupBy("bucket", "band").agg(listed)
+    firsts = buckets.groupBy("members").agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
+    return members.where("crowded").unionByName(firsts.select("bucket", "band", F.inline("members")))
+
+
 def _links(members: DataFrame, summaries: DataFrame, texts: DataFrame, scheme: SketchScheme) -> DataFrame:
     """Compare each member that ``probes`` with all of its bucket that have another ``label``."""
-    sketches = summaries.select("id", "n_shingles", "sketch", "bands")
+    wanted, _ = BloomFilter.of_keys(members, F.col("id")).split(summaries, F.col("id"))
+    sketches = wanted.select("id", "n_shingles", "sketch", "bands")
     earlier_bands = F.slice("bands", 1, F.col("band")).alias("earlier_bands")
     placed = _tiles(members).join(sketches, "id")
     tiles = placed.select(*_TILE, "block", "id", "label", "n_shingles", "sketch", earlier_bands)

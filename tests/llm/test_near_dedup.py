@@ -6,6 +6,7 @@ import pytest
 
 from arpent.llm import near_dedup, queries
 from arpent.llm.odd_sketch import SketchScheme
+from tests.helpers import shuffles
 from tests.llm.helpers import CLASHING, documents, near_copies, prose, same_rows
 
 
@@ -36,6 +37,17 @@ def test_a_crowded_group_around_the_threshold_loses_no_link(spark, monkeypatch,
     same_rows(near_dedup.find_near_copies(documents(spark, texts.items()), scheme=scheme), expected)
 
 
+def test_only_candidates_move_their_sketches_and_once_for_all_equal_buckets(spark, monkeypatch, many_partitions):
+    grouped, map_groups = [], near_dedup.map_groups
+    monkeypatch.setattr(near_dedup, "map_groups", lambda rows, *rest: grouped.append(rows) or map_groups(rows, *rest))
+    texts = {number: " ".join(prose(200, number)) for number in range(300)} | {-1: None, -2: ""}
+    texts |= {1000 + number: edited(prose(200, number), 1, number) for number in range(5)}
+    docs = documents(spark, [*texts.items(), (7, texts[7]), (None, texts[0])])
+    same_rows(near_dedup.find_near_copies(docs), [*near_copies(texts, 5, "0.8"), (7, 196, 7, True)])
+    assert max(n_rows for columns, n_rows in shuffles(grouped[0]) if "sketch" in columns) < 30
+    assert grouped[0].count() == 10
+
+
 def test_dropping_treats_repeated_rows_alike_and_keeps_rows_without_an_id(spark):
     text, similar = " ".join(prose(200, 0)), edited(prose(200, 0), 1, 1)
     docs = documents(spark, [(1, text), (1, text), (2, similar), (2, similar), (3, None), (4, None), (None, text)])
