publish_base_map: cut narrow shapes into tiles without moving them

Symptom: Publishing 90,900 features (14 MB) wrote and read 104.1 MB of shuffle.
Evidence: Tile cutting rebalanced every piece at zoom 8 and again at zoom 12 (19.8 and 22.0 MB), although only wide shapes multiply: 283 of the 85,316 pieces at zoom 8.
Fix: Only pieces more than four of the finest tiles across are rebalanced. The others go through the same cuts in the task that holds them. Nothing is broadcast.
Effect: at 1 GB of input CPU 525 -> 532 s, shuffle 0.85 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 143 -> 138 MB; at 6 GB of input CPU 1683 -> 1184 s, shuffle 5.11 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 252 -> 285 MB; with hot keys, at 1 GB of input CPU 883 -> 554 s, shuffle 0.85 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 143 -> 138 MB.

@@ -16,6 +16,9 @@ from arpent.plans.stages import materialize
 # A piece is cut into the tiles of a zoom at most this much finer, so into 16 by 16 tiles at most.
 _ZOOM_STEP = 4
 
+# A piece at most this many of the finest tiles across makes few parts, so it is cut in the task that holds it.
+_NARROW_TILES = 4
+
 
 def tile_layer(numbers: DataFrame, srid: int = projection.WEB_MERCATOR, target: str = "geom") -> DataFrame:
     """Add the square of each tile, given by the columns ``z``, ``x`` and ``y``, as a POLYGON."""
@@ -55,21 +58,25 @@ def cut_tiles(layer: DataFrame, zooms: Sequence[int], geom: str = "geom") -> Dat
 
     Every fourth zoom is cut from the pieces of the one before, and the zooms between from those. A
     coastline is thus never read once for each tile, and its pieces spread over the cluster as they multiply.
-    Heights are dropped.
+    Narrow shapes hardly multiply and are not moved. Heights are dropped.
     """
     no_tile = (F.lit(None).cast("int").alias(name) for name in "zxy")
     pieces = packed_rows(layer.where(topology.is_valid(geom)), geom).select("*", *no_tile)
-    wanted, levels, reached = sorted(set(zooms)), [], 0
+    wanted, levels, narrow, reached = sorted(set(zooms)), [], [], 0
+    is_wide = boxes.size("box") > _NARROW_TILES * tiles.tile_width(F.lit(wanted[-1]))
     while wanted[-1] > reached + _ZOOM_STEP:
         reached += _ZOOM_STEP
         passed, wanted = [zoom for zoom in wanted if zoom < reached], [zoom for zoom in wanted if zoom >= reached]
         if passed:
             pieces = materialize(pieces)
-            levels.append(_cut_finer(pieces, passed))
-        pieces = _cut_finer(pieces, [reached])
+            levels.append(_cut_finer(union_all([pieces, *narrow]), passed))
+        pieces, narrow = _cut_finer(pieces, [reached]), [_cut_finer(part, [reached]) for part in narrow]
+        if reached == 2 * _ZOOM_STEP:
+            stored = materialize(pieces)
+            pieces, narrow = stored.where(is_wide), [stored.where(~is_wide)]
         if reached > _ZOOM_STEP:
             pieces = pieces.hint("rebalance")
-    levels.append(_cut_finer(pieces, wanted))
+    levels.append(_cut_finer(union_all([pieces, *narrow]), wanted))
     return union_all(levels).select("z", "x", "y", "row.*", topology.from_wkb("shape").alias(geom))
 
 

@@ -8,7 +8,7 @@ from arpent.functions.boxes import Extent
 from arpent.jobs.reports import describe
 from arpent.operators import labels, tiling
 from arpent.operators.spatial_joins import spatial_join
-from tests.helpers import assert_same_rows, layer, ring, square, table, values
+from tests.helpers import assert_same_rows, layer, ring, shuffles, square, table, values
 
 EDGE = 20037508.34
 
@@ -85,3 +85,17 @@ def test_cutting_in_steps_gives_the_tiles_that_a_direct_join_finds(spark):
     whole = values(features, measures.area("geom"))[2]
     assert [sum(row.area for row in pieces if row.z == z) for z in zooms] == pytest.approx([whole] * 4, rel=1e-12)
     assert sum(row.gid == 1 and row.z == 10 for row in pieces) == 4
+
+
+def test_only_wide_shapes_are_shuffled_while_they_are_cut(spark):
+    houses = [square(100 * number, 50, 20) for number in range(1, 100)]
+    # The road crosses the borders of zooms 8 and 12, and the first house lies on the corner of four tiles.
+    shapes = "LINESTRING (100000 5, 170000 5)", square(-10, -10, 20), *houses, "POLYGON EMPTY", None
+    features = layer(spark, *shapes, srid=3857)
+    twice = features.union(features).withColumn("name", F.lit(None).cast("string"))
+    assert sorted(n_rows for _, n_rows in shuffles(tiling.cut_tiles(twice, [14]))) == [4, 16]
+
+    zooms = (10, 12, 14)
+    squares = ((z, 2**z // 2 + x, 2**z // 2 + y) for z in zooms for x in range(-1, 80) for y in (-1, 0))
+    met = spatial_join(tiling.tile_layer(table(spark, "z int, x int, y int", *squares)), twice)
+    assert_same_rows(tiling.cut_tiles(twice, zooms).drop("geom").collect(), met.collect())
