@@ -44,18 +44,28 @@ def merge_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom") -> Da
             _ends(path).alias("ends"),
         )
     )
-    ends = stretches.select("group", "stretch", F.explode("ends").alias("at"))
+    # Stretch n has the ends 2n and 2n + 1, so a joint is two numbers and needs no coordinates.
+    ends = stretches.select("group", "stretch", F.posexplode("ends").alias("side", "at"))
+    end = 2 * F.col("stretch") + F.col("side")
     meetings = ends.groupBy("group", "at").agg(
-        F.count("*").alias("n_ends"), F.min("stretch").alias("a"), F.max("stretch").alias("b")
+        F.count("*").alias("n_ends"), F.min(end).alias("end_a"), F.max(end).alias("end_b")
     )
-    joints = materialize(meetings.where((F.col("n_ends") == 2) & (F.col("a") != F.col("b"))).select("a", "b", "at"))
-    chains = connected_components(joints.select("a", "b", neighbourhood("at.x", "at.y", _NEIGHBOURHOOD)))
+    linked = meetings.withColumns({"a": _stretch_of("end_a"), "b": _stretch_of("end_b")})
+    is_joint = (F.col("n_ends") == 2) & (F.col("a") != F.col("b"))
+    near = neighbourhood("at.x", "at.y", _NEIGHBOURHOOD)
+    joints = materialize(linked.where(is_joint).select("a", "b", "end_a", "end_b", near))
+    chains = connected_components(joints.select("a", "b", "near"))
 
+    # The joints are told their line, so that the shapes are shuffled for one join only.
     # A stretch has at most two joints; an end without one is an end of the whole line.
-    joined = joints.select(F.explode(F.array("a", "b")).alias("stretch"), "at")
-    joined = joined.groupBy("stretch").agg(F.collect_list("at").alias("joined"))
-    loose_end = F.array_min(F.filter("ends", lambda end: ~F.array_contains("joined", end))).alias("start")
-    parts = with_component(stretches.join(joined, "stretch", "left"), "stretch", chains, "line")
+    joined = (
+        with_component(joints, "a", chains, "line")
+        .select("line", F.explode(F.array("end_a", "end_b")).alias("end"))
+        .groupBy(_stretch_of("end").alias("stretch"))
+        .agg(F.min("line").alias("line"), F.collect_list(F.col("end") % 2).alias("joined"))
+    )
+    loose_end = F.array_min(F.filter("ends", lambda _, side: ~F.array_contains("joined", side))).alias("start")
+    parts = stretches.join(joined, "stretch", "left").withColumn("line", F.coalesce("line", "stretch"))
     lines = reduce_shapes(
         parts.select("line", "group", "shape", loose_end),
         ["line", "group"],
@@ -101,6 +111,10 @@ def _ends(path: Column) -> Column:
     return F.array(_position(path[0]), _position(F.element_at(path, -1)))
 
 
+def _stretch_of(end: str) -> Column:
+    return F.shiftright(end, 1)
+
+
 def _starting_at(line: Column, start: Column) -> Column:
     """Turn a loop so that it starts at the junction it hangs from, which merging alone cannot know."""
     path = line["members"][0]["rings"][0]

@@ -44,13 +44,13 @@ def node_lines(layer: DataFrame, keys: Sequence[str], geom: str = "geom", row_id
     box = boxes.spanning(*_coordinates("segment")).alias("box")
     segments = materialize(distinct.select(F.monotonically_increasing_id().alias("id"), "*", box))
 
-    cut = _cut(segments, _candidate_pairs(segments))
+    cut = materialize(_cut(_candidate_pairs(segments)))
     if row_id:
-        owned = lookup_join(drawn.select("group", "segment", "drawn_by"), cut, ["group", "segment"])
+        owned = lookup_join(drawn.select("group", "segment", "drawn_by"), cut, ["group", "segment"], "left")
         counts = F.count_distinct("drawn_by").alias("n_rows"), F.min("drawn_by").alias(f"first_{row_id}")
-        pieces = owned.groupBy("group", "piece").agg(*counts)
+        pieces = owned.groupBy("group", F.coalesce("piece", "segment").alias("piece")).agg(*counts)
     else:
-        pieces = cut.select("group", "piece").distinct()
+        pieces = _distinct_pieces(segments, cut)
     x0, y0, x1, y1 = _coordinates("piece")
     line = geometry.line(F.array(geometry.vertex(x0, y0), geometry.vertex(x1, y1)), F.col("group._srid"))
     return pieces.select(*(F.col("group")[key].alias(key) for key in keys), line.alias(geom), *pieces.columns[2:])
@@ -108,13 +108,31 @@ def _both(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("l.group") == F.col("r.group")).select(both.alias("both"))
 
 
-def _cut(segments: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Return each ``piece`` of each ``segment``, which is cut wherever it meets the other segment of a pair."""
+def _cut(pairs: DataFrame) -> DataFrame:
+    """Return each ``piece`` of each ``segment`` that meets the other segment of a pair between its own ends."""
     (x0, y0, x1, y1), x, y = _coordinates("segment"), F.col("x"), F.col("y")
     meetings = pairs.select("both", F.inline(topology.crossings(*(F.col("both")[side]["segment"] for side in (0, 1)))))
     cuts = meetings.select(F.inline("both"), x, y).where(((x != x0) | (y != y0)) & ((x != x1) | (y != y1)))
-    stops = segments.select("id", "group", "segment", F.inline(_ends())).unionByName(cuts)
 
+    # The first cut of a segment brings its two ends along.
     along = Window.partitionBy("id").orderBy((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0), x, y)
+    here = F.array(F.struct(x, y))
+    positions = F.when(F.row_number().over(along) == 1, F.concat(_ends(), here)).otherwise(here)
+    stops = cuts.withColumn("positions", positions).select("id", "group", "segment", F.inline("positions"))
     steps = {"whole": F.col("segment"), "x0": x, "y0": y, "x1": F.lead(x).over(along), "y1": F.lead(y).over(along)}
     return _as_segments(stops.withColumns(steps)).select("group", "whole", "segment").toDF("group", "segment", "piece")
+
+
+def _distinct_pieces(segments: DataFrame, cut: DataFrame) -> DataFrame:
+    """Return, once each, the pieces of the cut segments and the other segments whole.
+
+    One grouping both removes the cut segments and merges equal pieces, where an anti join would shuffle twice.
+    """
+    listed = [
+        segments.select("group", "segment", F.lit(False), F.lit(False)),
+        cut.select("group", "segment", F.lit(True), F.lit(False)),
+        cut.select("group", "piece", F.lit(False), F.lit(True)),
+    ]
+    grouped = union_all(listed).toDF("group", "piece", "is_cut", "is_piece").groupBy("group", "piece")
+    judged = grouped.agg((F.bool_or("is_piece") | ~F.bool_or("is_cut")).alias("stays"))
+    return judged.where("stays").drop("stays")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from arpent import folders
 from arpent.functions import boxes, geometry, measures
-from arpent.operators import lineage, noding, overlay, proximity, spatial_joins
+from arpent.operators import dissolve, lineage, networks, noding, overlay, proximity, spatial_joins
 from arpent.plans import grid, salting, zones
 from tests import planar
-from tests.helpers import assert_same_rows, layer, ring, shapes_of, table, values
+from tests.helpers import assert_same_rows, layer, ring, shapes_of, shuffles, table, values
 
 
 def outline(corners):
@@ -125,6 +125,22 @@ def test_hubs_change_no_piece(spark, monkeypatch):
     assert_same_rows(pieces.select(*ends, "n_rows", "first_gid").collect(), expected)
 
 
+def test_dissolving_sorts_only_cut_segments_and_moves_shapes_for_one_join(
+    spark, monkeypatch, many_partitions, results_of
+):
+    cut, reduced, reduce_shapes = results_of(noding, "_cut"), [], networks.reduce_shapes
+    monkeypatch.setattr(networks, "reduce_shapes", lambda *given: reduced.append(given[0]) or reduce_shapes(*given))
+    chain = ", ".join(f"{x} 9" for x in range(50))
+    # The second line is a piece of the first, and the third crosses both.
+    paths = "0 0, 6 0", "2 0, 0 0", "1 -1, 1 3", "7 7, 7 7", chain, chain
+    lines = layer(spark, *(f"LINESTRING ({path})" for path in paths), "LINESTRING EMPTY", None)
+    fused = dissolve.dissolve_lines(lines.withColumn("phase", F.lit(None).cast("string")), ["phase"])
+    expected = [(None, length) for length in (1.0, 1.0, 3.0, 5.0, 49.0)]
+    assert_same_rows(fused.select("phase", measures.length("geom")).collect(), expected)
+    assert cut[0].count() == 7
+    assert [n_rows for columns, n_rows in shuffles(reduced[0]) if "shape" in columns] == [54]
+
+
 def test_a_deep_chain_takes_few_passes_of_joins(spark, monkeypatch, results_of):
     monkeypatch.setattr(lineage, "WORK_PER_FAMILY", 0)
     passes = results_of(lineage, "stage_table")
